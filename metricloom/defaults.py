@@ -11,7 +11,10 @@ from metricloom.functions.dates import ONE_DAY, DateRange
 LAUNCH_DATE = date(2025, 3, 1)
 RUN_DATE = date(2025, 5, 22)
 NOW = datetime(2025, 5, 22, 19, 5)
+
+# Forecasts learn from all full days; a holdout test learns only from those before May.
 HISTORY = DateRange(LAUNCH_DATE, RUN_DATE - ONE_DAY)
+HOLDOUT_FROM = date(2025, 5, 1)
 
 # The salted split, and the untreated week and groups on which it is checked.
 SPLIT_SALT = "exp_mess_1"

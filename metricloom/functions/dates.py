@@ -21,6 +21,9 @@ class DateRange:
     first: date | None
     last: date
 
+    def __str__(self) -> str:
+        return f"{self.first or ''}..{self.last}"
+
     @classmethod
     def before(cls, run_date: date, days: int | None = None) -> "DateRange":
         """The last `days` full days before `run_date`, or all of them."""

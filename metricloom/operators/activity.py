@@ -23,9 +23,9 @@ def distinct_actions(feed: DataFrame) -> DataFrame:
     )
 
 
-def user_day_feed(feed: DataFrame) -> DataFrame:
+def user_day_feed(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Views and likes per day, user and attributes as they are written on the rows."""
-    return feed.groupBy(*USER_DAY, *ATTRIBUTES).agg(
+    return feed.groupBy(*by, *USER_DAY, *ATTRIBUTES).agg(
         *action_counts(), F.max("loaded_at").alias("last_loaded_at")
     )
 

@@ -1,7 +1,7 @@
 """Sufficient statistics of an experiment's arms: all that the significance tests need to know.
 
 A *paired* summary has one row per `by` group, with the first arm's columns ending in `_1` and the
-second arm's in `_2`. Null values are skipped everywhere.
+second arm's in `_2`. Null values and other arms are skipped everywhere.
 """
 
 from collections.abc import Sequence
@@ -60,7 +60,7 @@ def paired_moments(units: DataFrame, arms: Arms, value: str, by: Sequence[str] =
             F.avg(own).alias(f"mean_{side}"),
             sample_variance(own).alias(f"var_{side}"),
         ]
-    return units.where(arms.has_row()).groupBy(*by).agg(*moments)
+    return units.groupBy(*by).agg(*moments)
 
 
 def centred_moments(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -141,8 +141,7 @@ def paired_ranks(
     ]
     n_1, n_2 = F.col("n_1").cast("double"), F.col("n_2")
     per_value = (
-        units.where(arms.has_row())
-        .groupBy(*by, F.col(value).alias("_value"))
+        units.groupBy(*by, F.col(value).alias("_value"))
         .agg(*sizes)
         .withColumns(
             {

@@ -11,8 +11,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.dates import ONE_DAY, ONE_WEEK, DateRange, monday_of, month_start, week_start
-from metricloom.operators.groups import side_by_side, sums, union_all
+from metricloom.functions.dates import (
+    ONE_DAY,
+    ONE_WEEK,
+    DateRange,
+    monday_of,
+    month_start,
+    week_start,
+)
+from metricloom.operators.groups import each_of, sums, union_all
 from metricloom.sources.storage import materialize
 
 STATUSES = ("new", "retained", "gone")
@@ -84,11 +91,15 @@ def approximate_weekly_audience(
     A sketch samples 2^`sketch_bits` of a week's users and is exact below that. A status that is a
     sliver of a large audience gets too few of the samples, so such weeks are counted exactly.
     """
-    sketches = events.groupBy(week_start("event_date").alias("week_start")).agg(
-        F.theta_sketch_agg("user_id", sketch_bits).alias("this_week")
-    )
-    a_week_later = sketches.select(
-        F.date_add("week_start", 7).alias("week_start"), F.col("this_week").alias("last_week")
+    sketches = (
+        events.groupBy(week_start("event_date").alias("week"))
+        .agg(F.theta_sketch_agg("user_id", sketch_bits).alias("users"))
+        .withColumn("days_on", each_of([0, 7]))
+        .groupBy(F.date_add("week", "days_on").alias("week_start"))
+        .agg(
+            F.max(F.when(F.col("days_on") == 0, F.col("users"))).alias("this_week"),
+            F.max(F.when(F.col("days_on") == 7, F.col("users"))).alias("last_week"),
+        )
     )
     this_week, last_week = F.col("this_week"), F.col("last_week")
 
@@ -98,8 +109,7 @@ def approximate_weekly_audience(
     audience = F.greatest(users_in(this_week), users_in(last_week))
     fewest_sampled = F.least(*STATUSES) * 2**sketch_bits / audience
     estimates = materialize(
-        side_by_side([sketches, a_week_later], ["week_start"])
-        .where(weeks.has_date("week_start"))
+        sketches.where(weeks.has_date("week_start"))
         .withColumns(
             {
                 "new": users_in(F.theta_difference(this_week, last_week), this_week),
@@ -123,7 +133,7 @@ def approximate_weekly_audience(
 def _recount(events: DataFrame, estimates: DataFrame, mondays: list[date]) -> DataFrame:
     weeks = DateRange(min(mondays), max(mondays) + 6 * ONE_DAY)
     needed = events.where(with_week_before(weeks).has_date("event_date"))
-    zeros = estimates.select("week_start", F.explode(F.lit(list(STATUSES))).alias("status"))
+    zeros = estimates.select("week_start", each_of(STATUSES).alias("status"))
     return (
         union_all([weekly_audience(needed, weeks), zeros])
         .where(F.col("week_start").isin(mondays))
@@ -138,13 +148,14 @@ def approximate_active_users(logs: Mapping[str, DataFrame], sketch_bits: int = 1
     Each log is reduced once, to a sketch per day, and all else is a union of those sketches. The
     default size gives a standard error of 0.8%, and exact counts up to 16,384 users.
     """
+    sketch = F.theta_sketch_agg("user_id", sketch_bits)
     daily = (
         union_all(
             log.select(F.lit(product).alias("product"), "event_date", "user_id")
             for product, log in logs.items()
         )
         .groupBy("product", "event_date")
-        .agg(F.count("*").alias("events"), F.theta_sketch_agg("user_id", sketch_bits).alias("users"))
+        .agg(F.count("*").alias("events"), sketch.alias("users"))
     )
     periods = F.create_map(
         *(F.lit("day"), F.col("event_date")),

@@ -119,20 +119,21 @@ def repeat_buyers(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_lifetimes(orders: DataFrame) -> DataFrame:
-    """Each customer's first and last purchase, their orders, and the whole days between."""
-    return combine_lifetimes(
-        orders.where(has_customer()).select(
-            CUSTOMER,
-            F.col(PURCHASED).alias("first_purchase"),
-            F.col(PURCHASED).alias("last_purchase"),
-            F.lit(1).alias("orders"),
-        )
+def single_purchases(orders: DataFrame) -> DataFrame:
+    """Each order of a known customer as a lifetime of its own, for `customer_lifetimes`."""
+    return orders.where(has_customer()).select(
+        CUSTOMER,
+        F.col(PURCHASED).alias("first_purchase"),
+        F.col(PURCHASED).alias("last_purchase"),
+        F.lit(1).alias("orders"),
     )
 
 
-def combine_lifetimes(parts: DataFrame) -> DataFrame:
-    """Merge `customer_lifetimes` rows that were made from different orders."""
+def customer_lifetimes(parts: DataFrame) -> DataFrame:
+    """Each customer's first and last purchase, their orders, and the whole days between.
+
+    `parts` are `single_purchases`, or results of this function for different orders.
+    """
     return (
         parts.groupBy(CUSTOMER)
         .agg(
@@ -182,7 +183,8 @@ def monthly_economics(orders: DataFrame) -> DataFrame:
             F.count_if(is_new).alias("new_customers"),
             F.sum(lifetime).alias("lifetimes"),
         )
-        .withColumns({"arppu": F.try_divide("gmv", "customers"), "mean_lifetime_days": mean_lifetime})
+        .withColumn("arppu", F.try_divide("gmv", "customers"))
+        .withColumn("mean_lifetime_days", mean_lifetime)
         .withColumn("ltv", F.col("arppu") * F.col("mean_lifetime_days"))
         .drop("lifetimes")
     )

@@ -18,8 +18,10 @@ VARIANTS = ("raw", "smoothed", "bucket")
 
 def action_counts() -> list[Column]:
     """Aggregates of feed rows: `views` and `likes`. Other spellings of an action do not count."""
-    action = F.col("action")
-    return [F.count_if(action == "view").alias("views"), F.count_if(action == "like").alias("likes")]
+    return [
+        F.count_if(F.col("action") == "view").alias("views"),
+        F.count_if(F.col("action") == "like").alias("likes"),
+    ]
 
 
 def with_ctr(counts: DataFrame) -> DataFrame:
@@ -28,8 +30,9 @@ def with_ctr(counts: DataFrame) -> DataFrame:
 
 
 def user_ctr(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The experiment units: views, likes and CTR of each user within each group."""
-    return with_ctr(feed.groupBy(*by, "user_id").agg(*action_counts()))
+    """The experiment units: likes, views and CTR of each user within each group."""
+    views, likes = action_counts()
+    return with_ctr(feed.groupBy(*by, "user_id").agg(likes, views))
 
 
 def pooled_ctr(units: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -93,7 +93,8 @@ def report_message(sections: DataFrame, run_date: date, shown: int = 20) -> Data
 
     def paragraph(section: str, caption: str) -> Column:
         text = F.format_string(f"{caption} (%d in all):\n%s", "count", "lines")
-        return F.coalesce(F.max(F.when(F.col("section") == section, text)), F.lit(f"{caption}: none"))
+        found = F.max(F.when(F.col("section") == section, text))
+        return F.coalesce(found, F.lit(f"{caption}: none"))
 
     paragraphs = [paragraph(section, caption) for section, caption in SECTIONS.items()]
     title = F.lit(f"Domain report for {run_date}")

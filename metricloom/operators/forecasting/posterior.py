@@ -1,9 +1,9 @@
 """The damped-trend model with all its parameters sampled instead of fixed at their best values.
 
 The coefficients and the noise can be integrated out exactly. So each chain walks only over the
-smoothing weights and the ridge penalty, by Metropolis-Hastings with proposals from their prior,
-and draws the rest from its conditional distribution. Spark runs every (series, chain) as a row of
-its own and reduces the draws to intervals and convergence checks.
+smoothing weights and the ridge penalty, by Metropolis-Hastings with independent proposals, and
+draws the rest from its conditional distribution. Spark runs every (series, chain) as a row of its
+own and reduces the draws to intervals and convergence checks.
 """
 
 import sys
@@ -29,10 +29,16 @@ SAMPLES = 250
 # Chains agree when the split R-hat is below this.
 CONVERGED_R_HAT = 1.1
 
-# Beta priors of the level, slope and season weights, and the log-uniform range of the ridge.
-_WEIGHT_PRIORS = ((1, 4), (1, 6), (1, 12))
+# The level, slope and season weights have Beta(1, b) priors with these b; the ridge is log-uniform.
+_PRIOR_SHAPES = np.array([4.0, 6.0, 12.0])
 _RIDGE_RANGE = (0.005, 20.0)
 
+# Most series need small weights. Half of the proposals come from this Beta, half from the prior.
+_SMALL_WEIGHT_SHAPES = np.array([20.0, 6.0, 30.0])
+
+# After the warmup, a chain keeps one step in this many.
+_THINNING = 4
+
 _PARAMETERS = ("sigma", "level_weight", "slope_weight", "season_weight")
 
 
@@ -56,10 +62,10 @@ def sample_posterior(
 
     def proposals(chain: int) -> np.ndarray:
         random = np.random.default_rng([seed % 2**64, chain])
-        steps = warmup + samples
-        weights = [random.beta(*prior, steps) for prior in _WEIGHT_PRIORS]
+        steps = warmup + _THINNING * samples
+        weights = random.beta(1, random.choice([_PRIOR_SHAPES, _SMALL_WEIGHT_SHAPES], steps))
         ridge = np.exp(random.uniform(*np.log(_RIDGE_RANGE), steps))
-        return np.column_stack([np.full(steps, damping), *weights, ridge])
+        return np.column_stack([np.full(steps, damping), weights, ridge])
 
     chained = series.withColumn("chain", each_of(range(1, chains + 1))).withColumn(
         "seed", F.xxhash64(F.lit(seed), "chain", *by)
@@ -72,28 +78,39 @@ def sample_posterior(
 def _run_chains(model: WindowModel, rows: pa.RecordBatch, samples: int, horizon: int):
     fits = model.fit(histories_of(rows))
     chains = [
-        _run_chain(model, fits, row, np.random.default_rng(seed % 2**64), samples, horizon)
+        _run_chain(model, fits, row, seed, samples, horizon)
         for row, seed in enumerate(rows["seed"].to_pylist())
     ]
     columns = {name: np.concatenate([chain[name] for chain in chains]) for name in chains[0]}
     return np.repeat(np.arange(rows.num_rows), samples), columns
 
 
+def _walk(settings: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> list[int]:
+    """Offer the settings in turn; return the one at which the chain stands after each step."""
+    weights = settings[:, 1:4]
+    prior, small = (
+        (shapes * (1 - weights) ** (shapes - 1)).prod(axis=1)
+        for shapes in (_PRIOR_SHAPES, _SMALL_WEIGHT_SHAPES)
+    )
+    merit = (evidence + np.log(prior / (prior + small))).tolist()
+    visited = [0]
+    for proposal, slack in enumerate(random.exponential(size=len(merit)).tolist()):
+        visited.append(proposal if merit[proposal] + slack > merit[visited[-1]] else visited[-1])
+    return visited[1:]
+
+
 def _run_chain(
-    model: WindowModel, fits: Fits, row: int, random: np.random.Generator, samples: int, horizon: int
+    model: WindowModel, fits: Fits, row: int, seed: int, samples: int, horizon: int
 ) -> dict[str, np.ndarray]:
-    evidence = fits.evidence[:, row].tolist()
-    visited = [0]
-    for proposal, slack in enumerate(random.exponential(size=len(evidence)).tolist()):
-        accepted = evidence[proposal] + slack > evidence[visited[-1]]
-        visited.append(proposal if accepted else visited[-1])
-    setting = np.array(visited[-samples:])
+    random = np.random.default_rng(seed % 2**64)
+    visited = _walk(model.settings, fits.evidence[:, row], random)
+    setting = np.array(visited[-_THINNING * samples :: _THINNING])
 
     chi_squared = random.chisquare(max(model.days - 1, 1), samples)
     sigma = np.sqrt(fits.penalised_squares[setting, row] / chi_squared)
     centre = fits.coefficients[setting, row]
-    scatter = np.matvec(np.linalg.cholesky(model.covariance[setting]), random.normal(size=centre.shape))
-    coefficients = centre + sigma[:, None] * scatter
+    root = np.linalg.cholesky(model.covariance[setting])
+    coefficients = centre + sigma[:, None] * np.matvec(root, random.normal(size=centre.shape))
     shocks = sigma * random.normal(size=(horizon, samples))
     return model.describe(setting, coefficients, fits.series_states[setting, row]) | {
         "draw": np.arange(1, samples + 1),
@@ -137,7 +154,8 @@ def summarise_posterior(
         "forecast_date",
         (F.col("prediction") + at_horizon("noise")).alias("value"),
     )
-    values = union_all([forecasts, draws.select(*half, F.explode(parameters).alias("quantity", "value"))])
+    estimates = draws.select(*half, F.explode(parameters).alias("quantity", "value"))
+    values = union_all([forecasts, estimates])
 
     # Every list is as long as the number of draws that was asked for.
     halves = values.groupBy(*keys, "chain", "half").agg(
@@ -148,6 +166,7 @@ def summarise_posterior(
     within, between = F.avg("variance"), F.var_samp("mean")
     overall = (1 - 1 / F.avg(F.size("values"))) * within + between
     effective = F.least(F.try_divide(F.count("*") * overall, between), F.sum(F.size("values")))
+    converged = F.coalesce(F.col("r_hat") < CONVERGED_R_HAT, F.isnull("effective_draws"))
     return (
         halves.groupBy(*keys)
         .agg(
@@ -164,7 +183,7 @@ def summarise_posterior(
             _draw_at(INTERVAL[1]).alias("upper"),
             "r_hat",
             "effective_draws",
-            F.coalesce(F.col("r_hat") < CONVERGED_R_HAT, F.isnull("effective_draws")).alias("converged"),
+            converged.alias("converged"),
         )
     )
 

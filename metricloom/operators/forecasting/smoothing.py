@@ -37,7 +37,9 @@ def smooth_series(
         error = F.coalesce(actual - prediction, F.lit(0.0))
         level = trend + level_weight * error
         season = before.week[0] + (1 - level_weight) * season_weight * error
-        today = F.struct(actual.alias("actual"), prediction.alias("prediction"), level.alias("level"))
+        today = F.struct(
+            actual.alias("actual"), prediction.alias("prediction"), level.alias("level")
+        )
         return state(
             level,
             damping * before.slope + level_weight * slope_weight * error,

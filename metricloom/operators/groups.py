@@ -24,6 +24,16 @@ def labels(spark: SparkSession, column: str, values: Iterable[object]) -> DataFr
     return spark.range(1, numPartitions=1).select(each_of(values).alias(column))
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before a step that multiplies them or works hard on each.
+
+    Spark sizes tasks by bytes, and would leave such a step with a small input to a single task.
+    """
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

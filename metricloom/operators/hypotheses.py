@@ -97,64 +97,61 @@ def customers_with_only_cancellations(orders: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_uplift(orders: DataFrame, retention: DataFrame) -> DataFrame:
-    """One order back per cancelling customer, and a repeat order from some of those who left.
+def size_hypotheses(orders: DataFrame, retention: DataFrame) -> DataFrame:
+    """One row with a struct per hypothesis: its `uplift` in orders, and the counts behind it.
 
-    Those who left are expected to return at the median rate in `retention`, the one row of
-    `cohorts.summarise_retention`.
+    - `cancellation`: each cancelling customer gets an order back, and those who left repeat at the
+      median rate in `retention`, the one row of `cohorts.summarise_retention`.
+    - `delivery`: customers let down by a slow handover repeat like those served on time.
+    - `approval`: customers with exactly one slow approval repeat like those approved fast.
+
+    All three come from one pass over the customers, and Spark skips those that are not selected.
     """
+    segments = ("canceled", "late_handover", "on_time", "slow_approval", "fast_approval")
     cancelled = F.col("canceled") > 0
-    cancelling, stayed, rate = F.col("cancelling_customers"), F.col("with_other_orders"), F.col("rate")
-    expected = cancelling * rate.median_bottom + (cancelling - stayed) * rate.median_top
-    return (
-        _orders_per_customer(orders, "canceled")
-        .agg(
-            F.count_if(cancelled).alias("cancelling_customers"),
-            F.count_if(cancelled & (F.col("orders") > F.col("canceled"))).alias("with_other_orders"),
-        )
-        .withColumn("rate", retention.select(F.struct("*")).scalar())
-        .select(
-            cancelling,
-            stayed,
-            rate.median_period_1.alias("retention"),
-            divide_half_even(expected, rate.median_bottom).alias("uplift"),
-        )
+    totals = _orders_per_customer(orders, *segments).agg(
+        F.count_if(cancelled).alias("cancelling_customers"),
+        F.count_if(cancelled & (F.col("orders") > F.col("canceled"))).alias("with_other_orders"),
+        _repeat_uplift(F.col("late_handover") > 0, "on_time", "on_time").alias("delivery"),
+        _repeat_uplift(F.col("slow_approval") == 1, "fast_approval", "fast").alias("approval"),
+    )
+    cancelling, stayed = F.col("cancelling_customers"), F.col("with_other_orders")
+    rate = F.col("rate")
+    regained = cancelling * rate.median_bottom + (cancelling - stayed) * rate.median_top
+    cancellation = F.struct(
+        cancelling,
+        stayed,
+        rate.median_period_1.alias("retention"),
+        divide_half_even(regained, rate.median_bottom).alias("uplift"),
+    )
+    return totals.withColumn("rate", retention.select(F.struct("*")).scalar()).select(
+        cancellation.alias("cancellation"), "delivery", "approval"
     )
-
-
-def delivery_uplift(orders: DataFrame) -> DataFrame:
-    """Extra orders if customers let down by a slow handover repeated like those served on time."""
-    customers = _orders_per_customer(orders, "late_handover", "on_time")
-    return _repeat_uplift(customers, F.col("late_handover") > 0, "on_time", "on_time")
-
-
-def approval_uplift(orders: DataFrame) -> DataFrame:
-    """Extra orders if customers with exactly one slow approval repeated like those served fast."""
-    customers = _orders_per_customer(orders, "slow_approval", "fast_approval")
-    return _repeat_uplift(customers, F.col("slow_approval") == 1, "fast_approval", "fast")
 
 
 def ice_ranking(
-    uplifts: Mapping[str, DataFrame],
+    sizes: DataFrame,
     ratings: Mapping[str, tuple[int, int]] = RATINGS,
     impact_bands: Sequence[int] = IMPACT_BANDS,
 ) -> DataFrame:
-    """Score hypotheses by impact * confidence * ease, and give each its `place`.
+    """Score the rated hypotheses of `size_hypotheses` by impact * confidence * ease, and rank them.
 
-    `uplifts` has a one-row frame with an `uplift` for each hypothesis. An uplift beyond the last
-    band is off the scale: it has no impact or score, and comes last.
+    An uplift beyond the last band is off the scale: it has no impact or score, and comes last.
     """
-    rated = union_all(
-        uplift.select(
+    rated = [
+        F.struct(
             F.lit(hypothesis).alias("hypothesis"),
-            "uplift",
-            _band_of(F.col("uplift"), impact_bands).alias("impact"),
-            F.lit(ratings[hypothesis][0]).alias("confidence"),
-            F.lit(ratings[hypothesis][1]).alias("ease"),
+            F.col(f"{hypothesis}.uplift"),
+            _band_of(F.col(f"{hypothesis}.uplift"), impact_bands).alias("impact"),
+            F.lit(confidence).alias("confidence"),
+            F.lit(ease).alias("ease"),
         )
-        for hypothesis, uplift in uplifts.items()
-    ).withColumn("ice", F.col("impact") * F.col("confidence") * F.col("ease"))
-    return top_k(rated, [F.desc_nulls_last("ice"), "hypothesis"], len(uplifts))
+        for hypothesis, (confidence, ease) in ratings.items()
+    ]
+    scored = sizes.select(F.inline(F.array(*rated))).withColumn(
+        "ice", F.col("impact") * F.col("confidence") * F.col("ease")
+    )
+    return top_k(scored, [F.desc_nulls_last("ice"), "hypothesis"], len(ratings))
 
 
 def _band_of(value: Column, upper_bounds: Sequence[int]) -> Column:
@@ -176,13 +173,13 @@ def _orders_per_customer(orders: DataFrame, *segments: str) -> DataFrame:
     )
 
 
-def _repeat_uplift(customers: DataFrame, affected: Column, served_well: str, name: str) -> DataFrame:
+def _repeat_uplift(affected: Column, served_well: str, name: str) -> Column:
     """The affected customers times the repeat orders per customer of the well-served segment."""
     affected_customers = F.count_if(affected)
     good_orders = F.zeroifnull(F.sum(served_well))
     good_customers = F.count_if(F.col(served_well) > 0)
     repeats = wide(affected_customers) * (good_orders - good_customers)
-    return customers.agg(
+    return F.struct(
         affected_customers.alias("affected_customers"),
         good_orders.alias(f"{name}_orders"),
         good_customers.alias(f"{name}_customers"),

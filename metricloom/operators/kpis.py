@@ -107,13 +107,14 @@ def week_over_week(kpis: DataFrame, run_date: date) -> DataFrame:
     monday = monday_of(run_date)
     week = DateRange(monday, monday + 6 * ONE_DAY)
     values = F.array(*(F.col(metric).cast("double") for metric in APP_METRICS))
+    values_by_day = F.map_from_entries(F.collect_list(F.struct("event_date", values)))
     two_weeks = kpis.where(DateRange(monday - ONE_WEEK, run_date - ONE_DAY).has_date("event_date"))
 
     def value_on(day: Column) -> Column:
         return F.try_element_at("days", day)[F.col("position")]
 
     return (
-        two_weeks.agg(F.map_from_entries(F.collect_list(F.struct("event_date", values))).alias("days"))
+        two_weeks.agg(values_by_day.alias("days"))
         .withColumn("event_date", F.explode(week.dates()))
         .select("*", F.posexplode(F.lit(list(APP_METRICS))).alias("position", "metric"))
         .select(

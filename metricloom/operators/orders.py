@@ -71,7 +71,7 @@ def has_status(*statuses: str) -> Column:
 
 
 def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Add `item_rows` and their summed `price`, without freight; null for an order with no items."""
+    """Add `item_rows` and their summed `price`, without freight; both null if there are none."""
     totals = items.groupBy("order_id").agg(
         F.count("*").alias("item_rows"), F.zeroifnull(F.sum("price")).alias("price")
     )

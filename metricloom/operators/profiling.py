@@ -119,8 +119,9 @@ def histogram(
     """
     value_type = frame.schema[value].dataType
     top = wide(value) if isinstance(value_type, IntegralType) else F.col(value)
+    bottom = wide(per) if per else F.lit(1)
     counts = (
-        frame.select(*by, *split, top.alias("top"), (wide(per) if per else F.lit(1)).alias("bottom"))
+        frame.select(*by, *split, top.alias("top"), bottom.alias("bottom"))
         .where(F.col("top").isNotNull() & (F.col("bottom") > 0))
         .groupBy(*by, *split, "top", "bottom")
         .count()

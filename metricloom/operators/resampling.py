@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.operators.arms import Arms
-from metricloom.operators.groups import join_on_keys, sums, top_k, union_all, with_dense_index
+from metricloom.operators.groups import (
+    join_on_keys,
+    spread,
+    sums,
+    top_k,
+    union_all,
+    with_dense_index,
+)
 
 # Up to this many units (about 50 MB) are sent to every executor; more are joined by a shuffle.
 _BROADCAST_UNITS = 1_000_000
@@ -120,10 +127,7 @@ def poisson_bootstrap(
         numbers = np.arange(1, replicates + 1, dtype=np.int32)
         yield pa.record_batch([numbers, *weighted], names=["replicate", *totals])
 
-    spark = units.sparkSession
     schema = ", ".join(["replicate int", *(f"{total} long" for total in totals)])
-    partial_sums = alike.repartition(spark.sparkContext.defaultParallelism, "seed").mapInArrow(
-        weigh, schema
-    )
-    every_replicate = union_all([partial_sums, replicate_numbers(spark, replicates)])
+    partial_sums = spread(alike).mapInArrow(weigh, schema)
+    every_replicate = union_all([partial_sums, replicate_numbers(units.sparkSession, replicates)])
     return every_replicate.groupBy("replicate").agg(*sums(*totals))

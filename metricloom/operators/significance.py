@@ -136,9 +136,8 @@ def _with_verdict(summary: DataFrame, outcome: Column, alpha: float) -> DataFram
 
 def _outcome(statistic: Column, score: Column, degrees: Column | None = None) -> Column:
     """`score` follows Student's t with `degrees` degrees of freedom, or else the normal law."""
-    return F.struct(
-        statistic.alias("statistic"), score.alias("score"), F.lit(degrees).cast("double").alias("df")
-    )
+    df = F.lit(degrees).cast("double")
+    return F.struct(statistic.alias("statistic"), score.alias("score"), df.alias("df"))
 
 
 def _both(name: str) -> tuple[Column, Column]:

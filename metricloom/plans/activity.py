@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from metricloom import defaults
 from metricloom.functions.dates import ONE_DAY, DateRange
 from metricloom.operators import activity
+from metricloom.operators.groups import union_all
 from metricloom.sources.merged_table import MergedTable
 from metricloom.sources.sinks import replace_partitions
 from metricloom.sources.storage import Folder, output_folder
@@ -54,8 +55,8 @@ def daily_slices_backfill(
     Days are committed `days_per_commit` at a time, which is the most work that a stop can cost.
     """
     table = _slices_table(spark, output)
-    logged = [read(spark, source, period).select("event_date") for read in (read_feed, read_messages)]
-    days = sorted(day for (day,) in logged[0].union(logged[1]).distinct().collect())
+    logs = union_all(read(spark, source, period) for read in (read_feed, read_messages))
+    days = sorted(day for (day,) in logs.select("event_date").distinct().collect())
     unfinished = [day for day in days if not table.has(_finished_mark(day))]
     for commit in batched(unfinished, days_per_commit):
         _load_slices(spark, source, table, commit)
@@ -77,14 +78,14 @@ def user_day_feed_merge(
     source: str,
     *,
     daily_loads_from: date = defaults.RUN_DATE - 2 * ONE_DAY,
-    loaded_through: date | None = None,
+    open_day: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keep each user's daily views and likes in `user_day_feed` current, and return the table.
 
     Rows loaded before `daily_loads_from` build the table. Each later day of `loaded_at` is merged
     once, and rewrites only the event dates that it has rows for, however old they are. A merged
-    day is never taken again, so on a live log set `loaded_through` to the last complete day.
+    day is never taken again, so on a live log name the `open_day`, where loading stops.
     """
     table = MergedTable(
         spark,
@@ -94,13 +95,13 @@ def user_day_feed_merge(
         partition_by="event_date",
     )
     feed = read_feed(spark, source).withColumn("load_date", F.to_date("loaded_at"))
-    if loaded_through is not None:
-        feed = feed.where(F.col("load_date") <= loaded_through)
-    is_history = F.col("load_date") < daily_loads_from
+    load_date, end = F.col("load_date"), open_day or date.max
 
-    table.merge("history", activity.user_day_feed(feed.where(is_history)))
-    for (day,) in sorted(feed.where(~is_history).select("load_date").distinct().collect()):
-        table.merge(str(day), activity.user_day_feed(feed.where(F.col("load_date") == day)))
+    history_end = min(daily_loads_from, end)
+    history = activity.user_day_feed(feed.where(load_date < history_end))
+    history_end = table.build_once(history_end, history)
+    later = feed.where((load_date >= history_end) & (load_date < end))
+    table.merge_by_date(activity.user_day_feed(later, ["load_date"]), "load_date")
     return table.read()
 
 

@@ -54,9 +54,7 @@ def user_smoothed_ctr(
 ) -> DataFrame:
     """Each unit's own CTR, and one drawn toward the pooled rate of its arm."""
     compared = Arms(_ARM, *arms)
-    return ctr.smoothed_ctr(_units(spark, source, period, compared), compared, prior_views).select(
-        _ARM, "user_id", "likes", "views", "ctr", "arm_ctr", "smoothed_ctr"
-    )
+    return ctr.smoothed_ctr(_units(spark, source, period, compared), compared, prior_views)
 
 
 def ctr_buckets(
@@ -94,6 +92,36 @@ def ctr_poisson_bootstrap(
     )
 
 
+def ctr_bootstrap_interval(
+    spark: SparkSession,
+    source: str,
+    *,
+    replicates: int = 2000,
+    seed: int = defaults.SEED,
+    period: DateRange = defaults.EXPERIMENT_PERIOD,
+    arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
+    alpha: float = defaults.ALPHA,
+) -> DataFrame:
+    """The bootstrap in three rows: a 1 - `alpha` interval for each arm's CTR and the difference.
+
+    The arms differ if the interval of `ctr_diff` leaves out 0.
+    """
+    samples = ctr_poisson_bootstrap(
+        spark, source, replicates=replicates, seed=seed, period=period, arms=arms
+    )
+    return (
+        samples.unpivot([], ["ctr_1", "ctr_2", "ctr_diff"], "quantity", "value")
+        .groupBy("quantity")
+        .agg(
+            F.count("value").alias("replicates"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("standard_error"),
+            F.percentile("value", alpha / 2).alias("lower"),
+            F.percentile("value", 1 - alpha / 2).alias("upper"),
+        )
+    )
+
+
 def ctr_superiority(
     spark: SparkSession,
     source: str,
@@ -123,6 +151,21 @@ def ctr_histogram(
     return counts.withColumnRenamed("count", "users")
 
 
+def ctr_variant_histograms(
+    spark: SparkSession,
+    source: str,
+    *,
+    period: DateRange = defaults.EXPERIMENT_PERIOD,
+    arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
+    bins: int = 50,
+) -> DataFrame:
+    """The distributions of smoothed and of bucketed CTR: is either fit for a t-test?"""
+    compared = Arms(_ARM, *arms)
+    units = _units(spark, source, period, compared)
+    values = ctr.ctr_variants(units, compared, ["smoothed", "bucket"])
+    return histogram(values, "ctr", bins, by=["variant"], split=[_ARM])
+
+
 def ctr_welch_by_segment(
     spark: SparkSession,
     source: str,

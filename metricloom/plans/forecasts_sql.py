@@ -41,7 +41,8 @@ SELECT city, event_date, views, prediction, level FROM series JOIN steps USING (
 _FOLDS = f"""
 series AS ({CITY_VIEWS}),
 folds AS (
-    SELECT *, CASE window_type WHEN 'rolling' THEN fold ELSE 1 END AS first_day, fold + 29 AS last_day
+    SELECT *, CASE window_type WHEN 'rolling' THEN fold ELSE 1 END AS first_day,
+        fold + 29 AS last_day
     FROM (SELECT unnest(['expanding', 'rolling']) AS window_type),
         (SELECT unnest(range(1, 40))::INT AS fold))"""
 

@@ -13,6 +13,8 @@ from metricloom.plans.marketplace import cohort_retention
 from metricloom.sources.tables import read_table
 
 _DELIVERY_DURATIONS = ("delivery_time", "delay", "transfer_time", "delivery_impact")
+_DELIVERY_SEGMENTS = ("on_time", "late_handover", "late_other")
+_APPROVAL_SEGMENTS = ("slow_approval", "fast_approval")
 
 
 def order_facts(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
@@ -53,7 +55,7 @@ def customers_lost_to_cancellation(
 
 def delivery_segments(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
     """Delivered orders that were on time, late for a slow handover, or late for another reason."""
-    segments = ("on_time", "late_handover", "late_other", "late_unknown")
+    segments = (*_DELIVERY_SEGMENTS, "late_unknown")
     four_rows = hypotheses.segment_sizes(_customer_orders(spark, source, since), segments)
     late = F.when(F.col("segment") != "on_time", F.col("orders"))
     return four_rows.withColumn("share_of_late", late / F.sum(late).over(Window.partitionBy()))
@@ -65,20 +67,19 @@ def delivery_segment_stats(
     """Descriptive statistics of price and delivery durations for on-time and late orders."""
     items = read_table(spark, source, "shop_items")
     priced = orders.with_item_totals(_orders(spark, source, since), items)
-    segments = hypotheses.by_segment(priced, ("on_time", "late", "late_handover", "late_other"))
+    segments = hypotheses.by_segment(priced, (*_DELIVERY_SEGMENTS, "late"))
     return describe(segments, ["price", *_DELIVERY_DURATIONS], ["segment"])
 
 
 def approval_segments(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
-    """Live and delivered orders whose payment was approved within a day (`fast`) or not (`slow`)."""
-    segments = ("slow_approval", "fast_approval")
-    sizes = hypotheses.segment_sizes(_customer_orders(spark, source, since), segments)
+    """Live and delivered orders by approval of their payment: `fast`, within a day, or `slow`."""
+    sizes = hypotheses.segment_sizes(_customer_orders(spark, source, since), _APPROVAL_SEGMENTS)
     return sizes.withColumn("segment", F.substring_index("segment", "_", 1))
 
 
 def order_frequency(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
     """How many customers placed one, two or more orders in each segment."""
-    segments = ("canceled", "on_time", "late_handover", "late_other", "slow_approval", "fast_approval")
+    segments = ("canceled", *_DELIVERY_SEGMENTS, *_APPROVAL_SEGMENTS)
     return hypotheses.segment_frequency(_customer_orders(spark, source, since), segments)
 
 
@@ -86,18 +87,17 @@ def cancellation_uplift(
     spark: SparkSession, source: str, *, since: date = ORDERS_SINCE
 ) -> DataFrame:
     """The extra orders to expect if no order were cancelled."""
-    retention = cohorts.summarise_retention(cohort_retention(spark, source))
-    return hypotheses.cancellation_uplift(_customer_orders(spark, source, since), retention)
+    return _sizes(spark, source, since).select("cancellation.*")
 
 
 def delivery_uplift(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
     """The extra orders to expect if slow handovers no longer made deliveries late."""
-    return hypotheses.delivery_uplift(_customer_orders(spark, source, since))
+    return _sizes(spark, source, since).select("delivery.*")
 
 
 def approval_uplift(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
     """The extra orders to expect if every payment were approved within a day."""
-    return hypotheses.approval_uplift(_customer_orders(spark, source, since))
+    return _sizes(spark, source, since).select("approval.*")
 
 
 def hypothesis_ice_ranking(
@@ -109,12 +109,12 @@ def hypothesis_ice_ranking(
     impact_bands: tuple[int, ...] = hypotheses.IMPACT_BANDS,
 ) -> DataFrame:
     """The three hypotheses, sized in extra orders and ranked by impact, confidence and ease."""
-    uplifts = {
-        "cancellation": cancellation_uplift(spark, source, since=since),
-        "delivery": delivery_uplift(spark, source, since=since),
-        "approval": approval_uplift(spark, source, since=since),
-    }
-    return hypotheses.ice_ranking(uplifts, {**hypotheses.RATINGS, **ratings}, impact_bands)
+    return hypotheses.ice_ranking(_sizes(spark, source, since), ratings, impact_bands)
+
+
+def _sizes(spark: SparkSession, source: str, since: date) -> DataFrame:
+    retention = cohorts.summarise_retention(cohort_retention(spark, source))
+    return hypotheses.size_hypotheses(_customer_orders(spark, source, since), retention)
 
 
 def _orders(spark: SparkSession, source: str, since: date) -> DataFrame:

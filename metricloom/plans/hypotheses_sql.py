@@ -36,7 +36,8 @@ FROM facts WHERE order_status IS NOT NULL GROUP BY 1"""
 CANCELLING_CUSTOMER_ORDERS = f"""
 WITH {_FACTS}
 SELECT order_id, customer_unique_id, order_status, purchased_at FROM known
-WHERE customer_unique_id IN (SELECT customer_unique_id FROM known WHERE order_status = 'canceled')"""
+WHERE customer_unique_id IN (
+    SELECT customer_unique_id FROM known WHERE order_status = 'canceled')"""
 
 CUSTOMERS_LOST_TO_CANCELLATION = f"""
 WITH {_FACTS}
@@ -62,7 +63,8 @@ UNPIVOT (x FOR measure IN (price, delivery_time, delay, transfer_time, delivery_
 WHERE segment <> 'late_unknown' GROUP BY 1, 2"""
 
 APPROVAL_SEGMENTS = f"""
-WITH {_FACTS} SELECT approval AS segment, {_SIZES} FROM labelled WHERE approval IS NOT NULL GROUP BY 1"""
+WITH {_FACTS}
+SELECT approval AS segment, {_SIZES} FROM labelled WHERE approval IS NOT NULL GROUP BY 1"""
 
 ORDER_FREQUENCY = f"""
 WITH {_FACTS}
@@ -88,7 +90,8 @@ rate AS (
         2 * a.cohort_size * b.cohort_size AS bottom FROM middle),
 people AS (
     SELECT count(DISTINCT customer_unique_id) AS cancelling,
-        count(DISTINCT customer_unique_id) FILTER (order_status IS DISTINCT FROM 'canceled') AS stayed
+        count(DISTINCT customer_unique_id) FILTER (order_status IS DISTINCT FROM 'canceled')
+            AS stayed
     FROM ({CANCELLING_CUSTOMER_ORDERS}))
 SELECT cancelling AS cancelling_customers, stayed AS with_other_orders, top / bottom AS retention,
     {half_even("cancelling * bottom + (cancelling - stayed) * top", "bottom")} AS uplift

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.dates import ONE_DAY, month_start
+from metricloom.functions.dates import month_start
 from metricloom.operators import cohorts, orders
 from metricloom.operators.groups import union_all
 from metricloom.operators.profiling import profile_columns
@@ -106,19 +106,17 @@ def customer_lifetime_upsert(
     """
     output = output_folder(spark, output, "customer_lifetime_upsert")
     table = MergedTable(
-        spark, f"{output}/customer_lifetimes", cohorts.LIFETIME_SCHEMA, cohorts.combine_lifetimes
+        spark, f"{output}/customer_lifetimes", cohorts.LIFETIME_SCHEMA, cohorts.customer_lifetimes
     )
 
-    def lifetimes(since: date | None, before: date) -> DataFrame:
-        return cohorts.customer_lifetimes(_delivered(spark, source, since, before))
+    def purchases(since: date | None, before: date | None) -> DataFrame:
+        return cohorts.single_purchases(_delivered(spark, source, since, before))
 
-    first_month = monthly_loads_from.replace(day=1)
-    table.merge("history", lifetimes(None, first_month))
-    later = orders.purchased_within(
-        read_table(spark, source, "shop_orders"), first_month, open_month and open_month.replace(day=1)
-    )
-    for (month,) in sorted(later.select(month_start(orders.PURCHASED)).distinct().collect()):
-        table.merge(f"{month:%Y-%m}", lifetimes(month, (month + 31 * ONE_DAY).replace(day=1)))
+    end = open_month and open_month.replace(day=1)
+    history_end = min(monthly_loads_from.replace(day=1), end or date.max)
+    history_end = table.build_once(history_end, purchases(None, history_end))
+    later = purchases(history_end, end).withColumn("month", month_start("first_purchase"))
+    table.merge_by_date(later, "month")
 
     mean = table.read().agg(
         F.count("*").alias("customers"), F.avg("lifetime_days").alias("mean_lifetime_days")

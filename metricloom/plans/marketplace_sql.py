@@ -16,7 +16,8 @@ def whole_days(end: str, start: str) -> str:
 _UNREADABLE = " + ".join(f"(o.{t} IS NOT NULL AND {_parsed(t)} IS NULL)::INT" for t in ORDER_TIMES)
 
 SHOP_TABLES_LOAD = f"""
-SELECT order_id, customer_id, order_status, {", ".join(f"{_parsed(t)} AS {t}" for t in ORDER_TIMES)},
+SELECT order_id, customer_id, order_status,
+    {", ".join(f"{_parsed(t)} AS {t}" for t in ORDER_TIMES)},
     {_UNREADABLE} AS unreadable_times,
     customer_id IN (SELECT customer_id FROM shop_customers) AS has_customer,
     (SELECT count(*) FROM shop_items i WHERE i.order_id = o.order_id) AS item_rows

@@ -1,4 +1,4 @@
-"""Quarter-hour metrics and anomaly alerts in batch. `metricloom.streaming` has the live versions."""
+"""Quarter-hour metrics and anomaly alerts in batch; `metricloom.streaming.slots` has them live."""
 
 from datetime import datetime
 

@@ -30,7 +30,8 @@ def _bands(counted: str, keys: str = "") -> str:
         avg(q25 - 6 * (q75 - q25)) OVER causal AS causal_low,
         avg(q75 + 6 * (q75 - q25)) OVER causal AS causal_up
     FROM (
-        SELECT {keys} metric, ts, current_value, lag(current_value) OVER ({series}) AS previous_value,
+        SELECT {keys} metric, ts, current_value,
+            lag(current_value) OVER ({series}) AS previous_value,
             {quartile(0.25)} AS q25, {quartile(0.75)} AS q75
         FROM ({slots(counted, keys)}) UNPIVOT INCLUDE NULLS (current_value
             FOR metric IN (users_feed, users_message, views, likes, ctr, messages_sent))
@@ -43,7 +44,8 @@ def _verdicts(counted: str, keys: str = "") -> str:
     return f"""
     SELECT {keys} metric, ts, current_value, previous_value, causal_low AS low, causal_up AS up,
         100 * (1 - current_value / nullif(previous_value, 0)) AS deviation_pct,
-        coalesce(current_value NOT BETWEEN causal_low - 1e-9 AND causal_up + 1e-9, false) AS is_alert
+        coalesce(current_value NOT BETWEEN causal_low - 1e-9 AND causal_up + 1e-9, false)
+            AS is_alert
     FROM ({_bands(counted, keys)})"""
 
 
@@ -52,7 +54,8 @@ def alerts(counted: str, keys: str = "") -> str:
 
 
 SLOT_METRICS = f"""
-SELECT ts, ts::DATE AS event_date, strftime(ts, '%H:%M') AS hm, * EXCLUDE ts FROM ({slots(_CLOSED)})"""
+SELECT ts, ts::DATE AS event_date, strftime(ts, '%H:%M') AS hm, * EXCLUDE ts
+FROM ({slots(_CLOSED)})"""
 
 SLOT_IQR_BANDS = f"SELECT * EXCLUDE previous_value FROM ({_bands(_CLOSED)})"
 

@@ -29,5 +29,6 @@ def column_profile(
 def key_uniqueness(spark: SparkSession, source: str) -> DataFrame:
     """Nulls and repeats in the join keys, which would lose or multiply rows in a careless join."""
     return union_all(
-        profile_key(read_table(spark, source, table), table, key) for table, key in JOIN_KEYS.items()
+        profile_key(read_table(spark, source, table), table, key)
+        for table, key in JOIN_KEYS.items()
     )

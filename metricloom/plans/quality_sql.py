@@ -7,8 +7,8 @@ KEY_UNIQUENESS = " UNION ALL ".join(
     SELECT '{table}' AS table_name, '{key}' AS column_name, count(*) AS total_rows,
         count({key}) AS non_null_keys, count(DISTINCT {key}) AS distinct_keys,
         distinct_keys / nullif(non_null_keys, 0) AS uniqueness,
-        (SELECT count(*) FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} ORDER BY 1 DESC LIMIT 1)
-            AS max_repeats
+        (SELECT count(*) FROM {table} WHERE {key} IS NOT NULL
+            GROUP BY {key} ORDER BY 1 DESC LIMIT 1) AS max_repeats
     FROM {table}"""
     for table, key in JOIN_KEYS.items()
 )

@@ -41,7 +41,8 @@ def domain_report(
     folder = dated(f"{output}/domain_report", run_date)
     if list_path is None:
         staged = f"{folder}/list.csv"
-        write_csv(domains.split_lines(read_table(spark, source, "domain_lines")), staged, header=False)
+        lines = read_table(spark, source, "domain_lines")
+        write_csv(domains.split_lines(lines), staged, header=False)
         fields = read_domain_list(spark, staged, multiline=True)
     else:
         fields = read_domain_list(spark, list_path, multiline=False)

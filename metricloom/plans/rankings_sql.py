@@ -30,7 +30,8 @@ _WINNERS = f"""
 sales AS ({_COMPLETE}),
 winners AS (
     SELECT year, question,
-        (row_number() OVER (PARTITION BY year, question ORDER BY amount DESC, answer))::INT AS place,
+        (row_number() OVER (PARTITION BY year, question ORDER BY amount DESC, answer))::INT
+            AS place,
         answer, amount
     FROM (
         SELECT year, 'top_title' AS question, name AS answer, sum(global_sales)::DOUBLE AS amount

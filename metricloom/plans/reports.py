@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from metricloom import defaults
 from metricloom.functions.dates import ONE_DAY, DateRange
-from metricloom.operators import audience, kpis
+from metricloom.operators import kpis
+from metricloom.operators.audience import audience_by_status
 from metricloom.operators.profiling import correlations
 from metricloom.plans.audience import weekly_audience
 from metricloom.sources.files import write_csv
@@ -50,7 +51,7 @@ def report_outbox(
     period: DateRange = DateRange.before(defaults.RUN_DATE),
     output: str | None = None,
 ) -> DataFrame:
-    """Post the feed message of each day in `period`, as of the day after; return the feed outbox."""
+    """Post the feed message of each day in `period`, as of the day after; return all of them."""
     outbox = ReportOutbox(spark, output_folder(spark, output, "report_outbox"))
     messages = kpis.daily_feed_kpis(read_feed(spark, source, period)).select(
         F.date_add("event_date", 1).alias("as_of"), kpis.feed_digest().alias("body")
@@ -76,7 +77,7 @@ def app_daily_report(
     days = materialize(_app_kpis(spark, source, DateRange(None, run_date)))
     changes = kpis.day_over_day(days, run_date - ONE_DAY)
     weeks = kpis.week_over_week(days, run_date)
-    flow = audience.audience_by_status(weekly_audience(spark, source, start=start, run_date=run_date))
+    flow = audience_by_status(weekly_audience(spark, source, start=start, run_date=run_date))
     write_together(
         spark,
         lambda: _export_kpis(days, dated(f"{output}/daily_kpis_csv", run_date)),
@@ -115,7 +116,8 @@ def daily_metric_correlation(
 
 
 def _app_kpis(spark: SparkSession, source: str, period: DateRange | None = None) -> DataFrame:
-    return kpis.daily_app_kpis(read_feed(spark, source, period), read_messages(spark, source, period))
+    feed, messages = read_feed(spark, source, period), read_messages(spark, source, period)
+    return kpis.daily_app_kpis(feed, messages)
 
 
 def _export_kpis(days: DataFrame, path: str) -> None:

@@ -9,7 +9,8 @@ FROM feed_actions GROUP BY 1"""
 
 _DIGEST = f"""concat_ws(chr(10), 'Feed report for ' || event_date, 'DAU: ' || dau,
     'Views: ' || views, 'Likes: ' || likes,
-    'CTR: ' || coalesce(printf('%.4f', {half_even("10000 * likes", "views")} / 10000), 'no data'))"""
+    'CTR: ' || coalesce(
+        printf('%.4f', {half_even("10000 * likes", "views")} / 10000), 'no data'))"""
 
 FEED_WEEK_REPORT = f"""
 SELECT *, CASE WHEN event_date = '2025-05-21' THEN {_DIGEST} END AS digest

@@ -49,8 +49,9 @@ def payment_experiment(
     write_together(
         spark, *(partial(write_table, rows, f"{output}/{name}") for name, rows in checks.items())
     )
+    per_arm = payments.ARMS.labelled("n", "mean")
     return payments.revenue_tests(students, alpha).select(
-        "metric", "test", *payments.ARMS.labelled("n", "mean"), "statistic", "p_value", "significant"
+        "metric", "test", *per_arm, "statistic", "p_value", "significant"
     )
 
 
@@ -86,7 +87,7 @@ def payment_population(spark: SparkSession, source: str) -> DataFrame:
 
 
 def inactive_payers(spark: SparkSession, source: str) -> DataFrame:
-    """Can the experiment be trusted? Whether ids are unique, and how many payers were never seen."""
+    """Can the experiment be trusted? Are ids unique, and how many payers were never seen?"""
     return payments.population_checks(_population(partial(read_table, spark, source)))
 
 
@@ -108,8 +109,9 @@ def payment_tests_by_subject(spark: SparkSession, source: str) -> DataFrame:
     read = partial(read_table, spark, source)
     active = read("active_studs").withColumnRenamed("student_id", "id")
     students = payments.distinct_assignments(_assignment_rows(read).join(active, "id", "left_semi"))
+    per_arm = payments.ARMS.labelled("n", "payers", "arpu")
     return payments.subject_tests(students, read("stud_checks")).select(
-        "subject", *payments.ARMS.labelled("n", "payers", "arpu"), "z", "z_p_value", "t", "t_p_value"
+        "subject", *per_arm, "z", "z_p_value", "t", "t_p_value"
     )
 
 

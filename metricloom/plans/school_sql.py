@@ -23,7 +23,8 @@ PAYMENT_POPULATION = f"WITH {POPULATION} SELECT id, grp, active, rev::DOUBLE AS
 INACTIVE_PAYERS = f"""
 WITH {POPULATION}
 SELECT count(*) AS students, count(DISTINCT id) / nullif(students, 0) AS id_uniqueness,
-    count(*) FILTER (rev > 0) AS payers, count(*) FILTER (rev > 0 AND NOT active) AS inactive_payers,
+    count(*) FILTER (rev > 0) AS payers,
+    count(*) FILTER (rev > 0 AND NOT active) AS inactive_payers,
     {half_even("100 * inactive_payers", "payers")} / 100 AS inactive_share
 FROM population"""
 
@@ -48,8 +49,10 @@ REVENUE_HISTOGRAM = f"""
 WITH {POPULATION},
 students AS (
     SELECT *, min(cents) OVER everyone AS low, max(cents) OVER everyone - low AS span FROM (
-        SELECT 'active' AS population, grp, (100 * rev)::BIGINT AS cents FROM population WHERE active
-        UNION ALL SELECT 'payers', grp, (100 * rev)::BIGINT FROM population WHERE active AND rev > 0)
+        SELECT 'active' AS population, grp, (100 * rev)::BIGINT AS cents
+        FROM population WHERE active
+        UNION ALL SELECT 'payers', grp, (100 * rev)::BIGINT
+        FROM population WHERE active AND rev > 0)
     WINDOW everyone AS (PARTITION BY population))
 SELECT population, grp, least(49, coalesce(50 * (cents - low) // nullif(span, 0), 0))::INT AS bin,
     (min(low) + bin * min(span) / 50) / 100 AS bin_low,
@@ -77,7 +80,8 @@ FROM summary a JOIN summary b ON a.label.subject = b.label.subject
 WHERE a.label.metric = 'arpu' AND b.label.metric = 'paid'"""
 
 DILIGENT_STUDENTS = """
-SELECT st_id, count(*) AS correct_answers FROM peas WHERE correct GROUP BY 1 HAVING count(*) >= 20"""
+SELECT st_id, count(*) AS correct_answers
+FROM peas WHERE correct GROUP BY 1 HAVING count(*) >= 20"""
 
 DILIGENT_STUDENTS_MONTHLY = """
 SELECT month_start, count(*) AS students, count(*) FILTER (solved >= 20) AS diligent_students
@@ -95,7 +99,8 @@ def _percent(part: str, whole: str) -> str:
 TRIAL_FUNNEL_METRICS = f"""
 WITH students AS (
     SELECT grp, (SELECT count(*) FROM peas WHERE st_id = id AND correct) AS solved,
-        (SELECT count(*) FROM peas WHERE st_id = id AND correct AND subject = 'Math') AS solved_math,
+        (SELECT count(*) FROM peas WHERE st_id = id AND correct AND subject = 'Math')
+            AS solved_math,
         EXISTS (FROM stud_checks WHERE student_id = id) AS bought,
         EXISTS (FROM stud_checks WHERE student_id = id AND subject = 'Math') AS bought_math,
         (SELECT coalesce(sum(rev), 0) FROM stud_checks WHERE student_id = id) AS spent

@@ -1,4 +1,4 @@
-"""Splitting users into experiment groups, and checking before an experiment that the split is fair."""
+"""Splitting users into experiment groups, and checking beforehand that the split is fair."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,14 @@ from metricloom.functions.dates import DateRange
 from metricloom.functions.hashing import md5_group
 from metricloom.operators.arms import Arms
 from metricloom.operators.ctr import user_ctr
-from metricloom.operators.groups import join_on_keys, side_by_side, union_all
+from metricloom.operators.groups import (
+    each_of,
+    join_on_keys,
+    labels,
+    side_by_side,
+    spread,
+    union_all,
+)
 from metricloom.operators.resampling import repeated_samples, replicate_numbers, sample_exact
 from metricloom.operators.significance import superiority, welch_test
 from metricloom.sources.sinks import write_table
@@ -123,11 +130,11 @@ def aa_salt_sweep(
     are down to moments before anything is shuffled.
     """
     arms = _split_arms(groups, compare)
+    users = spread(user_ctr(read_feed(spark, source, period)).select("user_id", "ctr").dropna())
+    # One user without a CTR gives every salt its row even if the period has no views.
     candidates = (
-        user_ctr(read_feed(spark, source, period))
-        .dropna(subset="ctr")
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(salts), F.lit(1))))
-        .withColumn("salt", F.concat(F.lit(salt_prefix), "number"))
+        union_all([users, labels(spark, "user_id", [0])])
+        .withColumn("salt", each_of(f"{salt_prefix}{number}" for number in range(1, salts + 1)))
         .withColumn("hash_group", md5_group("user_id", F.col("salt"), groups))
     )
     return welch_test(candidates, arms, "ctr", ["salt"], alpha).select(

@@ -28,5 +28,6 @@ FROM ({welch("users")}) w"""
 AA_SALT_SWEEP = f"""
 WITH users AS (
     SELECT salt, {_group("salt")} - 1 AS side, ctr
-    FROM (SELECT 'exp_mess_' || unnest(range(1, 101)) AS salt) LEFT JOIN ({UNTREATED_USERS}) ON true)
+    FROM (SELECT 'exp_mess_' || unnest(range(1, 101)) AS salt)
+    LEFT JOIN ({UNTREATED_USERS}) ON true)
 SELECT salt, {_GROUP_COLUMNS}, t, p_value, significant FROM ({welch("users", "salt,")}) w"""

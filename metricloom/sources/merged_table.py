@@ -2,14 +2,17 @@
 
 import uuid
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.sources.sinks import replace_partitions, write_table
-from metricloom.sources.storage import Folder
+from metricloom.sources.storage import Folder, materialize
 
 _STAGED_MARK = "_LOAD_"
+_HISTORY = "history-before-"
 
 
 class MergedTable:
@@ -63,6 +66,24 @@ class MergedTable:
             self._stage_touched_partitions(load, rows)
         self._publish_staged()
 
+    def build_once(self, before: date, history: DataFrame) -> date:
+        """Build the table from the `history` before a date, unless that was done already.
+
+        Returns the date with which the table was really built. Loads must go on from that one, or
+        days would be counted twice or not at all.
+        """
+        for built_before in self._loads.names(_HISTORY):
+            return date.fromisoformat(built_before)
+        self.merge(f"{_HISTORY}{before}", history)
+        return before
+
+    def merge_by_date(self, rows: DataFrame, load_date: str) -> None:
+        """Merge one load per date in the column `load_date`, in order, computing `rows` once."""
+        load = F.col(load_date).cast("string")
+        pending = materialize(rows.where(~load.isin(self._loads.names())))
+        for (name,) in sorted(pending.select(load).distinct().collect()):
+            self.merge(name, pending.where(load == name))
+
     def _stage_touched_partitions(self, load: str, rows: DataFrame) -> None:
         rows.persist()
         try:

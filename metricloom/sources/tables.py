@@ -55,6 +55,12 @@ def read_messages(spark: SparkSession, source: str, period: DateRange | None = N
     return _read_log(spark, source, "message_actions", period)
 
 
+def query_tables(spark: SparkSession, source: str, sql: str, **parameters: object) -> DataFrame:
+    """Run ad-hoc SQL in which `{table}` names a raw table and `:name` one of the `parameters`."""
+    tables = {table: read_table(spark, source, table) for table in SCHEMAS if f"{{{table}}}" in sql}
+    return spark.sql(sql, parameters, **tables)
+
+
 def with_event_date(log: DataFrame) -> DataFrame:
     return log.withColumn("event_date", F.to_date("time"))
 

@@ -4,6 +4,7 @@ Every row counts, however late it comes, so these streams have no watermark and
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def stream_daily_kpis(
     output = output_folder(spark, output, "stream_daily_kpis")
     columns = {"feed_actions": ("user_id", "action", "time")}
     folder = f"{output}/daily_kpis/replay"
-    replay_logs(spark, source, columns, folder, batches, lambda feed: start_daily_kpis(feed, output))
+    replay_logs(spark, source, columns, folder, batches, partial(start_daily_kpis, output=output))
     return daily_kpis_table(spark, output).read()
 
 
@@ -123,9 +124,8 @@ def stream_weekly_audience(
     output = output_folder(spark, output, "stream_weekly_audience")
     columns = {"feed_actions": ("user_id", "time")}
     folder = f"{output}/audience_flow/replay"
-    replay_logs(
-        spark, source, columns, folder, batches, lambda feed: start_weekly_audience(feed, output)
-    )
+    start_query = partial(start_weekly_audience, output=output)
+    replay_logs(spark, source, columns, folder, batches, start_query)
     weeks = audience.full_weeks(start, run_date)
     return weekly_audience_table(spark, output).read().where(weeks.has_date("week_start"))
 
@@ -148,20 +148,24 @@ def start_ctr_monitor(
     rows = feed.where(period.has_time("time") & compared.has_row())
     units = user_ctr(rows.withColumn("through_date", through_date), ["through_date", "exp_group"])
 
-    def refresh(all_units: DataFrame, _batch_id: int | None = None) -> None:
-        every_day = labels(all_units.sparkSession, "exp_group", arms).withColumn(
-            "through_date", F.explode(period.dates())
-        )
-        tests = welch_test(union_all([all_units, every_day]), compared, "ctr", ["through_date"])
-        t = F.col("statistic").alias("t")
-        readout = tests.select("through_date", "n_1", "n_2", "mean_1", "mean_2", t, "df", "p_value")
-        write_table(readout, table.path)
+    def refresh(all_units: DataFrame, _batch_id: int) -> None:
+        write_table(_readout(all_units.sparkSession, period, compared, all_units), table.path)
 
-    if not table.exists():
-        refresh(feed.sparkSession.range(0).select(F.lit(None).cast(units.schema).alias("unit")).select("unit.*"))
+    if not table.has("_SUCCESS"):
+        write_table(_readout(feed.sparkSession, period, compared), table.path)
     return start_stream(units, "complete", refresh, f"{output}/ctr_monitor/checkpoint", interval)
 
 
+def _readout(spark: SparkSession, period: DateRange, arms: Arms, *units: DataFrame) -> DataFrame:
+    """Welch's test for every day of the experiment, also those that have no units yet."""
+    every_day = labels(spark, arms.column, [arms.first]).select(
+        "*", F.explode(period.dates()).alias("through_date"), F.lit(None).alias("ctr")
+    )
+    tests = welch_test(union_all([every_day, *units]), arms, "ctr", ["through_date"])
+    t = F.col("statistic").alias("t")
+    return tests.select("through_date", "n_1", "n_2", "mean_1", "mean_2", t, "df", "p_value")
+
+
 def stream_ctr_monitor(
     spark: SparkSession,
     source: str,
@@ -174,13 +178,6 @@ def stream_ctr_monitor(
     """Replay the feed log through the experiment monitor, and return its readout."""
     output = output_folder(spark, output, "stream_ctr_monitor")
     columns = {"feed_actions": ("user_id", "action", "time", "exp_group")}
-    folder = f"{output}/ctr_monitor/replay"
-    replay_logs(
-        spark,
-        source,
-        columns,
-        folder,
-        batches,
-        lambda feed: start_ctr_monitor(feed, output, period, arms),
-    )
+    start_query = partial(start_ctr_monitor, output=output, period=period, arms=arms)
+    replay_logs(spark, source, columns, f"{output}/ctr_monitor/replay", batches, start_query)
     return spark.read.parquet(f"{output}/ctr_monitor/rows")

@@ -41,7 +41,7 @@ class Replay:
         waves: int,
         write: Callable[[DataFrame, str], None],
     ) -> None:
-        """Cut `rows` into equal spans of the number `arrival`; `write` partitions them by `wave`."""
+        """Cut `rows` into equal spans of the number `arrival`; `write` partitions by `wave`."""
         waiting = self._waiting[table]
         if not waiting.has("_SUCCESS"):
             first, last = rows.agg(F.min(arrival), F.max(arrival) + 1).first()

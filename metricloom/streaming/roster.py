@@ -57,8 +57,8 @@ def stream_assignment_merge(
 ) -> DataFrame:
     """Start the roster from the original list, replay the late files into it, and return it."""
     output = output_folder(spark, output, "stream_assignment_merge")
-    original = read_table(spark, source, "stud_groups").withColumn("file_no", F.lit(None).cast("int"))
-    merge_assignments(original, output, "original")
+    original = read_table(spark, source, "stud_groups")
+    merge_assignments(original.withColumn("file_no", F.lit(None).cast("int")), output, "original")
 
     def write_files(rows: DataFrame, path: str) -> None:
         write_csv(rows, path, partition_by=["wave", "file_no"])

@@ -16,6 +16,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Results are written as they change, so expired state can wait for the next batch with data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -56,23 +58,37 @@ def start_stream(
     checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Run a batch every `interval`, such as `1 minute`; with None, catch up and then stop."""
+    """Run a batch every `interval`, such as `1 minute`; with None, catch up and then stop.
+
+    The number of state stores is fixed at the first start, by `spark.sql.shuffle.partitions`.
+    """
+
+    def apply_adaptively(batch: DataFrame, batch_id: int) -> None:
+        """A stateful query turns adaptive execution off; a sink needs it to write few files."""
+        with _configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply_batch(batch, batch_id)
+
     spark = rows.sparkSession
+    cores = str(spark.sparkContext.defaultParallelism)
+    preferred = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+    left_open = {key: value for key, value in preferred.items() if not spark.conf.get(key, None)}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _unless_configured(spark, _STATE_SETTINGS | one_store_per_core):
-        return writer.foreachBatch(apply_batch).trigger(**trigger).start()
+    # A query copies the session's settings as it starts.
+    with _configured(spark, left_open):
+        return writer.foreachBatch(apply_adaptively).trigger(**trigger).start()
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a query takes to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

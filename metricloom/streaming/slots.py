@@ -6,6 +6,7 @@ but one may lag behind the other by any amount.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +71,7 @@ def stream_slot_metrics(
 ) -> DataFrame:
     """Replay both logs through the stream of quarter-hour metrics, and return its table."""
     output = output_folder(spark, output, "stream_slot_metrics")
-
-    def start(feed: DataFrame, messages: DataFrame) -> StreamingQuery:
-        return start_slot_metrics(feed, messages, output)
-
+    start = partial(start_slot_metrics, output=output)
     replay_logs(spark, source, _REPLAYED_COLUMNS, f"{output}/slot_metrics/replay", batches, start)
     return read_slot_metrics(spark, output)
 
@@ -113,12 +111,9 @@ def judge_open_slots(spark: SparkSession, output: str, through: datetime | None
 def stream_anomaly_alerts(
     spark: SparkSession, source: str, *, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
-    """Replay both logs through the alert stream, judge the last slots too, and return the alerts."""
+    """Replay both logs through the alert stream, judge the last slots too; return the alerts."""
     output = output_folder(spark, output, "stream_anomaly_alerts")
-
-    def start(feed: DataFrame, messages: DataFrame) -> StreamingQuery:
-        return start_anomaly_alerts(feed, messages, output)
-
+    start = partial(start_anomaly_alerts, output=output)
     replay_logs(spark, source, _REPLAYED_COLUMNS, f"{output}/alert_slots/replay", batches, start)
     judge_open_slots(spark, output)
     return AlertOutbox(spark, output).read().select(*anomalies.ALERT_COLUMNS)
@@ -156,8 +151,8 @@ def _with_watermark(log: DataFrame, delay: timedelta) -> DataFrame:
     """
     log = log.withColumn("expiry_clock", F.timestamp_seconds(epoch_seconds("ts")))
     plausible = F.col("ts") <= F.col("loaded_at")
-    watermarked = log.where(plausible).withWatermark("expiry_clock", f"{delay.total_seconds()} seconds")
-    return watermarked.union(log.where(~plausible))
+    lag = f"{delay.total_seconds():.0f} seconds"
+    return log.where(plausible).withWatermark("expiry_clock", lag).union(log.where(~plausible))
 
 
 def _slots_table(spark: SparkSession, path: str) -> MergedTable:
