@@ -116,16 +116,17 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         "--" + parameter.name.replace("_", "-"),
         required=required,
         default=argparse.SUPPRESS,
-        help=f"default: {_text(parameter.default)}" if has_default else None,
+        help=f"default: {format_value(parameter.default)}" if has_default else None,
         **({"action": argparse.BooleanOptionalAction} if is_flag else {"type": value}),
     )
 
 
-def _text(value: object) -> str:
+def format_value(value: object) -> str:
+    """The text that `parse_value` reads back as `value`."""
     if isinstance(value, tuple):
-        return ",".join(map(_text, value))
+        return ",".join(map(format_value, value))
     if isinstance(value, Mapping):
-        return ";".join(f"{name}={_text(item)}" for name, item in value.items())
+        return ";".join(f"{name}={format_value(item)}" for name, item in value.items())
     return str(value)
 
 

@@ -40,8 +40,9 @@ END"""
 
 def with_p_value(frame: DataFrame, score: Column, degrees: Column) -> DataFrame:
     """Add `p_value`, the chance of a t value at least as far from 0 as `score`; null for null."""
+    finite_square = F.when(F.abs(score) > 1e100, 1e200).otherwise(score**2)
     return (
-        frame.withColumns({"_a": degrees / 2, "_w": F.try_divide(F.pow(score, 2), degrees)})
+        frame.withColumns({"_a": degrees / 2, "_w": F.try_divide(finite_square, degrees)})
         .withColumn("_tail", F.expr(_TWO_SIDED_TAIL))
         .withColumn("p_value", F.when(F.col("_tail") < SMALLEST_P, 0.0).otherwise(F.col("_tail")))
         .drop("_a", "_w", "_tail")

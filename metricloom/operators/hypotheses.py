@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.ratios import divide_half_even, wide
-from metricloom.operators.groups import top_k, union_all, with_group_minimum
+from metricloom.operators.groups import top_k, with_group_minimum
 from metricloom.operators.orders import CUSTOMER, PURCHASED, has_customer, has_status
 
 # The most extra orders that still get impact 1, 2, ... 10.

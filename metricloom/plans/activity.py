@@ -63,9 +63,12 @@ def daily_slices_backfill(
     return _read_slices(spark, table, period)
 
 
-def user_day_activity(spark: SparkSession, source: str) -> DataFrame:
+def user_day_activity(
+    spark: SparkSession, source: str, *, keep_receive_only: bool = True
+) -> DataFrame:
     """Feed and messenger counters per day, user and attributes, for all history."""
-    return activity.user_day_activity(read_feed(spark, source), read_messages(spark, source))
+    feed, messages = read_feed(spark, source), read_messages(spark, source)
+    return activity.user_day_activity(feed, messages, keep_receive_only=keep_receive_only)
 
 
 def user_day_messages(spark: SparkSession, source: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from metricloom import defaults
 from metricloom.operators import domains, games
 from metricloom.operators.groups import labels, side_by_side
-from metricloom.sources.exports import read_domain_list, read_export, stage_exports
-from metricloom.sources.files import read_json_records, write_csv, write_json_records
+from metricloom.sources.exports import read_domain_lines, read_export, stage_exports
+from metricloom.sources.files import read_csv, read_json_records, write_csv, write_json_records
 from metricloom.sources.outbox import ReportOutbox
 from metricloom.sources.sinks import dated, store, write_table, write_together
 from metricloom.sources.storage import materialize, output_folder
@@ -43,9 +43,9 @@ def domain_report(
         staged = f"{folder}/list.csv"
         lines = read_table(spark, source, "domain_lines")
         write_csv(domains.split_lines(lines), staged, header=False)
-        fields = read_domain_list(spark, staged, multiline=True)
+        fields = read_csv(spark, staged, "rank string, domain string", header=False)
     else:
-        fields = read_domain_list(spark, list_path, multiline=False)
+        fields = domains.split_lines(read_domain_lines(spark, list_path))
 
     entries, rejected = write_together(
         spark,

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metricloom.sources.files import read_csv, write_csv
 from metricloom.sources.sinks import write_together
@@ -35,10 +34,6 @@ def read_late_assignments(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS["stud_groups"], by_position=True)
 
 
-def read_domain_list(spark: SparkSession, path: str, *, multiline: bool) -> DataFrame:
-    """A headerless `rank,domain` list as two texts. Any further fields stay part of `domain`."""
-    schema = "rank string, domain string, _corrupt_record string"
-    after_first_comma = F.get(F.split("_corrupt_record", ",", 2), 1)
-    return read_csv(spark, path, schema, header=False, multiline=multiline).select(
-        "rank", F.coalesce(after_first_comma, "domain").alias("domain")
-    )
+def read_domain_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered domain list, `line` by line, so that blank and malformed lines can be counted."""
+    return spark.read.schema(SCHEMAS["domain_lines"]).text(path)

@@ -48,15 +48,15 @@ class MergedTable:
     def read(self) -> DataFrame:
         return self._scan(self._rows.path)
 
-    def merge(self, load: str | None, rows: DataFrame) -> None:
-        """Merge `rows`, unless a load of this name was merged before.
+    def merge(self, load: str | None, rows: DataFrame) -> bool:
+        """Merge `rows`, unless a load of this name was merged before; tell whether they were used.
 
         A load needs no name if `combine` gives the same rows when it sees them twice.
         """
         load = load or uuid.uuid4().hex
         self._publish_staged()
         if self._loads.has(load):
-            return
+            return False
         rows = self._combine(rows).select(*self._schema.names)
         if not self._loads.exists():
             self._publish(load, rows)
@@ -65,6 +65,7 @@ class MergedTable:
         else:
             self._stage_touched_partitions(load, rows)
         self._publish_staged()
+        return True
 
     def build_once(self, before: date, history: DataFrame) -> date:
         """Build the table from the `history` before a date, unless that was done already.

@@ -21,7 +21,7 @@ from metricloom.sources.merged_table import MergedTable
 from metricloom.sources.sinks import write_table
 from metricloom.sources.storage import Folder, output_folder
 from metricloom.streaming.replay import BATCHES, replay_logs
-from metricloom.streaming.runner import start_stream, track_users, with_batch_time
+from metricloom.streaming.runner import merge_batch, start_stream, track_users, with_batch_time
 
 _AUDIENCE_COLUMNS = tuple(f"{status}_users" for status in audience.STATUSES)
 
@@ -43,7 +43,7 @@ def start_daily_kpis(feed: DataFrame, output: str, interval: str | None = None)
     changes = changes.withColumnRenamed("new_users", "dau")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        daily_kpis_table(batch.sparkSession, output).merge(str(batch_id), batch)
+        merge_batch(daily_kpis_table(batch.sparkSession, output), batch, batch_id)
 
     return start_stream(changes, "update", upsert, f"{output}/daily_kpis/checkpoint", interval)
 
@@ -96,7 +96,7 @@ def start_weekly_audience(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        weekly_audience_table(batch.sparkSession, output).merge(str(batch_id), batch)
+        merge_batch(weekly_audience_table(batch.sparkSession, output), batch, batch_id)
 
     return start_stream(changes, "update", upsert, f"{output}/audience_flow/checkpoint", interval)
 

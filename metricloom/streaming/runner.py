@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from metricloom.sources.merged_table import MergedTable
 from metricloom.sources.tables import SCHEMAS, with_event_date
 
 # State has a row per user, which outgrows the heap. RocksDB keeps it on disk, and with a changelog
@@ -51,6 +52,15 @@ def track_users(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFram
     )
 
 
+def merge_batch(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge the output of a stateful query's batch exactly once.
+
+    A retried batch that the table already has must still be computed, to commit its state.
+    """
+    if not table.merge(str(batch_id), batch):
+        batch.write.format("noop").mode("append").save()
+
+
 def start_stream(
     rows: DataFrame,
     mode: str,

@@ -28,7 +28,7 @@ from metricloom.sources.merged_table import MergedTable
 from metricloom.sources.outbox import AlertOutbox
 from metricloom.sources.storage import output_folder
 from metricloom.streaming.replay import BATCHES, replay_logs
-from metricloom.streaming.runner import start_stream, track_users
+from metricloom.streaming.runner import merge_batch, start_stream, track_users
 
 # How long after its end a slot waits for late rows before it is judged.
 GRACE = timedelta(minutes=15)
@@ -50,13 +50,13 @@ def start_slot_metrics(
     """Keep one row per slot in `slot_metrics` current.
 
     A row counts unless it is loaded later than the day after its own. A slot's state is released
-    once no such row can come any more.
+    once both logs, within one run of the query, have shown that no such row can come any more.
     """
     in_time = F.datediff(F.to_date("loaded_at"), F.to_date("ts")) <= 1
     changes = _slot_changes(feed, messages, in_time, longest_wait=2 * ONE_DAY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _slots_table(batch.sparkSession, f"{output}/slot_metrics").merge(str(batch_id), batch)
+        merge_batch(_slots_table(batch.sparkSession, f"{output}/slot_metrics"), batch, batch_id)
 
     return start_stream(changes, "update", upsert, f"{output}/slot_metrics/checkpoint", interval)
 
@@ -88,7 +88,7 @@ def start_anomaly_alerts(
 
     def upsert_and_judge(batch: DataFrame, batch_id: int) -> None:
         table = _slots_table(batch.sparkSession, f"{output}/alert_slots")
-        table.merge(str(batch_id), batch)
+        merge_batch(table, batch, batch_id)
         slots = table.read()
         clocks = slots.agg(F.max("feed_loaded_at"), F.max("messages_loaded_at")).first()
         if None not in clocks:
