@@ -1,5 +1,6 @@
 """Calendar arithmetic on wall-clock (`timestamp_ntz`) times."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -24,6 +25,9 @@ class DateRange:
     def __str__(self) -> str:
         return f"{self.first or ''}..{self.last}"
 
+    def __iter__(self) -> Iterator[date]:
+        return (self.first + offset * ONE_DAY for offset in range(self.length))
+
     @classmethod
     def before(cls, run_date: date, days: int | None = None) -> "DateRange":
         """The last `days` full days before `run_date`, or all of them."""
@@ -31,6 +35,8 @@ class DateRange:
 
     @property
     def length(self) -> int:
+        if self.first is None or self.first > self.last:
+            raise ValueError(f"expected a first day that is not after the last one, got {self}")
         return (self.last - self.first).days + 1
 
     def has_date(self, day: Column | str) -> Column:
@@ -46,9 +52,7 @@ class DateRange:
 
     def dates(self) -> Column:
         """An array of all the days, in order."""
-        if self.first is None or self.first > self.last:
-            raise ValueError(f"cannot list the days of {self}")
-        return F.sequence(F.lit(self.first), F.lit(self.last))
+        return F.sequence(F.lit(self.first), F.date_add(F.lit(self.first), self.length - 1))
 
 
 def wall_clock(moment: date | datetime) -> Column:

@@ -1,11 +1,13 @@
 """Click-through rate (likes per view) of users, buckets and arms."""
 
 from collections.abc import Sequence
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.dates import DateRange
 from metricloom.functions.hashing import xxhash_bucket
 from metricloom.operators.arms import Arms
 from metricloom.operators.groups import join_on_keys, side_by_side, sums, union_all
@@ -35,6 +37,22 @@ def user_ctr(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_ctr(feed.groupBy(*by, "user_id").agg(likes, views))
 
 
+def cumulative_user_ctr(feed: DataFrame, period: DateRange, by: Sequence[str] = ()) -> DataFrame:
+    """Each unit's `ctr` from the start of `period` through each of its days, `through_date`."""
+
+    def through(day: date) -> Column:
+        so_far, action = F.col("event_date") <= day, F.col("action")
+        likes, views = (F.count_if(so_far & (action == kind)) for kind in ("like", "view"))
+        return F.struct(F.lit(day).alias("through_date"), F.try_divide(likes, views).alias("ctr"))
+
+    return (
+        feed.where(period.has_time("time"))
+        .groupBy(*by, "user_id")
+        .agg(F.array(*map(through, period)).alias("days"))
+        .select(*by, "user_id", F.inline("days"))
+    )
+
+
 def pooled_ctr(units: DataFrame, by: Sequence[str]) -> DataFrame:
     """All likes over all views of each group, which weighs users by how much they view."""
     return with_ctr(units.groupBy(*by).agg(*sums("views", "likes")))

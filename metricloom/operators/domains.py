@@ -14,8 +14,11 @@ SECTIONS = {"top_zone": "Largest zones", "longest": "Longest names", "match": "S
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Cut each `line` at its first comma into the texts `rank` and `domain`, losing nothing."""
-    fields = F.split("line", ",", 2)
-    return lines.select(F.get(fields, 0).alias("rank"), F.get(fields, 1).alias("domain"))
+    comma = F.instr("line", ",")
+    return lines.select(
+        F.substring_index("line", ",", 1).alias("rank"),
+        F.when(comma > 0, F.substr("line", comma + 1)).alias("domain"),
+    )
 
 
 def is_entry() -> Column:

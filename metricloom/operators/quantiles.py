@@ -1,7 +1,8 @@
 """Exact quantiles without sorting a whole group in one task.
 
 Values are first counted, then cut into narrow ranges. The totals of the ranges tell which ranges
-hold the wanted ranks, and only those are sorted.
+hold the wanted ranks, and only those are sorted. A task thus sees the distinct values of one range,
+however often each of them occurs.
 """
 
 from collections.abc import Mapping, Sequence

@@ -10,7 +10,7 @@ from metricloom.functions.dates import month_start
 from metricloom.operators import cohorts, orders
 from metricloom.operators.groups import union_all
 from metricloom.operators.profiling import profile_columns
-from metricloom.sources.exports import read_export, stage_exports
+from metricloom.sources.exports import read_exports, stage_exports
 from metricloom.sources.merged_table import MergedTable
 from metricloom.sources.sinks import store, write_table, write_together
 from metricloom.sources.storage import output_folder
@@ -20,7 +20,12 @@ _EXPORTS = ("shop_customers", "shop_orders", "shop_items")
 
 
 def shop_tables_load(
-    spark: SparkSession, source: str, *, exports: str | None = None, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    exports: str | None = None,
+    multiline: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """Load the three CSV exports into typed tables, and return each order with its checks.
 
@@ -29,10 +34,9 @@ def shop_tables_load(
     to `unreadable_times`. `shop_profile` counts each typed column's values.
     """
     output = output_folder(spark, output, "shop_tables_load")
-    if exports is None:
-        exports = f"{output}/shop_exports"
-        stage_exports(spark, source, _EXPORTS, exports)
-    raw_customers, raw_orders, raw_items = (read_export(spark, exports, name) for name in _EXPORTS)
+    exports = exports or stage_exports(spark, source, _EXPORTS, f"{output}/shop_exports")
+    files = read_exports(spark, exports, _EXPORTS, multiline=multiline)
+    raw_customers, raw_orders, raw_items = files.values()
 
     tables = {
         "shop_customers": raw_customers,

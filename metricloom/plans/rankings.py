@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from metricloom import defaults
 from metricloom.operators import domains, games
 from metricloom.operators.groups import labels, side_by_side
-from metricloom.sources.exports import read_domain_lines, read_export, stage_exports
-from metricloom.sources.files import read_csv, read_json_records, write_csv, write_json_records
+from metricloom.sources.exports import read_domain_lines, read_exports, stage_exports
+from metricloom.sources.files import (
+    read_json_records,
+    stage_headerless_csv,
+    write_csv,
+    write_json_records,
+)
 from metricloom.sources.outbox import ReportOutbox
 from metricloom.sources.sinks import dated, store, write_table, write_together
 from metricloom.sources.storage import materialize, output_folder
@@ -33,17 +38,15 @@ def domain_report(
 ) -> DataFrame:
     """The largest zones, the longest names, and the ranks of the domains that match `pattern`.
 
-    Works from the headerless CSV at `list_path`; without one, the lines of `source` are staged as
-    such a file first. The run's folder in `domain_report` gets the valid `entries`, the `rejected`
-    lines and their `rejected_count`, and a headerless CSV per section. One message is posted.
+    Works from the `rank,domain` lines at `list_path`; without one, the lines of `source` are staged
+    as headerless CSV first. The run's folder in `domain_report` gets the valid `entries`, the
+    `rejected` lines, their `rejected_count` and a CSV per section. One message is posted.
     """
     output = output_folder(spark, output, "domain_report")
     folder = dated(f"{output}/domain_report", run_date)
     if list_path is None:
-        staged = f"{folder}/list.csv"
-        lines = read_table(spark, source, "domain_lines")
-        write_csv(domains.split_lines(lines), staged, header=False)
-        fields = read_csv(spark, staged, "rank string, domain string", header=False)
+        fields = domains.split_lines(read_table(spark, source, "domain_lines"))
+        fields = stage_headerless_csv(fields, f"{folder}/list.csv", "rank string, domain string")
     else:
         fields = domains.split_lines(read_domain_lines(spark, list_path))
 
@@ -81,6 +84,7 @@ def game_sales_report(
     run_date: date = defaults.RUN_DATE,
     year: int = defaults.SALES_YEAR,
     exports: str | None = None,
+    multiline: bool = True,
     output: str | None = None,
 ) -> DataFrame:
     """The answers to the five sales questions for one release year, also posted to the outbox.
@@ -89,10 +93,9 @@ def game_sales_report(
     without one, the table of `source` is staged as that file first.
     """
     output = output_folder(spark, output, "game_sales_report")
-    if exports is None:
-        exports = f"{output}/game_exports"
-        stage_exports(spark, source, ["game_sales"], exports)
-    sales = games.complete_sales(read_export(spark, exports, "game_sales"), year)
+    exports = exports or stage_exports(spark, source, ["game_sales"], f"{output}/game_exports")
+    files = read_exports(spark, exports, ["game_sales"], multiline=multiline)
+    sales = games.complete_sales(files["game_sales"], year)
 
     always_asked = labels(spark, "question", [games.EU_OVER_JP]).withColumn("place", F.lit(1))
     answers = side_by_side([games.rank_answers(sales), always_asked], ["question", "place"])

@@ -11,7 +11,7 @@ from metricloom import defaults
 from metricloom.operators import learning, payments
 from metricloom.operators.groups import union_all
 from metricloom.operators.profiling import histogram, profile_columns
-from metricloom.sources.exports import read_export, read_late_assignments, stage_exports
+from metricloom.sources.exports import read_exports, read_late_assignments, stage_exports
 from metricloom.sources.merged_table import MergedTable
 from metricloom.sources.sinks import write_table, write_together
 from metricloom.sources.storage import materialize, output_folder
@@ -25,6 +25,7 @@ def payment_experiment(
     source: str,
     *,
     exports: str | None = None,
+    multiline: bool = True,
     alpha: float = defaults.ALPHA,
     output: str | None = None,
 ) -> DataFrame:
@@ -35,10 +36,8 @@ def payment_experiment(
     `repeated_assignments`, and the `inactive_payers` whom the tests leave out.
     """
     output = output_folder(spark, output, "payment_experiment")
-    if exports is None:
-        exports = f"{output}/school_exports"
-        stage_exports(spark, source, _EXPERIMENT_FILES, exports)
-    files = {table: read_export(spark, exports, table) for table in _EXPERIMENT_FILES}
+    exports = exports or stage_exports(spark, source, _EXPERIMENT_FILES, f"{output}/school_exports")
+    files = read_exports(spark, exports, _EXPERIMENT_FILES, multiline=multiline)
 
     students = materialize(_population(files.get))
     checks = {

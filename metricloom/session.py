@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next stage an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
-"""Raw tables in the form in which other teams deliver them: CSV files with a header."""
+"""Raw tables in the form in which other teams deliver them: CSV files."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +13,30 @@ from metricloom.sources.tables import SCHEMAS, read_table
 _SEPARATORS = {"stud_groups": ";", "stud_checks": ";"}
 
 
-def stage_exports(spark: SparkSession, source: str, tables: Iterable[str], folder: str) -> None:
-    """Write each of `tables` to `<folder>/<table>.csv` in its delivery format."""
+def stage_exports(spark: SparkSession, source: str, tables: Sequence[str], folder: str) -> str:
+    """Write each of `tables` to `<folder>/<table>.csv` as it is delivered; return the folder."""
 
     def stage(table: str) -> None:
         sep = _SEPARATORS.get(table, ",")
         write_csv(read_table(spark, source, table), f"{folder}/{table}.csv", sep=sep)
 
     write_together(spark, *(partial(stage, table) for table in tables))
+    return folder
 
 
-def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read `<folder>/<table>.csv`, a file or a folder of files, with the table's schema."""
-    sep = _SEPARATORS.get(table, ",")
-    return read_csv(spark, f"{folder}/{table}.csv", SCHEMAS[table], sep=sep)
+def read_exports(
+    spark: SparkSession, folder: str, tables: Sequence[str], *, multiline: bool = True
+) -> dict[str, DataFrame]:
+    """Read each `<folder>/<table>.csv`, a file or a folder of files, with the table's schema.
+
+    See `read_csv` for `multiline`.
+    """
+
+    def read(table: str) -> DataFrame:
+        path, sep = f"{folder}/{table}.csv", _SEPARATORS.get(table, ",")
+        return read_csv(spark, path, SCHEMAS[table], sep=sep, multiline=multiline)
+
+    return {table: read(table) for table in tables}
 
 
 def read_late_assignments(spark: SparkSession, path: str) -> DataFrame:

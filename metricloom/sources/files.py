@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 # one is a Unicode noncharacter, which by definition never occurs in text.
 _NULL_MARK = "\uffff"
 
-CSV_READ_OPTIONS = {"escape": '"', "nullValue": _NULL_MARK}
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Quotes are escaped by doubling. Left unset, the second option is NUL, which the parser then eats.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+CSV_READ_OPTIONS = {**_QUOTING, "nullValue": _NULL_MARK}
 
 
 def write_csv(
@@ -25,11 +30,10 @@ def write_csv(
         mode="overwrite",
         sep=sep,
         header=header,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
         # A lone null would make a blank line, which readers skip.
         nullValue=_NULL_MARK if len(frame.columns) == 1 else "",
+        **_KEEP_SPACES,
+        **_QUOTING,
     )
 
 
@@ -39,11 +43,10 @@ def read_csv(
     schema: str,
     *,
     sep: str = ",",
-    header: bool = True,
     by_position: bool = False,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read CSV with a declared schema; a value that does not fit its type becomes null.
+    """Read CSV with a header and a declared schema; a value that does not fit its type becomes null.
 
     Header names must be the schema's, in any letter case, unless columns are taken
     `by_position`. With `multiline`, quoted values may hold line breaks, and each file is read by
@@ -53,13 +56,24 @@ def read_csv(
         path,
         schema=schema,
         sep=sep,
-        header=header,
+        header=True,
         enforceSchema=by_position,
         multiLine=multiline,
         **CSV_READ_OPTIONS,
     )
 
 
+def stage_headerless_csv(frame: DataFrame, path: str, schema: str) -> DataFrame:
+    """Write CSV without a header, and read it with the declared `schema`.
+
+    A reader guesses the line ending and a byte order mark from the first line, which here is data.
+    So the ending is named and every value is quoted.
+    """
+    options = {"lineSep": "\n", **CSV_READ_OPTIONS}
+    frame.write.csv(path, mode="overwrite", quoteAll=True, **_KEEP_SPACES, **options)
+    return frame.sparkSession.read.csv(path, schema=schema, multiLine=True, **options)
+
+
 def write_json_records(frame: DataFrame, path: str) -> None:
     """Write one JSON object per row, with lower-case field names, replacing an earlier export."""
     frame.toDF(*map(str.lower, frame.columns)).write.json(path, mode="overwrite")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
 Each has two entry points. `start_*` takes streaming frames from any source and returns the running
-query. `stream_*` replays stored tables through that query, to build its state from history or to
-rehearse it, and returns the table.
+query. `stream_*` replays stored tables through that query, to rehearse it or to rebuild its
+table, and returns the table.
 """

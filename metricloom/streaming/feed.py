@@ -14,7 +14,7 @@ from metricloom import defaults
 from metricloom.functions.dates import DateRange, week_start
 from metricloom.operators import audience
 from metricloom.operators.arms import Arms
-from metricloom.operators.ctr import action_counts, user_ctr, with_ctr
+from metricloom.operators.ctr import action_counts, cumulative_user_ctr, with_ctr
 from metricloom.operators.groups import each_of, labels, sums, union_all
 from metricloom.operators.significance import welch_test
 from metricloom.sources.merged_table import MergedTable
@@ -139,14 +139,12 @@ def start_ctr_monitor(
 ) -> StreamingQuery:
     """Keep `ctr_monitor/rows` current: Welch's test on cumulative CTR after each experiment day.
 
-    The state holds each unit's counts through each day, so it ends with the experiment. The
-    p-values are not corrected for looking repeatedly.
+    The state has one row per unit, and stops growing when the experiment ends. The p-values
+    are not corrected for looking repeatedly.
     """
     compared = Arms("exp_group", *arms)
     table = Folder(feed.sparkSession, f"{output}/ctr_monitor/rows")
-    through_date = F.explode(F.sequence("event_date", F.lit(period.last)))
-    rows = feed.where(period.has_time("time") & compared.has_row())
-    units = user_ctr(rows.withColumn("through_date", through_date), ["through_date", "exp_group"])
+    units = cumulative_user_ctr(feed.where(compared.has_row()), period, [compared.column])
 
     def refresh(all_units: DataFrame, _batch_id: int) -> None:
         write_table(_readout(all_units.sparkSession, period, compared, all_units), table.path)

@@ -101,7 +101,11 @@ def start_anomaly_alerts(
 
 
 def judge_open_slots(spark: SparkSession, output: str, through: datetime | None = None) -> None:
-    """While the stream is stopped, judge the waiting slots: all, or those up to `through`."""
+    """While the stream is stopped, judge the waiting slots up to the one that holds `through`.
+
+    Leave `through` out only once the input has ended: it then includes slots that a fast clock
+    has put in the future, and no slot before a judged one is ever judged again.
+    """
     slots = _slots_table(spark, f"{output}/alert_slots").read()
     through = through or slots.agg(F.max("ts")).first()[0]
     if through is not None:

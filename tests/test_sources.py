@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,28 +10,46 @@ from pyspark.sql import functions as F
 from metricloom.functions.dates import DateRange
 from metricloom.plans import rankings, reports
 from metricloom.sources import exports, storage, tables
+from metricloom.sources.files import read_csv, stage_headerless_csv, write_csv
 from tests.support import action, assert_same_rows, rows_of, text_of, write_rows
 
 
 def test_csv_exports_give_back_every_value(spark, odd_source, output):
     names = ["stud_groups", "stud_checks", "shop_orders", "shop_items", "game_sales"]
     exports.stage_exports(spark, odd_source, names, output)
-    for table in names:
-        original = tables.read_table(spark, odd_source, table)
-        assert rows_of(exports.read_export(spark, output, table)) == rows_of(original)
+    for table, rows in exports.read_exports(spark, output, names).items():
+        assert rows_of(rows) == rows_of(tables.read_table(spark, odd_source, table))
     assert text_of(f"{output}/stud_checks.csv").startswith("student_id;rev;subject\n")
 
 
 def test_a_null_in_a_single_column_export_is_not_lost(spark, source_of, output):
     source = source_of(active_studs=[{"student_id": None}, {"student_id": 1}])
     exports.stage_exports(spark, source, ["active_studs"], output)
-    assert rows_of(exports.read_export(spark, output, "active_studs")) == [(1,), (None,)]
+    (students,) = exports.read_exports(spark, output, ["active_studs"]).values()
+    assert rows_of(students) == [(1,), (None,)]
+
+
+@pytest.mark.parametrize("first_value", ["a\rb", "a\r\nb", "\ufeff1", "#", "", None])
+def test_the_first_line_of_a_headerless_file_is_plain_data(spark, output, first_value):
+    rows = [(first_value, "x"), ("2", None), ("3", ' "q" ')]
+    frame = spark.createDataFrame(rows, "a string, b string").coalesce(1)
+    assert rows_of(stage_headerless_csv(frame, output, "a string, b string")) == rows_of(frame)
+
+
+def test_any_short_text_survives_csv(spark, output):
+    texts = [*map("".join, product(["", "a", " ", '"', ",", "\\", "\n", "\r", "\0"], repeat=4))]
+    schema = "a string, b string"
+    frame = spark.createDataFrame(zip(texts, reversed(texts), strict=True), schema)
+    write_csv(frame, f"{output}/headed")
+
+    assert rows_of(read_csv(spark, f"{output}/headed", schema)) == rows_of(frame)
+    assert rows_of(stage_headerless_csv(frame, f"{output}/bare", schema)) == rows_of(frame)
 
 
 def test_an_export_with_swapped_columns_is_refused(spark, tmp_path):
     (tmp_path / "shop_customers.csv").write_text("customer_unique_id,customer_id\na,b\n")
     with pytest.raises(Exception, match="header does not conform"):
-        exports.read_export(spark, str(tmp_path), "shop_customers").collect()
+        exports.read_exports(spark, str(tmp_path), ["shop_customers"])["shop_customers"].collect()
 
 
 def test_json_records_keep_two_decimals(spark, odd_source, output):
