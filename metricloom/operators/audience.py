@@ -5,7 +5,7 @@ not the week before (so returners are new), and `gone` if active only the week b
 are counted with a minus sign, to be drawn below the axis.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,9 @@ STATUSES = ("new", "retained", "gone")
 # An estimate that rests on this many sampled users has a standard error of at most 1%.
 _ENOUGH_SAMPLED_USERS = 10_000
 
+# A group's partial sketches are first merged by this many tasks.
+_FIRST_MERGES = 256
+
 
 def full_weeks(start: date, run_date: date) -> DateRange:
     """The Monday-to-Sunday weeks that begin on or after `start` and end before `run_date`."""
@@ -91,9 +94,9 @@ def approximate_weekly_audience(
     A sketch samples 2^`sketch_bits` of a week's users and is exact below that. A status that is a
     sliver of a large audience gets too few of the samples, so such weeks are counted exactly.
     """
+    visits = events.withColumn("week", week_start("event_date"))
     sketches = (
-        events.groupBy(week_start("event_date").alias("week"))
-        .agg(F.theta_sketch_agg("user_id", sketch_bits).alias("users"))
+        _user_sketches(visits, ["week"], sketch_bits)
         .withColumn("days_on", each_of([0, 7]))
         .groupBy(F.date_add("week", "days_on").alias("week_start"))
         .agg(
@@ -148,15 +151,8 @@ def approximate_active_users(logs: Mapping[str, DataFrame], sketch_bits: int = 1
     Each log is reduced once, to a sketch per day, and all else is a union of those sketches. The
     default size gives a standard error of 0.8%, and exact counts up to 16,384 users.
     """
-    sketch = F.theta_sketch_agg("user_id", sketch_bits)
-    daily = (
-        union_all(
-            log.select(F.lit(product).alias("product"), "event_date", "user_id")
-            for product, log in logs.items()
-        )
-        .groupBy("product", "event_date")
-        .agg(F.count("*").alias("events"), sketch.alias("users"))
-    )
+    events = union_all(log.withColumn("product", F.lit(product)) for product, log in logs.items())
+    daily = _user_sketches(events, ["product", "event_date"], sketch_bits)
     periods = F.create_map(
         *(F.lit("day"), F.col("event_date")),
         *(F.lit("week"), week_start("event_date")),
@@ -171,5 +167,20 @@ def approximate_active_users(logs: Mapping[str, DataFrame], sketch_bits: int = 1
     )
 
 
+def _user_sketches(events: DataFrame, by: Sequence[str], sketch_bits: int) -> DataFrame:
+    """Each group's `events` and a sketch of its `users`.
+
+    Every task of the scan makes a sketch of its own. They are merged in two steps, so that no
+    single task receives one from each of them.
+    """
+    return (
+        events.select(*by, "user_id", (F.spark_partition_id() % _FIRST_MERGES).alias("merge"))
+        .groupBy(*by, "merge")
+        .agg(F.count("*").alias("events"), F.theta_sketch_agg("user_id", sketch_bits).alias("part"))
+        .groupBy(*by)
+        .agg(*sums("events"), F.theta_union_agg("part", sketch_bits).alias("users"))
+    )
+
+
 def _visited(week: Column) -> Column:
     return F.array_contains("weeks", week)

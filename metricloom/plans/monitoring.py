@@ -9,6 +9,7 @@ from metricloom import defaults
 from metricloom.functions.dates import ONE_DAY, DateRange, clock_text, slot_of, wall_clock
 from metricloom.operators import anomalies
 from metricloom.sources.outbox import AlertOutbox
+from metricloom.sources.sinks import write_table
 from metricloom.sources.storage import materialize, output_folder
 from metricloom.sources.tables import read_feed, read_messages
 
@@ -46,9 +47,10 @@ def anomaly_alert_check(
 
     verdicts = verdicts.where(F.col("ts") == wall_clock(latest))
     alerts = anomalies.alert_messages(verdicts)
-    outbox = AlertOutbox(spark, output_folder(spark, output, "anomaly_alert_check"))
-    outbox.attach_charts(bands.join(alerts, "metric", "left_semi"), latest)
-    outbox.post(alerts, latest)
+    output = output_folder(spark, output, "anomaly_alert_check")
+    charts = f"{output}/alert_charts/{AlertOutbox.check_name(latest)}"
+    write_table(bands.join(alerts, "metric", "left_semi"), charts)
+    AlertOutbox(spark, f"{output}/alerts").post(alerts, latest)
     return verdicts
 
 

@@ -106,8 +106,8 @@ def revenue_histogram(spark: SparkSession, source: str, *, bins: int = 50) -> Da
 def payment_tests_by_subject(spark: SparkSession, source: str) -> DataFrame:
     """The experiment's conversion and ARPU tests for each course subject."""
     read = partial(read_table, spark, source)
-    active = read("active_studs").withColumnRenamed("student_id", "id")
-    students = payments.distinct_assignments(_assignment_rows(read).join(active, "id", "left_semi"))
+    active = read("active_studs").select(F.col("student_id").alias("id")).distinct()
+    students = payments.distinct_assignments(_assignment_rows(read)).join(active, "id")
     per_arm = payments.ARMS.labelled("n", "payers", "arpu")
     return payments.subject_tests(students, read("stud_checks")).select(
         "subject", *per_arm, "z", "z_p_value", "t", "t_p_value"

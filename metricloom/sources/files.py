@@ -46,7 +46,7 @@ def read_csv(
     by_position: bool = False,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read CSV with a header and a declared schema; a value that does not fit its type becomes null.
+    """Read CSV with a header and a declared schema; a value of the wrong type becomes null.
 
     Header names must be the schema's, in any letter case, unless columns are taken
     `by_position`. With `multiline`, quoted values may hold line breaks, and each file is read by

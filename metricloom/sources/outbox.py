@@ -32,7 +32,7 @@ class ReportOutbox:
 
 
 class AlertOutbox:
-    """Anomaly alerts in `<output>/alerts`, in one folder per check.
+    """The alerts of one monitor, in one folder per check.
 
     A check is named after the last slot that it judged and leaves its folder even if it found
     nothing, so the outbox also tells how far the monitor has come.
@@ -41,27 +41,29 @@ class AlertOutbox:
     _SCHEMA = """
         metric string, ts timestamp_ntz, current_value double, previous_value double,
         low double, up double, deviation_pct double, body string, through string"""
-    _SLOT_FORMAT = "%Y-%m-%dT%H%M"
+    _CHECK = "through=%Y-%m-%dT%H%M"
+    _POSTED = "_POSTED"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._charts = f"{output}/alert_charts"
-        self._folder = Folder(spark, f"{output}/alerts")
+        self._folder = Folder(spark, path)
         self._folder.create()
 
-    def attach_charts(self, series: DataFrame, through: datetime) -> None:
-        """Store the data for one check's charts in `<output>/alert_charts`."""
-        write_table(series, f"{self._charts}/through={through.strftime(self._SLOT_FORMAT)}")
+    @classmethod
+    def check_name(cls, through: datetime) -> str:
+        return through.strftime(cls._CHECK)
 
     def post(self, alerts: DataFrame, through: datetime) -> None:
         """Store the alerts of one check, in place of those of an earlier attempt at it."""
-        write_table(alerts, f"{self._folder.path}/through={through.strftime(self._SLOT_FORMAT)}")
+        check = self.check_name(through)
+        write_table(alerts, f"{self._folder.path}/{check}")
+        self._folder.mark(f"{check}/{self._POSTED}")
 
     def judged_through(self) -> datetime | None:
         """The last slot of the latest check that was stored completely."""
-        for name in reversed(self._folder.names("through=")):
-            if self._folder.has(f"through={name}/_SUCCESS"):
-                return datetime.strptime(name, self._SLOT_FORMAT)
+        for check in reversed(self._folder.names()):
+            if self._folder.has(f"{check}/{self._POSTED}"):
+                return datetime.strptime(check, self._CHECK)
         return None
 
     def read(self) -> DataFrame:

@@ -15,6 +15,8 @@ from metricloom.streaming.runner import watch_log
 
 BATCHES = 3
 
+_PREPARED = "_PREPARED"
+
 
 class Replay:
     """Deliver tables to inbox folders in waves, running the stream to its end after each wave.
@@ -43,10 +45,11 @@ class Replay:
     ) -> None:
         """Cut `rows` into equal spans of the number `arrival`; `write` partitions by `wave`."""
         waiting = self._waiting[table]
-        if not waiting.has("_SUCCESS"):
+        if not waiting.has(_PREPARED):
             first, last = rows.agg(F.min(arrival), F.max(arrival) + 1).first()
             wave = F.width_bucket(arrival, F.lit(first or 0), F.lit(last or 0), waves)
             write(rows.withColumn("wave", wave), waiting.path)
+            waiting.mark(_PREPARED)
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:
         waves = {wave for waiting in self._waiting.values() for wave in waiting.names("wave=")}

@@ -76,10 +76,14 @@ def stream_slot_metrics(
     return read_slot_metrics(spark, output)
 
 
+def live_alerts(spark: SparkSession, output: str) -> AlertOutbox:
+    return AlertOutbox(spark, f"{output}/live_alerts")
+
+
 def start_anomaly_alerts(
     feed: DataFrame, messages: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Judge each slot once, when both logs have passed its grace time, and post to `alerts`.
+    """Judge each slot once, when both logs have passed its grace time, and post to `live_alerts`.
 
     A log that falls silent holds the verdicts back; `judge_open_slots` forces them.
     """
@@ -120,7 +124,7 @@ def stream_anomaly_alerts(
     start = partial(start_anomaly_alerts, output=output)
     replay_logs(spark, source, _REPLAYED_COLUMNS, f"{output}/alert_slots/replay", batches, start)
     judge_open_slots(spark, output)
-    return AlertOutbox(spark, output).read().select(*anomalies.ALERT_COLUMNS)
+    return live_alerts(spark, output).read().select(*anomalies.ALERT_COLUMNS)
 
 
 def _slot_changes(
@@ -174,7 +178,7 @@ def _series(slots: DataFrame) -> DataFrame:
 
 def _judge(slots: DataFrame, output: str, through: datetime) -> None:
     """Post the alerts of the slots after the last check, up to the one that starts at `through`."""
-    outbox = AlertOutbox(slots.sparkSession, output)
+    outbox = live_alerts(slots.sparkSession, output)
     judged_through = outbox.judged_through() or datetime.min
     if through <= judged_through:
         return

@@ -43,7 +43,8 @@ def test_a_spike_raises_one_alert_however_often_the_check_runs(spark, source_of,
 
     (alert,) = (row for row in verdicts if row.is_alert)
     assert (alert.metric, alert.low, alert.up) == ("views", 1.75, 21.25)
-    assert [row.body.splitlines() for row in AlertOutbox(spark, output).read().collect()] == [
+    posted = AlertOutbox(spark, f"{output}/alerts").read()
+    assert [row.body.splitlines() for row in posted.collect()] == [
         [
             "Anomaly on 2025-05-22, 18:45-19:00",
             "Metric: views",

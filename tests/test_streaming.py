@@ -119,7 +119,7 @@ def test_old_state_is_released_but_no_countable_row_is_lost(spark, deliver, outp
 def test_a_slot_is_judged_once_both_logs_have_passed_its_grace(spark, deliver, output):
     def run(feed_rows, message_rows):
         deliver(slots.start_anomaly_alerts, feed_actions=feed_rows, message_actions=message_rows)
-        alerts = AlertOutbox(spark, output).read().where("metric = 'views'")
+        alerts = slots.live_alerts(spark, output).read().where("metric = 'views'")
         return rows_of(alerts.select("ts", "current_value"))
 
     noon = datetime(2025, 3, 1, 12)
