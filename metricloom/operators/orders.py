@@ -5,8 +5,6 @@ A customer is the person, `customer_unique_id`. A `customer_id` is made anew for
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +23,22 @@ ITEM_TIMES = ("shipping_limit_date",)
 
 
 def with_parsed_times(export: DataFrame, columns: Sequence[str] = ORDER_TIMES) -> DataFrame:
-    """Parse time columns in place, and count in `unreadable_times` the texts that became null."""
-    unreadable = reduce(add, (_is_unreadable(column).cast("int") for column in columns))
-    parsed = {column: parse_time(column) for column in columns}
-    return export.withColumns({**parsed, "unreadable_times": unreadable})
+    """Parse time columns in place; a text that is not a readable time becomes null."""
+    return export.withColumns({column: parse_time(column) for column in columns})
 
 
-def unreadable_times(export: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every time `text` that cannot be parsed, with its `order_id` and `column_name`."""
-    texts = export.unpivot("order_id", list(columns), "column_name", "text")
-    return texts.where(_is_unreadable("text"))
+def with_checked_times(export: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`with_parsed_times`, keeping each lost `text` and its `column_name` in `unreadable`."""
+    texts = export.withColumn("unreadable", F.struct(*columns))
 
+    def lost(column: str) -> Column:
+        text = F.col("unreadable")[column]
+        entry = F.struct(F.lit(column).alias("column_name"), text.alias("text"))
+        return F.when(F.col(column).isNull() & text.isNotNull(), entry)
 
-def _is_unreadable(column: str) -> Column:
-    return F.col(column).isNotNull() & parse_time(column).isNull()
+    return with_parsed_times(texts, columns).withColumn(
+        "unreadable", F.array_compact(F.array(*map(lost, columns)))
+    )
 
 
 def purchased_within(

@@ -12,7 +12,7 @@ from metricloom.operators.groups import union_all
 from metricloom.operators.profiling import profile_columns
 from metricloom.sources.exports import read_exports, stage_exports
 from metricloom.sources.merged_table import MergedTable
-from metricloom.sources.sinks import store, write_table, write_together
+from metricloom.sources.sinks import store, write_table, write_tables, write_together
 from metricloom.sources.storage import output_folder
 from metricloom.sources.tables import read_table
 
@@ -36,25 +36,27 @@ def shop_tables_load(
     output = output_folder(spark, output, "shop_tables_load")
     exports = exports or stage_exports(spark, source, _EXPORTS, f"{output}/shop_exports")
     files = read_exports(spark, exports, _EXPORTS, multiline=multiline)
-    raw_customers, raw_orders, raw_items = files.values()
-
-    tables = {
-        "shop_customers": raw_customers,
-        "shop_orders": orders.with_parsed_times(raw_orders, orders.ORDER_TIMES),
-        "shop_items": orders.with_parsed_times(raw_items, orders.ITEM_TIMES),
-        "unreadable_times": orders.unreadable_times(raw_orders, orders.ORDER_TIMES).union(
-            orders.unreadable_times(raw_items, orders.ITEM_TIMES)
-        ),
+    typed = files | {
+        "shop_orders": orders.with_checked_times(files["shop_orders"], orders.ORDER_TIMES),
+        "shop_items": orders.with_checked_times(files["shop_items"], orders.ITEM_TIMES),
     }
-    customers, typed_orders, items, _ = write_together(
-        spark, *(partial(store, rows, f"{output}/{name}") for name, rows in tables.items())
+    customers, placed, items = write_together(
+        spark, *(partial(store, typed[table], f"{output}/{table}") for table in _EXPORTS)
     )
-    profiles = map(profile_columns, (customers, typed_orders, items), _EXPORTS)
-    write_table(union_all(profiles), f"{output}/shop_profile")
+
+    unreadable = union_all(
+        rows.select("order_id", F.inline("unreadable")) for rows in (placed, items)
+    )
+    profile = union_all(
+        profile_columns(rows.drop("unreadable"), table)
+        for table, rows in zip(_EXPORTS, (customers, placed, items), strict=True)
+    )
+    write_tables(spark, output, unreadable_times=unreadable, shop_profile=profile)
 
     known = customers.select("customer_id", F.lit(True).alias("has_customer"))
-    return orders.with_item_totals(orders.with_customer(typed_orders, known), items).select(
-        *typed_orders.columns,
+    return orders.with_item_totals(orders.with_customer(placed, known), items).select(
+        *files["shop_orders"].columns,
+        F.size("unreadable").alias("unreadable_times"),
         F.col("has_customer").isNotNull().alias("has_customer"),
         F.zeroifnull("item_rows").alias("item_rows"),
     )

@@ -13,7 +13,7 @@ from metricloom.operators.groups import union_all
 from metricloom.operators.profiling import histogram, profile_columns
 from metricloom.sources.exports import read_exports, read_late_assignments, stage_exports
 from metricloom.sources.merged_table import MergedTable
-from metricloom.sources.sinks import write_table, write_together
+from metricloom.sources.sinks import write_tables
 from metricloom.sources.storage import materialize, output_folder
 from metricloom.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def payment_experiment(
     """Did the new payment flow change revenue per user, revenue per payer or conversion?
 
     Works from the four CSV files in the folder `exports`; without one, the tables of `source` are
-    staged as such files first. Stores three checks of the input: `column_profile`,
+    staged as such files first. Stores three checks of the input: `school_profile`,
     `repeated_assignments`, and the `inactive_payers` whom the tests leave out.
     """
     output = output_folder(spark, output, "payment_experiment")
@@ -40,13 +40,12 @@ def payment_experiment(
     files = read_exports(spark, exports, _EXPERIMENT_FILES, multiline=multiline)
 
     students = materialize(_population(files.get))
-    checks = {
-        "column_profile": union_all(profile_columns(rows, table) for table, rows in files.items()),
-        "repeated_assignments": payments.repeated_assignments(_assignment_rows(files.get)),
-        "inactive_payers": students.where(payments.is_payer() & ~F.col("active")).drop("active"),
-    }
-    write_together(
-        spark, *(partial(write_table, rows, f"{output}/{name}") for name, rows in checks.items())
+    write_tables(
+        spark,
+        output,
+        school_profile=union_all(profile_columns(rows, table) for table, rows in files.items()),
+        repeated_assignments=payments.repeated_assignments(_assignment_rows(files.get)),
+        inactive_payers=students.where(payments.is_payer() & ~F.col("active")).drop("active"),
     )
     per_arm = payments.ARMS.labelled("n", "mean")
     return payments.revenue_tests(students, alpha).select(

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,12 @@ def replace_partitions(
     )
 
 
+def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
+    """Store several independent tables at once, each under its name in `folder`."""
+    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    write_together(spark, *writes)
+
+
 def write_together(spark: SparkSession, *writes: Callable[[], Result]) -> list[Result]:
     """Submit independent writes at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     # Results are written as they change, so expired state can wait for the next batch with data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = Lock()
 
 
 def watch_log(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -81,12 +83,13 @@ def start_stream(
     spark = rows.sparkSession
     cores = str(spark.sparkContext.defaultParallelism)
     preferred = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
-    left_open = {key: value for key, value in preferred.items() if not spark.conf.get(key, None)}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    # A query copies the session's settings as it starts.
-    with _configured(spark, left_open):
-        return writer.foreachBatch(apply_adaptively).trigger(**trigger).start()
+    # A query copies the session's settings as it starts, so they need to hold only that long.
+    with _STARTING:
+        unset = {key: value for key, value in preferred.items() if not spark.conf.get(key, None)}
+        with _configured(spark, unset):
+            return writer.foreachBatch(apply_adaptively).trigger(**trigger).start()
 
 
 @contextmanager

@@ -137,7 +137,7 @@ def test_the_payment_experiment_reports_doubts_about_its_input(spark, source_of,
 
     assert rows_of(spark.read.parquet(f"{output}/repeated_assignments")) == [(1, 2, 2)]
     assert rows_of(spark.read.parquet(f"{output}/inactive_payers")) == [(2, "A", 5)]
-    ids = spark.read.parquet(f"{output}/column_profile").where("column_name = 'id'").first()
+    ids = spark.read.parquet(f"{output}/school_profile").where("column_name = 'id'").first()
     assert (ids.total_rows, ids.non_null_rows) == (3, 2)
 
 
