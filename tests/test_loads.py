@@ -126,8 +126,9 @@ def test_the_shop_load_keeps_what_it_could_not_read(spark, odd_source, output):
     unreadable = spark.read.parquet(f"{output}/unreadable_times")
     profile = spark.read.parquet(f"{output}/shop_profile")
 
-    counted = [table.agg(F.sum("unreadable_times")).first()[0] for table in (orders, items)]
-    assert unreadable.count() == sum(counted)
+    (in_orders,) = orders.agg(F.sum("unreadable_times")).first()
+    (in_items,) = items.agg(F.sum(F.size("unreadable"))).first()
+    assert unreadable.count() == in_orders + in_items
     assert {"", "2018-02-30 10:00:00"} <= {row.text for row in unreadable.collect()}
     deadlines = profile.where("column_name = 'shipping_limit_date'").first()
     assert deadlines.data_type == "timestamp_ntz"
