@@ -4,3 +4,10 @@ A series is one row: its keys, its `start` date and its `history`, an array with
 Spark builds the series, multiplies them into folds and chains, predicts, and scores. Only fitting
 and the drawing of random paths run in NumPy, on batches of rows inside each task.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Send this package's code along with the tasks, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

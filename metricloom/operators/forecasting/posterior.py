@@ -6,13 +6,11 @@ draws the rest from its conditional distribution. Spark runs every (series, chai
 own and reduces the draws to intervals and convergence checks.
 """
 
-import sys
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -190,7 +188,3 @@ def summarise_posterior(
 
 def _draw_at(share: float) -> Column:
     return F.get("values", F.round(share * (F.size("values") - 1)).cast("int"))
-
-
-# Send this module along with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ from metricloom.operators.groups import top_k, with_group_minimum
 from metricloom.operators.orders import CUSTOMER, PURCHASED, has_customer, has_status
 
 # The most extra orders that still get impact 1, 2, ... 10.
-IMPACT_BANDS = tuple(50 * (2**impact - 1) for impact in range(1, 11))
+IMPACT_BANDS = (50, 150, 350, 750, 1550, 3150, 6350, 12750, 25550, 51150)
 
 # The team's (confidence, ease) for each hypothesis, on a scale of 1 to 10.
 RATINGS = MappingProxyType({"cancellation": (8, 6), "delivery": (10, 4), "approval": (5, 9)})

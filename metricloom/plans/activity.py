@@ -12,7 +12,7 @@ from metricloom.functions.dates import ONE_DAY, DateRange
 from metricloom.operators import activity
 from metricloom.operators.groups import union_all
 from metricloom.sources.merged_table import MergedTable
-from metricloom.sources.sinks import replace_partitions
+from metricloom.sources.sinks import replace_partitions, write_table
 from metricloom.sources.storage import Folder, output_folder
 from metricloom.sources.tables import read_feed, read_messages
 
@@ -133,6 +133,9 @@ def _load_slices(spark: SparkSession, source: str, table: Folder, days: Sequence
     slices = activity.dimension_slices(activity.user_day_activity(feed, messages))
     replace_partitions(slices, table.path, _SLICE_KEYS[:1], sort_by=_SLICE_KEYS[1:])
     for day in days:
+        if table.has(_finished_mark(day)):
+            # The old mark is still there, so the day has no rows now and nothing replaced it.
+            write_table(slices.drop("event_date").limit(0), f"{table.path}/event_date={day}")
         table.mark(_finished_mark(day))
 
 

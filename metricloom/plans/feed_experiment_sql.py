@@ -3,6 +3,7 @@
 from metricloom.plans.shared_sql import (
     LIKES,
     VIEWS,
+    ctr_histogram,
     rank_summary,
     t_p_value,
     two_sample_summary,
@@ -55,18 +56,7 @@ SELECT label AS variant, n_1, n_2, wins / nullif(n_1 * n_2, 0) AS win_share,
     NOT (win_share > 0.45 AND win_share < 0.55) AS differs
 FROM ({rank_summary("samples")}) WHERE label <> 'smoothed'"""
 
-CTR_HISTOGRAM = f"""
-WITH units AS (
-    SELECT *, min(struct_pack(ctr, likes, views)) OVER () AS low,
-        max(struct_pack(ctr, likes, views)) OVER () AS high
-    FROM ({USER_SMOOTHED_CTR}) WHERE views > 0)
-SELECT exp_group,
-    least(49, coalesce(50 * (likes::HUGEINT * low.views - low.likes * views) * high.views
-        // nullif((high.likes::HUGEINT * low.views - low.likes * high.views) * views, 0), 0))::INT
-        AS bin,
-    min(low.ctr) + bin * min(high.ctr - low.ctr) / 50 AS bin_low,
-    min(low.ctr) + (bin + 1) * min(high.ctr - low.ctr) / 50 AS bin_high, count(*) AS users
-FROM units GROUP BY 1, 2"""
+CTR_HISTOGRAM = ctr_histogram(USER_SMOOTHED_CTR, "exp_group")
 
 CTR_WELCH_BY_SEGMENT = f"""
 WITH units AS (

@@ -78,6 +78,11 @@ def payment_metrics_refresh(
     return payments.revenue_metrics(students, F.count_if("added").alias("added_students"))
 
 
+def revenue_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Each arm's active students, payers, conversion, ARPU and ARPPU, straight from the tables."""
+    return payments.revenue_metrics(_population(partial(read_table, spark, source)))
+
+
 def payment_population(spark: SparkSession, source: str) -> DataFrame:
     """One row per assigned student and arm, with whether they were active and what they paid."""
     students = _population(partial(read_table, spark, source))

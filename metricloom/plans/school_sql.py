@@ -20,6 +20,12 @@ summary AS (
 
 PAYMENT_POPULATION = f"WITH {POPULATION} SELECT id, grp, active, rev::DOUBLE AS rev FROM population"
 
+REVENUE_METRICS = f"""
+WITH {POPULATION}
+SELECT grp, count(*) AS students, count(*) FILTER (rev > 0) AS payers,
+    avg((rev > 0)::INT) AS conversion, avg(rev) AS arpu, avg(rev) FILTER (rev > 0) AS arppu
+FROM population WHERE active GROUP BY grp"""
+
 INACTIVE_PAYERS = f"""
 WITH {POPULATION}
 SELECT count(*) AS students, count(DISTINCT id) / nullif(students, 0) AS id_uniqueness,

@@ -129,3 +129,19 @@ def rank_summary(samples: str) -> str:
                 sum(copies * copies - 1) FILTER (x IS NOT NULL) AS tied
             FROM (SELECT *, count(*) OVER (PARTITION BY label, x) AS copies FROM {samples}) s
             GROUP BY label))"""
+
+
+def ctr_histogram(units: str, group: str) -> str:
+    """Each group's units in 50 shared bins of CTR, with the fractions compared exactly."""
+    return f"""
+    SELECT {group},
+        least(49, coalesce(50 * (likes::HUGEINT * low.views - low.likes * views) * high.views
+            // nullif((high.likes::HUGEINT * low.views - low.likes * high.views) * views, 0), 0)
+        )::INT AS bin,
+        min(low.ctr) + bin * min(high.ctr - low.ctr) / 50 AS bin_low,
+        min(low.ctr) + (bin + 1) * min(high.ctr - low.ctr) / 50 AS bin_high, count(*) AS users
+    FROM (
+        SELECT *, min(struct_pack(ctr, likes, views)) OVER () AS low,
+            max(struct_pack(ctr, likes, views)) OVER () AS high
+        FROM ({units}) WHERE views > 0)
+    GROUP BY 1, 2"""

@@ -16,6 +16,7 @@ from metricloom.operators.groups import (
     spread,
     union_all,
 )
+from metricloom.operators.profiling import histogram
 from metricloom.operators.resampling import repeated_samples, replicate_numbers, sample_exact
 from metricloom.operators.significance import superiority, welch_test
 from metricloom.sources.sinks import write_table
@@ -61,7 +62,8 @@ def aa_split_test(
     A fair split is not `significant`, and its first group wins about half of all user pairs.
     """
     arms = _split_arms(groups, compare)
-    users = materialize(_split_users(spark, source, period, salt, groups).drop("user_id"))
+    users = _split_users(spark, source, period, salt, groups)
+    users = materialize(users.select("hash_group", "ctr"))
     sizes = users.groupBy("hash_group").agg(
         F.count("*").alias("users"), F.count("ctr").alias("rated_users")
     )
@@ -78,6 +80,21 @@ def aa_split_test(
     )
 
 
+def aa_ctr_histogram(
+    spark: SparkSession,
+    source: str,
+    *,
+    period: DateRange = defaults.AA_PERIOD,
+    salt: str = defaults.SPLIT_SALT,
+    groups: int = defaults.SPLIT_GROUPS,
+    bins: int = 50,
+) -> DataFrame:
+    """The distribution of user CTR in every group of the split, which should all look alike."""
+    users = _split_users(spark, source, period, salt, groups)
+    counts = histogram(users, "likes", bins, per="views", split=["hash_group"])
+    return counts.withColumnRenamed("count", "users")
+
+
 def aa_calibration(
     spark: SparkSession,
     source: str,
@@ -98,10 +115,9 @@ def aa_calibration(
     `p_value_histogram` is flat.
     """
     arms = _split_arms(groups, compare)
-    users = _split_users(spark, source, period, salt, groups).where(arms.has_row()).dropna()
-    samples = repeated_samples(
-        materialize(users), arms, "user_id", "ctr", replicates, sample_size, seed
-    )
+    users = _split_users(spark, source, period, salt, groups).where(arms.has_row())
+    rated = materialize(users.select("user_id", "hash_group", "ctr").dropna())
+    samples = repeated_samples(rated, arms, "user_id", "ctr", replicates, sample_size, seed)
     no_values = replicate_numbers(spark, replicates).withColumn(arms.column, F.lit(arms.first))
     tests = welch_test(union_all([samples, no_values]), arms, "ctr", ["replicate"], alpha)
     tests = materialize(
@@ -161,8 +177,8 @@ def _split_arms(groups: int, compare: tuple[int, int]) -> Arms:
 def _split_users(
     spark: SparkSession, source: str, period: DateRange, salt: str, groups: int
 ) -> DataFrame:
-    hash_group = md5_group("user_id", F.lit(salt), groups).alias("hash_group")
-    return user_ctr(read_feed(spark, source, period)).select("user_id", hash_group, "ctr")
+    users = user_ctr(read_feed(spark, source, period))
+    return users.withColumn("hash_group", md5_group("user_id", F.lit(salt), groups))
 
 
 def _p_value_histogram(tests: DataFrame) -> DataFrame:

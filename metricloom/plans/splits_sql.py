@@ -1,6 +1,6 @@
 """The hash split and its A/A tests, in DuckDB SQL."""
 
-from metricloom.plans.shared_sql import LIKES, VIEWS, welch
+from metricloom.plans.shared_sql import LIKES, VIEWS, ctr_histogram, welch
 
 
 def _group(salt: str) -> str:
@@ -13,8 +13,12 @@ SELECT *, count(*) OVER (PARTITION BY hash_group) AS group_users
 FROM (SELECT DISTINCT user_id, {_group("'exp_mess_1'")} AS hash_group FROM feed_actions)"""
 
 UNTREATED_USERS = f"""
-SELECT user_id, {_group("'exp_mess_1'")} AS hash_group, {LIKES} / {VIEWS} AS ctr FROM feed_actions
-WHERE time::DATE BETWEEN '2025-03-21' AND '2025-03-27' GROUP BY user_id HAVING {VIEWS} > 0"""
+SELECT user_id, {_group("'exp_mess_1'")} AS hash_group,
+    {LIKES} AS likes, {VIEWS} AS views, likes / views AS ctr
+FROM feed_actions
+WHERE time::DATE BETWEEN '2025-03-21' AND '2025-03-27' GROUP BY user_id HAVING views > 0"""
+
+AA_CTR_HISTOGRAM = ctr_histogram(UNTREATED_USERS, "hash_group")
 
 _GROUP_COLUMNS = "w.n_1 AS n_2, w.n_2 AS n_3, w.mean_1 AS mean_2, w.mean_2 AS mean_3"
 

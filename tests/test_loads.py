@@ -69,6 +69,12 @@ def test_a_nightly_rerun_replaces_its_own_day_only(spark, source_of, output):
     assert pq.read_table(stored)["dimension"].to_pylist() == ["age", "gender", "os"]
 
 
+def test_a_rerun_empties_a_day_whose_rows_were_withdrawn(spark, source_of, output):
+    source = source_of(feed_actions=[action(1, "2025-05-21")])
+    assert activity.daily_slices_etl(spark, source, output=output).count() == 3
+    assert activity.daily_slices_etl(spark, source_of(), output=output).count() == 0
+
+
 def test_a_resumed_backfill_keeps_finished_days(spark, monkeypatch, odd_source, output):
     options = {"period": DateRange(date(2025, 3, 21), date(2025, 3, 26)), "output": output}
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
