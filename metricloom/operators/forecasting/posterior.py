@@ -28,11 +28,11 @@ SAMPLES = 250
 CONVERGED_R_HAT = 1.1
 
 # The level, slope and season weights have Beta(1, b) priors with these b; the ridge is log-uniform.
-_PRIOR_SHAPES = np.array([4.0, 6.0, 12.0])
+_PRIOR_SHAPES = (1, 6, 12)
 _RIDGE_RANGE = (0.005, 20.0)
 
-# Most series need small weights. Half of the proposals come from this Beta, half from the prior.
-_SMALL_WEIGHT_SHAPES = np.array([20.0, 6.0, 30.0])
+# Most series need small weights, so proposals come equally from the prior and two narrower Betas.
+_PROPOSAL_SHAPES = np.array([_PRIOR_SHAPES, (8, 6, 20), (25, 6, 30)])
 
 # After the warmup, a chain keeps one step in this many.
 _THINNING = 4
@@ -61,7 +61,7 @@ def sample_posterior(
     def proposals(chain: int) -> np.ndarray:
         random = np.random.default_rng([seed % 2**64, chain])
         steps = warmup + _THINNING * samples
-        weights = random.beta(1, random.choice([_PRIOR_SHAPES, _SMALL_WEIGHT_SHAPES], steps))
+        weights = random.beta(1, random.choice(_PROPOSAL_SHAPES, steps))
         ridge = np.exp(random.uniform(*np.log(_RIDGE_RANGE), steps))
         return np.column_stack([np.full(steps, damping), weights, ridge])
 
@@ -85,12 +85,10 @@ def _run_chains(model: WindowModel, rows: pa.RecordBatch, samples: int, horizon:
 
 def _walk(settings: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> list[int]:
     """Offer the settings in turn; return the one at which the chain stands after each step."""
-    weights = settings[:, 1:4]
-    prior, small = (
-        (shapes * (1 - weights) ** (shapes - 1)).prod(axis=1)
-        for shapes in (_PRIOR_SHAPES, _SMALL_WEIGHT_SHAPES)
-    )
-    merit = (evidence + np.log(prior / (prior + small))).tolist()
+    weights, shapes = settings[:, 1:4], _PROPOSAL_SHAPES[:, None]
+    densities = (shapes * (1 - weights) ** (shapes - 1)).prod(axis=2)
+    prior_over_proposal = densities[0] / densities.mean(axis=0)
+    merit = (evidence + np.log(prior_over_proposal)).tolist()
     visited = [0]
     for proposal, slack in enumerate(random.exponential(size=len(merit)).tolist()):
         visited.append(proposal if merit[proposal] + slack > merit[visited[-1]] else visited[-1])

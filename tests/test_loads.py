@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
 from metricloom.plans import activity, activity_sql, marketplace, marketplace_sql, school
+from metricloom.sources import merged_table
 from metricloom.sources.merged_table import MergedTable
+from metricloom.sources.sinks import write_table
 from metricloom.sources.storage import Folder
 from tests.support import action, assert_same_rows, files_in, message, rows_of, run_sql
 
@@ -53,6 +55,24 @@ def test_an_interrupted_merge_counts_once(spark, monkeypatch, output, partition_
     assert load_everything() == load_everything() == [(FIRST, 1), (SECOND, 110)]
 
 
+def test_a_table_that_was_being_replaced_is_restored_by_the_next_load(spark, monkeypatch, output):
+    table = MergedTable(spark, output, "id long", lambda rows: rows.distinct())
+    table.merge("a", spark.range(2))
+
+    def fail_halfway(rows, path):
+        is_the_table = path.endswith("/rows")
+        write_table(rows.limit(0) if is_the_table else rows, path)
+        if is_the_table:
+            raise Interrupted
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(merged_table, "write_table", fail_halfway)
+        table.merge("b", spark.range(2, 3))
+    table.merge("c", spark.range(3, 4))
+
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_nightly_rerun_replaces_its_own_day_only(spark, source_of, output):
     rows = [action(1, "2025-05-20", os="iOS", age=9), action(1, "2025-05-21", os="iOS", age=10)]
     source = source_of(feed_actions=rows)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricloom.operators.groups import with_group_minimum
+from metricloom.operators.orders import with_customer
 from metricloom.plans import feed_experiment, hypotheses, marketplace, rankings, reports, splits
 
 
@@ -82,3 +83,16 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     per_task = [row["count"] for row in labelled.groupBy(F.spark_partition_id()).count().collect()]
 
     assert sum(per_task) == 40_000 and max(per_task) < 40_000 / 6
+
+
+def test_a_hot_customer_record_is_split_in_the_join(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    mostly_zero = F.greatest(F.col("id") - 39_000, F.lit(0))
+    orders = session.range(40_000, numPartitions=8).withColumn("customer_id", mostly_zero)
+
+    joined = with_customer(orders, session.range(1000).toDF("customer_id"))
+
+    assert any("skew=true" in node.nodeName() for node in executed_nodes(joined))

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from metricloom.plans.reports_sql import DAILY_FEED_KPIS
+from metricloom.sources import merged_table
 from metricloom.sources.merged_table import MergedTable
 from metricloom.sources.outbox import AlertOutbox
-from metricloom.streaming import feed, roster, slots, slots_sql
+from metricloom.streaming import feed, feed_sql, roster, slots, slots_sql
 from metricloom.streaming.runner import watch_log
 from tests.support import action, assert_same_rows, message, rows_of, run_sql, write_rows
 
@@ -137,9 +138,10 @@ def test_a_slot_is_judged_once_both_logs_have_passed_its_grace(spark, deliver, o
     ("job", "sql", "owner", "step"),
     [
         (feed.stream_daily_kpis, DAILY_FEED_KPIS, MergedTable, "merge"),
+        (feed.stream_weekly_audience, feed_sql.STREAM_WEEKLY_AUDIENCE, merged_table, "write_table"),
         (slots.stream_anomaly_alerts, slots_sql.STREAM_ANOMALY_ALERTS, AlertOutbox, "post"),
     ],
-    ids=["daily metrics", "alerts"],
+    ids=["after a merge", "within a merge", "after posting alerts"],
 )
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     spark, monkeypatch, odd_source, output, job, sql, owner, step
