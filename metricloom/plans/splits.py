@@ -112,7 +112,8 @@ def aa_calibration(
     """Welch tests on many random samples of two untreated groups, one row per replicate.
 
     If the split and the test are sound, `false_positive_rate` is near `alpha` and the stored
-    `p_value_histogram` is flat.
+    `p_value_histogram` is flat. That needs groups much larger than `sample_size`; samples that
+    take most of a group vary less than the test assumes.
     """
     arms = _split_arms(groups, compare)
     users = _split_users(spark, source, period, salt, groups).where(arms.has_row())

@@ -81,4 +81,5 @@ def replay_logs(
         replay.prepare(table, rows, epoch_seconds("loaded_at"), batches, write)
 
     write_together(spark, *(partial(prepare, table) for table in columns))
-    replay.run(lambda: start(*(watch_log(spark, replay.inbox(table), table) for table in columns)))
+    streams = [watch_log(spark, replay.inbox(table), table) for table in columns]
+    replay.run(partial(start, *streams))

@@ -66,5 +66,6 @@ def stream_assignment_merge(
     table = "stud_groups_add"
     replay = Replay(spark, f"{output}/roster/replay", [table])
     replay.prepare(table, read_table(spark, source, table), F.col("file_no"), batches, write_files)
-    replay.run(lambda: start_assignment_merge(watch_late_files(spark, replay.inbox(table)), output))
+    late_rows = watch_late_files(spark, replay.inbox(table))
+    replay.run(lambda: start_assignment_merge(late_rows, output))
     return roster_table(spark, output).read()
