@@ -1,7 +1,7 @@
 """Sufficient statistics of an experiment's arms: all that the significance tests need to know.
 
 A *paired* summary has one row per `by` group, with the first arm's columns ending in `_1` and the
-second arm's in `_2`. Null values and other arms are skipped everywhere.
+second arm's in `_2`. Missing values and other arms are skipped everywhere.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.operators.groups import join_on_keys, sums
-from metricloom.operators.quantiles import MEDIAN, exact_quantiles, value_range
+from metricloom.operators.quantiles import MEDIAN, exact_quantiles, measured, value_range
 
 # Deviations that differ by less than this share of the values differ only by rounding.
 _ROUNDING_NOISE = 1e-14
@@ -54,7 +54,7 @@ def paired_moments(units: DataFrame, arms: Arms, value: str, by: Sequence[str] =
     """Size `n`, `mean` and sample variance `var` of both arms, in a single aggregate."""
     moments = []
     for side, in_arm in arms.sides().items():
-        own = F.when(in_arm, F.col(value).cast("double"))
+        own = F.when(in_arm, measured(value))
         moments += [
             F.count(own).alias(f"n_{side}"),
             F.avg(own).alias(f"mean_{side}"),
@@ -134,14 +134,14 @@ def paired_ranks(
     `distinct_values`, and `tie_term`, the sum of t^3 - t over runs of t equal values. Wins are
     counted inside each narrow range of values, and then between the ranges' totals.
     """
-    rows = F.when(F.col(value).isNotNull(), F.col(weight) if weight else F.lit(1))
+    rows = F.when(measured(value).isNotNull(), F.col(weight) if weight else F.lit(1))
     sizes = [
         F.zeroifnull(F.sum(F.when(in_arm, rows))).alias(f"n_{side}")
         for side, in_arm in arms.sides().items()
     ]
     n_1, n_2 = F.col("n_1").cast("double"), F.col("n_2")
     per_value = (
-        units.groupBy(*by, F.col(value).alias("_value"))
+        units.groupBy(*by, measured(value).alias("_value"))
         .agg(*sizes)
         .withColumns(
             {

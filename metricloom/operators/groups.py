@@ -24,14 +24,17 @@ def labels(spark: SparkSession, column: str, values: Iterable[object]) -> DataFr
     return spark.range(1, numPartitions=1).select(each_of(values).alias(column))
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Deal rows out to all cores before a step that multiplies them or works hard on each.
 
     Spark sizes tasks by bytes, and would leave such a step with a small input to a single task.
+    Rows go by a hash of their unique `key`, so a retried task sends them to the same places. The
+    bare key would not do: after an aggregate on it, Spark drops the shuffle as needless.
     """
     spark = frame.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism))
+    tasks = max(configured, spark.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, F.xxhash64(*key))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from metricloom.functions.ratios import whole_quotient, wide
 from metricloom.operators.groups import join_on_keys, side_by_side
-from metricloom.operators.quantiles import QUARTILES, exact_quantiles, value_frequencies
+from metricloom.operators.quantiles import QUARTILES, exact_quantiles, measured, value_frequencies
 
 
 def profile_columns(frame: DataFrame, table: str) -> DataFrame:
@@ -66,7 +66,7 @@ def category_counts(frame: DataFrame, category: str, count: str) -> DataFrame:
 def describe(frame: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per group and `measure`."""
     keys = [*by, "measure"]
-    as_doubles = [F.col(measure).cast("double").alias(measure) for measure in measures]
+    as_doubles = [measured(measure).alias(measure) for measure in measures]
     values = frame.unpivot(list(by), as_doubles, "measure", "value").dropna(subset="value")
     moments = values.groupBy(*keys).agg(
         F.count("*").alias("n"),

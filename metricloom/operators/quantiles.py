@@ -44,6 +44,11 @@ MEDIAN = Quantile(Fraction(1, 2))
 QUARTILES = {"q25": Quantile(Fraction(1, 4)), "q50": MEDIAN, "q75": Quantile(Fraction(3, 4))}
 
 
+def measured(value: str) -> Column:
+    """A numeric or boolean column as a double, with NaN as the missing value that it stands for."""
+    return F.nanvl(F.col(value).cast("double"), F.lit(None))
+
+
 def value_range(value: str) -> Column:
     """The number of the value's range. Ranges are 0.07% wide and numbered in ascending order.
 
@@ -56,8 +61,8 @@ def value_range(value: str) -> Column:
 def value_frequencies(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's distinct non-null values, as the double `value`, and their `frequency`."""
     return (
-        frame.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).cast("double").alias("value"))
+        frame.where(measured(value).isNotNull())
+        .groupBy(*by, measured(value).alias("value"))
         .agg(F.count("*").alias("frequency"))
     )
 

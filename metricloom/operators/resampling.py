@@ -128,6 +128,6 @@ def poisson_bootstrap(
         yield pa.record_batch([numbers, *weighted], names=["replicate", *totals])
 
     schema = ", ".join(["replicate int", *(f"{total} long" for total in totals)])
-    partial_sums = spread(alike).mapInArrow(weigh, schema)
+    partial_sums = spread(alike, "seed").mapInArrow(weigh, schema)
     every_replicate = union_all([partial_sums, replicate_numbers(units.sparkSession, replicates)])
     return every_replicate.groupBy("replicate").agg(*sums(*totals))

@@ -147,10 +147,10 @@ def aa_salt_sweep(
     are down to moments before anything is shuffled.
     """
     arms = _split_arms(groups, compare)
-    users = spread(user_ctr(read_feed(spark, source, period)).select("user_id", "ctr").dropna())
+    users = user_ctr(read_feed(spark, source, period)).select("user_id", "ctr").dropna()
     # One user without a CTR gives every salt its row even if the period has no views.
     candidates = (
-        union_all([users, labels(spark, "user_id", [0])])
+        union_all([spread(users, "user_id"), labels(spark, "user_id", [0])])
         .withColumn("salt", each_of(f"{salt_prefix}{number}" for number in range(1, salts + 1)))
         .withColumn("hash_group", md5_group("user_id", F.col("salt"), groups))
     )

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.operators.groups import with_group_minimum
+from metricloom.operators.groups import spread, with_group_minimum
 from metricloom.operators.orders import with_customer
 from metricloom.plans import feed_experiment, hypotheses, marketplace, rankings, reports, splits
 
@@ -72,6 +72,12 @@ def test_a_weekly_comparison_reads_two_weeks_of_both_logs(spark, sample_source):
     assert ["GreaterThanOrEqual(time,2025-05-08" in filters for filters in pushed] == [True, True]
 
 
+def test_a_small_aggregate_stays_spread_for_the_work_that_follows(spark):
+    per_key = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count()
+    tasks = spread(per_key, "key").select(F.spark_partition_id()).collect()
+    assert len(set(tasks)) >= 8
+
+
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

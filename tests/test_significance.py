@@ -38,8 +38,8 @@ def by_case(test, units, arms=ARMS):
         (significance.mann_whitney_test, 5, None, 0.141238),
     ],
 )
-def test_known_answers_with_nulls_and_a_third_arm_ignored(spark, test, statistic, df, p_value):
-    units = cases(spark, only=([1, 2, 3, 4, 5, None], [2, 4, 6, 8, 10], [3, 100]))
+def test_known_answers_ignore_missing_values_and_a_third_arm(spark, test, statistic, df, p_value):
+    units = cases(spark, only=([1, 2, 3, 4, 5, None], [2, 4, 6, 8, 10, np.nan], [3, 100]))
     row = test(units, ARMS, "x").first()
 
     assert (row.n_1, row.n_2, row.significant) == (5, 5, False)
