@@ -6,7 +6,7 @@ draws the rest from its conditional distribution. Spark runs every (series, chai
 own and reduces the draws to intervals and convergence checks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from metricloom.functions.dates import DateRange
 from metricloom.operators.forecasting.fitting import MODEL_SCHEMA, estimate, histories_of
 from metricloom.operators.forecasting.model import DAMPING, SEASON, Fits, WindowModel
-from metricloom.operators.forecasting.prediction import INTERVAL, at_horizon, predict
-from metricloom.operators.groups import each_of, union_all
+from metricloom.operators.forecasting.prediction import INTERVAL, components, with_events_ahead
+from metricloom.operators.groups import each_of
 
 CHAINS = 4
 WARMUP = 500
@@ -130,7 +130,7 @@ def _carry_forward(shocks: np.ndarray, settings: np.ndarray) -> np.ndarray:
 
 
 def summarise_posterior(
-    draws: DataFrame, by: Sequence[str], horizon: int, samples: int = SAMPLES
+    draws: DataFrame, by: Sequence[str], events: Iterable[str], horizon: int, samples: int = SAMPLES
 ) -> DataFrame:
     """One row per series and `quantity`, with its posterior and how well the chains agree on it.
 
@@ -139,26 +139,7 @@ def summarise_posterior(
     Rubin, 1992); they are null for a quantity that never varies.
     """
     keys = [*by, "quantity", "forecast_date"]
-    half = [*by, "chain", (F.col("draw") > samples // 2).alias("half")]
-    parameters = F.map_concat(
-        F.map_from_arrays("events.name", "effects"),
-        F.map_from_arrays(F.lit(list(_PARAMETERS)), F.array(*_PARAMETERS)),
-    )
-    forecasts = predict(draws, horizon).select(
-        *half,
-        F.lit("forecast").alias("quantity"),
-        "forecast_date",
-        (F.col("prediction") + at_horizon("noise")).alias("value"),
-    )
-    estimates = draws.select(*half, F.explode(parameters).alias("quantity", "value"))
-    values = union_all([forecasts, estimates])
-
-    # Every list is as long as the number of draws that was asked for.
-    halves = values.groupBy(*keys, "chain", "half").agg(
-        F.avg("value").alias("mean"),
-        F.var_samp("value").alias("variance"),
-        F.collect_list("value").alias("values"),
-    )
+    halves = _half_chains(draws, by, events, horizon, samples)
     within, between = F.avg("variance"), F.var_samp("mean")
     overall = (1 - 1 / F.avg(F.size("values"))) * within + between
     effective = F.least(F.try_divide(F.count("*") * overall, between), F.sum(F.size("values")))
@@ -184,5 +165,40 @@ def summarise_posterior(
     )
 
 
+def _half_chains(
+    draws: DataFrame, by: Sequence[str], events: Iterable[str], horizon: int, samples: int
+) -> DataFrame:
+    """Per series, quantity and half of a chain: its `values`, their `mean` and their `variance`.
+
+    Quantities stay side by side until the draws are grouped, which leaves far fewer rows to sort.
+    """
+    quantities = [
+        *(
+            ("forecast", day, sum(components(F.lit(day)).values(), F.element_at("noise", day)))
+            for day in range(1, horizon + 1)
+        ),
+        *((event, None, F.col("effects")[index]) for index, event in enumerate(events)),
+        *((parameter, None, F.col(parameter)) for parameter in _PARAMETERS),
+    ]
+    values = {f"value_{index}": value for index, (_, _, value) in enumerate(quantities)}
+    summaries = [
+        F.struct(
+            F.lit(quantity).alias("quantity"),
+            F.date_add("origin", F.lit(day)).alias("forecast_date"),
+            F.avg(value).alias("mean"),
+            F.var_samp(value).alias("variance"),
+            F.collect_list(value).alias("values"),
+        )
+        for (quantity, day, _), value in zip(quantities, values, strict=True)
+    ]
+    return (
+        with_events_ahead(draws, horizon)
+        .withColumns(values)
+        .groupBy(*by, "origin", "chain", F.col("draw") > samples // 2)
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(*by, F.inline("summaries"))
+    )
+
+
 def _draw_at(share: float) -> Column:
     return F.get("values", F.round(share * (F.size("values") - 1)).cast("int"))

@@ -104,7 +104,7 @@ def test_sparse_and_short_series_give_finite_results(spark):
     draws = posterior.sample_posterior(series, ["key"], defaults.EVENTS, 2, 1, warmup=9, samples=20)
 
     assert np.isfinite(rows_of(fitted.select("lower", "prediction", "upper"))).all()
-    summary = posterior.summarise_posterior(draws, ["key"], 2, samples=20)
+    summary = posterior.summarise_posterior(draws, ["key"], defaults.EVENTS, 2, samples=20)
     assert np.isfinite(rows_of(summary.select("lower", "mean", "upper"))).all()
 
 
@@ -112,7 +112,7 @@ def test_the_posterior_is_calibrated_and_its_chains_agree(spark):
     futures = {key: noisy(key, DAYS + 14) for key in range(30)}
     series = series_of(spark, {key: values[:DAYS] for key, values in futures.items()})
     draws = posterior.sample_posterior(series, ["key"], defaults.EVENTS, 14, seed=1)
-    rows = posterior.summarise_posterior(draws, ["key"], 14).collect()
+    rows = posterior.summarise_posterior(draws, ["key"], defaults.EVENTS, 14).collect()
 
     days = [row for row in rows if row.quantity == "forecast"]
     actuals = [futures[row.key][(row.forecast_date - START).days] for row in days]
@@ -127,7 +127,7 @@ def test_chains_that_disagree_are_flagged(spark):
     series = series_of(spark, {1: noisy(1)})
     draws = posterior.sample_posterior(series, ["key"], {}, 1, 1, warmup=50, samples=50)
     drifted = draws.withColumn("sigma", F.col("sigma") * F.col("chain"))
-    summary = posterior.summarise_posterior(drifted, ["key"], 1, samples=50)
+    summary = posterior.summarise_posterior(drifted, ["key"], {}, 1, samples=50)
     assert not summary.where("quantity = 'sigma'").first().converged
 
 
