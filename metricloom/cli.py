@@ -6,6 +6,7 @@ A job's options are its keyword arguments, so the two cannot drift apart.
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, fields, is_dataclass
 from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
@@ -80,6 +81,10 @@ def parse_value(text: str, annotation: object) -> object:
         first, _, last = text.partition("..")
         first_day = date.fromisoformat(first) if first else None
         return DateRange(first_day, date.fromisoformat(last or text))
+    if is_dataclass(annotation):
+        types = {field.name: field.type for field in fields(annotation)}
+        values = parse_value(text, Mapping[str, str])
+        return annotation(**{name: types.get(name, str)(value) for name, value in values.items()})
     if annotation in (date, datetime):
         return annotation.fromisoformat(text)
     return annotation(text)
@@ -123,6 +128,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def format_value(value: object) -> str:
     """The text that `parse_value` reads back as `value`."""
+    if is_dataclass(value) and not isinstance(value, DateRange):
+        return format_value(asdict(value))
     if isinstance(value, tuple):
         return ",".join(map(format_value, value))
     if isinstance(value, Mapping):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metricloom import defaults
 from metricloom.functions.dates import ONE_DAY, DateRange, clock_text, slot_of, wall_clock
 from metricloom.operators import anomalies
+from metricloom.operators.anomalies import DEFAULT_RULE, BandRule
 from metricloom.sources.outbox import AlertOutbox
 from metricloom.sources.sinks import write_table
 from metricloom.sources.storage import materialize, output_folder
@@ -24,14 +25,21 @@ def slot_metrics(spark: SparkSession, source: str, *, now: datetime = defaults.N
     )
 
 
-def slot_iqr_bands(spark: SparkSession, source: str, *, now: datetime = defaults.NOW) -> DataFrame:
+def slot_iqr_bands(
+    spark: SparkSession, source: str, *, now: datetime = defaults.NOW, rule: BandRule = DEFAULT_RULE
+) -> DataFrame:
     """The bands around every metric over all history, centred for charts and causal for checks."""
     slots = anomalies.slot_metrics(*_closed_logs(spark, source, now))
-    return anomalies.iqr_bands(slots).drop("previous_value")
+    return anomalies.iqr_bands(slots, rule=rule).drop("previous_value")
 
 
 def anomaly_alert_check(
-    spark: SparkSession, source: str, *, now: datetime = defaults.NOW, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    now: datetime = defaults.NOW,
+    rule: BandRule = DEFAULT_RULE,
+    output: str | None = None,
 ) -> DataFrame:
     """Judge each metric's latest closed slot against the slots since the start of yesterday.
 
@@ -39,7 +47,7 @@ def anomaly_alert_check(
     `alert_charts`. Both are keyed by the slot, so judging it again repeats nothing.
     """
     logs = _closed_logs(spark, source, now, since_yesterday=True)
-    bands = materialize(anomalies.iqr_bands(anomalies.slot_metrics(*logs)))
+    bands = materialize(anomalies.iqr_bands(anomalies.slot_metrics(*logs), rule=rule))
     verdicts = anomalies.judge_slots(bands)
     (latest,) = bands.agg(F.max("ts")).first()
     if latest is None:
@@ -55,11 +63,12 @@ def anomaly_alert_check(
 
 
 def anomaly_replay_by_city(
-    spark: SparkSession, source: str, *, now: datetime = defaults.NOW
+    spark: SparkSession, source: str, *, now: datetime = defaults.NOW, rule: BandRule = DEFAULT_RULE
 ) -> DataFrame:
     """Every alert that the rule would have raised in each city, to see how noisy it is there."""
     feed, messages = (log.dropna(subset="city") for log in _closed_logs(spark, source, now))
-    bands = anomalies.iqr_bands(anomalies.slot_metrics(feed, messages, ["city"]), ["city"])
+    slots = anomalies.slot_metrics(feed, messages, ["city"])
+    bands = anomalies.iqr_bands(slots, ["city"], rule=rule)
     return anomalies.judge_slots(bands, ["city"]).where("is_alert").drop("is_alert")
 
 

@@ -22,6 +22,7 @@ from metricloom.functions.dates import (
     wall_clock,
 )
 from metricloom.operators import anomalies
+from metricloom.operators.anomalies import DEFAULT_RULE, BandRule
 from metricloom.operators.ctr import action_counts
 from metricloom.operators.groups import sums, union_all
 from metricloom.sources.merged_table import MergedTable
@@ -81,7 +82,11 @@ def live_alerts(spark: SparkSession, output: str) -> AlertOutbox:
 
 
 def start_anomaly_alerts(
-    feed: DataFrame, messages: DataFrame, output: str, interval: str | None = None
+    feed: DataFrame,
+    messages: DataFrame,
+    output: str,
+    rule: BandRule = DEFAULT_RULE,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Judge each slot once, when both logs have passed its grace time, and post to `live_alerts`.
 
@@ -98,13 +103,15 @@ def start_anomaly_alerts(
         if None not in clocks:
             # More rows with the very same `loaded_at` may follow, so that moment is not yet past.
             passed = min(clocks) - timedelta.resolution
-            _judge(slots, output, through=slot_of(passed - GRACE - SLOT))
+            _judge(slots, output, rule, through=slot_of(passed - GRACE - SLOT))
 
     checkpoint = f"{output}/alert_slots/checkpoint"
     return start_stream(changes, "update", upsert_and_judge, checkpoint, interval)
 
 
-def judge_open_slots(spark: SparkSession, output: str, through: datetime | None = None) -> None:
+def judge_open_slots(
+    spark: SparkSession, output: str, rule: BandRule = DEFAULT_RULE, through: datetime | None = None
+) -> None:
     """While the stream is stopped, judge the waiting slots up to the one that holds `through`.
 
     Leave `through` out only once the input has ended: it then includes slots that a fast clock
@@ -113,17 +120,22 @@ def judge_open_slots(spark: SparkSession, output: str, through: datetime | None
     slots = _slots_table(spark, f"{output}/alert_slots").read()
     through = through or slots.agg(F.max("ts")).first()[0]
     if through is not None:
-        _judge(slots, output, slot_of(through))
+        _judge(slots, output, rule, slot_of(through))
 
 
 def stream_anomaly_alerts(
-    spark: SparkSession, source: str, *, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    rule: BandRule = DEFAULT_RULE,
+    batches: int = BATCHES,
+    output: str | None = None,
 ) -> DataFrame:
     """Replay both logs through the alert stream, judge the last slots too; return the alerts."""
     output = output_folder(spark, output, "stream_anomaly_alerts")
-    start = partial(start_anomaly_alerts, output=output)
+    start = partial(start_anomaly_alerts, output=output, rule=rule)
     replay_logs(spark, source, _REPLAYED_COLUMNS, f"{output}/alert_slots/replay", batches, start)
-    judge_open_slots(spark, output)
+    judge_open_slots(spark, output, rule)
     return live_alerts(spark, output).read().select(*anomalies.ALERT_COLUMNS)
 
 
@@ -176,7 +188,7 @@ def _series(slots: DataFrame) -> DataFrame:
     return slots.where(F.col("users_feed") > 0).select("ts", *anomalies.SLOT_METRICS)
 
 
-def _judge(slots: DataFrame, output: str, through: datetime) -> None:
+def _judge(slots: DataFrame, output: str, rule: BandRule, through: datetime) -> None:
     """Post the alerts of the slots after the last check, up to the one that starts at `through`."""
     outbox = live_alerts(slots.sparkSession, output)
     judged_through = outbox.judged_through() or datetime.min
@@ -184,10 +196,7 @@ def _judge(slots: DataFrame, output: str, through: datetime) -> None:
         return
     series = _series(slots)
     is_due = (F.col("ts") > wall_clock(judged_through)) & (F.col("ts") <= wall_clock(through))
-    lead_in = (
-        series.where(F.col("ts") <= wall_clock(judged_through))
-        .orderBy(F.desc("ts"))
-        .limit(anomalies.DEFAULT_RULE.history)
-    )
-    verdicts = anomalies.judge_slots(anomalies.iqr_bands(lead_in.union(series.where(is_due))))
-    outbox.post(anomalies.alert_messages(verdicts.where(is_due)), through)
+    judged = series.where(F.col("ts") <= wall_clock(judged_through))
+    lead_in = judged.orderBy(F.desc("ts")).limit(rule.history)
+    bands = anomalies.iqr_bands(lead_in.union(series.where(is_due)), rule=rule)
+    outbox.post(anomalies.alert_messages(anomalies.judge_slots(bands).where(is_due)), through)

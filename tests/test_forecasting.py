@@ -133,7 +133,7 @@ def test_chains_that_disagree_are_flagged(spark):
 
 def test_folds_move_by_their_step_and_a_short_series_has_none(spark):
     series = series_of(spark, {1: range(10), 2: range(4)})
-    folds = backtest.split_folds(series, min_train_days=3, horizon=2, step=4)
+    folds = backtest.split_folds(series, backtest.FoldLayout(min_train_days=3, horizon=2, step=4))
     assert rows_of(folds.select("key", "window_type", "fold", "history", "held_out")) == [
         (1, "expanding", 1, [0, 1, 2], [3, 4]),
         (1, "expanding", 2, [0, 1, 2, 3, 4, 5, 6], [7, 8]),
@@ -223,6 +223,12 @@ def test_tuning_agrees_with_a_plain_backtest_and_marks_one_best(spark, odd_sourc
         assert list(city.smape[city.is_best]) == [city.smape.min()]
 
 
+def test_every_model_is_scored_on_the_folds_that_were_asked_for(spark, odd_source):
+    layout = backtest.FoldLayout(min_train_days=60, horizon=3, step=7)
+    scores = forecasts.views_model_comparison(spark, odd_source, by=("gender",), layout=layout)
+    assert [row.points for row in scores.collect()] == [3 * 3] * 12
+
+
 def test_both_models_beat_last_week_on_total_views(spark, large_source):
     scores = forecasts.views_model_comparison(spark, large_source).toPandas()
     smape = scores.pivot(index="window_type", columns="model", values="smape")

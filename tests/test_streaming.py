@@ -6,6 +6,8 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from metricloom.operators.anomalies import BandRule
+from metricloom.plans.monitoring import anomaly_replay_by_city
 from metricloom.plans.reports_sql import DAILY_FEED_KPIS
 from metricloom.sources import merged_table
 from metricloom.sources.merged_table import MergedTable
@@ -134,6 +136,20 @@ def test_a_slot_is_judged_once_both_logs_have_passed_its_grace(spark, deliver, o
     assert run([action(1, just_after)], []) == [(noon, 51)]
 
 
+def test_live_alerts_equal_a_batch_replay_under_another_rule(spark, source_of):
+    start, rule = datetime(2025, 3, 1), BandRule(width=0.5, slots=7)
+    rows = [
+        action(user, start + timedelta(minutes=30 * slot), city="Ørby")
+        for slot in range(60)
+        for user in range(1 + slot**3 % 11)
+    ]
+    source = source_of(feed_actions=rows, message_actions=rows[::5])
+
+    replayed = anomaly_replay_by_city(spark, source, rule=rule).drop("city").toArrow()
+    assert_same_rows(slots.stream_anomaly_alerts(spark, source, rule=rule), replayed)
+    assert replayed.num_rows > 0
+
+
 @pytest.mark.parametrize(
     ("job", "sql", "owner", "step"),
     [
