@@ -66,13 +66,21 @@ def daily_slices_backfill(
 def user_day_activity(
     spark: SparkSession, source: str, *, keep_receive_only: bool = True
 ) -> DataFrame:
-    """Feed and messenger counters per day, user and attributes, for all history."""
+    """Feed and messenger counters per day, user and attributes, for all history.
+
+    This is the fact table behind `daily_slices`, for cuts that it does not offer. What a user
+    received is booked once, on their row with the smallest attributes, so sums stay right.
+    """
     feed, messages = read_feed(spark, source), read_messages(spark, source)
     return activity.user_day_activity(feed, messages, keep_receive_only=keep_receive_only)
 
 
 def user_day_messages(spark: SparkSession, source: str) -> DataFrame:
-    """Messages and contacts, outgoing and incoming, per day and user."""
+    """Messages and contacts, outgoing and incoming, per day and user.
+
+    `users_sent` is how many people the user wrote to, and `users_received` how many wrote to them.
+    Users who only received have a row too, so each day's two sides balance.
+    """
     return activity.user_day_messages(read_messages(spark, source))
 
 
@@ -109,7 +117,10 @@ def user_day_feed_merge(
 
 
 def distinct_feed_actions(spark: SparkSession, source: str) -> DataFrame:
-    """The feed log without repeated deliveries, showing how often each action came."""
+    """The feed log without repeated deliveries, showing how often each action came.
+
+    All other jobs count repeats; `copies` shows how much that inflates them.
+    """
     return activity.distinct_actions(read_feed(spark, source))
 
 

@@ -16,7 +16,11 @@ def weekly_audience(
     start: date = defaults.LAUNCH_DATE,
     run_date: date = defaults.RUN_DATE,
 ) -> DataFrame:
-    """New, retained and gone feed users of each full week since `start`, counted exactly."""
+    """New, retained and gone feed users of each full week since `start`, counted exactly.
+
+    It shows whether growth comes from keeping users or from replacing them. Whoever was absent the
+    week before is `new`, and `gone` users are counted with a minus sign.
+    """
     weeks = audience.full_weeks(start, run_date)
     feed = read_feed(spark, source, audience.with_week_before(weeks))
     return audience.weekly_audience(feed, weeks)
@@ -29,18 +33,28 @@ def weekly_audience_approx(
     start: date = defaults.LAUNCH_DATE,
     run_date: date = defaults.RUN_DATE,
 ) -> DataFrame:
-    """New, retained and gone feed users of each full week since `start`, from sketches."""
+    """New, retained and gone feed users of each full week since `start`, from sketches.
+
+    Unlike `weekly_audience` it shuffles no users, at a standard error of at most 1%.
+    """
     weeks = audience.full_weeks(start, run_date)
     feed = read_feed(spark, source, audience.with_week_before(weeks))
     return audience.approximate_weekly_audience(feed, weeks)
 
 
 def user_visit_weeks(spark: SparkSession, source: str) -> DataFrame:
-    """The weeks in which each user came to the feed, and how often they returned after a gap."""
+    """The weeks in which each user came to the feed, and how often they returned after a gap.
+
+    `weeks` lists Mondays. Every comeback is counted as a new user by `weekly_audience`.
+    """
     return audience.visit_history(read_feed(spark, source))
 
 
 def active_users_approx(spark: SparkSession, source: str) -> DataFrame:
-    """Daily, weekly and monthly active users of the feed, the messenger and the whole app."""
+    """Daily, weekly and monthly active users of the feed, the messenger and the whole app.
+
+    `users` is an estimate with a standard error of 0.8%, and `events` is exact. Someone who uses
+    both products counts once for the `app`; receiving a message is not activity.
+    """
     logs = {"feed": read_feed(spark, source), "messages": read_messages(spark, source)}
     return audience.approximate_active_users(logs)

@@ -52,7 +52,11 @@ def user_smoothed_ctr(
     arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
     prior_views: float = ctr.PRIOR_VIEWS,
 ) -> DataFrame:
-    """Each unit's own CTR, and one drawn toward the pooled rate of its arm."""
+    """Each unit's own CTR, and one drawn toward the pooled rate of its arm.
+
+    One like on one view is weak evidence of a perfect rate. `smoothed_ctr` acts as if each unit had
+    `prior_views` more views at its arm's rate.
+    """
     compared = Arms(_ARM, *arms)
     return ctr.smoothed_ctr(_units(spark, source, period, compared), compared, prior_views)
 
@@ -65,7 +69,10 @@ def ctr_buckets(
     arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
     buckets: int = ctr.BUCKETS,
 ) -> DataFrame:
-    """The pooled CTR, and the 0.9 quantile of user CTR, in each hash bucket of each arm."""
+    """The pooled CTR, and the 0.9 quantile of user CTR, in each hash bucket of each arm.
+
+    Bucket rates are close to normal even when user rates are not, which a t-test needs.
+    """
     units = ctr.with_bucket(_units(spark, source, period, Arms(_ARM, *arms)), buckets)
     return ctr.ctr_summary(units, [_ARM, "bucket"]).select(
         _ARM, "bucket", "users", F.col("pooled_ctr").alias("bucket_ctr"), "ctr_q90"
@@ -81,7 +88,11 @@ def ctr_poisson_bootstrap(
     period: DateRange = defaults.EXPERIMENT_PERIOD,
     arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
 ) -> DataFrame:
-    """Bootstrap replicates of both arms' pooled CTR, and of the second's minus the first's."""
+    """Bootstrap replicates of both arms' pooled CTR, and of the second's minus the first's.
+
+    Pooled CTR is one number per arm, so its noise has to come from resampling: each replicate gives
+    every unit a Poisson(1) weight.
+    """
     compared = Arms(_ARM, *arms)
     units = _units(spark, source, period, compared)
     rates = {f"ctr_{side}": F.try_divide(f"likes_{side}", f"views_{side}") for side in (1, 2)}
@@ -129,7 +140,11 @@ def ctr_superiority(
     period: DateRange = defaults.EXPERIMENT_PERIOD,
     arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
 ) -> DataFrame:
-    """The exact chance that a user, or a bucket, of the first arm beats one of the second."""
+    """The exact chance that a user, or a bucket, of the first arm beats one of the second.
+
+    This is the size of the effect, where a test only says that there is one. `differs` is true
+    unless the first arm wins between 45% and 55% of all pairs.
+    """
     compared, variants = Arms(_ARM, *arms), ["raw", "bucket"]
     values = ctr.ctr_variants(_units(spark, source, period, compared), compared, variants)
     shares = significance.superiority(values, compared, "ctr", ["variant"])
@@ -145,7 +160,11 @@ def ctr_histogram(
     arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
     bins: int = 50,
 ) -> DataFrame:
-    """The distribution of user CTR in both arms, on shared bins."""
+    """The distribution of user CTR in both arms, on shared bins.
+
+    A change that helps some users and hurts others shows here as two peaks, while the mean may not
+    move at all. Users without views and empty bins are left out.
+    """
     units = _units(spark, source, period, Arms(_ARM, *arms))
     counts = histogram(units, "likes", bins, per="views", split=[_ARM])
     return counts.withColumnRenamed("count", "users")
@@ -174,7 +193,10 @@ def ctr_welch_by_segment(
     arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
     alpha: float = defaults.ALPHA,
 ) -> DataFrame:
-    """Where did CTR move? A Welch test per OS, gender, age and city, each judged on its own."""
+    """Where did CTR move? A Welch test per OS, gender, age and city, each judged on its own.
+
+    With many segments some are significant by chance, so treat the rows as leads.
+    """
     compared, segment = Arms(_ARM, *arms), ["dimension", "dimension_value"]
     feed = read_feed(spark, source, period).where(compared.has_row())
     rows = by_dimension(feed, _SEGMENT_DIMENSIONS).dropna(subset="dimension_value")
@@ -202,7 +224,10 @@ def ctr_mann_whitney_by_day(
 def ctr_levene_by_week(
     spark: SparkSession, source: str, *, alpha: float = defaults.ALPHA
 ) -> DataFrame:
-    """Week by week, whether any two experiment groups differ in the variance of user CTR."""
+    """Week by week, whether any two experiment groups differ in the variance of user CTR.
+
+    A difference outside the experiment's dates points to a faulty split or to faulty logging.
+    """
     keys = ["week_start", _ARM]
     frequencies = materialize(value_frequencies(_weekly_units(spark, source), "ctr", keys))
     per_arm = centred_moments(frequencies, keys).where(F.col("n") >= 2)
@@ -216,7 +241,11 @@ def ctr_levene_by_week(
 
 
 def arm_ctr_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Each experiment group's weekly CTR: pooled, and its mean, median and 0.9 quantile."""
+    """Each experiment group's weekly CTR: pooled, and its mean, median and 0.9 quantile.
+
+    The pooled rate follows the heaviest users. The other three weigh all `rated_users`, those with
+    views, alike.
+    """
     return ctr.ctr_summary(_weekly_units(spark, source), ["week_start", _ARM])
 
 

@@ -18,7 +18,11 @@ _APPROVAL_SEGMENTS = ("slow_approval", "fast_approval")
 
 
 def order_facts(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
-    """One row per order: its customer, status, total price and the durations of its steps."""
+    """One row per order: its customer, status, total price and the durations of its steps.
+
+    Durations are whole days, rounded down. `delay` runs from the promised to the actual delivery,
+    and `transfer_time` from the purchase to the handover to the carrier.
+    """
     items = read_table(spark, source, "shop_items")
     return orders.with_item_totals(_customer_orders(spark, source, since), items).select(
         "order_id",
@@ -33,14 +37,20 @@ def order_facts(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE)
 def order_status_counts(
     spark: SparkSession, source: str, *, since: date = ORDERS_SINCE
 ) -> DataFrame:
-    """How many orders have each status, most frequent first."""
+    """How many orders have each status, most frequent first.
+
+    Statuses are taken as written, so this also reveals spellings that other jobs pass over.
+    """
     return category_counts(_orders(spark, source, since), "order_status", "orders")
 
 
 def cancelling_customer_orders(
     spark: SparkSession, source: str, *, since: date = ORDERS_SINCE
 ) -> DataFrame:
-    """All orders of the customers who met a cancellation."""
+    """All orders of the customers who met a cancellation.
+
+    It shows whether people order again after a cancellation.
+    """
     return hypotheses.orders_of_cancelling_customers(_customer_orders(spark, source, since)).select(
         "order_id", orders.CUSTOMER, "order_status", F.col(orders.PURCHASED).alias("purchased_at")
     )
@@ -49,12 +59,19 @@ def cancelling_customer_orders(
 def customers_lost_to_cancellation(
     spark: SparkSession, source: str, *, since: date = ORDERS_SINCE
 ) -> DataFrame:
-    """The customers whose every order was cancelled."""
+    """The customers whose every order was cancelled.
+
+    They wanted to buy and never got anything, which makes them the first to try to win back.
+    """
     return hypotheses.customers_with_only_cancellations(_customer_orders(spark, source, since))
 
 
 def delivery_segments(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
-    """Delivered orders that were on time, late for a slow handover, or late for another reason."""
+    """Delivered orders that were on time, late for a slow handover, or late for another reason.
+
+    An order is late from a full day after its promise. The handover is blamed if it took longer
+    than the order was late; without a handover time the segment is `late_unknown`.
+    """
     segments = (*_DELIVERY_SEGMENTS, "late_unknown")
     four_rows = hypotheses.segment_sizes(_customer_orders(spark, source, since), segments)
     late = F.when(F.col("segment") != "on_time", F.col("orders"))
@@ -64,7 +81,10 @@ def delivery_segments(spark: SparkSession, source: str, *, since: date = ORDERS_
 def delivery_segment_stats(
     spark: SparkSession, source: str, *, since: date = ORDERS_SINCE
 ) -> DataFrame:
-    """Descriptive statistics of price and delivery durations for on-time and late orders."""
+    """Descriptive statistics of price and delivery durations for on-time and late orders.
+
+    `late` holds all late orders, so it overlaps `late_handover` and `late_other`.
+    """
     items = read_table(spark, source, "shop_items")
     priced = orders.with_item_totals(_orders(spark, source, since), items)
     segments = hypotheses.by_segment(priced, (*_DELIVERY_SEGMENTS, "late"))
@@ -78,7 +98,11 @@ def approval_segments(spark: SparkSession, source: str, *, since: date = ORDERS_
 
 
 def order_frequency(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
-    """How many customers placed one, two or more orders in each segment."""
+    """How many customers placed one, two or more orders in each segment.
+
+    If poor service puts people off, its segments have fewer repeat customers. `conversion_rate` is
+    the share of the segment's customers with that many orders in it.
+    """
     segments = ("canceled", *_DELIVERY_SEGMENTS, *_APPROVAL_SEGMENTS)
     return hypotheses.segment_frequency(_customer_orders(spark, source, since), segments)
 
@@ -86,17 +110,27 @@ def order_frequency(spark: SparkSession, source: str, *, since: date = ORDERS_SI
 def cancellation_uplift(
     spark: SparkSession, source: str, *, since: date = ORDERS_SINCE
 ) -> DataFrame:
-    """The extra orders to expect if no order were cancelled."""
+    """The extra orders to expect if no order were cancelled.
+
+    Every cancelling customer gets one order back, and those with no other order repeat at the
+    median first-period `retention`.
+    """
     return _sizes(spark, source, since).select("cancellation.*")
 
 
 def delivery_uplift(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
-    """The extra orders to expect if slow handovers no longer made deliveries late."""
+    """The extra orders to expect if slow handovers no longer made deliveries late.
+
+    The affected customers are expected to repeat as often as those who were served on time.
+    """
     return _sizes(spark, source, since).select("delivery.*")
 
 
 def approval_uplift(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
-    """The extra orders to expect if every payment were approved within a day."""
+    """The extra orders to expect if every payment were approved within a day.
+
+    Customers with exactly one slow approval are expected to repeat as often as those approved fast.
+    """
     return _sizes(spark, source, since).select("approval.*")
 
 
@@ -108,7 +142,11 @@ def hypothesis_ice_ranking(
     ratings: Mapping[str, tuple[int, int]] = hypotheses.RATINGS,
     impact_bands: tuple[int, ...] = hypotheses.IMPACT_BANDS,
 ) -> DataFrame:
-    """The three hypotheses, sized in extra orders and ranked by impact, confidence and ease."""
+    """The three hypotheses, sized in extra orders and ranked by impact, confidence and ease.
+
+    `impact_bands` are the most extra orders that still get impact 1, 2 and so on. `ratings` gives
+    each hypothesis its confidence and ease. `ice` is the product of the three.
+    """
     return hypotheses.ice_ranking(_sizes(spark, source, since), ratings, impact_bands)
 
 

@@ -63,22 +63,36 @@ def shop_tables_load(
 
 
 def order_cohorts(spark: SparkSession, source: str) -> DataFrame:
-    """Every delivered order with its customer's cohort and its 30-day period."""
+    """Every delivered order with its customer's cohort and its 30-day period.
+
+    The cohort is the month of the customer's first delivered order, and periods count calendar days
+    from that order. Orders with no known customer or purchase time are left out.
+    """
     return cohorts.assign_cohorts(_delivered(spark, source))
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """The share of each monthly cohort that ordered in each 30-day period after its first order."""
+    """The share of each monthly cohort that ordered in each 30-day period after its first order.
+
+    A curve that flattens above zero means that the marketplace keeps customers. Only delivered
+    orders count, and a period without any has no row.
+    """
     return cohorts.retention_matrix(_delivered(spark, source))
 
 
 def retention_pivot(spark: SparkSession, source: str, *, last_period: int = 12) -> DataFrame:
-    """The cohort table for a heat map: a row per cohort and a column per period."""
+    """The cohort table for a heat map: a row per cohort and a column per period.
+
+    Cells count customers, so `period_0` is the cohort's size. `later` covers all further periods.
+    """
     return cohorts.retention_by_period(_delivered(spark, source), last_period)
 
 
 def retention_summary(spark: SparkSession, source: str) -> DataFrame:
-    """The median retention in the first period, and the cohort that does best in the third."""
+    """The median retention in the first period, and the cohort that does best in the third.
+
+    A cohort without orders in a period is left out of it, since it may just be too young.
+    """
     summary = cohorts.summarise_retention(cohort_retention(spark, source))
     return summary.drop("median_top", "median_bottom")
 
@@ -91,7 +105,11 @@ def repeat_share(spark: SparkSession, source: str) -> DataFrame:
 
 
 def monthly_unit_economics(spark: SparkSession, source: str) -> DataFrame:
-    """Each month's GMV, orders, customers, new customers, ARPPU and lifetime value."""
+    """Each month's GMV, orders, customers, new customers, ARPPU and lifetime value.
+
+    GMV is the price of delivered items, without freight. `ltv` is ARPPU times the mean lifetime in
+    days, so it compares months but is not an amount of money.
+    """
     items = read_table(spark, source, "shop_items")
     return cohorts.monthly_economics(orders.with_item_totals(_delivered(spark, source), items))
 

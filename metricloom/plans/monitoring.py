@@ -16,7 +16,11 @@ from metricloom.sources.tables import read_feed, read_messages
 
 
 def slot_metrics(spark: SparkSession, source: str, *, now: datetime = defaults.NOW) -> DataFrame:
-    """Six feed and messenger metrics for every quarter hour that has ended by `now`."""
+    """Six feed and messenger metrics for every quarter hour that has ended by `now`.
+
+    These are the series that the alerts watch. `ctr` is a percentage, and a slot without feed rows
+    is left out.
+    """
     return anomalies.slot_metrics(*_closed_logs(spark, source, now)).select(
         "ts",
         F.to_date("ts").alias("event_date"),
@@ -28,7 +32,10 @@ def slot_metrics(spark: SparkSession, source: str, *, now: datetime = defaults.N
 def slot_iqr_bands(
     spark: SparkSession, source: str, *, now: datetime = defaults.NOW, rule: BandRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The bands around every metric over all history, centred for charts and causal for checks."""
+    """The bands around every metric over all history, centred for charts and causal for checks.
+
+    `low` and `up` look one slot ahead. `causal_low` and `causal_up` are what a live check saw.
+    """
     slots = anomalies.slot_metrics(*_closed_logs(spark, source, now))
     return anomalies.iqr_bands(slots, rule=rule).drop("previous_value")
 
@@ -65,7 +72,10 @@ def anomaly_alert_check(
 def anomaly_replay_by_city(
     spark: SparkSession, source: str, *, now: datetime = defaults.NOW, rule: BandRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Every alert that the rule would have raised in each city, to see how noisy it is there."""
+    """Every alert that the rule would have raised in each city, to see how noisy it is there.
+
+    Try another `rule` here before changing the live one. A fall has a positive `deviation_pct`.
+    """
     feed, messages = (log.dropna(subset="city") for log in _closed_logs(spark, source, now))
     slots = anomalies.slot_metrics(feed, messages, ["city"])
     bands = anomalies.iqr_bands(slots, ["city"], rule=rule)

@@ -22,7 +22,10 @@ PROFILED_TABLES = ("feed_actions", "message_actions", *JOIN_KEYS)
 def column_profile(
     spark: SparkSession, source: str, *, tables: tuple[str, ...] = PROFILED_TABLES
 ) -> DataFrame:
-    """The type and the missing values of every column, as it is stored."""
+    """The type and the missing values of every column, as it is stored.
+
+    Empty or unreadable text is not missing here; `shop_tables_load` reports unreadable times.
+    """
     return union_all(profile_columns(read_table(spark, source, table), table) for table in tables)
 
 

@@ -72,7 +72,10 @@ def domain_report(
 
 
 def zone_top_domains(spark: SparkSession, source: str, *, top: int = 10) -> DataFrame:
-    """The best-ranked domains of every zone, with the zone's size."""
+    """The best-ranked domains of every zone, with the zone's size.
+
+    A zone is the text after the last dot. A domain listed twice counts once, at its best rank.
+    """
     fields = domains.split_lines(read_table(spark, source, "domain_lines"))
     return domains.best_per_zone(domains.valid_entries(fields), top)
 
@@ -106,7 +109,11 @@ def game_sales_report(
 
 
 def game_rankings_by_year(spark: SparkSession, source: str) -> DataFrame:
-    """The answers to the five sales questions for every release year."""
+    """The answers to the five sales questions for every release year.
+
+    They are the best-selling title, the top genres in Europe, the platform with most hits in North
+    America, the best publisher in Japan, and how many titles do better in Europe than in Japan.
+    """
     sales = games.complete_sales(read_table(spark, source, "game_sales"))
     return games.answers_in_columns(games.rank_answers(sales, ["year"]), ["year"])
 

@@ -51,7 +51,11 @@ def report_outbox(
     period: DateRange = DateRange.before(defaults.RUN_DATE),
     output: str | None = None,
 ) -> DataFrame:
-    """Post the feed message of each day in `period`, as of the day after; return all of them."""
+    """Post the feed message of each day in `period`, as of the day after; return all of them.
+
+    Use it to fill the outbox after downtime or to correct old messages. A day that is posted again
+    replaces its own message only.
+    """
     outbox = ReportOutbox(spark, output_folder(spark, output, "report_outbox"))
     messages = kpis.daily_feed_kpis(read_feed(spark, source, period)).select(
         F.date_add("event_date", 1).alias("as_of"), kpis.feed_digest().alias("body")
@@ -90,7 +94,11 @@ def app_daily_report(
 
 
 def daily_app_kpis(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Feed and messenger metrics of every day, also exported in date order as `daily_kpis.csv`."""
+    """Feed and messenger metrics of every day, also exported in date order as `daily_kpis.csv`.
+
+    Here `users_sent` and `users_received` are the day's distinct senders and receivers. The last
+    day may still be unfinished.
+    """
     days = materialize(_app_kpis(spark, source))
     _export_kpis(days, f"{output_folder(spark, output, 'daily_app_kpis')}/daily_kpis.csv")
     return days
@@ -99,7 +107,11 @@ def daily_app_kpis(spark: SparkSession, source: str, *, output: str | None = Non
 def week_over_week(
     spark: SparkSession, source: str, *, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """The seven app metrics on each day of this week, beside the same weekday of last week."""
+    """The seven app metrics on each day of this week, beside the same weekday of last week.
+
+    Comparing like weekdays takes the weekly rhythm out. The rows run from Monday to Sunday, and
+    `current_value` is null from the run date on.
+    """
     return kpis.week_over_week(_app_kpis(spark, source, DateRange.before(run_date, 14)), run_date)
 
 

@@ -79,23 +79,37 @@ def payment_metrics_refresh(
 
 
 def revenue_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """Each arm's active students, payers, conversion, ARPU and ARPPU, straight from the tables."""
+    """Each arm's active students, payers, conversion, ARPU and ARPPU, straight from the tables.
+
+    ARPU is the mean revenue of active students, and ARPPU that of the payers among them.
+    """
     return payments.revenue_metrics(_population(partial(read_table, spark, source)))
 
 
 def payment_population(spark: SparkSession, source: str) -> DataFrame:
-    """One row per assigned student and arm, with whether they were active and what they paid."""
+    """One row per assigned student and arm, with whether they were active and what they paid.
+
+    All the payment jobs start from these rows. Only arms `A` and `B` count, a student found in both
+    is kept in both, and `rev` is net of refunds.
+    """
     students = _population(partial(read_table, spark, source))
     return students.withColumn("rev", F.col("rev").cast("double"))
 
 
 def inactive_payers(spark: SparkSession, source: str) -> DataFrame:
-    """Can the experiment be trusted? Are ids unique, and how many payers were never seen?"""
+    """Can the experiment be trusted? Are ids unique, and how many payers were never seen?
+
+    The tests cover active students only, so a high `inactive_share` means that they miss much of
+    the revenue, or that activity is logged badly.
+    """
     return payments.population_checks(_population(partial(read_table, spark, source)))
 
 
 def revenue_histogram(spark: SparkSession, source: str, *, bins: int = 50) -> DataFrame:
-    """The distribution of revenue in each arm, over all active students and over payers."""
+    """The distribution of revenue in each arm, over all active students and over payers.
+
+    It shows which price points lie behind a change in the mean. Both arms share their bins.
+    """
     populations = F.array(F.lit("active"), F.when(payments.is_payer(), "payers"))
     students = (
         _population(partial(read_table, spark, source))
@@ -108,7 +122,11 @@ def revenue_histogram(spark: SparkSession, source: str, *, bins: int = 50) -> Da
 
 
 def payment_tests_by_subject(spark: SparkSession, source: str) -> DataFrame:
-    """The experiment's conversion and ARPU tests for each course subject."""
+    """The experiment's conversion and ARPU tests for each course subject.
+
+    `z` tests conversion and `t` revenue, both as A minus B. Every active student counts in every
+    subject, with a revenue of 0 where they bought nothing.
+    """
     read = partial(read_table, spark, source)
     active = read("active_studs").select(F.col("student_id").alias("id")).distinct()
     students = payments.distinct_assignments(_assignment_rows(read)).join(active, "id")
@@ -137,7 +155,11 @@ def diligent_students_monthly(
 
 
 def trial_funnel_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """Per experiment group: revenue per student and per active learner, and three conversions."""
+    """Per experiment group: revenue per student and per active learner, and three conversions.
+
+    A learner is active after 10 correct answers, and active in mathematics after 2 there. Buyers
+    need not be active, so `cr_active` and `cr_math` can exceed 100%.
+    """
     read = partial(read_table, spark, source)
     return learning.trial_funnel(read("stud_groups"), read("peas"), read("stud_checks"))
 

@@ -37,7 +37,11 @@ def hash_group_assignment(
     salt: str = defaults.SPLIT_SALT,
     groups: int = defaults.SPLIT_GROUPS,
 ) -> DataFrame:
-    """Every feed user's group, which depends only on their id and the salt, and its size."""
+    """Every feed user's group, which depends only on their id and the salt, and its size.
+
+    Any service can work out the same group: the MD5 of `<user_id>-<salt>` modulo `groups`. A new
+    salt gives an unrelated split for the next experiment.
+    """
     users = read_feed(spark, source).select("user_id").distinct()
     users = users.withColumn("hash_group", md5_group("user_id", F.lit(salt), groups))
     sizes = users.groupBy("hash_group").agg(F.count("*").alias("group_users"))
@@ -162,7 +166,10 @@ def aa_salt_sweep(
 def arm_user_sample(
     spark: SparkSession, source: str, *, sample_size: int = 500, seed: int = defaults.SEED
 ) -> DataFrame:
-    """A repeatable sample of users from each experiment group, all equally likely to be drawn."""
+    """A repeatable sample of users from each experiment group, all equally likely to be drawn.
+
+    It suits surveys and checks by hand. A group smaller than `sample_size` is taken whole.
+    """
     members = read_feed(spark, source).select("exp_group", "user_id").dropna().distinct()
     return sample_exact(members, "user_id", ["exp_group"], sample_size, seed).select(
         "exp_group", "draw_no", "user_id", F.col("group_size").alias("arm_users")

@@ -51,7 +51,10 @@ def start_daily_kpis(feed: DataFrame, output: str, interval: str | None = None)
 def stream_daily_kpis(
     spark: SparkSession, source: str, *, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
-    """Replay the feed log through the stream of daily metrics, and return its table."""
+    """Replay the feed log through the stream of daily metrics, and return its table.
+
+    The table has each day's exact DAU, views, likes and CTR, and history is never read again.
+    """
     output = output_folder(spark, output, "stream_daily_kpis")
     columns = {"feed_actions": ("user_id", "action", "time")}
     folder = f"{output}/daily_kpis/replay"
@@ -120,7 +123,10 @@ def stream_weekly_audience(
     batches: int = BATCHES,
     output: str | None = None,
 ) -> DataFrame:
-    """Replay the feed log through the audience stream, and return the full weeks since `start`."""
+    """Replay the feed log through the audience stream, and return the full weeks since `start`.
+
+    The counts are those of `weekly_audience`, with one column per status.
+    """
     output = output_folder(spark, output, "stream_weekly_audience")
     columns = {"feed_actions": ("user_id", "time")}
     folder = f"{output}/audience_flow/replay"
@@ -173,7 +179,10 @@ def stream_ctr_monitor(
     batches: int = BATCHES,
     output: str | None = None,
 ) -> DataFrame:
-    """Replay the feed log through the experiment monitor, and return its readout."""
+    """Replay the feed log through the experiment monitor, and return its readout.
+
+    Each row is Welch's test on user CTR from the first day of the experiment through that day.
+    """
     output = output_folder(spark, output, "stream_ctr_monitor")
     columns = {"feed_actions": ("user_id", "action", "time", "exp_group")}
     start_query = partial(start_ctr_monitor, output=output, period=period, arms=arms)

@@ -55,7 +55,11 @@ def start_assignment_merge(
 def stream_assignment_merge(
     spark: SparkSession, source: str, *, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
-    """Start the roster from the original list, replay the late files into it, and return it."""
+    """Start the roster from the original list, replay the late files into it, and return it.
+
+    The roster has a row per student and arm, with the first late file that named the pair (null for
+    the original list) and whether the student is `in_both_arms`.
+    """
     output = output_folder(spark, output, "stream_assignment_merge")
     original = read_table(spark, source, "stud_groups")
     merge_assignments(original.withColumn("file_no", F.lit(None).cast("int")), output, "original")

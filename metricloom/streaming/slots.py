@@ -70,7 +70,10 @@ def read_slot_metrics(spark: SparkSession, output: str) -> DataFrame:
 def stream_slot_metrics(
     spark: SparkSession, source: str, *, batches: int = BATCHES, output: str | None = None
 ) -> DataFrame:
-    """Replay both logs through the stream of quarter-hour metrics, and return its table."""
+    """Replay both logs through the stream of quarter-hour metrics, and return its table.
+
+    The metrics are those of `slot_metrics`, without rows loaded later than the day after their own.
+    """
     output = output_folder(spark, output, "stream_slot_metrics")
     start = partial(start_slot_metrics, output=output)
     replay_logs(spark, source, _REPLAYED_COLUMNS, f"{output}/slot_metrics/replay", batches, start)
@@ -131,7 +134,10 @@ def stream_anomaly_alerts(
     batches: int = BATCHES,
     output: str | None = None,
 ) -> DataFrame:
-    """Replay both logs through the alert stream, judge the last slots too; return the alerts."""
+    """Replay both logs through the alert stream, judge the last slots too; return the alerts.
+
+    A slot waits a quarter of an hour for late rows and is then judged once.
+    """
     output = output_folder(spark, output, "stream_anomaly_alerts")
     start = partial(start_anomaly_alerts, output=output, rule=rule)
     replay_logs(spark, source, _REPLAYED_COLUMNS, f"{output}/alert_slots/replay", batches, start)
