@@ -60,9 +60,9 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def epoch_seconds(time: str) -> Column:
-    """Whole seconds from 1970-01-01 00:00 to a wall-clock time."""
-    return (F.col(time) - wall_clock(date(1970, 1, 1))).cast("long")
+def ordinal_seconds(time: str) -> Column:
+    """Whole seconds from the start of year 1 to a wall-clock time."""
+    return (F.col(time) - wall_clock(date.min)).cast("long")
 
 
 def monday_of(day: date) -> date:

@@ -41,7 +41,7 @@ def cumulative_user_ctr(feed: DataFrame, period: DateRange, by: Sequence[str] =
     """Each unit's `ctr` from the start of `period` through each of its days, `through_date`."""
 
     def through(day: date) -> Column:
-        so_far, action = F.col("event_date") <= day, F.col("action")
+        so_far, action = DateRange(None, day).has_time("time"), F.col("action")
         likes, views = (F.count_if(so_far & (action == kind)) for kind in ("like", "view"))
         return F.struct(F.lit(day).alias("through_date"), F.try_divide(likes, views).alias("ctr"))
 

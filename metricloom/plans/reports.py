@@ -74,7 +74,7 @@ def app_daily_report(
 ) -> DataFrame:
     """Seven app metrics for yesterday against the day before.
 
-    Posts them to the outbox, exports all days as `daily_kpis_csv`, and stores the chart tables
+    Posts them to the outbox, exports all days as `app_report_csv`, and stores the chart tables
     `week_over_week` and `weekly_audience` (from `start`). A retry replaces that run date's outputs.
     """
     output = output_folder(spark, output, "app_daily_report")
@@ -84,7 +84,7 @@ def app_daily_report(
     flow = audience_by_status(weekly_audience(spark, source, start=start, run_date=run_date))
     write_together(
         spark,
-        lambda: _export_kpis(days, dated(f"{output}/daily_kpis_csv", run_date)),
+        lambda: _export_kpis(days, dated(f"{output}/app_report_csv", run_date)),
         lambda: write_table(weeks, dated(f"{output}/week_over_week", run_date)),
         lambda: write_table(flow, dated(f"{output}/weekly_audience", run_date)),
     )
@@ -94,13 +94,13 @@ def app_daily_report(
 
 
 def daily_app_kpis(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Feed and messenger metrics of every day, also exported in date order as `daily_kpis.csv`.
+    """Feed and messenger metrics of every day, also exported in date order as `app_kpis.csv`.
 
     Here `users_sent` and `users_received` are the day's distinct senders and receivers. The last
     day may still be unfinished.
     """
     days = materialize(_app_kpis(spark, source))
-    _export_kpis(days, f"{output_folder(spark, output, 'daily_app_kpis')}/daily_kpis.csv")
+    _export_kpis(days, f"{output_folder(spark, output, 'daily_app_kpis')}/app_kpis.csv")
     return days
 
 

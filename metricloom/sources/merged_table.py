@@ -26,6 +26,7 @@ class MergedTable:
 
     `combine` reduces any mix of stored and new rows to one row per key.
     `partition_by` is a date column that the key determines; other partitions are not rewritten.
+    Partitions and dated loads are the only things ever listed, and the calendar bounds both.
     """
 
     def __init__(

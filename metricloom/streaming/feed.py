@@ -20,6 +20,7 @@ from metricloom.operators.significance import welch_test
 from metricloom.sources.merged_table import MergedTable
 from metricloom.sources.sinks import write_table
 from metricloom.sources.storage import Folder, output_folder
+from metricloom.sources.tables import with_event_date
 from metricloom.streaming.replay import BATCHES, replay_logs
 from metricloom.streaming.runner import merge_batch, start_stream, track_users, with_batch_time
 
@@ -39,7 +40,7 @@ def daily_kpis_table(spark: SparkSession, output: str) -> MergedTable:
 
 def start_daily_kpis(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep each day's exact DAU, views, likes and CTR in `daily_kpis` current."""
-    changes = track_users(feed, ["event_date"], *action_counts())
+    changes = track_users(with_event_date(feed), ["event_date"], *action_counts())
     changes = changes.withColumnRenamed("new_users", "dau")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -88,7 +89,7 @@ def start_weekly_audience(
     user_weeks = (
         with_batch_time(feed)
         .withColumn("days_on", each_of([0, 7]))
-        .groupBy(F.date_add(week_start("event_date"), "days_on").alias("week_start"), "user_id")
+        .groupBy(F.date_add(week_start("time"), "days_on").alias("week_start"), "user_id")
         .agg(
             F.min(F.when(F.col("days_on") == 0, batch_time)).alias("this_week_since"),
             F.min(F.when(F.col("days_on") == 7, batch_time)).alias("last_week_since"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricloom.functions.dates import epoch_seconds
+from metricloom.functions.dates import ordinal_seconds
 from metricloom.sources.sinks import write_together
 from metricloom.sources.storage import Folder
 from metricloom.sources.tables import read_table
@@ -78,7 +78,7 @@ def replay_logs(
 
     def prepare(table: str) -> None:
         rows = read_table(spark, source, table).select("loaded_at", *columns[table])
-        replay.prepare(table, rows, epoch_seconds("loaded_at"), batches, write)
+        replay.prepare(table, rows, ordinal_seconds("loaded_at"), batches, write)
 
     write_together(spark, *(partial(prepare, table) for table in columns))
     streams = [watch_log(spark, replay.inbox(table), table) for table in columns]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricloom.sources.merged_table import MergedTable
-from metricloom.sources.tables import SCHEMAS, with_event_date
+from metricloom.sources.tables import SCHEMAS
 
 # State has a row per user, which outgrows the heap. RocksDB keeps it on disk, and with a changelog
 # each batch uploads only what it changed.
@@ -27,9 +27,9 @@ _STARTING = Lock()
 
 
 def watch_log(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files of a log as they appear under `folder`, with each row's `event_date`."""
+    """The Parquet files of a log as they appear under `folder`."""
     files = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
-    return with_event_date(files.parquet(folder))
+    return files.parquet(folder)
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from metricloom.functions.dates import (
     ONE_DAY,
     SLOT,
-    epoch_seconds,
     month_start,
+    ordinal_seconds,
     slot_of,
     slot_start,
     wall_clock,
@@ -103,7 +103,7 @@ def start_anomaly_alerts(
         merge_batch(table, batch, batch_id)
         slots = table.read()
         clocks = slots.agg(F.max("feed_loaded_at"), F.max("messages_loaded_at")).first()
-        if None not in clocks:
+        if all(clocks):
             # More rows with the very same `loaded_at` may follow, so that moment is not yet past.
             passed = min(clocks) - timedelta.resolution
             _judge(slots, output, rule, through=slot_of(passed - GRACE - SLOT))
@@ -175,7 +175,8 @@ def _with_watermark(log: DataFrame, delay: timedelta) -> DataFrame:
     Rows stamped later than they were loaded come from a device whose clock runs fast. They count,
     but do not move the watermark, or one of them could expire slots that are still filling.
     """
-    log = log.withColumn("expiry_clock", F.timestamp_seconds(epoch_seconds("ts")))
+    # A watermark needs a zoned timestamp and starts at 1970, so every slot is mapped past that.
+    log = log.withColumn("expiry_clock", F.timestamp_seconds(ordinal_seconds("ts")))
     plausible = F.col("ts") <= F.col("loaded_at")
     lag = f"{delay.total_seconds():.0f} seconds"
     return log.where(plausible).withWatermark("expiry_clock", lag).union(log.where(~plausible))

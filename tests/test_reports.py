@@ -59,7 +59,7 @@ def test_the_app_message_is_posted_once(spark, source_of, output):
 def test_the_app_report_stores_its_attachment_and_chart_tables(spark, sample_source, output):
     reports.app_daily_report(spark, sample_source, output=output)
 
-    header, *lines = text_of(f"{output}/daily_kpis_csv/{TODAY}").splitlines()
+    header, *lines = text_of(f"{output}/app_report_csv/{TODAY}").splitlines()
     days = run_sql(sample_source, reports_sql.DAILY_APP_KPIS)
     assert header.split(",") == days.column_names
     assert [line[:10] for line in lines] == [str(row[0]) for row in rows_of(days)]

@@ -136,6 +136,18 @@ def test_a_slot_is_judged_once_both_logs_have_passed_its_grace(spark, deliver, o
     assert run([action(1, just_after)], []) == [(noon, 51)]
 
 
+def test_a_silent_log_holds_verdicts_back_until_they_are_forced(spark, deliver, output):
+    start = datetime(1969, 12, 31, 23)
+    rows = [action(1, start + timedelta(minutes=15 * slot)) for slot in (0, 1, 2, 3, 4, 4, 90)]
+    deliver(slots.start_anomaly_alerts, feed_actions=rows, message_actions=[])
+    assert slots.live_alerts(spark, output).judged_through() is None
+
+    slots.judge_open_slots(spark, output, through=datetime(1970, 1, 1, 0, 20))
+
+    alerts = slots.live_alerts(spark, output).read().select("metric", "ts", "current_value")
+    assert rows_of(alerts) == [("views", datetime(1970, 1, 1), 2)]
+
+
 def test_live_alerts_equal_a_batch_replay_under_another_rule(spark, source_of):
     start, rule = datetime(2025, 3, 1), BandRule(width=0.5, slots=7)
     rows = [
