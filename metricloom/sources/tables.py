@@ -40,6 +40,13 @@ SCHEMAS = {
 }
 
 
+def open_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Any table of a source, with the columns that it is stored with."""
+    if source.startswith(CATALOG_PREFIX):
+        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
+    return spark.read.parquet(f"{source}/{table}.parquet")
+
+
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """A raw table with exactly its declared columns."""
     return _open(spark, source, table).to(StructType.fromDDL(SCHEMAS[table]))
@@ -66,8 +73,9 @@ def with_event_date(log: DataFrame) -> DataFrame:
 
 
 def _open(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Giving the schema of a folder's table saves the job that would infer it."""
     if source.startswith(CATALOG_PREFIX):
-        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
+        return open_table(spark, source, table)
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
 
 
