@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from metricloom.llm import batches
 from metricloom.llm.components import connected_components, spanning_stars
-from metricloom.llm.joins import broadcast_if_small, salted_lookup
+from metricloom.llm.joins import broadcast_if_small, document_key, salted_lookup
 from metricloom.operators.groups import spread, union_all
 from metricloom.sources.storage import materialize
 
@@ -58,7 +58,7 @@ def drop_near_duplicates(
 
     Null ids come last, and a tie goes by a hash of the text. A repeated row is a duplicate too.
     """
-    seniority = F.struct(F.col("doc_id").isNull(), document_key().alias("document"))
+    seniority = F.struct(F.col("doc_id").isNull(), document_key(docs).alias("document"))
     hashed = fingerprints(docs, shingle_words, seniority.alias("seniority"))
     surplus = materialize(
         _with_least_of_group(hashed, "seniority", max_distance)
