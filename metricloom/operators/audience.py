@@ -19,14 +19,10 @@ from metricloom.functions.dates import (
     month_start,
     week_start,
 )
-from metricloom.operators.groups import each_of, sums, union_all
-from metricloom.sources.storage import materialize
+from metricloom.operators.groups import sums, union_all
 
 STATUSES = ("new", "retained", "gone")
 
-# An estimate that rests on this many sampled users has a standard error of at most 1%.
-_ENOUGH_SAMPLED_USERS = 10_000
-
 # A group's partial sketches are first merged by this many tasks.
 _FIRST_MERGES = 256
 
@@ -61,23 +57,10 @@ def visit_history(events: DataFrame) -> DataFrame:
     )
 
 
-def weekly_audience(events: DataFrame, weeks: DateRange) -> DataFrame:
+def weekly_audience(events: DataFrame, weeks: DateRange | None = None) -> DataFrame:
     """The exact number of `users` per `week_start` and `status` that has any."""
-    week, next_week = F.col("week"), F.date_add("week", 7)
-    status = F.when(_visited(F.date_sub(week, 7)), "retained").otherwise("new")
-    next_status = F.when(~_visited(next_week), "gone")
-    return (
-        visit_weeks(events)
-        .withColumn("week", F.explode("weeks"))
-        .select(
-            F.stack(F.lit(2), week, status, F.lit(1), next_week, next_status, F.lit(-1)).alias(
-                "week_start", "status", "users"
-            )
-        )
-        .where(F.col("status").isNotNull() & weeks.has_date("week_start"))
-        .groupBy("week_start", "status")
-        .agg(*sums("users"))
-    )
+    per_status = _user_statuses(events, weeks).groupBy("week_start", "status")
+    return per_status.agg(_signed(F.count("*")).alias("users"))
 
 
 def audience_by_status(audience: DataFrame) -> DataFrame:
@@ -87,62 +70,17 @@ def audience_by_status(audience: DataFrame) -> DataFrame:
 
 
 def approximate_weekly_audience(
-    events: DataFrame, weeks: DateRange, sketch_bits: int = 18
+    events: DataFrame, weeks: DateRange, sketch_bits: int = 14
 ) -> DataFrame:
-    """All three statuses of each week from theta sketches, without shuffling users.
+    """All three statuses of each week, each counted by a sketch of its own users.
 
-    A sketch samples 2^`sketch_bits` of a week's users and is exact below that. A status that is a
-    sliver of a large audience gets too few of the samples, so such weeks are counted exactly.
+    So the error is a share of the status itself, 0.8% by default, even if it is a sliver of the
+    audience. A difference between two weeks' sketches would lose such a status in the noise.
     """
-    visits = events.withColumn("week", week_start("event_date"))
-    sketches = (
-        _user_sketches(visits, ["week"], sketch_bits)
-        .withColumn("days_on", each_of([0, 7]))
-        .groupBy(F.date_add("week", "days_on").alias("week_start"))
-        .agg(
-            F.max(F.when(F.col("days_on") == 0, F.col("users"))).alias("this_week"),
-            F.max(F.when(F.col("days_on") == 7, F.col("users"))).alias("last_week"),
-        )
-    )
-    this_week, last_week = F.col("this_week"), F.col("last_week")
-
-    def users_in(*first_known: Column) -> Column:
-        return F.zeroifnull(F.theta_sketch_estimate(F.coalesce(*first_known)))
-
-    audience = F.greatest(users_in(this_week), users_in(last_week))
-    fewest_sampled = F.least(*STATUSES) * 2**sketch_bits / audience
-    estimates = materialize(
-        sketches.where(weeks.has_date("week_start"))
-        .withColumns(
-            {
-                "new": users_in(F.theta_difference(this_week, last_week), this_week),
-                "retained": users_in(F.theta_intersection(this_week, last_week)),
-                "gone": users_in(F.theta_difference(last_week, this_week), last_week),
-            }
-        )
-        .select(
-            "week_start",
-            "new",
-            "retained",
-            (-F.col("gone")).alias("gone"),
-            ((audience < 2**sketch_bits) | (fewest_sampled >= _ENOUGH_SAMPLED_USERS)).alias("sure"),
-        )
-    )
-    counts = estimates.where("sure").unpivot("week_start", list(STATUSES), "status", "users")
-    unsure = [week for (week,) in estimates.where(~F.col("sure")).select("week_start").collect()]
-    return counts.unionByName(_recount(events, estimates, unsure)) if unsure else counts
-
-
-def _recount(events: DataFrame, estimates: DataFrame, mondays: list[date]) -> DataFrame:
-    weeks = DateRange(min(mondays), max(mondays) + 6 * ONE_DAY)
-    needed = events.where(with_week_before(weeks).has_date("event_date"))
-    zeros = estimates.select("week_start", each_of(STATUSES).alias("status"))
-    return (
-        union_all([weekly_audience(needed, weeks), zeros])
-        .where(F.col("week_start").isin(mondays))
-        .groupBy("week_start", "status")
-        .agg(*sums("users"))
-    )
+    sketches = _user_sketches(_user_statuses(events, weeks), ["week_start", "status"], sketch_bits)
+    counts = sketches.withColumn("users", _signed(F.theta_sketch_estimate("users")))
+    wide = audience_by_status(counts).toDF("week_start", *STATUSES)
+    return wide.unpivot("week_start", list(STATUSES), "status", "users")
 
 
 def approximate_active_users(logs: Mapping[str, DataFrame], sketch_bits: int = 14) -> DataFrame:
@@ -167,6 +105,25 @@ def approximate_active_users(logs: Mapping[str, DataFrame], sketch_bits: int = 1
     )
 
 
+def _user_statuses(events: DataFrame, weeks: DateRange | None) -> DataFrame:
+    """One row per user and `week_start` in which they have a `status`."""
+    week, next_week = F.col("week"), F.date_add("week", 7)
+    status = F.when(_visited(F.date_sub(week, 7)), "retained").otherwise("new")
+    next_status = F.when(~_visited(next_week), "gone")
+    both = F.stack(F.lit(2), week, status, next_week, next_status).alias("week_start", "status")
+    statuses = (
+        visit_weeks(events)
+        .withColumn("week", F.explode("weeks"))
+        .select("user_id", both)
+        .dropna(subset="status")
+    )
+    return statuses if weeks is None else statuses.where(weeks.has_date("week_start"))
+
+
+def _signed(users: Column) -> Column:
+    return F.when(F.col("status") == "gone", -users).otherwise(users)
+
+
 def _user_sketches(events: DataFrame, by: Sequence[str], sketch_bits: int) -> DataFrame:
     """Each group's `events` and a sketch of its `users`.
 

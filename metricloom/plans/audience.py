@@ -35,7 +35,8 @@ def weekly_audience_approx(
 ) -> DataFrame:
     """New, retained and gone feed users of each full week since `start`, from sketches.
 
-    Unlike `weekly_audience` it shuffles no users, at a standard error of at most 1%.
+    Every week has all three statuses. Each is exact up to 16,384 users, and beyond that has a
+    standard error of 0.8% of its own size.
     """
     weeks = audience.full_weeks(start, run_date)
     feed = read_feed(spark, source, audience.with_week_before(weeks))

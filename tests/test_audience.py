@@ -45,15 +45,16 @@ def test_sketches_are_exact_for_a_small_audience(spark, request, tables):
     assert_same_rows(jobs.active_users_approx(spark, source), run_sql(source, EXACT_ACTIVE_USERS))
 
 
-def test_a_large_audience_is_estimated_and_a_sliver_of_it_counted(spark):
-    events = visits(spark, (1, 200_000), (100_001, 300_000), (100_006, 300_020))
-    result = audience.approximate_weekly_audience(events, WEEKS, sketch_bits=15)
+def test_a_large_audience_is_estimated_without_losing_a_sliver_of_it(spark):
+    events = visits(spark, (1, 300_000), (100_001, 400_000), (100_006, 400_020))
+    result = audience.approximate_weekly_audience(events, WEEKS)
     users = {(week.day, status): count for week, status, count in rows_of(result)}
 
     estimated = [users[10, status] for status in audience.STATUSES]
-    assert estimated == pytest.approx([100_000, 100_000, -100_000], rel=0.04)
-    assert estimated != [100_000, 100_000, -100_000]
-    assert [users[17, status] for status in audience.STATUSES] == [20, 199_995, -5]
+    assert estimated == pytest.approx([100_000, 200_000, -100_000], rel=0.04)
+    assert estimated != [100_000, 200_000, -100_000]
+    stable = [users[17, status] for status in audience.STATUSES]
+    assert stable == [20, pytest.approx(299_995, rel=0.04), -5]
     assert len(users) == 12
 
 
