@@ -6,7 +6,7 @@ draws the rest from its conditional distribution. Spark runs every (series, chai
 own and reduces the draws to intervals and convergence checks.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -37,7 +37,7 @@ _PROPOSAL_SHAPES = np.array([_PRIOR_SHAPES, (8, 6, 20), (25, 6, 30)])
 # After the warmup, a chain keeps one step in this many.
 _THINNING = 4
 
-_PARAMETERS = ("sigma", "level_weight", "slope_weight", "season_weight")
+_PARAMETERS = ("sigma", "level_weight", "slope_weight", "season_weight", "ridge")
 
 
 def sample_posterior(
@@ -129,14 +129,27 @@ def _carry_forward(shocks: np.ndarray, settings: np.ndarray) -> np.ndarray:
     return np.column_stack(path)
 
 
+def mean_model(draws: DataFrame, by: Sequence[str], events: Collection[str]) -> DataFrame:
+    """One model per `by` group, which predicts the mean of what the group's draws predict.
+
+    With the damping fixed, a prediction is linear in all else that a model holds.
+    """
+    sizes = {"season": SEASON, "effects": len(events)}
+    means = [F.avg(name).alias(name) for name in ("level", "growth", "slope")] + [
+        F.array(*(F.avg(F.col(name)[at]) for at in range(size))).cast("array<double>").alias(name)
+        for name, size in sizes.items()
+    ]
+    return draws.groupBy(*by, "origin", "damping", "events").agg(*means)
+
+
 def summarise_posterior(
     draws: DataFrame, by: Sequence[str], events: Iterable[str], horizon: int, samples: int = SAMPLES
 ) -> DataFrame:
     """One row per series and `quantity`, with its posterior and how well the chains agree on it.
 
-    The quantities are the `forecast` of each `forecast_date`, each event's effect, `sigma` and the
-    smoothing weights. `r_hat` and `effective_draws` compare the halves of all chains (Gelman and
-    Rubin, 1992); they are null for a quantity that never varies.
+    The quantities are the `forecast` of each `forecast_date`, each event's effect, `sigma`, the
+    smoothing weights and the `ridge` penalty. `r_hat` and `effective_draws` compare the halves of
+    all chains (Gelman and Rubin, 1992); they are null for a quantity that never varies.
     """
     keys = [*by, "quantity", "forecast_date"]
     halves = _half_chains(draws, by, events, horizon, samples)

@@ -88,6 +88,13 @@ def test_intervals_cover_about_nine_in_ten_future_days(spark):
     assert 0.85 < np.mean(covered) < 0.95
 
 
+def test_bounds_are_the_quantiles_of_the_paths_even_on_one_side_of_the_prediction(spark):
+    skewed = F.lit([-1.0] * 99 + [99.0])
+    models = fit_models(series_of(spark, {1: noisy(1)}), {}).withColumn("residuals", skewed)
+    row = prediction.predict_with_intervals(models, ["key"], seed=1, horizon=1).first()
+    assert (row.lower, row.upper) == pytest.approx((row.prediction - 1, row.prediction - 1))
+
+
 def test_other_series_and_their_order_change_nothing(spark):
     def forecast(histories):
         models = fit_models(series_of(spark, histories).coalesce(1), defaults.EVENTS)
@@ -123,6 +130,32 @@ def test_the_posterior_is_calibrated_and_its_chains_agree(spark):
     assert all(row.converged and row.effective_draws > 50 for row in days + effects)
 
 
+def test_the_mean_model_predicts_the_mean_of_the_draws(spark):
+    events = {"sale": DateRange(START + timedelta(75), START + timedelta(DAYS + 1))}
+    series = series_of(spark, {1: wandering(1), 2: noisy(2)})
+    draws = posterior.sample_posterior(series, ["key"], events, 14, 1, warmup=20, samples=20)
+    each = prediction.predict(draws).groupBy("key", "horizon").avg("prediction")
+    once = prediction.predict(posterior.mean_model(draws, ["key"], events))
+    assert_same_rows(once.select("key", "horizon", "prediction"), each)
+
+
+def test_the_posterior_job_summarises_its_stored_draws(spark, large_source, output):
+    summary = forecasts.forecast_posterior(spark, large_source, output=output).toPandas()
+    draws = spark.read.parquet(f"{output}/posterior_draws")
+    recent = f"SELECT city, avg(views) FROM ({CITY_VIEWS}) WHERE day > {DAYS - 28} GROUP BY 1"
+    recent = dict(rows_of(run_sql(large_source, recent)))
+
+    assert summary.groupby("city").size().to_dict() == dict.fromkeys(recent, 14 + 3 + 5)
+    assert summary["median"].between(summary.lower, summary.upper).all()
+    assert summary.converged.mean() > 0.97
+    ridge = summary[summary.quantity == "ridge"].set_index("city")
+    stored_means = dict(draws.groupBy("city").avg("ridge").collect())
+    assert ridge["mean"].to_dict() == pytest.approx(stored_means)
+    views = summary[summary.quantity == "forecast"].groupby("city")["mean"].mean()
+    large = {city: mean for city, mean in recent.items() if mean >= 100}
+    assert large and views[list(large)].to_dict() == pytest.approx(large, rel=0.5)
+
+
 def test_chains_that_disagree_are_flagged(spark):
     series = series_of(spark, {1: noisy(1)})
     draws = posterior.sample_posterior(series, ["key"], {}, 1, 1, warmup=50, samples=50)
@@ -166,6 +199,13 @@ def test_stored_models_forecast_without_the_log(spark, odd_source, output):
     assert_same_rows(again.select("city", "recent_mean").distinct(), run_sql(odd_source, recent))
 
 
+def test_large_cities_are_forecast_near_their_recent_views(spark, large_source):
+    days = forecasts.city_views_forecast(spark, large_source).where("recent_mean >= 100").toPandas()
+    ratios = (days.prediction / days.recent_mean).groupby(days.city).mean()
+    assert len(ratios) > 0 and ratios.between(0.5, 1.5).all()
+    assert ((days.lower < days.prediction) & (days.prediction < days.upper)).all()
+
+
 def test_clear_events_get_effects_of_the_right_sign(spark, large_source):
     result = forecasts.city_event_effects(spark, large_source)
     means = f"""
@@ -186,6 +226,13 @@ def test_the_holdout_beats_last_week(spark, large_source):
     assert days.actual.between(days.lower, days.upper).mean() > 0.8
 
 
+def test_stored_holdout_components_add_up_to_the_prediction(spark, sample_source, output):
+    result = forecasts.holdout_forecast(spark, sample_source, output=output)
+    stored = spark.read.parquet(f"{output}/holdout_forecast")
+    added = stored.selectExpr("city", "forecast_date", "trend + seasonality + regression")
+    assert_same_rows(added, result.select("city", "forecast_date", "prediction"))
+
+
 def test_held_out_days_do_not_leak_into_the_model(spark, source_of):
     april = [action(1, date(2025, 4, day), city="Ørby") for day in range(1, 31) for _ in range(day)]
     may = [action(1, "2025-05-01", city="Ørby")] * 500
@@ -223,6 +270,16 @@ def test_tuning_agrees_with_a_plain_backtest_and_marks_one_best(spark, odd_sourc
         assert list(city.smape[city.is_best]) == [city.smape.min()]
 
 
+def test_the_best_damping_of_a_large_city_holds_up_against_last_week(spark, large_source):
+    best = forecasts.tune_damping(spark, large_source).where("is_best").select("city", "smape")
+    large = f"SELECT city FROM ({CITY_VIEWS}) GROUP BY 1 HAVING avg(views) >= 100"
+    last_week = f"""
+        SELECT city, smape FROM ({BACKTEST_BASELINE_SCORES})
+        WHERE window_type = 'expanding' AND city IN ({large})"""
+    best, limits = dict(best.collect()), rows_of(run_sql(large_source, last_week))
+    assert limits and all(best[city] <= 1.5 * smape for city, smape in limits)
+
+
 def test_every_model_is_scored_on_the_folds_that_were_asked_for(spark, odd_source):
     layout = backtest.FoldLayout(min_train_days=60, horizon=3, step=7)
     scores = forecasts.views_model_comparison(spark, odd_source, by=("gender",), layout=layout)
