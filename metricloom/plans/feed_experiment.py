@@ -103,6 +103,29 @@ def ctr_poisson_bootstrap(
     )
 
 
+def ctr_bootstrap_histograms(
+    spark: SparkSession,
+    source: str,
+    *,
+    bins: int = 50,
+    replicates: int = 2000,
+    seed: int = defaults.SEED,
+    period: DateRange = defaults.EXPERIMENT_PERIOD,
+    arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
+) -> DataFrame:
+    """The distributions of the bootstrap: both arms' CTR on shared bins, and their difference.
+
+    The less the arms overlap, and the further the difference lies from 0, the surer the effect.
+    """
+    samples = ctr_poisson_bootstrap(
+        spark, source, replicates=replicates, seed=seed, period=period, arms=arms
+    )
+    values = materialize(samples.unpivot([], ["ctr_1", "ctr_2", "ctr_diff"], "quantity", "value"))
+    charts = values.withColumn("is_difference", F.col("quantity") == "ctr_diff")
+    counts = histogram(charts, "value", bins, by=["is_difference"], split=["quantity"])
+    return counts.drop("is_difference").withColumnRenamed("count", "replicates")
+
+
 def ctr_bootstrap_interval(
     spark: SparkSession,
     source: str,

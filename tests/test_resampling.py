@@ -131,3 +131,17 @@ def test_variant_histograms_match_numpy(spark, odd_source):
             bins = result[(result.variant == variant) & (result.exp_group == arm)]
             counts = np.bincount(bins["bin"], bins["count"], minlength=7)
             assert list(counts) == list(np.histogram(sample, edges)[0])
+
+
+def test_bootstrap_histograms_hold_every_replicate(spark, sample_source):
+    options = {"replicates": 300, "seed": 7}
+    samples = feed_experiment.ctr_poisson_bootstrap(spark, sample_source, **options).toPandas()
+    bins = feed_experiment.ctr_bootstrap_histograms(spark, sample_source, bins=10, **options)
+    counts = {(row.quantity, row.bin): row.replicates for row in bins.collect()}
+
+    for chart in (["ctr_1", "ctr_2"], ["ctr_diff"]):
+        edges = np.histogram_bin_edges(samples[chart], 10)
+        for quantity in chart:
+            found = [counts.get((quantity, number), 0) for number in range(10)]
+            assert found == np.histogram(samples[quantity], edges)[0].tolist()
+            assert sum(found) == 300
