@@ -20,13 +20,14 @@ def profile_columns(frame: DataFrame, table: str) -> DataFrame:
             F.lit(position).alias("position"),
             F.lit(data_type).alias("data_type"),
             F.count("*").alias("total_rows"),
-            F.count(name).alias("non_null_rows"),
+            F.count(f"column_{position}").alias("non_null_rows"),
         )
         for position, (name, data_type) in enumerate(frame.dtypes, start=1)
     ]
     nulls = F.col("total_rows") - F.col("non_null_rows")
     return (
-        frame.agg(F.array(*columns).alias("columns"))
+        frame.toDF(*(f"column_{position + 1}" for position in range(len(columns))))
+        .agg(F.array(*columns).alias("columns"))
         .select(F.lit(table).alias("table_name"), F.inline("columns"))
         .withColumn("null_share", F.try_divide(nulls, "total_rows"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.operators.groups import union_all
 from metricloom.operators.profiling import profile_columns, profile_key
-from metricloom.sources.tables import read_table
+from metricloom.sources.tables import open_table, read_table
 
 # The column on which each school and marketplace table is joined or grouped.
 JOIN_KEYS = {
@@ -26,7 +26,7 @@ def column_profile(
 
     Empty or unreadable text is not missing here; `shop_tables_load` reports unreadable times.
     """
-    return union_all(profile_columns(read_table(spark, source, table), table) for table in tables)
+    return union_all(profile_columns(open_table(spark, source, table), table) for table in tables)
 
 
 def key_uniqueness(spark: SparkSession, source: str) -> DataFrame:
