@@ -12,6 +12,9 @@ LAUNCH_DATE = date(2025, 3, 1)
 RUN_DATE = date(2025, 5, 22)
 NOW = datetime(2025, 5, 22, 19, 5)
 
+# Tables that follow the logs are built from the rows loaded before this day.
+DAILY_LOADS_FROM = date(2025, 5, 20)
+
 # Forecasts learn from all full days; a holdout test learns only from those before May.
 HISTORY = DateRange(LAUNCH_DATE, RUN_DATE - ONE_DAY)
 HOLDOUT_FROM = date(2025, 5, 1)
@@ -38,6 +41,9 @@ EVENTS = MappingProxyType(
 # Marketplace hypotheses are sized on orders placed from this day on.
 ORDERS_SINCE = date(2017, 6, 1)
 
+# The day after the last one in the marketplace's exports.
+SHOP_RUN_DATE = date(2018, 11, 1)
+
 # What the two ranking reports look at.
 SOUGHT_DOMAIN = "lumora.test"
 SALES_YEAR = 2008

@@ -63,6 +63,35 @@ def paired_moments(units: DataFrame, arms: Arms, value: str, by: Sequence[str] =
     return units.groupBy(*by).agg(*moments)
 
 
+def part_moments(units: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Moments of each part of a population, in the form that `pooled_moments` puts together."""
+    value = measured(value)
+    return units.groupBy(*by).agg(
+        F.count(value).alias("n"),
+        F.avg(value).alias("mean"),
+        (F.var_pop(value) * F.count(value)).alias("squares"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
+
+
+def pooled_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Size `n`, `mean` and sample variance `var` of each group, from those of its few parts."""
+    n, mean, group = F.col("n"), F.col("mean"), Window.partitionBy(*by)
+    overall = F.try_divide(F.sum(n * mean).over(group), F.sum(n).over(group))
+    squares = F.sum(F.col("squares") + n * (mean - F.col("overall")) ** 2)
+    varies = (F.min("low") < F.max("high")).cast("int")
+    return (
+        parts.withColumn("overall", overall)
+        .groupBy(*by)
+        .agg(
+            F.sum(n).alias("n"),
+            F.max("overall").alias("mean"),
+            F.try_divide(squares * varies, F.sum(n) - 1).alias("var"),
+        )
+    )
+
+
 def centred_moments(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
     """Moments of each group of a `value_frequencies` table, taken around its exact median.
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from metricloom.functions.dates import elapsed_days, month_start
 from metricloom.functions.ratios import wide
 from metricloom.operators.groups import sums, with_group_minimum
-from metricloom.operators.orders import CUSTOMER, PURCHASED, has_customer
+from metricloom.operators.orders import CUSTOMER, PURCHASED, has_customer, has_status
 
 PERIOD_DAYS = 30
 
+PURCHASE_SCHEMA = f"order_id string, {CUSTOMER} string, purchased_at timestamp_ntz, sign bigint"
 LIFETIME_SCHEMA = f"""
     {CUSTOMER} string, first_purchase timestamp_ntz, last_purchase timestamp_ntz, orders bigint,
     lifetime_days int"""
@@ -34,30 +35,31 @@ def assign_cohorts(orders: DataFrame) -> DataFrame:
     ).withColumns({"cohort": month_start(first), "period": _period(F.col("order_date"), first)})
 
 
-def customer_periods(orders: DataFrame) -> DataFrame:
-    """Each customer's `cohort`, and the distinct `periods` in which they ordered.
+def order_dates(counts: Column | bool = True) -> Column:
+    """Aggregate a customer's orders to their sorted `dates`, which the calendar bounds."""
+    return F.sort_array(F.collect_set(F.when(F.lit(counts), F.to_date(PURCHASED)))).alias("dates")
 
-    A customer is reduced to a set of dates, which the calendar bounds however much they order.
-    """
-    first = F.col("dates")[0]
+
+def with_periods(customers: DataFrame) -> DataFrame:
+    """Turn each customer's `dates` into their `cohort`, and the distinct `periods` with orders."""
+    first = F.get("dates", 0)
     periods = F.array_distinct(F.transform("dates", lambda day: _period(day, first)))
-    return (
-        orders.where(has_customer())
-        .groupBy(CUSTOMER)
-        .agg(F.sort_array(F.collect_set(F.to_date(PURCHASED))).alias("dates"))
-        .select(CUSTOMER, month_start(first).alias("cohort"), periods.alias("periods"))
-    )
+    return customers.withColumns({"cohort": month_start(first), "periods": periods}).drop("dates")
+
+
+def customer_periods(orders: DataFrame) -> DataFrame:
+    """Each known customer's `cohort` and `periods`."""
+    return with_periods(orders.where(has_customer()).groupBy(CUSTOMER).agg(order_dates()))
 
 
-def retention_matrix(orders: DataFrame) -> DataFrame:
+def retention_matrix(customers: DataFrame) -> DataFrame:
     """The `customers` of each cohort who ordered in each period, and their share, `retention`.
 
-    A cell without orders has no row.
+    Takes the rows of `customer_periods`. A cell without orders has no row.
     """
     cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
     return (
-        customer_periods(orders)
-        .select("cohort", F.explode("periods").alias("period"))
+        customers.select("cohort", F.explode("periods").alias("period"))
         .groupBy("cohort", "period")
         .agg(F.count("*").alias("customers"))
         .withColumn("cohort_size", cohort_size)
@@ -119,27 +121,40 @@ def repeat_buyers(orders: DataFrame) -> DataFrame:
     )
 
 
-def single_purchases(orders: DataFrame) -> DataFrame:
-    """Each order of a known customer as a lifetime of its own, for `customer_lifetimes`."""
-    return orders.where(has_customer()).select(
-        CUSTOMER,
-        F.col(PURCHASED).alias("first_purchase"),
-        F.col(PURCHASED).alias("last_purchase"),
-        F.lit(1).alias("orders"),
+def purchase_changes(orders: DataFrame, booked: DataFrame) -> DataFrame:
+    """What brings the `booked` purchases in line with `orders`, as rows with a `sign` of 1 or -1.
+
+    A purchase is a delivered order with a time and a known customer. An order may become one, stop
+    being one or be corrected at any time. Booked orders that `orders` does not list stay.
+    """
+    counts = has_status("delivered") & has_customer() & F.col(PURCHASED).isNotNull()
+    now = F.when(counts, F.struct(CUSTOMER, F.col(PURCHASED).alias("purchased_at")))
+    before = booked.select("order_id", F.struct(CUSTOMER, "purchased_at").alias("before"))
+    sides = F.stack(F.lit(2), "now", F.lit(1), "before", F.lit(-1)).alias("purchase", "sign")
+    return (
+        orders.select("order_id", now.alias("now"))
+        .join(before, "order_id", "left")
+        .where(~F.col("now").eqNullSafe(F.col("before")))
+        .select("order_id", sides)
+        .dropna(subset="purchase")
+        .select("order_id", "purchase.*", "sign")
     )
 
 
-def customer_lifetimes(parts: DataFrame) -> DataFrame:
-    """Each customer's first and last purchase, their orders, and the whole days between.
+def net_purchases(rows: DataFrame) -> DataFrame:
+    """Booked purchases and their changes, without those that cancel out."""
+    net = rows.groupBy("order_id", CUSTOMER, "purchased_at").agg(*sums("sign"))
+    return net.where(F.col("sign") != 0)
 
-    `parts` are `single_purchases`, or results of this function for different orders.
-    """
+
+def customer_lifetimes(purchases: DataFrame) -> DataFrame:
+    """Each customer's first and last purchase, their orders, and the whole days between."""
     return (
-        parts.groupBy(CUSTOMER)
+        purchases.groupBy(CUSTOMER)
         .agg(
-            F.min("first_purchase").alias("first_purchase"),
-            F.max("last_purchase").alias("last_purchase"),
-            *sums("orders"),
+            F.min("purchased_at").alias("first_purchase"),
+            F.max("purchased_at").alias("last_purchase"),
+            F.count("*").alias("orders"),
         )
         .withColumn("lifetime_days", elapsed_days("last_purchase", "first_purchase"))
     )

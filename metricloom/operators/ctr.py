@@ -37,16 +37,16 @@ def user_ctr(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_ctr(feed.groupBy(*by, "user_id").agg(likes, views))
 
 
-def cumulative_user_ctr(feed: DataFrame, period: DateRange, by: Sequence[str] = ()) -> DataFrame:
-    """Each unit's `ctr` from the start of `period` through each of its days, `through_date`."""
+def cumulative_user_ctr(days: DataFrame, period: DateRange, by: Sequence[str] = ()) -> DataFrame:
+    """From daily counts, each unit's `ctr` over `period` up to each of its days, `through_date`."""
 
     def through(day: date) -> Column:
-        so_far, action = DateRange(None, day).has_time("time"), F.col("action")
-        likes, views = (F.count_if(so_far & (action == kind)) for kind in ("like", "view"))
+        so_far = F.col("event_date") <= day
+        likes, views = (F.sum(F.when(so_far, F.col(count))) for count in ("likes", "views"))
         return F.struct(F.lit(day).alias("through_date"), F.try_divide(likes, views).alias("ctr"))
 
     return (
-        feed.where(period.has_time("time"))
+        days.where(period.has_date("event_date"))
         .groupBy(*by, "user_id")
         .agg(F.array(*map(through, period)).alias("days"))
         .select(*by, "user_id", F.inline("days"))

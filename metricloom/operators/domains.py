@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.ratios import whole_quotient
 from metricloom.functions.text import joined_lines
-from metricloom.operators.groups import join_on_keys, max_with_ties, top_k, union_all
+from metricloom.operators.groups import join_on_keys, labels, max_with_ties, top_k, union_all
+from metricloom.sources.storage import materialize
 
 # The sections of the daily report, with their captions.
 SECTIONS = {"top_zone": "Largest zones", "longest": "Longest names", "match": "Sought domain"}
@@ -32,11 +34,16 @@ def valid_entries(fields: DataFrame) -> DataFrame:
     return fields.where(is_entry()).select(F.col("rank").try_cast("long").alias("rank"), "domain")
 
 
-def rejected_lines(fields: DataFrame) -> DataFrame:
-    """Each `line` that is not an entry, put together again."""
+def checked_lines(fields: DataFrame) -> DataFrame:
+    """Per line, the `rank` and `domain` of its entry; or nulls, and the `line` put together."""
     has_text = F.coalesce("rank", "domain").isNotNull()
     line = F.concat_ws(",", F.coalesce("rank", F.lit("")), "domain")
-    return fields.where(~is_entry()).select(F.when(has_text, line).alias("line"))
+    valid = F.col("is_entry")
+    return fields.withColumn("is_entry", is_entry()).select(
+        F.when(valid, F.col("rank").try_cast("long")).alias("rank"),
+        F.when(valid, F.col("domain")).alias("domain"),
+        F.when(~valid & has_text, line).alias("line"),
+    )
 
 
 def zone_of(domain: str) -> Column:
@@ -83,25 +90,30 @@ def report_order() -> list[Column]:
     return [F.when(F.col("section") == "top_zone", -amount).otherwise(amount), F.col("item")]
 
 
-def report_message(sections: DataFrame, run_date: date, shown: int = 20) -> DataFrame:
-    """The sections as one chat message, in `body`: each one's size and its first entries."""
-    line = F.format_string("%s,%d", "item", "amount")
-    heads = top_k(sections, report_order(), shown, ["section"])
-    sizes = sections.groupBy("section").count()
-    texts = (
-        join_on_keys(heads, sizes, ["section"])
-        .groupBy("section", "count")
-        .agg(joined_lines(line, "place").alias("lines"))
+def report_message(sections: DataFrame, run_date: date, part_lines: int = 1024) -> DataFrame:
+    """All sections in full as one message: its `body`, in ascending `part`s of `part_lines` lines.
+
+    The lines are sorted across tasks, and each task cuts its own into parts, so no task holds the
+    whole of a long message.
+    """
+    place = F.array_position(F.lit(list(SECTIONS)), F.col("section")).cast("int")
+    caption = F.element_at(F.lit(list(SECTIONS.values())), place)
+    size = F.count("item")
+    extent = F.when(size > 0, F.format_string(" (%d in all):", size)).otherwise(": none")
+    title = F.when(place == 1, f"Domain report for {run_date}\n").otherwise("")
+    headings = (
+        union_all([sections, labels(sections.sparkSession, "section", SECTIONS)])
+        .groupBy("section")
+        .agg(F.concat(title, F.lit("\n"), caption, extent).alias("line"))
     )
-
-    def paragraph(section: str, caption: str) -> Column:
-        text = F.format_string(f"{caption} (%d in all):\n%s", "count", "lines")
-        found = F.max(F.when(F.col("section") == section, text))
-        return F.coalesce(found, F.lit(f"{caption}: none"))
-
-    paragraphs = [paragraph(section, caption) for section, caption in SECTIONS.items()]
-    title = F.lit(f"Domain report for {run_date}")
-    return texts.agg(F.concat_ws("\n\n", title, *paragraphs).alias("body"))
+    entries = sections.withColumn("line", F.format_string("%s,%d", "item", "amount"))
+    numbered = materialize(
+        union_all([headings, entries])
+        .orderBy(place, *report_order())
+        .select("line", F.monotonically_increasing_id().alias("number"))
+    )
+    part = whole_quotient(F.col("number"), F.lit(part_lines)).alias("part")
+    return numbered.groupBy(part).agg(joined_lines(F.col("line"), "number").alias("body"))
 
 
 def best_per_zone(entries: DataFrame, k: int) -> DataFrame:

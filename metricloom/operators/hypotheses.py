@@ -5,12 +5,15 @@ The operators take orders that carry their customer and durations.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricloom.functions.dates import wall_clock
 from metricloom.functions.ratios import divide_half_even, wide
+from metricloom.operators import cohorts
 from metricloom.operators.groups import top_k, with_group_minimum
 from metricloom.operators.orders import CUSTOMER, PURCHASED, has_customer, has_status
 
@@ -91,25 +94,52 @@ def orders_of_cancelling_customers(orders: DataFrame) -> DataFrame:
 def customers_with_only_cancellations(orders: DataFrame) -> DataFrame:
     """Customers all of whose orders were cancelled, with their number and the latest time."""
     return (
-        _orders_per_customer(orders, "canceled")
-        .where(F.col("canceled") == F.col("orders"))
-        .select(CUSTOMER, F.col("canceled").alias("cancellations"), "last_purchase")
+        orders.where(has_customer())
+        .groupBy(CUSTOMER)
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(has_status("canceled")).alias("cancellations"),
+            F.max(PURCHASED).alias("last_purchase"),
+        )
+        .where(F.col("cancellations") == F.col("orders"))
+        .drop("orders")
+    )
+
+
+def customer_histories(orders: DataFrame, since: date) -> DataFrame:
+    """One nameless row per known customer, with all that `size_hypotheses` needs.
+
+    That is their orders from `since` on, in all and in each segment, and the `cohort` and `periods`
+    of their delivered orders of any time.
+    """
+    conditions, recent = segment_conditions(), F.col(PURCHASED) >= wall_clock(since)
+    segments = ("canceled", "late_handover", "on_time", "slow_approval", "fast_approval")
+    customers = (
+        orders.where(has_customer())
+        .groupBy(CUSTOMER)
+        .agg(
+            F.count_if(recent).alias("orders"),
+            *(F.count_if(recent & conditions[segment]).alias(segment) for segment in segments),
+            cohorts.order_dates(has_status("delivered")),
+        )
     )
+    return cohorts.with_periods(customers).drop(CUSTOMER)
 
 
-def size_hypotheses(orders: DataFrame, retention: DataFrame) -> DataFrame:
+def size_hypotheses(customers: DataFrame) -> DataFrame:
     """One row with a struct per hypothesis: its `uplift` in orders, and the counts behind it.
 
     - `cancellation`: each cancelling customer gets an order back, and those who left repeat at the
-      median rate in `retention`, the one row of `cohorts.summarise_retention`.
+      cohorts' median rate for the first period.
     - `delivery`: customers let down by a slow handover repeat like those served on time.
     - `approval`: customers with exactly one slow approval repeat like those approved fast.
 
-    All three come from one pass over the customers, and Spark skips those that are not selected.
+    Takes `customer_histories`, which only `cancellation` reads twice. Spark skips the hypotheses
+    that are not selected.
     """
-    segments = ("canceled", "late_handover", "on_time", "slow_approval", "fast_approval")
+    retention = cohorts.summarise_retention(cohorts.retention_matrix(customers))
     cancelled = F.col("canceled") > 0
-    totals = _orders_per_customer(orders, *segments).agg(
+    totals = customers.agg(
         F.count_if(cancelled).alias("cancelling_customers"),
         F.count_if(cancelled & (F.col("orders") > F.col("canceled"))).alias("with_other_orders"),
         _repeat_uplift(F.col("late_handover") > 0, "on_time", "on_time").alias("delivery"),
@@ -159,20 +189,6 @@ def _band_of(value: Column, upper_bounds: Sequence[int]) -> Column:
     return F.coalesce(*(F.when(value <= bound, band) for band, bound in bands))
 
 
-def _orders_per_customer(orders: DataFrame, *segments: str) -> DataFrame:
-    """Per known customer: all their `orders`, and a column with the orders in each segment."""
-    conditions = segment_conditions()
-    return (
-        orders.where(has_customer())
-        .groupBy(CUSTOMER)
-        .agg(
-            F.count("*").alias("orders"),
-            F.max(PURCHASED).alias("last_purchase"),
-            *(F.count_if(conditions[segment]).alias(segment) for segment in segments),
-        )
-    )
-
-
 def _repeat_uplift(affected: Column, served_well: str, name: str) -> Column:
     """The affected customers times the repeat orders per customer of the well-served segment."""
     affected_customers = F.count_if(affected)

@@ -16,6 +16,7 @@ from metricloom.functions.text import (
     ratio_text,
 )
 from metricloom.operators.ctr import action_counts, with_ctr
+from metricloom.operators.groups import sums
 
 # The app's metrics in the order of the daily message, with their captions.
 APP_METRICS = {
@@ -36,6 +37,17 @@ def daily_feed_kpis(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_ctr(per_day.agg(F.count_distinct("user_id").alias("dau"), *action_counts()))
 
 
+def feed_user_days(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Views and likes per day and user: enough for both the daily metrics and the audience."""
+    return feed.groupBy(*by, "event_date", "user_id").agg(*action_counts())
+
+
+def kpis_of_user_days(user_days: DataFrame) -> DataFrame:
+    """`daily_feed_kpis` from `feed_user_days`."""
+    per_day = user_days.groupBy("event_date")
+    return with_ctr(per_day.agg(F.count("user_id").alias("dau"), *sums("views", "likes")))
+
+
 def daily_message_kpis(messages: DataFrame) -> DataFrame:
     """Delivered messages, and the people who sent and received any, of each day that has rows."""
     return messages.groupBy("event_date").agg(
@@ -45,11 +57,10 @@ def daily_message_kpis(messages: DataFrame) -> DataFrame:
     )
 
 
-def daily_app_kpis(feed: DataFrame, messages: DataFrame) -> DataFrame:
+def daily_app_kpis(feed_kpis: DataFrame, messages: DataFrame) -> DataFrame:
     """Feed and messenger metrics side by side. A day missing from one log has zeros for it."""
     return (
-        daily_feed_kpis(feed)
-        .withColumnRenamed("dau", "feed_users")
+        feed_kpis.withColumnRenamed("dau", "feed_users")
         .join(daily_message_kpis(messages), "event_date", "full")
         .fillna(0, _COUNTS)
     )

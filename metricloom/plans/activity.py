@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
+from itertools import batched, filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom import defaults
-from metricloom.functions.dates import ONE_DAY, DateRange
+from metricloom.functions.dates import DateRange
 from metricloom.operators import activity
 from metricloom.operators.groups import union_all
+from metricloom.sources.catalog import DatedTable, check_mode
+from metricloom.sources.deliveries import new_loads
 from metricloom.sources.merged_table import MergedTable
 from metricloom.sources.sinks import replace_partitions, write_table
 from metricloom.sources.storage import Folder, output_folder
-from metricloom.sources.tables import read_feed, read_messages
+from metricloom.sources.tables import read_deliveries, read_feed, read_messages
 
 _SLICE_KEYS = ("event_date", "dimension", "dimension_value")
-_SLICES_SCHEMA = "event_date date, dimension string, dimension_value string, " + ", ".join(
+_SLICE_COLUMNS = "dimension string, dimension_value string, " + ", ".join(
     f"{counter} bigint" for counter in activity.COUNTERS
 )
 _USER_DAY_FEED_SCHEMA = """
@@ -30,16 +32,28 @@ def daily_slices_etl(
     source: str,
     *,
     run_date: date = defaults.RUN_DATE,
+    table: str | None = None,
+    mode: str = "replace",
     output: str | None = None,
 ) -> DataFrame:
     """Load yesterday's counters by OS, gender and age into `daily_slices`, and return that day.
 
-    A rerun replaces the day and leaves all others alone.
+    The target is that folder of `output`, or else the named `table` of the session's catalog, and
+    is created if it is missing. A rerun replaces the day and leaves all others alone. The `mode`
+    `append` adds to what the day has, for a second source; run twice, it counts twice.
     """
-    table = _slices_table(spark, output)
+    check_mode(mode)
     yesterday = DateRange.before(run_date, days=1)
-    _load_slices(spark, source, table, [yesterday.last])
-    return _read_slices(spark, table, yesterday)
+    slices = _slices(spark, source, [yesterday.last])
+    if table is not None:
+        target = DatedTable(spark, table, _SLICE_COLUMNS, sort_by=_SLICE_KEYS[1:])
+    else:
+        target = _SlicesFolder(spark, output)
+    if mode == "append":
+        target.append(slices)
+    else:
+        target.replace(slices, [yesterday.last])
+    return _within(target.read(), yesterday)
 
 
 def daily_slices_backfill(
@@ -54,13 +68,12 @@ def daily_slices_backfill(
 
     Days are committed `days_per_commit` at a time, which is the most work that a stop can cost.
     """
-    table = _slices_table(spark, output)
+    target = _SlicesFolder(spark, output)
     logs = union_all(read(spark, source, period) for read in (read_feed, read_messages))
     days = sorted(day for (day,) in logs.select("event_date").distinct().collect())
-    unfinished = [day for day in days if not table.has(_finished_mark(day))]
-    for commit in batched(unfinished, days_per_commit):
-        _load_slices(spark, source, table, commit)
-    return _read_slices(spark, table, period)
+    for commit in batched(filterfalse(target.is_finished, days), days_per_commit):
+        target.replace(_slices(spark, source, commit), commit)
+    return _within(target.read(), period)
 
 
 def user_day_activity(
@@ -88,31 +101,25 @@ def user_day_feed_merge(
     spark: SparkSession,
     source: str,
     *,
-    daily_loads_from: date = defaults.RUN_DATE - 2 * ONE_DAY,
+    daily_loads_from: date = defaults.DAILY_LOADS_FROM,
     open_day: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keep each user's daily views and likes in `user_day_feed` current, and return the table.
 
-    Rows loaded before `daily_loads_from` build the table. Each later day of `loaded_at` is merged
-    once, and rewrites only the event dates that it has rows for, however old they are. A merged
-    day is never taken again, so on a live log name the `open_day`, where loading stops.
+    Rows loaded before `daily_loads_from` build the table. After that, every run merges the rows
+    loaded since the last one, up to an `open_day` if there is one, so it may run at any time. Only
+    the event dates that have such rows are rewritten, however old they are. If the log is
+    partitioned by `load_date`, only its new days are read.
     """
-    table = MergedTable(
-        spark,
-        f"{output_folder(spark, output, 'user_day_feed')}/user_day_feed",
-        _USER_DAY_FEED_SCHEMA,
-        activity.combine_user_day_feed,
-        partition_by="event_date",
-    )
-    feed = read_feed(spark, source).withColumn("load_date", F.to_date("loaded_at"))
-    load_date, end = F.col("load_date"), open_day or date.max
-
-    history_end = min(daily_loads_from, end)
-    history = activity.user_day_feed(feed.where(load_date < history_end))
-    history_end = table.build_once(history_end, history)
-    later = feed.where((load_date >= history_end) & (load_date < end))
-    table.merge_by_date(activity.user_day_feed(later, ["load_date"]), "load_date")
+    path = f"{output_folder(spark, output, 'user_day_feed')}/user_day_feed"
+    combine = activity.combine_user_day_feed
+    table = MergedTable(spark, path, _USER_DAY_FEED_SCHEMA, combine, part="event_date")
+    feed = read_deliveries(spark, source, "feed_actions").drop("post_id", "exp_group", "city")
+    if open_day is not None:
+        feed = feed.where(DateRange.before(open_day).has_time("loaded_at"))
+    for rows, progress in new_loads(feed, table.progress, daily_loads_from, f"{path}/last_rows"):
+        table.merge(activity.user_day_feed(rows), **progress)
     return table.read()
 
 
@@ -124,32 +131,44 @@ def distinct_feed_actions(spark: SparkSession, source: str) -> DataFrame:
     return activity.distinct_actions(read_feed(spark, source))
 
 
-def _slices_table(spark: SparkSession, output: str | None) -> Folder:
-    table = Folder(spark, f"{output_folder(spark, output, 'daily_slices')}/daily_slices")
-    table.create()
-    return table
+class _SlicesFolder:
+    """`daily_slices` as a folder, with the methods of a `DatedTable`."""
+
+    def __init__(self, spark: SparkSession, output: str | None):
+        self._spark = spark
+        self._folder = Folder(spark, f"{output_folder(spark, output, 'daily_slices')}/daily_slices")
+        self._folder.create()
+
+    def read(self) -> DataFrame:
+        stored = self._spark.read.schema(f"event_date date, {_SLICE_COLUMNS}")
+        return stored.parquet(self._folder.path)
 
+    def append(self, slices: DataFrame) -> None:
+        in_order = slices.hint("rebalance", "event_date").sortWithinPartitions(*_SLICE_KEYS)
+        in_order.write.parquet(self._folder.path, mode="append", partitionBy="event_date")
 
-def _finished_mark(day: date) -> str:
-    """It lies inside the day's folder, so whatever replaces the day takes the mark with it."""
-    return f"event_date={day}/_SUCCESS"
+    def replace(self, slices: DataFrame, days: Sequence[date]) -> None:
+        path = self._folder.path
+        replace_partitions(slices, path, _SLICE_KEYS[:1], sort_by=_SLICE_KEYS[1:])
+        for day in days:
+            if self.is_finished(day):
+                # The old mark is still there, so the day has no rows now and nothing replaced it.
+                write_table(slices.drop("event_date").limit(0), f"{path}/event_date={day}")
+            self._folder.mark(f"event_date={day}/_SUCCESS")
 
+    def is_finished(self, day: date) -> bool:
+        """The mark lies inside the day's folder, so whatever replaces the day takes it along."""
+        return self._folder.has(f"event_date={day}/_SUCCESS")
 
-def _load_slices(spark: SparkSession, source: str, table: Folder, days: Sequence[date]) -> None:
+
+def _slices(spark: SparkSession, source: str, days: Sequence[date]) -> DataFrame:
     span = DateRange(min(days), max(days))
     feed, messages = (
         read(spark, source, span).where(F.col("event_date").isin(*days))
         for read in (read_feed, read_messages)
     )
-    slices = activity.dimension_slices(activity.user_day_activity(feed, messages))
-    replace_partitions(slices, table.path, _SLICE_KEYS[:1], sort_by=_SLICE_KEYS[1:])
-    for day in days:
-        if table.has(_finished_mark(day)):
-            # The old mark is still there, so the day has no rows now and nothing replaced it.
-            write_table(slices.drop("event_date").limit(0), f"{table.path}/event_date={day}")
-        table.mark(_finished_mark(day))
-
-
-def _read_slices(spark: SparkSession, table: Folder, period: DateRange) -> DataFrame:
-    stored = spark.read.schema(_SLICES_SCHEMA).parquet(table.path)
-    return stored.where(period.has_date("event_date")).select(*_SLICE_KEYS, *activity.COUNTERS)
+    return activity.dimension_slices(activity.user_day_activity(feed, messages))
+
+
+def _within(slices: DataFrame, period: DateRange) -> DataFrame:
+    return slices.where(period.has_date("event_date")).select(*_SLICE_KEYS, *activity.COUNTERS)

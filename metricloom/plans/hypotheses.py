@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.defaults import ORDERS_SINCE
-from metricloom.operators import cohorts, hypotheses, orders
+from metricloom.operators import hypotheses, orders
 from metricloom.operators.profiling import category_counts, describe
-from metricloom.plans.marketplace import cohort_retention
+from metricloom.sources.storage import materialize
 from metricloom.sources.tables import read_table
 
 _DELIVERY_DURATIONS = ("delivery_time", "delay", "transfer_time", "delivery_impact")
@@ -123,7 +123,7 @@ def delivery_uplift(spark: SparkSession, source: str, *, since: date = ORDERS_SI
 
     The affected customers are expected to repeat as often as those who were served on time.
     """
-    return _sizes(spark, source, since).select("delivery.*")
+    return _repeat_sizes(spark, source, since).select("delivery.*")
 
 
 def approval_uplift(spark: SparkSession, source: str, *, since: date = ORDERS_SINCE) -> DataFrame:
@@ -131,7 +131,7 @@ def approval_uplift(spark: SparkSession, source: str, *, since: date = ORDERS_SI
 
     Customers with exactly one slow approval are expected to repeat as often as those approved fast.
     """
-    return _sizes(spark, source, since).select("approval.*")
+    return _repeat_sizes(spark, source, since).select("approval.*")
 
 
 def hypothesis_ice_ranking(
@@ -151,15 +151,22 @@ def hypothesis_ice_ranking(
 
 
 def _sizes(spark: SparkSession, source: str, since: date) -> DataFrame:
-    retention = cohorts.summarise_retention(cohort_retention(spark, source))
-    return hypotheses.size_hypotheses(_customer_orders(spark, source, since), retention)
+    """Retention takes all orders. They are read once, and reduced to a row per customer."""
+    customers = hypotheses.customer_histories(_customer_orders(spark, source, None), since)
+    return hypotheses.size_hypotheses(materialize(customers))
 
 
-def _orders(spark: SparkSession, source: str, since: date) -> DataFrame:
+def _repeat_sizes(spark: SparkSession, source: str, since: date) -> DataFrame:
+    """The two hypotheses that need no earlier orders."""
+    customers = hypotheses.customer_histories(_customer_orders(spark, source, since), since)
+    return hypotheses.size_hypotheses(customers).drop("cancellation")
+
+
+def _orders(spark: SparkSession, source: str, since: date | None) -> DataFrame:
     export = read_table(spark, source, "shop_orders")
     return orders.with_durations(orders.purchased_within(export, since))
 
 
-def _customer_orders(spark: SparkSession, source: str, since: date) -> DataFrame:
+def _customer_orders(spark: SparkSession, source: str, since: date | None) -> DataFrame:
     customers = read_table(spark, source, "shop_customers")
     return orders.with_customer(_orders(spark, source, since), customers)

@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.dates import month_start
+from metricloom import defaults
 from metricloom.operators import cohorts, orders
 from metricloom.operators.groups import union_all
 from metricloom.operators.profiling import profile_columns
-from metricloom.sources.exports import read_exports, stage_exports
-from metricloom.sources.merged_table import MergedTable
-from metricloom.sources.sinks import store, write_table, write_tables, write_together
+from metricloom.operators.rfm import rfm_segments
+from metricloom.sources.exports import load_exports, stage_exports
+from metricloom.sources.merged_table import BUCKETS, MergedTable, bucket_of
+from metricloom.sources.sinks import write_table, write_tables
 from metricloom.sources.storage import output_folder
 from metricloom.sources.tables import read_table
 
@@ -24,38 +25,37 @@ def shop_tables_load(
     source: str,
     *,
     exports: str | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Load the three CSV exports into typed tables, and return each order with its checks.
 
-    Works from the files in the folder `exports`; without one, the tables of `source` are staged as
-    such files first. No row is dropped: a time that cannot be read becomes null, and its text goes
-    to `unreadable_times`. `shop_profile` counts each typed column's values.
+    Works from the files in the folder `exports`, which need `multiline` if values hold line breaks;
+    without a folder, the tables of `source` are staged as such files first. A time that cannot be
+    read becomes null, and its text goes to `unreadable_times`. A record with the wrong number of
+    fields or an unreadable amount goes to `rejected_records`. `shop_profile` counts the values.
     """
     output = output_folder(spark, output, "shop_tables_load")
-    exports = exports or stage_exports(spark, source, _EXPORTS, f"{output}/shop_exports")
-    files = read_exports(spark, exports, _EXPORTS, multiline=multiline)
-    typed = files | {
-        "shop_orders": orders.with_checked_times(files["shop_orders"], orders.ORDER_TIMES),
-        "shop_items": orders.with_checked_times(files["shop_items"], orders.ITEM_TIMES),
+    if exports is None:
+        exports, multiline = stage_exports(spark, source, _EXPORTS, f"{output}/shop_exports"), True
+    checks = {
+        "shop_orders": partial(orders.with_checked_times, columns=orders.ORDER_TIMES),
+        "shop_items": partial(orders.with_checked_times, columns=orders.ITEM_TIMES),
     }
-    customers, placed, items = write_together(
-        spark, *(partial(store, typed[table], f"{output}/{table}") for table in _EXPORTS)
-    )
+    typed = load_exports(spark, exports, _EXPORTS, output, multiline=multiline, prepare=checks)
+    customers, placed, items = typed.values()
 
     unreadable = union_all(
         rows.select("order_id", F.inline("unreadable")) for rows in (placed, items)
     )
     profile = union_all(
-        profile_columns(rows.drop("unreadable"), table)
-        for table, rows in zip(_EXPORTS, (customers, placed, items), strict=True)
+        profile_columns(rows.drop("unreadable"), table) for table, rows in typed.items()
     )
     write_tables(spark, output, unreadable_times=unreadable, shop_profile=profile)
 
     known = customers.select("customer_id", F.lit(True).alias("has_customer"))
     return orders.with_item_totals(orders.with_customer(placed, known), items).select(
-        *files["shop_orders"].columns,
+        *placed.drop("unreadable").columns,
         F.size("unreadable").alias("unreadable_times"),
         F.col("has_customer").isNotNull().alias("has_customer"),
         F.zeroifnull("item_rows").alias("item_rows"),
@@ -77,7 +77,7 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     A curve that flattens above zero means that the marketplace keeps customers. Only delivered
     orders count, and a period without any has no row.
     """
-    return cohorts.retention_matrix(_delivered(spark, source))
+    return cohorts.retention_matrix(cohorts.customer_periods(_delivered(spark, source)))
 
 
 def retention_pivot(spark: SparkSession, source: str, *, last_period: int = 12) -> DataFrame:
@@ -114,33 +114,54 @@ def monthly_unit_economics(spark: SparkSession, source: str) -> DataFrame:
     return cohorts.monthly_economics(orders.with_item_totals(_delivered(spark, source), items))
 
 
+def customer_rfm_segments(
+    spark: SparkSession, source: str, *, run_date: date = defaults.SHOP_RUN_DATE
+) -> DataFrame:
+    """Score every customer from 1 to 5 on recency, frequency and money spent; higher is better.
+
+    Delivered orders placed before `run_date` count, without freight. The `segment` joins the three
+    scores: `555` are the best customers, and `155` good ones who have not come back.
+    """
+    delivered, items = _delivered(spark, source, run_date), read_table(spark, source, "shop_items")
+    return rfm_segments(orders.with_item_totals(delivered, items), run_date)
+
+
 def customer_lifetime_upsert(
     spark: SparkSession,
     source: str,
     *,
     monthly_loads_from: date = date(2018, 8, 1),
     open_month: date | None = None,
+    buckets: int = BUCKETS,
     output: str | None = None,
 ) -> DataFrame:
     """Keep each customer's first and last purchase in `customer_lifetimes`, and return the table.
 
-    Earlier months build the table. From the month of `monthly_loads_from` on, each month is merged
-    once and never taken again, so on live data name the `open_month`, where loading stops.
-    The mean lifetime, zeros included, is stored in `mean_lifetime`.
+    Purchases before `monthly_loads_from` build the table. After that, every run merges what is new
+    or changed in the source, whenever it was bought; with an `open_month`, up to that month. The
+    source may hold all orders or only recent ones. Of the table's `buckets`, only those with such
+    a customer are rewritten. The mean lifetime, zeros included, is stored in `mean_lifetime`.
     """
     output = output_folder(spark, output, "customer_lifetime_upsert")
-    table = MergedTable(
-        spark, f"{output}/customer_lifetimes", cohorts.LIFETIME_SCHEMA, cohorts.customer_lifetimes
+    path, bucket = f"{output}/customer_lifetimes", bucket_of(orders.CUSTOMER, buckets)
+    booked = MergedTable(
+        spark, f"{path}/purchases", cohorts.PURCHASE_SCHEMA, cohorts.net_purchases, bucket
     )
+    table = MergedTable(spark, path, cohorts.LIFETIME_SCHEMA, part=booked.part)
+    export = read_table(spark, source, "shop_orders")
+    customers = read_table(spark, source, "shop_customers")
 
-    def purchases(since: date | None, before: date | None) -> DataFrame:
-        return cohorts.single_purchases(_delivered(spark, source, since, before))
+    def load(placed: DataFrame) -> None:
+        placed = orders.with_customer(placed, customers)
+        booked.merge(cohorts.purchase_changes(placed, booked.read()))
+        changed = booked.changed_since(table.progress.get("purchases_version", 0))
+        lifetimes = cohorts.customer_lifetimes(booked.read(changed))
+        table.replace(lifetimes, changed, purchases_version=booked.version)
 
     end = open_month and open_month.replace(day=1)
-    history_end = min(monthly_loads_from.replace(day=1), end or date.max)
-    history_end = table.build_once(history_end, purchases(None, history_end))
-    later = purchases(history_end, end).withColumn("month", month_start("first_purchase"))
-    table.merge_by_date(later, "month")
+    if table.version == 0:
+        load(orders.purchased_within(export, before=min(monthly_loads_from, end or date.max)))
+    load(orders.purchased_within(export, before=end) if end else orders.with_parsed_times(export))
 
     mean = table.read().agg(
         F.count("*").alias("customers"), F.avg("lifetime_days").alias("mean_lifetime_days")
@@ -149,9 +170,7 @@ def customer_lifetime_upsert(
     return table.read()
 
 
-def _delivered(
-    spark: SparkSession, source: str, since: date | None = None, before: date | None = None
-) -> DataFrame:
-    placed = orders.purchased_within(read_table(spark, source, "shop_orders"), since, before)
+def _delivered(spark: SparkSession, source: str, before: date | None = None) -> DataFrame:
+    placed = orders.purchased_within(read_table(spark, source, "shop_orders"), before=before)
     customers = read_table(spark, source, "shop_customers")
     return orders.with_customer(placed.where(orders.has_status("delivered")), customers)

@@ -81,6 +81,18 @@ SELECT customer_unique_id, min(purchased_at) AS first_purchase, max(purchased_at
     count(*) AS orders, {whole_days("last_purchase", "first_purchase")} AS lifetime_days
 FROM ({_DELIVERED}) WHERE customer_unique_id IS NOT NULL GROUP BY 1"""
 
+CUSTOMER_RFM_SEGMENTS = f"""
+SELECT *, concat(r_score, f_score, m_score) AS segment FROM (
+    SELECT * REPLACE (monetary::DOUBLE AS monetary),
+        1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS r_score,
+        least(frequency, 5) AS f_score,
+        1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () AS m_score
+    FROM (
+        SELECT customer_unique_id, DATE '2018-11-01' - max(purchased_at)::DATE AS recency_days,
+            count(*) AS frequency, coalesce(sum(price), 0) AS monetary
+        FROM ({_DELIVERED})
+        WHERE customer_unique_id IS NOT NULL AND purchased_at < '2018-11-01' GROUP BY 1))"""
+
 MONTHLY_UNIT_ECONOMICS = f"""
 WITH lifetimes AS ({CUSTOMER_LIFETIME_UPSERT}),
 months AS (

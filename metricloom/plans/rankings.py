@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metricloom import defaults
 from metricloom.operators import domains, games
 from metricloom.operators.groups import labels, side_by_side
-from metricloom.sources.exports import read_domain_lines, read_exports, stage_exports
+from metricloom.sources.exports import load_exports, read_domain_lines, stage_exports
 from metricloom.sources.files import (
     read_json_records,
     stage_headerless_csv,
@@ -39,8 +39,8 @@ def domain_report(
     """The largest zones, the longest names, and the ranks of the domains that match `pattern`.
 
     Works from the `rank,domain` lines at `list_path`; without one, the lines of `source` are staged
-    as headerless CSV first. The run's folder in `domain_report` gets the valid `entries`, the
-    `rejected` lines, their `rejected_count` and a CSV per section. One message is posted.
+    as headerless CSV first. The run's folder in `domain_report` gets the parsed `lines`, the
+    `rejected` ones, their `rejected_count` and a CSV per section. One message is posted.
     """
     output = output_folder(spark, output, "domain_report")
     folder = dated(f"{output}/domain_report", run_date)
@@ -50,23 +50,22 @@ def domain_report(
     else:
         fields = domains.split_lines(read_domain_lines(spark, list_path))
 
-    entries, rejected = write_together(
-        spark,
-        lambda: store(domains.valid_entries(fields), f"{folder}/entries"),
-        lambda: store(domains.rejected_lines(fields), f"{folder}/rejected"),
-    )
+    lines = store(domains.checked_lines(fields), f"{folder}/lines")
+    entries = lines.dropna(subset="rank").drop("line")
+    rejected = lines.where(F.col("rank").isNull()).select("line")
     sections = materialize(domains.report_sections(entries, pattern, zones, literal=literal))
 
     def export(section: str) -> None:
         rows = sections.where(F.col("section") == section).orderBy(*domains.report_order())
         write_csv(rows.drop("section"), f"{folder}/{section}.csv", header=False)
 
-    write_together(
+    message, *_ = write_together(
         spark,
+        lambda: domains.report_message(sections, run_date),
+        lambda: write_table(rejected, f"{folder}/rejected"),
         lambda: write_table(rejected.agg(F.count("*").alias("lines")), f"{folder}/rejected_count"),
         *(partial(export, section) for section in domains.SECTIONS),
     )
-    message = domains.report_message(sections, run_date)
     ReportOutbox(spark, output).post(DOMAIN_REPORT, run_date, message)
     return sections
 
@@ -87,17 +86,20 @@ def game_sales_report(
     run_date: date = defaults.RUN_DATE,
     year: int = defaults.SALES_YEAR,
     exports: str | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """The answers to the five sales questions for one release year, also posted to the outbox.
 
-    Works from `game_sales.csv` in the folder `exports`, whose headers may be in any letter case;
-    without one, the table of `source` is staged as that file first.
+    Works from `game_sales.csv` in the folder `exports`, whose headers may be in any letter case and
+    which needs `multiline` if values hold line breaks; without a folder, the table of `source` is
+    staged as that file first. Records with unreadable numbers go to `rejected_records`.
     """
     output = output_folder(spark, output, "game_sales_report")
-    exports = exports or stage_exports(spark, source, ["game_sales"], f"{output}/game_exports")
-    files = read_exports(spark, exports, ["game_sales"], multiline=multiline)
+    if exports is None:
+        exports = stage_exports(spark, source, ["game_sales"], f"{output}/game_exports")
+        multiline = True
+    files = load_exports(spark, exports, ["game_sales"], output, multiline=multiline)
     sales = games.complete_sales(files["game_sales"], year)
 
     always_asked = labels(spark, "question", [games.EU_OVER_JP]).withColumn("place", F.lit(1))

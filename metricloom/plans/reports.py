@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from metricloom import defaults
 from metricloom.functions.dates import ONE_DAY, DateRange
 from metricloom.operators import kpis
-from metricloom.operators.audience import audience_by_status
+from metricloom.operators.audience import audience_by_status, full_weeks, weekly_audience
 from metricloom.operators.profiling import correlations
-from metricloom.plans.audience import weekly_audience
 from metricloom.sources.files import write_csv
 from metricloom.sources.outbox import ReportOutbox
 from metricloom.sources.sinks import dated, store, write_table, write_together
@@ -61,7 +60,7 @@ def report_outbox(
         F.date_add("event_date", 1).alias("as_of"), kpis.feed_digest().alias("body")
     )
     outbox.post_all(FEED_REPORT, messages)
-    return outbox.read().where(F.col("report") == FEED_REPORT)
+    return outbox.read().where(F.col("report") == FEED_REPORT).drop("part")
 
 
 def app_daily_report(
@@ -78,10 +77,12 @@ def app_daily_report(
     `week_over_week` and `weekly_audience` (from `start`). A retry replaces that run date's outputs.
     """
     output = output_folder(spark, output, "app_daily_report")
-    days = materialize(_app_kpis(spark, source, DateRange(None, run_date)))
+    user_days = materialize(kpis.feed_user_days(read_feed(spark, source)))
+    feed_days = kpis.kpis_of_user_days(user_days)
+    days = materialize(kpis.daily_app_kpis(feed_days, read_messages(spark, source)))
     changes = kpis.day_over_day(days, run_date - ONE_DAY)
     weeks = kpis.week_over_week(days, run_date)
-    flow = audience_by_status(weekly_audience(spark, source, start=start, run_date=run_date))
+    flow = audience_by_status(weekly_audience(user_days, full_weeks(start, run_date)))
     write_together(
         spark,
         lambda: _export_kpis(days, dated(f"{output}/app_report_csv", run_date)),
@@ -129,7 +130,7 @@ def daily_metric_correlation(
 
 def _app_kpis(spark: SparkSession, source: str, period: DateRange | None = None) -> DataFrame:
     feed, messages = read_feed(spark, source, period), read_messages(spark, source, period)
-    return kpis.daily_app_kpis(feed, messages)
+    return kpis.daily_app_kpis(kpis.daily_feed_kpis(feed), messages)
 
 
 def _export_kpis(days: DataFrame, path: str) -> None:

@@ -1,5 +1,6 @@
 """The online school: its payment experiment, and the path from practice to purchase."""
 
+import hashlib
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -11,9 +12,10 @@ from metricloom import defaults
 from metricloom.operators import learning, payments
 from metricloom.operators.groups import union_all
 from metricloom.operators.profiling import histogram, profile_columns
-from metricloom.sources.exports import read_exports, read_late_assignments, stage_exports
-from metricloom.sources.merged_table import MergedTable
-from metricloom.sources.sinks import write_tables
+from metricloom.sources.exports import load_exports, read_late_assignments, stage_exports
+from metricloom.sources.files import is_rejected
+from metricloom.sources.merged_table import BUCKETS, MergedTable, bucket_of
+from metricloom.sources.sinks import write_table, write_tables, write_together
 from metricloom.sources.storage import materialize, output_folder
 from metricloom.sources.tables import read_table
 
@@ -25,19 +27,22 @@ def payment_experiment(
     source: str,
     *,
     exports: str | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
     alpha: float = defaults.ALPHA,
     output: str | None = None,
 ) -> DataFrame:
     """Did the new payment flow change revenue per user, revenue per payer or conversion?
 
-    Works from the four CSV files in the folder `exports`; without one, the tables of `source` are
-    staged as such files first. Stores three checks of the input: `school_profile`,
+    Works from the four CSV files in the folder `exports`, which need `multiline` if values hold
+    line breaks; without a folder, the tables of `source` are staged as such files first. Stores the
+    typed tables and four checks of them: any `rejected_records`, `school_profile`,
     `repeated_assignments`, and the `inactive_payers` whom the tests leave out.
     """
     output = output_folder(spark, output, "payment_experiment")
-    exports = exports or stage_exports(spark, source, _EXPERIMENT_FILES, f"{output}/school_exports")
-    files = read_exports(spark, exports, _EXPERIMENT_FILES, multiline=multiline)
+    if exports is None:
+        exports = stage_exports(spark, source, _EXPERIMENT_FILES, f"{output}/school_exports")
+        multiline = True
+    files = load_exports(spark, exports, _EXPERIMENT_FILES, output, multiline=multiline)
 
     students = materialize(_population(files.get))
     write_tables(
@@ -54,26 +59,43 @@ def payment_experiment(
 
 
 def payment_metrics_refresh(
-    spark: SparkSession, source: str, *, late_file: str, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    late_file: str,
+    sep: str = ",",
+    multiline: bool = False,
+    buckets: int = BUCKETS,
+    output: str | None = None,
 ) -> DataFrame:
     """Merge a late assignment file into the stored `assignments`, and recompute each arm's metrics.
 
     `late_file` is a CSV path, folder or glob; its first two columns are the student and the arm,
-    whatever their headers. Files may come in any order, and merging one twice changes nothing.
+    whatever their headers. Files may come in any order, and merging one twice changes nothing. Of
+    the table's `buckets`, only those with a student of the file are rewritten.
+
+    Rows that are no assignment go to `rejected_late_rows`. If not one record is readable, the job
+    fails, as `sep` is probably wrong.
     """
-    table = MergedTable(
-        spark,
-        f"{output_folder(spark, output, 'payment_metrics_refresh')}/assignments",
-        "id bigint, grp string, added boolean",
-        _one_row_per_pair,
-    )
+    output = output_folder(spark, output, "payment_metrics_refresh")
+    schema, bucket = "id bigint, grp string, added boolean", bucket_of("id", buckets)
+    table = MergedTable(spark, f"{output}/assignments", schema, _one_row_per_pair, bucket)
+    read = partial(read_table, spark, source)
 
-    def pairs(rows: DataFrame, added: bool) -> DataFrame:
-        return rows.where(payments.is_assignment()).withColumn("added", F.lit(added))
+    late = materialize(read_late_assignments(spark, late_file, sep, multiline))
+    if late.where(~is_rejected()).isEmpty() and not late.isEmpty():
+        raise ValueError(f"no record of {late_file} is readable with the separator {sep!r}")
 
-    table.merge("original", pairs(read_table(spark, source, "stud_groups"), added=False))
-    table.merge(None, pairs(read_late_assignments(spark, late_file), added=True))
-    read = partial(read_table, spark, source)
+    rows = late.select("id", "grp", F.lit(True).alias("added"))
+    if table.version == 0:
+        rows = rows.union(read("stud_groups").withColumn("added", F.lit(False)))
+    rejected = late.where(~payments.is_assignment()).withColumn("late_file", F.lit(late_file))
+    delivery = hashlib.sha256(late_file.encode()).hexdigest()
+    write_together(
+        spark,
+        lambda: table.merge(rows.where(payments.is_assignment())),
+        lambda: write_table(rejected, f"{output}/rejected_late_rows/delivery={delivery}"),
+    )
     students = payments.population(table.read(), read("active_studs"), read("stud_checks"))
     return payments.revenue_metrics(students, F.count_if("added").alias("added_students"))
 

@@ -1,14 +1,19 @@
 """Raw tables in the form in which other teams deliver them: CSV files."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from metricloom.sources.files import read_csv, write_csv
-from metricloom.sources.sinks import write_together
+from metricloom.sources.files import REJECTED, is_rejected, read_csv, write_csv
+from metricloom.sources.sinks import store, write_table, write_together
+from metricloom.sources.storage import Folder
 from metricloom.sources.tables import SCHEMAS, read_table
 
+_log = logging.getLogger(__name__)
+
 # Every other export is separated by commas.
 _SEPARATORS = {"stud_groups": ";", "stud_checks": ";"}
 
@@ -24,24 +29,46 @@ def stage_exports(spark: SparkSession, source: str, tables: Sequence[str], folde
     return folder
 
 
-def read_exports(
-    spark: SparkSession, folder: str, tables: Sequence[str], *, multiline: bool = True
+def load_exports(
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[str],
+    output: str,
+    *,
+    multiline: bool = False,
+    prepare: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> dict[str, DataFrame]:
-    """Read each `<folder>/<table>.csv`, a file or a folder of files, with the table's schema.
+    """Parse each `<folder>/<table>.csv` once, into `<output>/<table>`; return the accepted rows.
 
-    See `read_csv` for `multiline`.
+    An export is a file or a folder of files; see `read_csv` for `multiline`. Records that do not
+    fit their schema are counted in a warning and listed in `<output>/rejected_records`. A table's
+    function in `prepare` is applied before it is stored.
     """
 
-    def read(table: str) -> DataFrame:
+    def load(table: str) -> DataFrame:
         path, sep = f"{folder}/{table}.csv", _SEPARATORS.get(table, ",")
-        return read_csv(spark, path, SCHEMAS[table], sep=sep, multiline=multiline)
+        records = read_csv(spark, path, SCHEMAS[table], sep=sep, multiline=multiline)
+        records = records.observe(seen := Observation(), F.count(REJECTED).alias("rejected"))
+        if prepare and table in prepare:
+            records = prepare[table](records)
+        records = store(records, f"{output}/{table}")
+
+        rejects = Folder(spark, f"{output}/rejected_records")
+        if seen.get["rejected"]:
+            _log.warning("%d records of %s were set aside", seen.get["rejected"], path)
+        if seen.get["rejected"] or rejects.has(f"export={table}"):
+            rejected = records.where(is_rejected()).select(REJECTED)
+            write_table(rejected, f"{rejects.path}/export={table}")
+        return records.where(~is_rejected()).drop(REJECTED)
 
-    return {table: read(table) for table in tables}
+    loaded = write_together(spark, *(partial(load, table) for table in tables))
+    return dict(zip(tables, loaded, strict=True))
 
 
-def read_late_assignments(spark: SparkSession, path: str) -> DataFrame:
+def read_late_assignments(spark: SparkSession, path: str, sep: str, multiline: bool) -> DataFrame:
     """A late assignment file as (`id`, `grp`). Its headers vary, so columns go by position."""
-    return read_csv(spark, path, SCHEMAS["stud_groups"], by_position=True)
+    schema = SCHEMAS["stud_groups"]
+    return read_csv(spark, path, schema, sep=sep, by_position=True, multiline=multiline)
 
 
 def read_domain_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Spark reads both an empty field and `""` as null unless null has a spelling of its own. This
 # one is a Unicode noncharacter, which by definition never occurs in text.
@@ -15,6 +17,12 @@ _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 CSV_READ_OPTIONS = {**_QUOTING, "nullValue": _NULL_MARK}
 
+# Written values may hold line breaks, so a reader cannot split a file. Many files serve as well.
+_SHORT_FILES = {"maxRecordsPerFile": 500_000}
+
+# The column in which a reader gives the text of a record that does not fit the schema.
+REJECTED = "rejected_record"
+
 
 def write_csv(
     frame: DataFrame,
@@ -25,7 +33,7 @@ def write_csv(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Write RFC 4180 CSV, replacing an earlier export. Null is an empty field, empty text `""`."""
-    frame.write.partitionBy(*partition_by).csv(
+    frame.write.partitionBy(*partition_by).options(**_SHORT_FILES).csv(
         path,
         mode="overwrite",
         sep=sep,
@@ -44,23 +52,44 @@ def read_csv(
     *,
     sep: str = ",",
     by_position: bool = False,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read CSV with a header and a declared schema; a value of the wrong type becomes null.
+    """Read CSV with a header into the columns of `schema` and `REJECTED`; see `typed_records`.
 
-    Header names must be the schema's, in any letter case, unless columns are taken
-    `by_position`. With `multiline`, quoted values may hold line breaks, and each file is read by
-    one task. Turn it off for a single huge file, so that Spark can split it.
+    Header names must be the schema's, in any letter case, and every record must have as many
+    fields, unless the first columns are taken `by_position`. A large file is split among tasks,
+    unless its quoted values may hold line breaks and it is read as `multiline`.
     """
-    return spark.read.csv(
+    texts = spark.read.csv(
         path,
-        schema=schema,
+        schema=as_texts(schema) + ("" if by_position else f", {REJECTED} string"),
         sep=sep,
         header=True,
         enforceSchema=by_position,
         multiLine=multiline,
+        columnNameOfCorruptRecord=REJECTED,
         **CSV_READ_OPTIONS,
     )
+    return typed_records(texts, schema, sep)
+
+
+def as_texts(schema: str) -> str:
+    """The same columns as strings. Spark's own parser would read the amount `12,50` as 1250."""
+    return ", ".join(f"{name} string" for name in StructType.fromDDL(schema).names)
+
+
+def typed_records(texts: DataFrame, schema: str, sep: str) -> DataFrame:
+    """Cast text columns strictly. `REJECTED` is the text of a record that would lose a value."""
+    fields = StructType.fromDDL(schema)
+    values = {field.name: F.col(field.name).try_cast(field.dataType) for field in fields}
+    lost = [value.isNull() & (F.trim(name) != "") for name, value in values.items()]
+    record = F.when(F.array_contains(F.array(*lost), True), F.array_join(F.array(*values), sep, ""))
+    malformed = [REJECTED] if REJECTED in texts.columns else []
+    return texts.withColumns(values | {REJECTED: F.coalesce(*malformed, record)})
+
+
+def is_rejected() -> Column:
+    return F.col(REJECTED).isNotNull()
 
 
 def stage_headerless_csv(frame: DataFrame, path: str, schema: str) -> DataFrame:
@@ -70,7 +99,8 @@ def stage_headerless_csv(frame: DataFrame, path: str, schema: str) -> DataFrame:
     So the ending is named and every value is quoted.
     """
     options = {"lineSep": "\n", **CSV_READ_OPTIONS}
-    frame.write.csv(path, mode="overwrite", quoteAll=True, **_KEEP_SPACES, **options)
+    writer = frame.write.options(**_SHORT_FILES)
+    writer.csv(path, mode="overwrite", quoteAll=True, **_KEEP_SPACES, **options)
     return frame.sparkSession.read.csv(path, schema=schema, multiLine=True, **options)
 
 

@@ -1,32 +1,34 @@
-"""A Parquet table that takes each named load exactly once."""
+"""A Parquet table that takes upserts at the cost of the parts that they touch."""
 
 import uuid
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricloom.sources.sinks import replace_partitions, write_table
-from metricloom.sources.storage import Folder, materialize
+from metricloom.sources.storage import Folder, Journal
 
-_STAGED_MARK = "_LOAD_"
-_HISTORY = "history-before-"
+# Into how many parts a table is cut by a hash of its key, unless its job is told otherwise.
+BUCKETS = 16
+
+
+def bucket_of(key: str, buckets: int) -> str:
+    """A `part` expression that spreads the values of a key evenly."""
+    return f"pmod(xxhash64({key}), {buckets})"
 
 
 class MergedTable:
-    """Upserts into plain Parquet that are safe to repeat and to interrupt.
+    """Upserts into plain Parquet that are safe to interrupt and to repeat.
 
-    `<path>/rows` is the table itself, which any Parquet reader can open. A merge first writes the
-    new contents of the partitions it touches to `<path>/staged`, then copies them into place, and
-    last notes its name in `<path>/loads`. A load that is noted is skipped. One that stopped after
-    staging is completed from the staged rows, never added to a half-updated table. Only one job
-    may write at a time.
+    The table is cut into parts by `part`, an SQL expression of its key such as a date or
+    `bucket_of`; the first write fixes it. A change writes its parts once, to a new folder under
+    `<path>/data`, and then publishes a manifest that names the current folder of every part. So
+    readers see all of a change or none of it. The manifest also holds the job's `progress`, by
+    which it knows what it has merged. Only one job may write at a time.
 
-    `combine` reduces any mix of stored and new rows to one row per key.
-    `partition_by` is a date column that the key determines; other partitions are not rewritten.
-    Partitions and dated loads are the only things ever listed, and the calendar bounds both.
+    `combine` reduces any mix of stored and new rows to one row per key. Only the names of parts
+    come to the coordinating process, and the calendar or the number of buckets bounds them.
     """
 
     def __init__(
@@ -34,84 +36,74 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        combine: Callable[[DataFrame], DataFrame],
-        partition_by: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+        part: str | None = None,
     ):
         self._spark = spark
+        self._data = Folder(spark, f"{path}/data")
         self._schema = StructType.fromDDL(schema)
         self._combine = combine
-        self._partition_by = partition_by
-        self._rows = Folder(spark, f"{path}/rows")
-        self._staged = Folder(spark, f"{path}/staged")
-        self._loads = Folder(spark, f"{path}/loads")
-        self._rows.create()
-
-    def read(self) -> DataFrame:
-        return self._scan(self._rows.path)
-
-    def merge(self, load: str | None, rows: DataFrame) -> bool:
-        """Merge `rows`, unless a load of this name was merged before; tell whether they were used.
-
-        A load needs no name if `combine` gives the same rows when it sees them twice.
-        """
-        load = load or uuid.uuid4().hex
-        self._publish_staged()
-        if self._loads.has(load):
-            return False
+        self._manifests = Journal(spark, f"{path}/manifests")
+        manifest = self._manifests.last() or {"part": part, "parts": {}, "progress": {}}
+        self.part, self.progress = manifest["part"], manifest["progress"]
+        self._parts = manifest["parts"]
+
+    @property
+    def version(self) -> int:
+        return self._manifests.length
+
+    def read(self, parts: Iterable[object] | None = None) -> DataFrame:
+        """The whole table, or some of its parts."""
+        names = self._parts if parts is None else self._parts.keys() & map(str, parts)
+        folders = filter(None, (self._parts[name]["folder"] for name in names))
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+
+    def changed_since(self, version: int) -> list[str]:
+        """The parts that were written or emptied after `version`."""
+        return [name for name, entry in self._parts.items() if entry["version"] > version]
+
+    def merge(self, rows: DataFrame, **progress: object) -> None:
+        """Combine `rows` with the stored ones, and note `progress` in the same step."""
         rows = self._combine(rows).select(*self._schema.names)
-        if not self._loads.exists():
-            self._publish(load, rows)
-        elif self._partition_by is None:
-            self._stage(load, self.read().unionByName(rows))
+        if not self._parts:
+            self.replace(rows, **progress)
+        elif self.part is None:
+            self.replace(self._combine(self.read().union(rows)), **progress)
         else:
-            self._stage_touched_partitions(load, rows)
-        self._publish_staged()
-        return True
-
-    def build_once(self, before: date, history: DataFrame) -> date:
-        """Build the table from the `history` before a date, unless that was done already.
-
-        Returns the date with which the table was really built. Loads must go on from that one, or
-        days would be counted twice or not at all.
-        """
-        for built_before in self._loads.names(_HISTORY):
-            return date.fromisoformat(built_before)
-        self.merge(f"{_HISTORY}{before}", history)
-        return before
-
-    def merge_by_date(self, rows: DataFrame, load_date: str) -> None:
-        """Merge one load per date in the column `load_date`, in order, computing `rows` once."""
-        load = F.col(load_date).cast("string")
-        pending = materialize(rows.where(~load.isin(self._loads.names())))
-        for (name,) in sorted(pending.select(load).distinct().collect()):
-            self.merge(name, pending.where(load == name))
-
-    def _stage_touched_partitions(self, load: str, rows: DataFrame) -> None:
+            self._merge_touched_parts(rows, progress)
+
+    def replace(
+        self, rows: DataFrame, parts: Iterable[str] | None = None, **progress: object
+    ) -> None:
+        """Make `rows` the contents of the whole table, or of the given parts."""
+        version = self.version + 1
+        folder = f"{version}-{uuid.uuid4().hex}"
+        rows = rows.to(self._schema).withColumn("part", F.expr(self.part or "'all'"))
+        rows = rows.hint("rebalance", "part") if self.part else rows
+        rows.write.parquet(f"{self._data.path}/{folder}", partitionBy="part")
+
+        written = {name: f"{folder}/part={name}" for name in self._parts_in(folder)}
+        changed = dict.fromkeys(self._parts if parts is None else parts) | written
+        entries = self._parts | {n: {"version": version, "folder": f} for n, f in changed.items()}
+        progress = self.progress | progress
+        self._manifests.append({"part": self.part, "parts": entries, "progress": progress})
+        self._parts, self.progress = entries, progress
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced parts and failed writes. The owner may expire them between runs."""
+        used = {entry["folder"] for entry in self._parts.values()}
+        stored = (f"{f}/part={name}" for f in self._data.names() for name in self._parts_in(f))
+        return [f"{self._data.path}/{folder}" for folder in stored if folder not in used]
+
+    def _merge_touched_parts(self, rows: DataFrame, progress: dict[str, object]) -> None:
         rows.persist()
         try:
-            days = {str(day) for (day,) in rows.select(self._partition_by).distinct().collect()}
-            stored_days = days.intersection(self._rows.names(f"{self._partition_by}="))
-            folders = [f"{self._rows.path}/{self._partition_by}={day}" for day in stored_days]
-            self._stage(load, self._scan(*folders, basePath=self._rows.path).unionByName(rows))
+            names = rows.select(F.expr(self.part).cast("string")).distinct().collect()
+            touched = [name for (name,) in names]
+            self.replace(self._combine(self.read(touched).union(rows)), touched, **progress)
         finally:
             rows.unpersist()
 
-    def _stage(self, load: str, stored_and_new: DataFrame) -> None:
-        write_table(self._combine(stored_and_new), self._staged.path)
-        self._staged.mark(f"{_STAGED_MARK}{load}")
-
-    def _publish_staged(self) -> None:
-        for load in self._staged.names(_STAGED_MARK):
-            if not self._loads.has(load):
-                self._publish(load, self._scan(self._staged.path))
-
-    def _publish(self, load: str, rows: DataFrame) -> None:
-        if self._partition_by is None:
-            write_table(rows, self._rows.path)
-        else:
-            replace_partitions(rows, self._rows.path, [self._partition_by])
-        self._loads.mark(load)
-
-    def _scan(self, *paths: str, **options: str) -> DataFrame:
-        reader = self._spark.read.schema(self._schema).options(**options)
-        return reader.parquet(*paths).select(*self._schema.names)
+    def _parts_in(self, folder: str) -> list[str]:
+        return Folder(self._spark, f"{self._data.path}/{folder}").names("part=")

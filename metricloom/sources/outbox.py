@@ -5,12 +5,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.functions.dates import wall_clock
 from metricloom.sources.sinks import replace_partitions, write_table
-from metricloom.sources.storage import Folder
+from metricloom.sources.storage import Folder, Journal
 
 
 class ReportOutbox:
-    """One message per report and run date, in `<output>/outbox`."""
+    """One message per report and run date, in `<output>/outbox`.
+
+    A long message has several rows, whose bodies are to be sent in the order of `part`.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
@@ -18,36 +22,37 @@ class ReportOutbox:
         Folder(spark, self._path).create()
 
     def post(self, report: str, as_of: date, message: DataFrame) -> None:
-        """Store the `body` of a one-row frame, in place of an earlier one for that date."""
+        """Store the `body` of a message or of its parts, replacing any of that date."""
         self.post_all(report, message.withColumn("as_of", F.lit(as_of)))
 
     def post_all(self, report: str, messages: DataFrame) -> None:
         """Store (`as_of`, `body`) rows. Messages of other dates and reports stay."""
-        rows = messages.select(F.lit(report).alias("report"), "as_of", "body")
+        part = (F.col("part") if "part" in messages.columns else F.lit(0)).cast("long")
+        rows = messages.select(F.lit(report).alias("report"), "as_of", part.alias("part"), "body")
         replace_partitions(rows, self._path, ["report", "as_of"])
 
     def read(self) -> DataFrame:
-        stored = self._spark.read.schema("report string, as_of date, body string")
-        return stored.parquet(self._path).select("report", "as_of", "body")
+        stored = self._spark.read.schema("report string, as_of date, part bigint, body string")
+        return stored.parquet(self._path).select("report", "as_of", "part", "body")
 
 
 class AlertOutbox:
     """The alerts of one monitor, in one folder per check.
 
-    A check is named after the last slot that it judged and leaves its folder even if it found
-    nothing, so the outbox also tells how far the monitor has come.
+    A check is named after the last slot that it judged. The outbox also notes how far the monitor
+    has come.
     """
 
     _SCHEMA = """
         metric string, ts timestamp_ntz, current_value double, previous_value double,
         low double, up double, deviation_pct double, body string, through string"""
     _CHECK = "through=%Y-%m-%dT%H%M"
-    _POSTED = "_POSTED"
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._folder.create()
+        self._progress = Journal(spark, f"{path}/_progress")
 
     @classmethod
     def check_name(cls, through: datetime) -> str:
@@ -55,16 +60,42 @@ class AlertOutbox:
 
     def post(self, alerts: DataFrame, through: datetime) -> None:
         """Store the alerts of one check, in place of those of an earlier attempt at it."""
-        check = self.check_name(through)
-        write_table(alerts, f"{self._folder.path}/{check}")
-        self._folder.mark(f"{check}/{self._POSTED}")
+        write_table(alerts, f"{self._folder.path}/{self.check_name(through)}")
+        if through > (self.judged_through() or datetime.min):
+            self._progress.append({"through": through.isoformat()})
 
     def judged_through(self) -> datetime | None:
         """The last slot of the latest check that was stored completely."""
-        for check in reversed(self._folder.names()):
-            if self._folder.has(f"{check}/{self._POSTED}"):
-                return datetime.strptime(check, self._CHECK)
-        return None
+        progress = self._progress.last()
+        return progress and datetime.fromisoformat(progress["through"])
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._SCHEMA).parquet(self._folder.path).drop("through")
+
+
+class StallOutbox:
+    """One message for each time that a log fell silent, in `<output>/stalled_logs`."""
+
+    _SCHEMA = "log_name string, silent_since timestamp_ntz, body string"
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._spark = spark
+        self._folder = Folder(spark, f"{output}/stalled_logs")
+        self._folder.create()
+
+    def post(self, log: str, silent_since: datetime) -> None:
+        """Report a silence, unless this very one has been reported."""
+        stall = f"{log}-{silent_since:%Y-%m-%dT%H%M%S}"
+        if self._folder.has(f"{stall}/_SUCCESS"):
+            return
+        body = f"No rows in {log} since {silent_since:%Y-%m-%d %H:%M}. All alerts are on hold."
+        message = self._spark.range(1, numPartitions=1).select(
+            F.lit(log).alias("log_name"),
+            wall_clock(silent_since).alias("silent_since"),
+            F.lit(body).alias("body"),
+        )
+        write_table(message, f"{self._folder.path}/{stall}")
+
+    def read(self) -> DataFrame:
+        stored = self._spark.read.schema(self._SCHEMA).option("recursiveFileLookup", True)
+        return stored.parquet(self._folder.path)

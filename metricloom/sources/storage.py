@@ -1,8 +1,10 @@
 """Shared storage: where intermediate results and default outputs go."""
 
+import json
 import re
 import tempfile
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,9 +44,6 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._new_path(self.path))
-
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(f"{self.path}/{name}"))
 
@@ -57,11 +56,56 @@ class Folder:
         """Create an empty file."""
         self._files.create(self._new_path(f"{self.path}/{name}")).close()
 
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._new_path(f"{self.path}/{name}"))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._new_path(draft))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name):
+            raise FileExistsError(f"another writer has created {self.path}/{name}")
+        self._move(draft, f"{self.path}/{name}")
+
     def create(self) -> None:
         self._files.mkdirs(self._new_path(self.path))
 
     def hand_over(self, name: str, target: str) -> None:
         """Move an entry into the folder `target`, so that a watcher sees it appear whole."""
-        origin, destination = f"{self.path}/{name}", f"{target}/{name}"
+        self._move(f"{self.path}/{name}", f"{target}/{name}")
+
+    def _move(self, origin: str, destination: str) -> None:
         if not self._files.rename(self._new_path(origin), self._new_path(destination)):
             raise OSError(f"could not move {origin} to {destination}")
+
+
+class Journal:
+    """A job's progress as numbered JSON files, of which only the last one matters.
+
+    It is found by bisection, so a long history is never listed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        self.length = bisect_left(range(1, beyond), True, key=self._lacks)
+
+    def last(self) -> dict | None:
+        return json.loads(self._folder.read_text(f"{self.length}.json")) if self.length else None
+
+    def append(self, entry: dict) -> None:
+        self._folder.publish(f"{self.length + 1}.json", json.dumps(entry))
+        self.length += 1
+
+    def _lacks(self, number: int) -> bool:
+        return not self._folder.has(f"{number}.json")

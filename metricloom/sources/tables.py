@@ -4,11 +4,15 @@ A `source` is a folder that holds `<table>.parquet` (a file or a folder of files
 `catalog:<database>` for tables in the session's catalog.
 """
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.functions.dates import DateRange
+from metricloom.sources.storage import Folder
 
 CATALOG_PREFIX = "catalog:"
 
@@ -54,18 +58,47 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, source: str, period: DateRange | None = None) -> DataFrame:
     """The feed log, whole or for a period, with the `event_date` of each row."""
-    return _read_log(spark, source, "feed_actions", period)
+    return read_log(spark, source, "feed_actions", period)
 
 
 def read_messages(spark: SparkSession, source: str, period: DateRange | None = None) -> DataFrame:
     """The messenger log, whole or for a period, with the `event_date` of each row."""
-    return _read_log(spark, source, "message_actions", period)
+    return read_log(spark, source, "message_actions", period)
+
+
+def read_log(spark: SparkSession, source: str, table: str, period: DateRange | None) -> DataFrame:
+    """A log that is partitioned by `event_date`, the date of `time`, is pruned to the period."""
+    log = _open(spark, source, table)
+    if period is not None:
+        log = log.where(period.has_time("time"))
+        if "event_date" in log.columns:
+            log = log.where(period.has_date("event_date"))
+    return with_event_date(log.to(StructType.fromDDL(SCHEMAS[table])))
+
 
+def read_deliveries(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A whole log, with `load_date` too if it is partitioned by that, the date of `loaded_at`."""
+    log = _open(spark, source, table)
+    columns = SCHEMAS[table] + (", load_date date" if "load_date" in log.columns else "")
+    return with_event_date(log.to(StructType.fromDDL(columns)))
+
+
+def query_tables(
+    spark: SparkSession, source: str, sql: str, values: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Run SQL in which a bare name is a table of the source, and `:name` is one of the `values`.
 
-def query_tables(spark: SparkSession, source: str, sql: str, **parameters: object) -> DataFrame:
-    """Run ad-hoc SQL in which `{table}` names a raw table and `:name` one of the `parameters`."""
-    tables = {table: read_table(spark, source, table) for table in SCHEMAS if f"{{{table}}}" in sql}
-    return spark.sql(sql, parameters, **tables)
+    Values are bound, never pasted into the text. The statement gets a session of its own, so it
+    sees neither the caller's views nor its current database, and changes neither.
+    """
+    session, settings = spark.newSession(), spark.conf.getAll
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    if source.startswith(CATALOG_PREFIX):
+        session.sql("USE IDENTIFIER(:name)", {"name": source.removeprefix(CATALOG_PREFIX)})
+    else:
+        _show_folder(session, source, set(re.findall(r"\w+", sql.lower())))
+    return session.sql(sql, dict(values or {}))
 
 
 def with_event_date(log: DataFrame) -> DataFrame:
@@ -79,11 +112,18 @@ def _open(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
 
 
-def _read_log(spark: SparkSession, source: str, table: str, period: DateRange | None) -> DataFrame:
-    """A log that is partitioned by `event_date`, the date of `time`, is pruned to the period."""
-    log = _open(spark, source, table)
-    if period is not None:
-        log = log.where(period.has_time("time"))
-        if "event_date" in log.columns:
-            log = log.where(period.has_date("event_date"))
-    return with_event_date(log.to(StructType.fromDDL(SCHEMAS[table])))
+def _show_folder(session: SparkSession, folder: str, words: set[str]) -> None:
+    """Make each of the words that could name a table stand for the folder's table, or for none."""
+    entries = Folder(session, folder).names()
+    tables = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+    for table in tables:
+        if table.lower() in words:
+            open_table(session, folder, table).createTempView(f"`{table}`")
+
+    # A view of a dropped view hides a table of the default database, and fails only if it is used.
+    elsewhere = {row.tableName for row in session.sql("SHOW TABLES").collect()}
+    for table in (words & elsewhere).difference(map(str.lower, tables)):
+        missing = f"`{table} in the source`"
+        session.range(0).createTempView(missing)
+        session.sql(f"CREATE TEMPORARY VIEW `{table}` AS SELECT * FROM {missing}")
+        session.sql(f"DROP VIEW {missing}")

@@ -1,52 +1,58 @@
 """Daily metrics, the weekly audience and the experiment readout, kept current from the feed stream.
 
-Every row counts, however late it comes, so these streams have no watermark and keep their state.
+Every row counts, however late it comes, so no watermark could release a state store. These streams
+keep none. What they must remember of each user is in a table cut by day, week or hash bucket. A
+batch is merged into the parts that it has rows for, and only their figures are computed again.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricloom import defaults
-from metricloom.functions.dates import DateRange, week_start
+from metricloom.functions.dates import ONE_WEEK, DateRange, week_start
 from metricloom.operators import audience
-from metricloom.operators.arms import Arms
-from metricloom.operators.ctr import action_counts, cumulative_user_ctr, with_ctr
-from metricloom.operators.groups import each_of, labels, sums, union_all
-from metricloom.operators.significance import welch_test
-from metricloom.sources.merged_table import MergedTable
+from metricloom.operators.arms import Arms, pair_arms, part_moments, pooled_moments
+from metricloom.operators.ctr import cumulative_user_ctr
+from metricloom.operators.groups import labels, sums, union_all
+from metricloom.operators.kpis import feed_user_days, kpis_of_user_days
+from metricloom.operators.significance import apply_test
+from metricloom.sources.merged_table import BUCKETS, MergedTable, bucket_of
 from metricloom.sources.sinks import write_table
 from metricloom.sources.storage import Folder, output_folder
 from metricloom.sources.tables import with_event_date
 from metricloom.streaming.replay import BATCHES, replay_logs
-from metricloom.streaming.runner import merge_batch, start_stream, track_users, with_batch_time
+from metricloom.streaming.runner import merge_batch, start_stream
 
-_AUDIENCE_COLUMNS = tuple(f"{status}_users" for status in audience.STATUSES)
+_USER_DAYS = "event_date date, user_id bigint, views bigint, likes bigint"
+_MOMENTS = """
+    bucket string, through_date date, exp_group int, n bigint, mean double, squares double,
+    low double, high double"""
 
 
 def daily_kpis_table(spark: SparkSession, output: str) -> MergedTable:
-    """A batch brings a day's newly seen users, but its running totals of views and likes."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        totals = [F.max(column).alias(column) for column in ("views", "likes")]
-        return with_ctr(rows.groupBy("event_date").agg(*sums("dau"), *totals))
-
     schema = "event_date date, dau bigint, views bigint, likes bigint, ctr double"
-    return MergedTable(spark, f"{output}/daily_kpis", schema, combine)
+    return MergedTable(spark, f"{output}/daily_kpis", schema)
 
 
 def start_daily_kpis(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep each day's exact DAU, views, likes and CTR in `daily_kpis` current."""
-    changes = track_users(with_event_date(feed), ["event_date"], *action_counts())
-    changes = changes.withColumnRenamed("new_users", "dau")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(daily_kpis_table(batch.sparkSession, output), batch, batch_id)
+        spark, path = batch.sparkSession, f"{output}/daily_kpis/users"
+        users = MergedTable(spark, path, _USER_DAYS, _add_up_actions, "event_date")
+        merge_batch(users, feed_user_days(with_event_date(batch)), batch_id)
+
+        def recount(days: list[str]) -> DataFrame:
+            return kpis_of_user_days(users.read(days))
 
-    return start_stream(changes, "update", upsert, f"{output}/daily_kpis/checkpoint", interval)
+        _refresh(daily_kpis_table(spark, output), "event_date", users, recount)
+
+    return start_stream(feed, "append", upsert, f"{output}/daily_kpis/checkpoint", interval)
 
 
 def stream_daily_kpis(
@@ -54,7 +60,7 @@ def stream_daily_kpis(
 ) -> DataFrame:
     """Replay the feed log through the stream of daily metrics, and return its table.
 
-    The table has each day's exact DAU, views, likes and CTR, and history is never read again.
+    The table has each day's exact DAU, views, likes and CTR, and the log is never read again.
     """
     output = output_folder(spark, output, "stream_daily_kpis")
     columns = {"feed_actions": ("user_id", "action", "time")}
@@ -64,13 +70,8 @@ def stream_daily_kpis(
 
 
 def weekly_audience_table(spark: SparkSession, output: str) -> MergedTable:
-    """A batch brings the change in each week's counts."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("week_start").agg(*sums(*_AUDIENCE_COLUMNS))
-
-    schema = "week_start date, " + ", ".join(f"{column} bigint" for column in _AUDIENCE_COLUMNS)
-    return MergedTable(spark, f"{output}/audience_flow", schema, combine)
+    counts = ", ".join(f"{status}_users bigint" for status in audience.STATUSES)
+    return MergedTable(spark, f"{output}/audience_flow", f"week_start date, {counts}")
 
 
 def start_weekly_audience(
@@ -78,41 +79,23 @@ def start_weekly_audience(
 ) -> StreamingQuery:
     """Keep each week's new, retained and gone users in `audience_flow` current.
 
-    A row bears on the user's status in its own week and in the next. The state knows in which
-    batch each of the two facts became true, so a late row takes the user out of the status they
-    had and puts them into the right one.
+    A row bears on the user's status in its own week and in the next, so both are counted again.
     """
-    this_week, last_week = F.col("this_week_since"), F.col("last_week_since")
-    batch_time = F.col("batch_time")
-    before = _audience_counts(this_week != batch_time, last_week != batch_time)
-    after = _audience_counts(this_week.isNotNull(), last_week.isNotNull())
-    user_weeks = (
-        with_batch_time(feed)
-        .withColumn("days_on", each_of([0, 7]))
-        .groupBy(F.date_add(week_start("time"), "days_on").alias("week_start"), "user_id")
-        .agg(
-            F.min(F.when(F.col("days_on") == 0, batch_time)).alias("this_week_since"),
-            F.min(F.when(F.col("days_on") == 7, batch_time)).alias("last_week_since"),
-        )
-    )
-    changes = with_batch_time(user_weeks).select(
-        "week_start", *((after[name] - before[name]).alias(name) for name in after)
-    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(weekly_audience_table(batch.sparkSession, output), batch, batch_id)
+        spark, path = batch.sparkSession, f"{output}/audience_flow/users"
+        users = MergedTable(spark, path, "week date, user_id bigint", part="week")
+        merge_batch(users, batch.select(week_start("time").alias("week"), "user_id"), batch_id)
 
-    return start_stream(changes, "update", upsert, f"{output}/audience_flow/checkpoint", interval)
+        def recount(changed: list[str]) -> DataFrame:
+            weeks = {date.fromisoformat(week) + on * ONE_WEEK for week in changed for on in (0, 1)}
+            visits = users.read(weeks | {week - ONE_WEEK for week in weeks - {date.min}})
+            counts = audience.weekly_audience(visits.withColumnRenamed("week", "event_date"))
+            return audience.audience_by_status(counts.where(F.col("week_start").isin(weeks)))
 
+        _refresh(weekly_audience_table(spark, output), "week_start", users, recount)
 
-def _audience_counts(in_week: Column, in_week_before: Column) -> dict[str, Column]:
-    """What one user adds to each of a week's counts; a null condition is false."""
-    now, earlier = (F.when(active, 1).otherwise(0) for active in (in_week, in_week_before))
-    return {
-        "new_users": now * (1 - earlier),
-        "retained_users": now * earlier,
-        "gone_users": (now - 1) * earlier,
-    }
+    return start_stream(feed, "append", upsert, f"{output}/audience_flow/checkpoint", interval)
 
 
 def stream_weekly_audience(
@@ -143,32 +126,37 @@ def start_ctr_monitor(
     period: DateRange = defaults.EXPERIMENT_PERIOD,
     arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep `ctr_monitor/rows` current: Welch's test on cumulative CTR after each experiment day.
 
-    The state has one row per unit, and stops growing when the experiment ends. The p-values
-    are not corrected for looking repeatedly.
+    Units are kept in `buckets` parts, each with its own moments, and the test pools those. The
+    p-values are not corrected for looking repeatedly.
     """
-    compared = Arms("exp_group", *arms)
-    table = Folder(feed.sparkSession, f"{output}/ctr_monitor/rows")
-    units = cumulative_user_ctr(feed.where(compared.has_row()), period, [compared.column])
+    compared, folder = Arms("exp_group", *arms), f"{output}/ctr_monitor"
 
-    def refresh(all_units: DataFrame, _batch_id: int) -> None:
-        write_table(_readout(all_units.sparkSession, period, compared, all_units), table.path)
+    def publish(moments: MergedTable) -> None:
+        write_table(_readout(moments.read(), period, compared), f"{folder}/rows")
 
-    if not table.has("_SUCCESS"):
-        write_table(_readout(feed.sparkSession, period, compared), table.path)
-    return start_stream(units, "complete", refresh, f"{output}/ctr_monitor/checkpoint", interval)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark, schema = batch.sparkSession, f"exp_group int, {_USER_DAYS}"
+        bucket = bucket_of("user_id", buckets)
+        users = MergedTable(spark, f"{folder}/users", schema, _add_up_actions, bucket)
+        merge_batch(users, feed_user_days(with_event_date(batch), ["exp_group"]), batch_id)
 
+        def recount(changed: list[str]) -> DataFrame:
+            units = cumulative_user_ctr(users.read(changed), period, ["exp_group"])
+            units = units.withColumn("bucket", F.expr(users.part).cast("string"))
+            return part_moments(units, "ctr", ["bucket", "through_date", "exp_group"])
 
-def _readout(spark: SparkSession, period: DateRange, arms: Arms, *units: DataFrame) -> DataFrame:
-    """Welch's test for every day of the experiment, also those that have no units yet."""
-    every_day = labels(spark, arms.column, [arms.first]).select(
-        "*", F.explode(period.dates()).alias("through_date"), F.lit(None).alias("ctr")
-    )
-    tests = welch_test(union_all([every_day, *units]), arms, "ctr", ["through_date"])
-    t = F.col("statistic").alias("t")
-    return tests.select("through_date", "n_1", "n_2", "mean_1", "mean_2", t, "df", "p_value")
+        moments = MergedTable(spark, f"{folder}/moments", _MOMENTS)
+        _refresh(moments, "bucket", users, recount)
+        publish(moments)
+
+    if not Folder(feed.sparkSession, f"{folder}/rows").has("_SUCCESS"):
+        publish(MergedTable(feed.sparkSession, f"{folder}/moments", _MOMENTS))
+    in_experiment = feed.where(compared.has_row() & period.has_time("time"))
+    return start_stream(in_experiment, "append", upsert, f"{folder}/checkpoint", interval)
 
 
 def stream_ctr_monitor(
@@ -178,6 +166,7 @@ def stream_ctr_monitor(
     period: DateRange = defaults.EXPERIMENT_PERIOD,
     arms: tuple[int, int] = defaults.EXPERIMENT_ARMS,
     batches: int = BATCHES,
+    buckets: int = BUCKETS,
     output: str | None = None,
 ) -> DataFrame:
     """Replay the feed log through the experiment monitor, and return its readout.
@@ -186,6 +175,34 @@ def stream_ctr_monitor(
     """
     output = output_folder(spark, output, "stream_ctr_monitor")
     columns = {"feed_actions": ("user_id", "action", "time", "exp_group")}
-    start_query = partial(start_ctr_monitor, output=output, period=period, arms=arms)
-    replay_logs(spark, source, columns, f"{output}/ctr_monitor/replay", batches, start_query)
+    start = partial(start_ctr_monitor, output=output, period=period, arms=arms, buckets=buckets)
+    replay_logs(spark, source, columns, f"{output}/ctr_monitor/replay", batches, start)
     return spark.read.parquet(f"{output}/ctr_monitor/rows")
+
+
+def _add_up_actions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop("views", "likes").columns).agg(*sums("views", "likes"))
+
+
+def _refresh(
+    figures: MergedTable, key: str, users: MergedTable, recount: Callable[[list[str]], DataFrame]
+) -> None:
+    """Upsert by `key` what `recount` makes of the parts of `users` that changed since last time.
+
+    The figures note the version that they rest on, so they catch up after any interruption.
+    """
+    if changed := users.changed_since(figures.progress.get("users_version", 0)):
+        fresh = recount(changed).withColumn("is_fresh", F.lit(True))
+        both = fresh.unionByName(figures.read().withColumn("is_fresh", F.lit(False)))
+        current = F.col("is_fresh") == F.max("is_fresh").over(Window.partitionBy(key))
+        rows = both.withColumn("is_current", current).where("is_current")
+        figures.replace(rows, users_version=users.version)
+
+
+def _readout(moments: DataFrame, period: DateRange, arms: Arms) -> DataFrame:
+    """Welch's test for every day of the experiment, also those that have no units yet."""
+    every_day = labels(moments.sparkSession, "through_date", period)
+    per_arm = union_all([pooled_moments(moments, ["through_date", arms.column]), every_day])
+    tests = apply_test(pair_arms(per_arm, arms, ["through_date"]), "welch")
+    t = F.col("statistic").alias("t")
+    return tests.select("through_date", "n_1", "n_2", "mean_1", "mean_2", t, "df", "p_value")

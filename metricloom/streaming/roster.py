@@ -1,59 +1,73 @@
 """The roster of the payment experiment, kept current as late assignment files arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricloom.operators import payments
-from metricloom.sources.files import CSV_READ_OPTIONS, write_csv
-from metricloom.sources.merged_table import MergedTable
-from metricloom.sources.sinks import write_table, write_together
+from metricloom.sources.files import CSV_READ_OPTIONS, REJECTED, as_texts, typed_records, write_csv
+from metricloom.sources.merged_table import BUCKETS, MergedTable, bucket_of
+from metricloom.sources.sinks import write_table
 from metricloom.sources.storage import output_folder
 from metricloom.sources.tables import SCHEMAS, read_table
 from metricloom.streaming.replay import BATCHES, Replay
-from metricloom.streaming.runner import start_stream
+from metricloom.streaming.runner import BATCH_BYTES, merge_batch, start_stream
 
 
-def roster_table(spark: SparkSession, output: str) -> MergedTable:
-    return MergedTable(spark, f"{output}/roster", payments.ROSTER_SCHEMA, payments.roster)
+def roster_table(spark: SparkSession, output: str, buckets: int = BUCKETS) -> MergedTable:
+    schema, bucket = payments.ROSTER_SCHEMA, bucket_of("id", buckets)
+    return MergedTable(spark, f"{output}/roster", schema, payments.roster, bucket)
 
 
-def watch_late_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files that appear in `file_no=<n>` folders under `folder`, read by position."""
-    file_no = F.regexp_extract("_metadata.file_path", r"file_no=(-?\d+)/[^/]+$", 1).cast("int")
-    return (
-        spark.readStream.schema(SCHEMAS["stud_groups"])
-        .options(header=True, multiLine=True, recursiveFileLookup=True, **CSV_READ_OPTIONS)
+def watch_late_files(
+    spark: SparkSession, folder: str, sep: str = ",", multiline: bool = False
+) -> DataFrame:
+    """The CSV files that appear in `file_no=<n>` folders under `folder`, read by position.
+
+    A file that lies anywhere else has a null `file_no`. See `read_csv` for `multiline`.
+    """
+    file_no = F.regexp_extract("_metadata.file_path", r"file_no=(-?\d+)/[^/]+$", 1).try_cast("int")
+    texts = (
+        spark.readStream.schema(as_texts(SCHEMAS["stud_groups"]))
+        .options(header=True, sep=sep, multiLine=multiline, **CSV_READ_OPTIONS)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
         .csv(folder)
         .withColumn("file_no", file_no)
     )
+    return typed_records(texts, SCHEMAS["stud_groups"], sep)
 
 
-def merge_assignments(rows: DataFrame, output: str, load: str) -> None:
-    """Merge (`id`, `grp`, `file_no`) rows into `roster`; bad ones go to `rejected_assignments`."""
-    spark = rows.sparkSession
-    valid = rows.where(payments.is_assignment()).withColumnRenamed("file_no", "first_file_no")
-    rejected = rows.where(~payments.is_assignment())
-    write_together(
-        spark,
-        lambda: roster_table(spark, output).merge(load, valid),
-        lambda: write_table(rejected, f"{output}/rejected_assignments/load={load}"),
-    )
+def start_roster(original: DataFrame, output: str, buckets: int = BUCKETS) -> None:
+    """Merge the original (`id`, `grp`) list into `roster`, unless that has been done."""
+    table = roster_table(original.sparkSession, output, buckets)
+    if not table.progress.get("has_original"):
+        unknown = {"file_no": F.lit(None).cast("int"), REJECTED: F.lit(None).cast("string")}
+        rows = _set_aside(original.withColumns(unknown), F.lit(True), output, "original")
+        table.merge(rows, has_original=True)
 
 
 def start_assignment_merge(
     late_rows: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Insert each batch's new pairs into the roster, and flag students now in both arms."""
+    """Insert each batch's new pairs into the roster, and flag students now in both arms.
+
+    Rows without a student, an arm or a file number go to `rejected_assignments`.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_assignments(batch, output, f"batch-{batch_id}")
+        rows = _set_aside(batch, F.col("file_no").isNotNull(), output, f"batch-{batch_id}")
+        merge_batch(roster_table(batch.sparkSession, output), rows, batch_id)
 
     return start_stream(late_rows, "append", merge, f"{output}/roster/checkpoint", interval)
 
 
 def stream_assignment_merge(
-    spark: SparkSession, source: str, *, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    batches: int = BATCHES,
+    buckets: int = BUCKETS,
+    output: str | None = None,
 ) -> DataFrame:
     """Start the roster from the original list, replay the late files into it, and return it.
 
@@ -61,8 +75,7 @@ def stream_assignment_merge(
     the original list) and whether the student is `in_both_arms`.
     """
     output = output_folder(spark, output, "stream_assignment_merge")
-    original = read_table(spark, source, "stud_groups")
-    merge_assignments(original.withColumn("file_no", F.lit(None).cast("int")), output, "original")
+    start_roster(read_table(spark, source, "stud_groups"), output, buckets)
 
     def write_files(rows: DataFrame, path: str) -> None:
         write_csv(rows, path, partition_by=["wave", "file_no"])
@@ -70,6 +83,13 @@ def stream_assignment_merge(
     table = "stud_groups_add"
     replay = Replay(spark, f"{output}/roster/replay", [table])
     replay.prepare(table, read_table(spark, source, table), F.col("file_no"), batches, write_files)
-    late_rows = watch_late_files(spark, replay.inbox(table))
+    late_rows = watch_late_files(spark, replay.inbox(table), multiline=True)
     replay.run(lambda: start_assignment_merge(late_rows, output))
     return roster_table(spark, output).read()
+
+
+def _set_aside(rows: DataFrame, has_origin: Column, output: str, load: str) -> DataFrame:
+    """Store the rejected rows of a load, and return the others as the roster takes them."""
+    accepted = payments.is_assignment() & has_origin
+    write_table(rows.where(~accepted), f"{output}/rejected_assignments/load={load}")
+    return rows.where(accepted).withColumnRenamed("file_no", "first_file_no")

@@ -25,16 +25,16 @@ _STATE_SETTINGS = {
 }
 _STARTING = Lock()
 
+# A backlog is worked off in batches of about this size.
+BATCH_BYTES = 64 << 30
 
-def watch_log(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files of a log as they appear under `folder`."""
-    files = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
-    return files.parquet(folder)
 
-
-def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Add `batch_time`, which tells micro-batches apart and stays the same when one is retried."""
-    return rows.withColumn("batch_time", F.current_timestamp())
+def watch_log(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files of a log as they appear under `folder`, about `batch_bytes` at a time."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def track_users(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
@@ -45,9 +45,10 @@ def track_users(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFram
     the maximum of each total. Unlike `dropDuplicates`, this combines a very active user's rows
     before they are shuffled.
     """
-    first_batch = F.min("batch_time") == F.max("batch_time")
+    # Stamps are only told apart, never ordered, so a clock that steps back does no harm.
+    first_batch = F.min("batch_stamp") == F.max("batch_stamp")
     return (
-        with_batch_time(rows)
+        rows.withColumn("batch_stamp", F.current_timestamp())
         .withColumn("user_id", F.explode(F.array("user_id", F.lit(None))))
         .groupBy(*by, "user_id")
         .agg((F.col("user_id").isNotNull() & first_batch).cast("long").alias("new_users"), *totals)
@@ -55,11 +56,13 @@ def track_users(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFram
 
 
 def merge_batch(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
-    """Merge the output of a stateful query's batch exactly once.
+    """Merge a batch exactly once.
 
-    A retried batch that the table already has must still be computed, to commit its state.
+    A retried batch that the table already has must still be computed, to commit any state.
     """
-    if not table.merge(str(batch_id), batch):
+    if batch_id > table.progress.get("batch_id", -1):
+        table.merge(batch, batch_id=batch_id)
+    else:
         batch.write.format("noop").mode("append").save()
 
 

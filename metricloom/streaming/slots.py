@@ -26,7 +26,7 @@ from metricloom.operators.anomalies import DEFAULT_RULE, BandRule
 from metricloom.operators.ctr import action_counts
 from metricloom.operators.groups import sums, union_all
 from metricloom.sources.merged_table import MergedTable
-from metricloom.sources.outbox import AlertOutbox
+from metricloom.sources.outbox import AlertOutbox, StallOutbox
 from metricloom.sources.storage import output_folder
 from metricloom.streaming.replay import BATCHES, replay_logs
 from metricloom.streaming.runner import merge_batch, start_stream, track_users
@@ -34,6 +34,9 @@ from metricloom.streaming.runner import merge_batch, start_stream, track_users
 # How long after its end a slot waits for late rows before it is judged.
 GRACE = timedelta(minutes=15)
 
+# A log counts as stalled when the other one is this far ahead.
+STALL_AFTER = timedelta(hours=1)
+
 _REPLAYED_COLUMNS = {
     "feed_actions": ("user_id", "action", "time"),
     "message_actions": ("user_id", "time"),
@@ -42,7 +45,8 @@ _SLOTS_SCHEMA = """
     ts timestamp_ntz, users_feed bigint, users_message bigint, views bigint, likes bigint,
     ctr double, messages_sent bigint, feed_loaded_at timestamp_ntz,
     messages_loaded_at timestamp_ntz, month date"""
-_RUNNING_TOTALS = ("views", "likes", "messages_sent", "feed_loaded_at", "messages_loaded_at")
+_CLOCKS = ("feed_loaded_at", "messages_loaded_at")
+_RUNNING_TOTALS = ("views", "likes", "messages_sent", *_CLOCKS)
 
 
 def start_slot_metrics(
@@ -90,10 +94,13 @@ def start_anomaly_alerts(
     output: str,
     rule: BandRule = DEFAULT_RULE,
     interval: str | None = None,
+    stall_after: timedelta = STALL_AFTER,
 ) -> StreamingQuery:
     """Judge each slot once, when both logs have passed its grace time, and post to `live_alerts`.
 
-    A log that falls silent holds the verdicts back; `judge_open_slots` forces them.
+    A log that falls silent holds the verdicts back, as its rows may yet come. When it is
+    `stall_after` behind the other, one message goes to `stalled_logs`. The verdicts follow when the
+    log catches up, or when `judge_open_slots` forces them.
     """
     in_time = F.col("loaded_at") <= F.col("ts") + (SLOT + GRACE)
     changes = _slot_changes(feed, messages, in_time, longest_wait=SLOT + GRACE)
@@ -102,7 +109,10 @@ def start_anomaly_alerts(
         table = _slots_table(batch.sparkSession, f"{output}/alert_slots")
         merge_batch(table, batch, batch_id)
         slots = table.read()
-        clocks = slots.agg(F.max("feed_loaded_at"), F.max("messages_loaded_at")).first()
+        began, *clocks = slots.agg(F.min(F.least(*_CLOCKS)), *map(F.max, _CLOCKS)).first()
+        for log, clock in zip(_REPLAYED_COLUMNS, clocks, strict=True):
+            if began and max(filter(None, clocks)) - (clock or began) >= stall_after:
+                StallOutbox(batch.sparkSession, output).post(log, clock or began)
         if all(clocks):
             # More rows with the very same `loaded_at` may follow, so that moment is not yet past.
             passed = min(clocks) - timedelta.resolution
@@ -188,7 +198,7 @@ def _slots_table(spark: SparkSession, path: str) -> MergedTable:
         slots = rows.groupBy("ts").agg(*sums("users_feed", "users_message"), *totals)
         return anomalies.with_ctr_percent(slots).withColumn("month", month_start("ts"))
 
-    return MergedTable(spark, path, _SLOTS_SCHEMA, combine, partition_by="month")
+    return MergedTable(spark, path, _SLOTS_SCHEMA, combine, part="month")
 
 
 def _series(slots: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Builders for small inputs, and comparisons of results."""
+"""Builders for small inputs, comparisons of results, interruptions and executed plans."""
 
 import math
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from metricloom.operators.orders import APPROVED, HANDED_OVER, PROMISED, PURCHASED, RECEIVED
 from metricloom.sources.tables import SCHEMAS
 
 
@@ -25,6 +27,19 @@ def _logged(user_id, time, loaded_at):
     return {"user_id": user_id} | {k: datetime.fromisoformat(str(v)) for k, v in times.items()}
 
 
+def order(person, bought, status="delivered", **steps):
+    """An order of a person. Times are given to the hour, or as a date for its midnight."""
+    columns = {"approved": APPROVED, "sent": HANDED_OVER, "came": RECEIVED, "due": PROMISED}
+    times = {PURCHASED: bought} | {columns[step]: time for step, time in steps.items()}
+    texts = {column: time + " 00:00:00"[len(time) - 10 :] for column, time in times.items()}
+    return {"customer_unique_id": person, "order_status": status, **texts}
+
+
+def shop(*orders):
+    rows = [{"order_id": str(n), "customer_id": str(n), **row} for n, row in enumerate(orders)]
+    return {"shop_orders": rows, "shop_customers": rows}
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows of a raw table as a Parquet file; columns that a row leaves out are null."""
     database = duckdb.connect()
@@ -74,5 +89,47 @@ def files_in(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def parts_of(files: set[Path]) -> set[str]:
+    """The parts of merged tables that the files belong to."""
+    return {file.parent.name[5:] for file in files if file.parent.name.startswith("part=")}
+
+
 def text_of(folder: str) -> str:
     return "".join(path.read_text() for path in sorted(files_in(folder)))
+
+
+class Interrupted(Exception):
+    pass
+
+
+def interrupt(patch, owner, name, at_call):
+    """Make a function fail when it is called for the `at_call`-th time."""
+    original, calls = getattr(owner, name), count(1)
+
+    def failing(*arguments, **options):
+        if next(calls) == at_call:
+            raise Interrupted
+        return original(*arguments, **options)
+
+    patch.setattr(owner, name, failing)
+
+
+def executed_nodes(frame):
+    """Run a frame and list its final plan's nodes, without those that reuse another's work."""
+    frame.collect()
+    nodes, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        nodes.append(node)
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            for branches in (node.children(), node.subqueries()):
+                waiting += [branches.apply(index) for index in range(branches.size())]
+    return nodes
+
+
+def scans(nodes):
+    return [node for node in nodes if node.nodeName().startswith("Scan parquet")]

@@ -1,7 +1,8 @@
 """Loads can be repeated, interrupted and cut anywhere without changing their result."""
 
 from datetime import date
-from itertools import count
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,68 +10,85 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
 from metricloom.plans import activity, activity_sql, marketplace, marketplace_sql, school
-from metricloom.sources import merged_table
-from metricloom.sources.merged_table import MergedTable
-from metricloom.sources.sinks import write_table
-from metricloom.sources.storage import Folder
-from tests.support import action, assert_same_rows, files_in, message, rows_of, run_sql
+from metricloom.sources.merged_table import MergedTable, bucket_of
+from metricloom.sources.storage import Folder, Journal
+from tests.support import (
+    Interrupted,
+    action,
+    assert_same_rows,
+    files_in,
+    interrupt,
+    message,
+    order,
+    parts_of,
+    rows_of,
+    run_sql,
+    shop,
+    write_rows,
+)
 
 FIRST, SECOND = date(2025, 1, 1), date(2025, 1, 2)
 
 
-class Interrupted(Exception):
-    pass
-
-
-def interrupt(patch, owner, name, at_call):
-    """Make a function fail when it is called for the `at_call`-th time."""
-    original, calls = getattr(owner, name), count(1)
-
-    def failing(*arguments, **options):
-        if next(calls) == at_call:
-            raise Interrupted
-        return original(*arguments, **options)
-
-    patch.setattr(owner, name, failing)
-
-
-@pytest.mark.parametrize("partition_by", [None, "day"])
-@pytest.mark.parametrize("at_mark", [1, 2, 3], ids=["first load", "staged", "copied"])
-def test_an_interrupted_merge_counts_once(spark, monkeypatch, output, partition_by, at_mark):
+@pytest.mark.parametrize("part", [None, "day"])
+@pytest.mark.parametrize("at_call", [1, 2], ids=["first load", "second load"])
+@pytest.mark.parametrize("step", ["publish", "_move"], ids=["rows written", "manifest drafted"])
+def test_an_interrupted_merge_counts_once(spark, monkeypatch, output, part, step, at_call):
     schema = "day date, n long"
 
     def add_up(rows):
         return rows.groupBy("day").agg(F.sum("n").alias("n"))
 
     def load_everything():
-        table = MergedTable(spark, output, schema, add_up, partition_by)
-        table.merge("a", spark.createDataFrame([(FIRST, 1), (SECOND, 10)], schema))
-        table.merge("b", spark.createDataFrame([(SECOND, 100)], schema))
+        table = MergedTable(spark, output, schema, add_up, part)
+        loads = [[(FIRST, 1), (SECOND, 10)], [(SECOND, 100)]]
+        for number in range(table.progress.get("loads", 0), len(loads)):
+            table.merge(spark.createDataFrame(loads[number], schema), loads=number + 1)
         return rows_of(table.read())
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        interrupt(patch, Folder, "mark", at_mark)
+        interrupt(patch, Folder, step, at_call)
         load_everything()
 
     assert load_everything() == load_everything() == [(FIRST, 1), (SECOND, 110)]
 
 
-def test_a_table_that_was_being_replaced_is_restored_by_the_next_load(spark, monkeypatch, output):
-    table = MergedTable(spark, output, "id long", lambda rows: rows.distinct())
-    table.merge("a", spark.range(2))
-
-    def fail_halfway(rows, path):
-        is_the_table = path.endswith("/rows")
-        write_table(rows.limit(0) if is_the_table else rows, path)
-        if is_the_table:
-            raise Interrupted
-
+def test_a_failed_merge_leaves_the_table_as_it_was(spark, monkeypatch, output):
+    table = MergedTable(spark, output, "id long")
+    table.merge(spark.range(2))
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(merged_table, "write_table", fail_halfway)
-        table.merge("b", spark.range(2, 3))
-    table.merge("c", spark.range(3, 4))
+        interrupt(patch, Journal, "append", at_call=1)
+        table.merge(spark.range(2, 3))
+    assert rows_of(MergedTable(spark, output, "id long").read()) == [(0,), (1,)]
 
+    table.merge(spark.range(2, 4))
     assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
+    assert len(table.unused_folders()) == 2
+
+
+def test_a_second_writer_is_refused(spark, output):
+    first, second = (MergedTable(spark, output, "id long") for _ in range(2))
+    first.merge(spark.range(1))
+    with pytest.raises(FileExistsError, match="another writer"):
+        second.merge(spark.range(2))
+
+
+def test_a_load_of_one_row_writes_one_bucket_once(spark, output):
+    MergedTable(spark, output, "id long", part=bucket_of("id", 16)).merge(spark.range(1000))
+    before = files_in(output)
+    table = MergedTable(spark, output, "id long", part=bucket_of("id", 5))
+    table.merge(spark.range(1000, 1001))
+
+    assert len(before) == 16 and len(files_in(output) - before) == 1
+    assert rows_of(table.read()) == rows_of(spark.range(1001))
+
+
+def test_a_journal_finds_its_last_entry_without_a_listing(spark, monkeypatch, output):
+    monkeypatch.delattr(Folder, "names")
+    for number in range(20):
+        journal = Journal(spark, output)
+        assert journal.last() == ({"n": number - 1} if number else None)
+        journal.append({"n": number})
 
 
 def test_a_nightly_rerun_replaces_its_own_day_only(spark, source_of, output):
@@ -125,12 +143,52 @@ def test_a_late_row_rewrites_only_its_own_day(spark, source_of, output):
     source = source_of(feed_actions=[action(1, "2025-03-01"), action(1, "2025-03-02"), late])
     before = activity.user_day_feed_merge(spark, source, open_day=date(2025, 5, 21), output=output)
     assert rows_of(before.select("views", "likes")) == [(1, 0), (1, 0)]
-    untouched = files_in(f"{output}/user_day_feed/rows/event_date=2025-03-02")
+    files = files_in(output)
 
     after = activity.user_day_feed_merge(spark, source, output=output)
 
     assert_same_rows(after, run_sql(source, activity_sql.USER_DAY_FEED_MERGE))
-    assert untouched and untouched <= files_in(output)
+    assert parts_of(files_in(output) - files) == {"2025-03-01"}
+
+
+def test_user_days_follow_a_growing_log_wherever_it_is_cut(spark, source_of, output):
+    early, tied = action(1, "2025-03-01"), action(1, "2025-05-22 19:10")
+    late = action(1, "2025-03-01", "like", loaded_at="2025-05-22 19:10")
+    log = [early, early, tied, tied, late, action(1, "2025-05-22 19:11")]
+    for arrived in (1, 3, 4, 6, 6):
+        source, files = source_of(feed_actions=log[:arrived]), files_in(output)
+        table = activity.user_day_feed_merge(spark, source, output=output)
+        assert_same_rows(table, run_sql(source, activity_sql.USER_DAY_FEED_MERGE))
+    assert not parts_of(files_in(output) - files)
+
+
+def test_a_log_kept_by_load_date_is_read_only_for_its_new_days(spark, tmp_path, output):
+    def deliver(day):
+        file = tmp_path / f"feed_actions.parquet/load_date={day}/rows.parquet"
+        write_rows(file, "feed_actions", [action(1, "2025-03-01", loaded_at=day)])
+        return file, activity.user_day_feed_merge(spark, str(tmp_path), output=output).first().views
+
+    first_file, _ = deliver("2025-05-20")
+    deliver("2025-05-21")
+    first_file.write_text("not Parquet")  # corrupted for the test: reading it would fail
+    assert deliver("2025-05-22")[1] == 3
+
+
+def test_lifetimes_follow_orders_that_arrive_and_change(spark, source_of, output):
+    placed = [order(f"p{n}", "2018-01-01") for n in range(100)]
+    states = [
+        [order("p0", "2018-08-30", "shipped"), order("b", "2018-09-10")],
+        [order("p0", "2018-08-30"), order("b", "2018-09-10"), order("c", "2018-09-20")],
+        [order("p0", "2018-08-30"), order("b", "2018-09-10", "canceled"), order("c", "2018-09-20")],
+    ]
+    for later in states:
+        source, files = source_of(**shop(*placed, *later)), files_in(output)
+        table = marketplace.customer_lifetime_upsert(spark, source, output=output)
+        assert_same_rows(table, run_sql(source, marketplace_sql.CUSTOMER_LIFETIME_UPSERT))
+    assert len(parts_of(files_in(output) - files)) == 1
+
+    without_old_orders = marketplace.customer_lifetime_upsert(spark, source_of(), output=output)
+    assert_same_rows(without_old_orders, table)
 
 
 def test_lifetimes_do_not_depend_on_where_loads_are_cut(spark, odd_source, output):
@@ -147,7 +205,8 @@ def test_lifetimes_do_not_depend_on_where_loads_are_cut(spark, odd_source, outpu
 def test_the_shop_load_keeps_what_it_could_not_read(spark, odd_source, output):
     marketplace.shop_tables_load(spark, odd_source, output=output)
     delivered = f"{output}/shop_exports"
-    orders = marketplace.shop_tables_load(spark, "", exports=delivered, output=output)
+    load = partial(marketplace.shop_tables_load, exports=delivered, multiline=True)
+    orders = load(spark, "", output=output)
     items = spark.read.parquet(f"{output}/shop_items")
     unreadable = spark.read.parquet(f"{output}/unreadable_times")
     profile = spark.read.parquet(f"{output}/shop_profile")
@@ -178,3 +237,15 @@ def test_late_files_merge_by_position_in_any_order(spark, source_of, tmp_path):
 
     expected = [("A", 2, 1, 1, 0.5, 10, 20), ("B", 1, 1, 0, 0, 0, None)]
     assert merged("xy") == merged("yxy") == expected
+
+
+def test_a_late_file_with_another_separator_is_noticed(spark, source_of, tmp_path, output):
+    source = source_of(active_studs=[{"student_id": 1}])
+    (tmp_path / "late.csv").write_text("id;grp\n1;A\nnobody;B\n2;b\n")
+    refresh = partial(school.payment_metrics_refresh, late_file=f"{tmp_path}/late.csv")
+    with pytest.raises(ValueError, match="separator"):
+        refresh(spark, source, output=output)
+
+    assert refresh(spark, source, sep=";", output=output).first().added_students == 1
+    rejected = spark.read.parquet(f"{output}/rejected_late_rows")
+    assert [row[:3] for row in rows_of(rejected)] == [(2, "b", None), (None, "B", "nobody;B")]

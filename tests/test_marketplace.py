@@ -3,22 +3,8 @@
 from datetime import date
 
 from metricloom.operators.hypotheses import ice_ranking
-from metricloom.operators.orders import APPROVED, HANDED_OVER, PROMISED, PURCHASED, RECEIVED
 from metricloom.plans import hypotheses, marketplace
-from tests.support import rows_of
-
-
-def order(person, bought, status="delivered", **steps):
-    """An order of a person. Times are given to the hour, or as a date for its midnight."""
-    columns = {"approved": APPROVED, "sent": HANDED_OVER, "came": RECEIVED, "due": PROMISED}
-    times = {PURCHASED: bought} | {columns[step]: time for step, time in steps.items()}
-    texts = {column: time + " 00:00:00"[len(time) - 10 :] for column, time in times.items()}
-    return {"customer_unique_id": person, "order_status": status, **texts}
-
-
-def shop(*orders):
-    rows = [{"order_id": str(n), "customer_id": str(n), **row} for n, row in enumerate(orders)]
-    return {"shop_orders": rows, "shop_customers": rows}
+from tests.support import order, rows_of, shop
 
 
 def test_a_period_is_thirty_calendar_days_not_a_month(spark, source_of):
@@ -78,3 +64,18 @@ def test_impact_bands_include_their_upper_bound(spark):
         (4, "d", None, None),
         (5, "e", None, None),
     ]
+
+
+def test_equal_values_share_a_score_and_the_run_date_is_left_out(spark, source_of):
+    days = {"a": "10-31 23", "b": "10-31", "c": "10-01", "d": "09-01", "e": "08-01", "f": "11-01"}
+    placed = [order(person, f"2018-{day}") for person, day in days.items()]
+    tables = shop(*placed, *[order("e", "2018-01-01")] * 6)
+    items = [{"order_id": str(n), "price": price} for n, price in enumerate([9, 5, 5, None])]
+    result = marketplace.customer_rfm_segments(spark, source_of(**tables, shop_items=items))
+    assert [(row[1], row[-1]) for row in rows_of(result)] == [
+        (1, "415"),
+        (1, "413"),
+        (31, "313"),
+        (61, "211"),
+        (92, "151"),
+    ]

@@ -5,28 +5,17 @@ from pyspark.sql import functions as F
 
 from metricloom.operators.groups import spread, with_group_minimum
 from metricloom.operators.orders import with_customer
-from metricloom.plans import feed_experiment, hypotheses, marketplace, rankings, reports, splits
-
-
-def executed_nodes(frame):
-    """Run a frame and list its final plan's nodes, without those that reuse another's work."""
-    frame.collect()
-    nodes, waiting = [], [frame._jdf.queryExecution().executedPlan()]
-    while waiting:
-        node = waiting.pop()
-        nodes.append(node)
-        if node.nodeName() == "AdaptiveSparkPlan":
-            waiting.append(node.executedPlan())
-        elif node.nodeName().endswith("QueryStage"):
-            waiting.append(node.plan())
-        else:
-            for branches in (node.children(), node.subqueries()):
-                waiting += [branches.apply(index) for index in range(branches.size())]
-    return nodes
-
-
-def scans(nodes):
-    return [node for node in nodes if node.nodeName().startswith("Scan parquet")]
+from metricloom.plans import (
+    audience,
+    feed_experiment,
+    hypotheses,
+    marketplace,
+    rankings,
+    reports,
+    splits,
+)
+from metricloom.sources.tables import read_table
+from tests.support import executed_nodes, scans
 
 
 @pytest.mark.parametrize(
@@ -39,6 +28,7 @@ def scans(nodes):
         (feed_experiment.ctr_variant_histograms, 1),
         (feed_experiment.ctr_mann_whitney_by_day, 1),
         (feed_experiment.arm_ctr_summary, 1),
+        (audience.weekly_audience_approx, 1),
         (splits.hash_group_assignment, 1),
         (splits.aa_salt_sweep, 1),
         (splits.arm_user_sample, 1),
@@ -102,3 +92,28 @@ def test_a_hot_customer_record_is_split_in_the_join(spark):
     joined = with_customer(orders, session.range(1000).toDF("customer_id"))
 
     assert any("skew=true" in node.nodeName() for node in executed_nodes(joined))
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (reports.app_daily_report, ["feed_actions", "message_actions"]),
+        (hypotheses.cancellation_uplift, ["shop_orders", "shop_customers"]),
+        (hypotheses.hypothesis_ice_ranking, ["shop_orders", "shop_customers"]),
+        (marketplace.customer_rfm_segments, ["shop_orders", "shop_customers", "shop_items"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_a_job_of_several_steps_reads_each_row_once(spark, odd_source, job, tables):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    frames = [read_table(spark, odd_source, table) for table in tables]
+    for table, rows in zip(tables, frames, strict=True):
+        rows.mapInArrow(counted, rows.schema).createOrReplaceGlobalTempView(table)
+    job(spark, "catalog:global_temp").collect()
+    assert reads.value == sum(rows.count() for rows in frames)

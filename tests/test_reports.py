@@ -3,6 +3,7 @@
 from datetime import date
 
 from metricloom.functions.dates import DateRange
+from metricloom.operators.domains import report_message
 from metricloom.plans import rankings, reports, reports_sql, school, splits
 from metricloom.sources.outbox import ReportOutbox
 from metricloom.streaming.feed_sql import STREAM_WEEKLY_AUDIENCE
@@ -12,7 +13,7 @@ TODAY = "as_of=2025-05-22"
 
 
 def bodies(spark, output):
-    return [body for _, _, body in rows_of(ReportOutbox(spark, output).read())]
+    return [body for *_, body in rows_of(ReportOutbox(spark, output).read())]
 
 
 def test_writing_a_day_again_replaces_its_message_only(spark, source_of, output):
@@ -72,6 +73,29 @@ def test_the_app_report_stores_its_attachment_and_chart_tables(spark, sample_sou
         assert_same_rows(stored, run_sql(sample_source, sql))
 
 
+def test_the_attachment_has_days_after_the_run_date_too(spark, source_of, output):
+    fast_clock = action(1, "2031-01-01", loaded_at="2025-05-21")
+    reports.app_daily_report(spark, source_of(feed_actions=[fast_clock]), output=output)
+    assert "\n2031-01-01,1," in text_of(f"{output}/app_report_csv/{TODAY}")
+
+
+def test_the_domain_message_lists_every_entry_in_one_part_or_several(spark, source_of, output):
+    longest = [f"{n:040}.xa,{n}" for n in range(100)]
+    matches = [f"{n}.lumora.test,{n}" for n in range(100)]
+    lines = [{"line": ",".join(entry.split(",")[::-1])} for entry in matches + longest]
+    sections = rankings.domain_report(spark, source_of(domain_lines=lines), output=output)
+
+    (body,) = bodies(spark, output)
+    assert [section.splitlines()[1:] for section in body.split("\n\n")[2:]] == [longest, matches]
+    parts = [text for _, text in rows_of(report_message(sections, date(2025, 5, 22), 50))]
+    assert len(parts) == 5 and "\n".join(parts) == body
+
+
+def test_an_empty_domain_list_is_reported(spark, empty_source, output):
+    rankings.domain_report(spark, empty_source, output=output)
+    assert bodies(spark, output)[0].endswith("\n\nLongest names: none\n\nSought domain: none")
+
+
 def test_the_domain_report_reads_a_delivered_list(spark, tmp_path, output):
     # The malformed lines are made up for the test.
     malformed = ["rank,domain", "4,a,b", "5", "6,"]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
-from metricloom.plans import rankings, reports
+from metricloom.plans import quality, rankings, reports
 from metricloom.sources import exports, storage, tables
 from metricloom.sources.files import read_csv, stage_headerless_csv, write_csv
 from tests.support import action, assert_same_rows, rows_of, text_of, write_rows
@@ -17,7 +17,7 @@ from tests.support import action, assert_same_rows, rows_of, text_of, write_rows
 def test_csv_exports_give_back_every_value(spark, odd_source, output):
     names = ["stud_groups", "stud_checks", "shop_orders", "shop_items", "game_sales"]
     exports.stage_exports(spark, odd_source, names, output)
-    for table, rows in exports.read_exports(spark, output, names).items():
+    for table, rows in exports.load_exports(spark, output, names, output, multiline=True).items():
         assert rows_of(rows) == rows_of(tables.read_table(spark, odd_source, table))
     assert text_of(f"{output}/stud_checks.csv").startswith("student_id;rev;subject\n")
 
@@ -25,7 +25,7 @@ def test_csv_exports_give_back_every_value(spark, odd_source, output):
 def test_a_null_in_a_single_column_export_is_not_lost(spark, source_of, output):
     source = source_of(active_studs=[{"student_id": None}, {"student_id": 1}])
     exports.stage_exports(spark, source, ["active_studs"], output)
-    (students,) = exports.read_exports(spark, output, ["active_studs"]).values()
+    (students,) = exports.load_exports(spark, output, ["active_studs"], output).values()
     assert rows_of(students) == [(1,), (None,)]
 
 
@@ -42,14 +42,49 @@ def test_any_short_text_survives_csv(spark, output):
     frame = spark.createDataFrame(zip(texts, reversed(texts), strict=True), schema)
     write_csv(frame, f"{output}/headed")
 
-    assert rows_of(read_csv(spark, f"{output}/headed", schema)) == rows_of(frame)
+    records = read_csv(spark, f"{output}/headed", schema, multiline=True)
+    assert rows_of(records) == [(*row, None) for row in rows_of(frame)]
     assert rows_of(stage_headerless_csv(frame, f"{output}/bare", schema)) == rows_of(frame)
 
 
 def test_an_export_with_swapped_columns_is_refused(spark, tmp_path):
     (tmp_path / "shop_customers.csv").write_text("customer_unique_id,customer_id\na,b\n")
     with pytest.raises(Exception, match="header does not conform"):
-        exports.read_exports(spark, str(tmp_path), ["shop_customers"])["shop_customers"].collect()
+        exports.load_exports(spark, str(tmp_path), ["shop_customers"], str(tmp_path))
+
+
+def test_one_large_delivered_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id,grp\n" + f"1,{'A' * 100}\n" * 150_000)
+    records = read_csv(spark, str(tmp_path / "large.csv"), "id bigint, grp string")
+    per_task = [row[1] for row in records.groupBy(F.spark_partition_id()).sum("id").collect()]
+    assert len(per_task) > 1 and sum(per_task) == 150_000
+
+
+def test_records_that_do_not_fit_are_set_aside_and_counted(spark, tmp_path, output, caplog):
+    def load(*lines):
+        (tmp_path / "stud_checks.csv").write_text("\n".join(["student_id;rev;subject", *lines]))
+        (checks,) = exports.load_exports(spark, str(tmp_path), ["stud_checks"], output).values()
+        return rows_of(checks), rows_of(spark.read.parquet(f"{output}/rejected_records"))
+
+    # The damaged records are made up for the test.
+    damaged = ["2;12,50;Math", "3;12.50 RUB;Math", "4;1", "5;1;Math;more"]
+    accepted, rejected = load("1;12.50;Math", ";;", *damaged)
+
+    assert accepted == [(1, 12.5, "Math"), (None, None, None)]
+    assert rejected == [(record, "stud_checks") for record in damaged]
+    assert "4 records" in caplog.text
+    assert load("2;12.50;Math") == ([(2, 12.5, "Math")], [])
+
+
+def test_the_profile_shows_columns_as_they_are_stored(spark, tmp_path):
+    stored = spark.createDataFrame([("A", None, 1)], "grp string, id int, `extra.1` long")
+    stored.write.parquet(f"{tmp_path}/stud_groups.parquet")
+    profile = quality.column_profile(spark, str(tmp_path), tables=("stud_groups",))
+    assert rows_of(profile.select("position", "column_name", "data_type", "non_null_rows")) == [
+        (1, "grp", "string", 1),
+        (2, "id", "int", 0),
+        (3, "extra.1", "bigint", 1),
+    ]
 
 
 def test_json_records_keep_two_decimals(spark, odd_source, output):
@@ -71,8 +106,8 @@ def test_a_source_may_be_a_database(spark, odd_source):
 
 def test_ad_hoc_sql_takes_tables_and_parameters(spark, source_of):
     source = source_of(feed_actions=[action(1, "2025-03-01"), action(2, "2025-03-01", "like")])
-    sql = "SELECT user_id FROM {feed_actions} WHERE action = :action"
-    assert rows_of(tables.query_tables(spark, source, sql, action="like")) == [(2,)]
+    sql = "SELECT user_id FROM feed_actions WHERE action = :action"
+    assert rows_of(tables.query_tables(spark, source, sql, {"action": "like"})) == [(2,)]
 
 
 def test_a_partitioned_log_is_read_only_for_the_period(spark, tmp_path):

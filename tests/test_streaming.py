@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,12 +10,20 @@ from pyspark.errors import StreamingQueryException
 from metricloom.operators.anomalies import BandRule
 from metricloom.plans.monitoring import anomaly_replay_by_city
 from metricloom.plans.reports_sql import DAILY_FEED_KPIS
-from metricloom.sources import merged_table
 from metricloom.sources.merged_table import MergedTable
-from metricloom.sources.outbox import AlertOutbox
+from metricloom.sources.outbox import AlertOutbox, StallOutbox
 from metricloom.streaming import feed, feed_sql, roster, slots, slots_sql
 from metricloom.streaming.runner import watch_log
-from tests.support import action, assert_same_rows, message, rows_of, run_sql, write_rows
+from tests.support import (
+    action,
+    assert_same_rows,
+    files_in,
+    message,
+    parts_of,
+    rows_of,
+    run_sql,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -35,10 +44,11 @@ def fail_after(patch, owner, name, at_call):
     """Let a function do its work, but then fail, on its `at_call`-th call."""
     original, calls = getattr(owner, name), count(1)
 
-    def failing(*arguments):
-        original(*arguments)
+    def failing(*arguments, **options):
+        result = original(*arguments, **options)
         if next(calls) == at_call:
             raise RuntimeError("interrupted")
+        return result
 
     patch.setattr(owner, name, failing)
 
@@ -95,6 +105,30 @@ def test_the_readout_is_refreshed_by_each_batch(spark, deliver, output):
     assert control_users() == [0, 2, 2, 2, 2, 2, 2]
 
 
+@pytest.mark.parametrize(
+    "start", [feed.start_daily_kpis, feed.start_weekly_audience, feed.start_ctr_monitor]
+)
+def test_a_batch_rewrites_only_its_own_part_and_keeps_no_state(deliver, output, start):
+    days = ("2025-03-28", "2025-03-31", "2025-04-20")
+    deliver(start, feed_actions=[action(n, day, exp_group=1) for n in range(50) for day in days])
+    before = files_in(output)
+    deliver(start, feed_actions=[action(99, days[0], exp_group=1)])
+
+    assert len(parts_of(before) - {"all"}) >= 3
+    assert len(parts_of(files_in(output) - before) - {"all"}) == 1
+    assert not list(Path(output).glob("*/checkpoint/state"))
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, output):
+    for user in range(3):
+        write_rows(tmp_path / f"log/{user}.parquet", "feed_actions", [action(user, "2025-03-01")])
+    stream = watch_log(spark, str(tmp_path / "log"), "feed_actions", batch_bytes=1)
+    (query := feed.start_daily_kpis(stream, output)).awaitTermination()
+
+    assert query.lastProgress.batchId == 2
+    assert feed.daily_kpis_table(spark, output).read().first().dau == 3
+
+
 def test_old_state_is_released_but_no_countable_row_is_lost(spark, deliver, output):
     def run(feed_rows, message_rows):
         deliver(slots.start_slot_metrics, feed_actions=feed_rows, message_actions=message_rows)
@@ -148,6 +182,23 @@ def test_a_silent_log_holds_verdicts_back_until_they_are_forced(spark, deliver,
     assert rows_of(alerts) == [("views", datetime(1970, 1, 1), 2)]
 
 
+def test_each_stall_of_a_log_is_reported_once(spark, deliver, output):
+    def run(feed_time, *message_times):
+        logs = {
+            "feed_actions": [action(1, f"2025-03-01 {feed_time}")],
+            "message_actions": [message(1, 2, f"2025-03-01 {time}") for time in message_times],
+        }
+        deliver(slots.start_anomaly_alerts, **logs)
+        return [(log, since.hour) for log, since, _ in rows_of(StallOutbox(spark, output).read())]
+
+    assert run("10:59", "10:00") == []
+    assert run("11:00") == [("message_actions", 10)]
+    posted = files_in(f"{output}/stalled_logs")
+    assert run("12:00") == [("message_actions", 10)]
+    assert run("15:00", "13:00") == [("message_actions", 10), ("message_actions", 13)]
+    assert posted <= files_in(output)
+
+
 def test_live_alerts_equal_a_batch_replay_under_another_rule(spark, source_of):
     start, rule = datetime(2025, 3, 1), BandRule(width=0.5, slots=7)
     rows = [
@@ -166,10 +217,11 @@ def test_live_alerts_equal_a_batch_replay_under_another_rule(spark, source_of):
     ("job", "sql", "owner", "step"),
     [
         (feed.stream_daily_kpis, DAILY_FEED_KPIS, MergedTable, "merge"),
-        (feed.stream_weekly_audience, feed_sql.STREAM_WEEKLY_AUDIENCE, merged_table, "write_table"),
+        (feed.stream_weekly_audience, feed_sql.STREAM_WEEKLY_AUDIENCE, MergedTable, "_parts_in"),
+        (feed.stream_ctr_monitor, feed_sql.STREAM_CTR_MONITOR, feed, "_refresh"),
         (slots.stream_anomaly_alerts, slots_sql.STREAM_ANOMALY_ALERTS, AlertOutbox, "post"),
     ],
-    ids=["after a merge", "within a merge", "after posting alerts"],
+    ids=["after a merge", "within a merge", "before the readout", "after posting alerts"],
 )
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     spark, monkeypatch, odd_source, output, job, sql, owner, step
@@ -184,8 +236,8 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
 
 def test_late_files_update_the_roster_and_set_bad_rows_aside(spark, tmp_path, output):
     def arrive(file_no, text):
-        folder = tmp_path / f"inbox/file_no={file_no}"
-        folder.mkdir(parents=True)
+        folder = tmp_path / (f"inbox/file_no={file_no}" if file_no else "inbox")
+        folder.mkdir(parents=True, exist_ok=True)
         (folder / "late.csv").write_text(text)
         files = roster.watch_late_files(spark, str(tmp_path / "inbox"))
         roster.start_assignment_merge(files, output).awaitTermination()
@@ -193,5 +245,10 @@ def test_late_files_update_the_roster_and_set_bad_rows_aside(spark, tmp_path, ou
 
     assert arrive(2, "who,arm\n1,A\n1,A\n,B\n") == [(1, "A", 2, False)]
     assert arrive(1, "a,b\n1,A\n1,B\n2,b\n") == [(1, "A", 1, True), (1, "B", 1, True)]
-    rejected = spark.read.parquet(f"{output}/rejected_assignments").drop("load")
-    assert rows_of(rejected) == [(2, "b", 1), (None, "B", 2)]
+    assert arrive(None, "a,b\n3,A\n4;B\n") == [(1, "A", 1, True), (1, "B", 1, True)]
+    assert rows_of(spark.read.parquet(f"{output}/rejected_assignments").drop("load")) == [
+        (2, "b", 1, None),
+        (3, "A", None, None),
+        (None, "B", 2, None),
+        (None, None, None, "4;B,"),
+    ]
