@@ -27,11 +27,13 @@ from metricloom.plans import (
     reports,
     school,
     splits,
+    warehouse,
 )
 from metricloom.session import build_session
 from metricloom.streaming import feed, roster, slots
 
 _JOB_MODULES = (
+    warehouse,
     activity,
     reports,
     audience,
