@@ -109,7 +109,7 @@ def user_day_feed_merge(
 
     Rows loaded before `daily_loads_from` build the table. After that, every run merges the rows
     loaded since the last one, up to an `open_day` if there is one, so it may run at any time. Only
-    the event dates that have such rows are rewritten, however old they are. If the log is
+    the event dates that have such rows are touched, however old they are. If the log is
     partitioned by `load_date`, only its new days are read.
     """
     path = f"{output_folder(spark, output, 'user_day_feed')}/user_day_feed"

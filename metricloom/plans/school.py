@@ -71,8 +71,8 @@ def payment_metrics_refresh(
     """Merge a late assignment file into the stored `assignments`, and recompute each arm's metrics.
 
     `late_file` is a CSV path, folder or glob; its first two columns are the student and the arm,
-    whatever their headers. Files may come in any order, and merging one twice changes nothing. Of
-    the table's `buckets`, only those with a student of the file are rewritten.
+    whatever their headers. Files may come in any order, and merging one twice changes nothing. A
+    merge writes only the file's own pairs, into the table's `buckets`.
 
     Rows that are no assignment go to `rejected_late_rows`. If not one record is readable, the job
     fails, as `sep` is probably wrong.

@@ -1,4 +1,4 @@
-"""A Parquet table that takes upserts at the cost of the parts that they touch."""
+"""A Parquet table that takes upserts at the cost of the rows that they bring."""
 
 import uuid
 from collections.abc import Callable, Iterable
@@ -12,6 +12,9 @@ from metricloom.sources.storage import Folder, Journal
 # Into how many parts a table is cut by a hash of its key, unless its job is told otherwise.
 BUCKETS = 16
 
+# A part that has more folders than this is rewritten as one.
+MAX_FOLDERS = 16
+
 
 def bucket_of(key: str, buckets: int) -> str:
     """A `part` expression that spreads the values of a key evenly."""
@@ -22,13 +25,14 @@ class MergedTable:
     """Upserts into plain Parquet that are safe to interrupt and to repeat.
 
     The table is cut into parts by `part`, an SQL expression of its key such as a date or
-    `bucket_of`; the first write fixes it. A change writes its parts once, to a new folder under
-    `<path>/data`, and then publishes a manifest that names the current folder of every part. So
-    readers see all of a change or none of it. The manifest also holds the job's `progress`, by
-    which it knows what it has merged. Only one job may write at a time.
-
-    `combine` reduces any mix of stored and new rows to one row per key. Only the names of parts
-    come to the coordinating process, and the calendar or the number of buckets bounds them.
+    `bucket_of`; the first write fixes it. A merge writes only its own rows, to a new folder under
+    `<path>/data`, and then publishes a manifest that names the folders of every part. So readers
+    see all of a merge or none of it. The manifest also holds the job's `progress`, by which it
+    knows what it has merged. Only one job may write at a time.
+
+    `combine` reduces any mix of rows, its own results included, to one row per key. It is applied
+    to each load, and on reading to the parts that have several folders. Only the names of parts
+    are ever listed, and the calendar or the number of buckets bounds them.
     """
 
     def __init__(
@@ -53,57 +57,64 @@ class MergedTable:
         return self._manifests.length
 
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
-        """The whole table, or some of its parts."""
-        names = self._parts if parts is None else self._parts.keys() & map(str, parts)
-        folders = filter(None, (self._parts[name]["folder"] for name in names))
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+        """The whole table or some of its parts, with one row per key."""
+        settled, layered = [], []
+        for name in self._parts if parts is None else set(map(str, parts)):
+            folders = self._folders_of(name)
+            (layered if len(folders) > 1 else settled).extend(folders)
+        if not layered:
+            return self._scan(settled)
+        combined = self._combine(self._scan(layered)).to(self._schema)
+        return self._scan(settled).union(combined) if settled else combined
 
     def changed_since(self, version: int) -> list[str]:
         """The parts that were written or emptied after `version`."""
         return [name for name, entry in self._parts.items() if entry["version"] > version]
 
     def merge(self, rows: DataFrame, **progress: object) -> None:
-        """Combine `rows` with the stored ones, and note `progress` in the same step."""
-        rows = self._combine(rows).select(*self._schema.names)
-        if not self._parts:
-            self.replace(rows, **progress)
-        elif self.part is None:
-            self.replace(self._combine(self.read().union(rows)), **progress)
-        else:
-            self._merge_touched_parts(rows, progress)
+        """Upsert `rows`, and note `progress` in the same step."""
+        written = self._write(self._combine(rows))
+        layers = {name: [*self._folders_of(name), folder] for name, folder in written.items()}
+        self._publish(layers, progress)
+        if crowded := [name for name, folders in layers.items() if len(folders) > MAX_FOLDERS]:
+            self.replace(self.read(crowded), crowded)
 
     def replace(
         self, rows: DataFrame, parts: Iterable[str] | None = None, **progress: object
     ) -> None:
         """Make `rows` the contents of the whole table, or of the given parts."""
-        version = self.version + 1
-        folder = f"{version}-{uuid.uuid4().hex}"
-        rows = rows.to(self._schema).withColumn("part", F.expr(self.part or "'all'"))
-        rows = rows.hint("rebalance", "part") if self.part else rows
-        rows.write.parquet(f"{self._data.path}/{folder}", partitionBy="part")
-
-        written = {name: f"{folder}/part={name}" for name in self._parts_in(folder)}
-        changed = dict.fromkeys(self._parts if parts is None else parts) | written
-        entries = self._parts | {n: {"version": version, "folder": f} for n, f in changed.items()}
-        progress = self.progress | progress
-        self._manifests.append({"part": self.part, "parts": entries, "progress": progress})
-        self._parts, self.progress = entries, progress
+        emptied = {name: [] for name in (self._parts if parts is None else parts)}
+        self._publish(emptied | {name: [f] for name, f in self._write(rows).items()}, progress)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced parts and failed writes. The owner may expire them between runs."""
-        used = {entry["folder"] for entry in self._parts.values()}
-        stored = (f"{f}/part={name}" for f in self._data.names() for name in self._parts_in(f))
+        """Folders of rewritten parts and failed writes. The owner may expire them between runs."""
+        used = {folder for name in self._parts for folder in self._folders_of(name)}
+        stored = (folder for write in self._data.names() for folder in self._found(write).values())
         return [f"{self._data.path}/{folder}" for folder in stored if folder not in used]
 
-    def _merge_touched_parts(self, rows: DataFrame, progress: dict[str, object]) -> None:
-        rows.persist()
-        try:
-            names = rows.select(F.expr(self.part).cast("string")).distinct().collect()
-            touched = [name for (name,) in names]
-            self.replace(self._combine(self.read(touched).union(rows)), touched, **progress)
-        finally:
-            rows.unpersist()
-
-    def _parts_in(self, folder: str) -> list[str]:
-        return Folder(self._spark, f"{self._data.path}/{folder}").names("part=")
+    def _folders_of(self, part: str) -> list[str]:
+        return self._parts[part]["folders"] if part in self._parts else []
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows where no reader looks yet, and give the folder of each part that has any."""
+        write = f"{self.version + 1}-{uuid.uuid4().hex}"
+        rows = rows.to(self._schema).withColumn("part", F.expr(self.part or "'all'"))
+        rows = rows.hint("rebalance", "part") if self.part else rows
+        rows.write.parquet(f"{self._data.path}/{write}", partitionBy="part")
+        return self._found(write)
+
+    def _found(self, write: str) -> dict[str, str]:
+        names = Folder(self._spark, f"{self._data.path}/{write}").names("part=")
+        return {name: f"{write}/part={name}" for name in names}
+
+    def _publish(self, changed: dict[str, list[str]], progress: dict[str, object]) -> None:
+        entries = {name: {"version": self.version + 1, "folders": f} for name, f in changed.items()}
+        parts, progress = self._parts | entries, self.progress | progress
+        self._manifests.append({"part": self.part, "parts": parts, "progress": progress})
+        self._parts, self.progress = parts, progress

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
 from metricloom.plans import activity, activity_sql, marketplace, marketplace_sql, school
+from metricloom.sources import merged_table
 from metricloom.sources.merged_table import MergedTable, bucket_of
 from metricloom.sources.storage import Folder, Journal
 from tests.support import (
@@ -63,7 +64,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, monkeypatch, output):
 
     table.merge(spark.range(2, 4))
     assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)]
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_folders()) == 1
 
 
 def test_a_second_writer_is_refused(spark, output):
@@ -73,16 +74,29 @@ def test_a_second_writer_is_refused(spark, output):
         second.merge(spark.range(2))
 
 
-def test_a_load_of_one_row_writes_one_bucket_once(spark, output):
+def test_a_load_of_one_row_writes_one_row(spark, output):
     MergedTable(spark, output, "id long", part=bucket_of("id", 16)).merge(spark.range(1000))
     before = files_in(output)
     table = MergedTable(spark, output, "id long", part=bucket_of("id", 5))
     table.merge(spark.range(1000, 1001))
 
-    assert len(before) == 16 and len(files_in(output) - before) == 1
+    (written,) = files_in(output) - before
+    assert len(before) == 16 and pq.read_metadata(written).num_rows == 1
     assert rows_of(table.read()) == rows_of(spark.range(1001))
 
 
+def test_only_a_part_with_many_loads_is_rewritten(spark, monkeypatch, output):
+    monkeypatch.setattr(merged_table, "MAX_FOLDERS", 2)
+    table = MergedTable(spark, output, "id long", part="id % 2")
+    for load in (spark.range(4), spark.range(2, 5, 2), spark.range(4, 7, 2)):
+        table.merge(load)
+
+    unused = table.unused_folders()
+    assert [Path(folder).name for folder in unused] == ["part=0"] * 3
+    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,), (4,), (6,)]
+
+
 def test_a_journal_finds_its_last_entry_without_a_listing(spark, monkeypatch, output):
     monkeypatch.delattr(Folder, "names")
     for number in range(20):

@@ -108,7 +108,7 @@ def test_the_readout_is_refreshed_by_each_batch(spark, deliver, output):
 @pytest.mark.parametrize(
     "start", [feed.start_daily_kpis, feed.start_weekly_audience, feed.start_ctr_monitor]
 )
-def test_a_batch_rewrites_only_its_own_part_and_keeps_no_state(deliver, output, start):
+def test_a_batch_writes_only_to_its_own_part_and_keeps_no_state(deliver, output, start):
     days = ("2025-03-28", "2025-03-31", "2025-04-20")
     deliver(start, feed_actions=[action(n, day, exp_group=1) for n in range(50) for day in days])
     before = files_in(output)
@@ -217,7 +217,7 @@ def test_live_alerts_equal_a_batch_replay_under_another_rule(spark, source_of):
     ("job", "sql", "owner", "step"),
     [
         (feed.stream_daily_kpis, DAILY_FEED_KPIS, MergedTable, "merge"),
-        (feed.stream_weekly_audience, feed_sql.STREAM_WEEKLY_AUDIENCE, MergedTable, "_parts_in"),
+        (feed.stream_weekly_audience, feed_sql.STREAM_WEEKLY_AUDIENCE, MergedTable, "_write"),
         (feed.stream_ctr_monitor, feed_sql.STREAM_CTR_MONITOR, feed, "_refresh"),
         (slots.stream_anomaly_alerts, slots_sql.STREAM_ANOMALY_ALERTS, AlertOutbox, "post"),
     ],
