@@ -47,6 +47,19 @@ def text_chunks(
             yield batch[rows]
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows that are sorted by the number `key`, in tables that do not split any of its values."""
+    waiting = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last_group := int(np.searchsorted(keys, keys[-1])):
+            yield pa.Table.from_batches([*waiting, batch[:last_group]])
+            waiting = []
+        waiting.append(batch[last_group:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def slices_of(sizes: np.ndarray, budget: int) -> list[slice]:
     """Consecutive slices, in each of which all items but the last add up to less than `budget`."""
     return equal_runs(offsets_of(sizes)[:-1] // budget)

@@ -34,8 +34,9 @@ HASH_SEED = 42
 _CODE_BITS = 31
 _CHECK_BITS = 5
 
-# A task reduces its links to stars whenever it has gathered this many.
-_LINK_BUFFER = 1_000_000
+# A task makes about this many comparisons at once, and reduces this many links to stars at once.
+_COMPARISONS = 1_000_000
+_LINK_BUFFER = 500_000
 
 
 def near_duplicate_groups(
@@ -103,54 +104,32 @@ def hamming_links(
 ) -> DataFrame:
     """Links `(a, b)` that connect two distinct fingerprints if steps of `max_distance` bits do.
 
-    A crowded anchor is cut into tiles of about `tile_side` residents by `tile_side` visitors, which
-    go to different tasks. Tasks return stars, never the pairs that they compared.
+    The visits are shuffled once. A crowded anchor is cut into tiles of about `tile_side` residents
+    by `tile_side` visitors, which go to different tasks. Tasks return stars, never the pairs that
+    they compared.
     """
     if not 0 <= max_distance <= 7:
         raise ValueError(f"max_distance must lie between 0 and 7, not {max_distance}")
-    visits = anchor_visits(spread(distinct.select("fingerprint"), "fingerprint"), max_distance)
-    at_home, fingerprint = F.col("at_home"), F.col("fingerprint")
-
-    grids = (
-        visits.groupBy("anchor")
-        .agg(F.count_if(at_home).alias("residents"), F.count("*").alias("visitors"))
-        .where((F.col("residents") > 0) & (F.col("visitors") > 1))
-        .select(
-            "anchor",
-            F.ceil(F.col("residents") / tile_side).alias("rows"),
-            F.ceil(F.col("visitors") / tile_side).alias("columns"),
-        )
-    )
+    halves = _halves(spread(distinct.select("fingerprint"), "fingerprint"), max_distance)
+    grids = broadcast_if_small(_crowded_anchors(halves, tile_side))
 
     # A resident fills its row of the grid, and every visitor, resident or not, its column.
     rows, columns, step = F.col("rows"), F.col("columns"), F.col("step")
-    own_row, own_column = (F.pmod(F.xxhash64(fingerprint), side) for side in (rows, columns))
+    own_row, own_column = (F.pmod(F.xxhash64("fingerprint"), side) for side in (rows, columns))
     visiting = step < rows
     tile = F.when(visiting, step * columns + own_column).otherwise(own_row * columns + step - rows)
-    steps = rows + F.when(at_home, columns).otherwise(0)
-    tiles = (
-        visits.join(materialize(grids), "anchor")
+    steps = rows + F.when(F.col("at_home"), columns).otherwise(0)
+    place = F.shiftleft(tile, 32) + F.col("anchor")
+    return (
+        _visits(halves)
+        .join(grids, "anchor", "left")
+        .fillna(1, ["rows", "columns"])
         .withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1)))
-        .groupBy("anchor", tile)
-        .agg(
-            F.collect_list(F.when(~visiting, fingerprint)).alias("residents"),
-            F.collect_list(F.when(visiting, fingerprint)).alias("visitors"),
-        )
+        .select(place.alias("tile"), "fingerprint", visiting.alias("visiting"))
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(lambda rows: _compare_tiles(rows, max_distance), "a long, b long")
     )
-    return tiles.select("residents", "visitors").mapInArrow(
-        lambda tiles: _compare_tiles(tiles, max_distance), "a long, b long"
-    )
-
-
-def anchor_visits(hashed: DataFrame, max_distance: int) -> DataFrame:
-    """A row for every `anchor` that a `fingerprint` visits; `at_home` marks its own.
-
-    Two close fingerprints would meet at both their homes. Once is enough, so a fingerprint leaves
-    out the anchors that are numbered below its home.
-    """
-    low = max_distance // 2
-    thresholds = enumerate([low, max_distance - low - 1])
-    return union_all(_visits(hashed, half, limit) for half, limit in thresholds if limit >= 0)
 
 
 def _with_least_of_group(hashed: DataFrame, column: str, max_distance: int) -> DataFrame:
@@ -166,21 +145,54 @@ def _with_least_of_group(hashed: DataFrame, column: str, max_distance: int) -> D
     return salted_lookup(hashed, by_fingerprint, "fingerprint", column)
 
 
-def _visits(hashed: DataFrame, half: int, threshold: int) -> DataFrame:
-    word, syndrome, flips = F.col("word"), F.col("syndrome"), F.col("flips")
-    to_anchors = _constant(_flips_by_syndrome(1 + threshold))[syndrome]
-    bits = F.shiftrightunsigned("fingerprint", 32 * half).bitwiseAND((1 << _CODE_BITS) - 1)
+def _halves(hashed: DataFrame, max_distance: int) -> DataFrame:
+    """Per fingerprint and half: its `word`, its `home`, and the `flips` to the anchors in reach."""
+
+    def half(number: int, threshold: int) -> DataFrame:
+        bits = F.shiftrightunsigned("fingerprint", 32 * number).bitwiseAND((1 << _CODE_BITS) - 1)
+        word, flips = F.col("word"), _constant(_flips_by_syndrome(1 + threshold))
+        return (
+            hashed.withColumn("word", bits + (number << _CODE_BITS))
+            .withColumn("flips", flips[_syndrome(word)])
+            .withColumn("home", word.bitwiseXOR(F.col("flips")[0]))
+        )
+
+    thresholds = enumerate([max_distance // 2, (max_distance - 1) // 2])
+    return union_all(half(number, threshold) for number, threshold in thresholds if threshold >= 0)
+
+
+def _visits(halves: DataFrame) -> DataFrame:
+    """A row for every `anchor` that a `fingerprint` visits; `at_home` marks its own.
+
+    Two close fingerprints would meet at both their homes. Once is enough, so a fingerprint leaves
+    out the anchors that are numbered below its home.
+    """
     return (
-        hashed.withColumn("word", bits + (half << _CODE_BITS))
-        .withColumn("syndrome", _syndrome(word))
-        .withColumn("home", word.bitwiseXOR(to_anchors[0]))
-        .withColumn("flips", F.explode(to_anchors))
-        .withColumn("anchor", word.bitwiseXOR(flips))
+        halves.withColumn("flip", F.explode("flips"))
+        .withColumn("anchor", F.col("word").bitwiseXOR(F.col("flip")))
         .where(F.col("anchor") >= F.col("home"))
         .select("anchor", "fingerprint", (F.col("anchor") == F.col("home")).alias("at_home"))
     )
 
 
+def _crowded_anchors(halves: DataFrame, tile_side: int) -> DataFrame:
+    """The `rows` and `columns` of tiles for each anchor that needs more than one.
+
+    Only the visits from crowded homes have to be counted. An anchor is in reach of a fixed number
+    of homes, so all the others together send it a bounded number of visitors.
+    """
+    homes = halves.groupBy("home").count().where(F.col("count") > tile_side).select("home")
+    return (
+        _visits(halves.join(broadcast_if_small(homes), "home", "left_semi"))
+        .groupBy("anchor")
+        .agg(
+            F.greatest(F.ceil(F.count_if("at_home") / tile_side), F.lit(1)).alias("rows"),
+            F.ceil(F.count("*") / tile_side).alias("columns"),
+        )
+        .where(F.col("columns") > 1)
+    )
+
+
 def _syndrome(word: Column) -> Column:
     """The XOR of the places, counted from 1, of a word's set bits. Anchors have the syndrome 0."""
 
@@ -206,16 +218,28 @@ def _constant(table: list[list[int]]) -> Column:
     return F.expr(f"array({', '.join(rows)})")
 
 
-def _compare_tiles(tiles: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    for batch in tiles:
-        sides = [batches.values_of(batch[name]) for name in ("residents", "visitors")]
-        residents, visitors = (np.split(values, offsets[1:-1]) for values, offsets in sides)
-        links, gathered = [], 0
-        for number, (here, guests) in enumerate(zip(residents, visitors, strict=True), 1):
-            distances = np.bitwise_count((here[:, None] ^ guests).view(np.uint64))
-            left, right = np.nonzero(distances <= max_distance)
-            links.append(np.stack([here[left], guests[right]]))
-            gathered += len(left)
-            if gathered >= _LINK_BUFFER or number == len(residents):
-                yield pa.record_batch(list(spanning_stars(*np.hstack(links))), names=["a", "b"])
-                links, gathered = [], 0
+def _compare_tiles(rows: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    links, gathered = [np.empty((2, 0), np.int64)], 0
+    for residents, visitors in _occupied_tiles(rows):
+        at_once = _COMPARISONS // len(residents) + 1
+        for first in range(0, len(visitors), at_once):
+            differences = residents[:, None] ^ visitors[first : first + at_once]
+            here, there = np.nonzero(np.bitwise_count(differences.view(np.uint64)) <= max_distance)
+            links.append(np.stack([residents[here], visitors[first + there]]))
+            if (gathered := gathered + len(here) + 1) >= _LINK_BUFFER:
+                yield _stars(links)
+                links, gathered = links[:1], 0
+    yield _stars(links)
+
+
+def _stars(links: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch(list(spanning_stars(*np.hstack(links))), names=["a", "b"])
+
+
+def _occupied_tiles(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From rows sorted by tile, the residents and the visitors of each tile that has residents."""
+    for table in batches.whole_groups(rows, "tile"):
+        tiles, prints, visiting = (column.to_numpy() for column in table.columns)
+        occupied = np.unique(tiles[~visiting])
+        for start, end in zip(*np.searchsorted(tiles, [occupied, occupied + 1]), strict=True):
+            yield prints[start:end][~visiting[start:end]], prints[start:end][visiting[start:end]]
