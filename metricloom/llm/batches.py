@@ -21,8 +21,9 @@ TextKernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
 def ids_and_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """Only `doc_id`, `more` and `text`, with an empty text in place of a null one."""
-    return docs.select(F.col("doc_id").cast("long"), *more, text_or_empty("text").alias("text"))
+    """Only `doc_id`, `more` and `text`, which is never null and has U+FFFD for invalid bytes."""
+    text = F.make_valid_utf8(text_or_empty("text"))
+    return docs.select(F.col("doc_id").cast("long"), *more, text.alias("text"))
 
 
 def map_texts(docs: DataFrame, schema: str, kernel: TextKernel, *more: Column | str) -> DataFrame:

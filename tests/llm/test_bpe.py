@@ -61,6 +61,12 @@ def test_ids_that_stand_for_nothing_decode_to_null(spark):
     assert decoded == dict(enumerate([b"hi", b"", None, None, None, None, b"\xc3"]))
 
 
+def test_invalid_bytes_are_encoded_as_replacement_characters(spark):
+    # The text is corrupted on purpose, for this test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS string) AS text")
+    assert bytes(bpe.encode(docs, BYTES).first().token_ids) == "a\ufffd".encode()
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert bpe.decode(bpe.encode(documents(spark, []), BYTES), BYTES).collect() == []
 
