@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.expressions import text_or_empty
 from metricloom.llm.joins import MAX_BROADCAST_ROWS, broadcast_if_small, document_key
+from metricloom.sources.storage import materialize
 
 # Words are compared in lower case and without the punctuation around them.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# The Bloom filter has at most 2^22 cells of 64 bits. At 20 million seeds, 1 in 70 others passes.
+_FILTER_CELL_BITS = 22
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -72,7 +76,8 @@ def find_overlaps(
     columns are ignored.
 
     Up to `max_broadcast_seeds`, the benchmark is broadcast and only overlaps are shuffled. Beyond
-    that, the seeds of both sides are joined through a shuffle, with the same result.
+    that, a Bloom filter of its seeds is, and those that pass it are joined through a shuffle. The
+    result is the same.
     """
     items = _seeds(benchmark.select("item_id", "text").distinct(), F.col("item_id"), rule).select(
         "seed",
@@ -81,9 +86,11 @@ def find_overlaps(
         F.col("size").alias("item_size"),
         F.col("context").alias("item_context"),
     )
-    hits = _seeds(docs, document_key(docs), rule).join(
-        broadcast_if_small(items, max_broadcast_seeds), "seed"
-    )
+    items, seeds = materialize(items), _seeds(docs, document_key(docs), rule)
+    if items.count() <= max_broadcast_seeds:
+        hits = seeds.join(F.broadcast(items), "seed")
+    else:
+        hits = _possibly_among(seeds, items).join(items, "seed")
     overlaps = F.inline(_verified_windows(rule))
     return hits.select(F.col("key").alias("document"), "item_id", overlaps).distinct()
 
@@ -140,6 +147,19 @@ def _seeds(texts: DataFrame, key: Column, rule: OverlapRule) -> DataFrame:
     )
 
 
+def _possibly_among(seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """All `seeds` that the items have, and few others. Each sets three bits in one of the cells."""
+    seed, bits = F.col("seed"), F.col("bits")
+    cell = F.shiftrightunsigned(seed, 64 - _FILTER_CELL_BITS)
+    places = (F.shiftright(seed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    own = first.bitwiseOR(second).bitwiseOR(third)
+    cells = items.groupBy(cell.alias("cell")).agg(F.bit_or(own).alias("bits"))
+    passes = (cell == F.col("cell")) & (bits.bitwiseAND(own) == own)
+    return seeds.join(F.broadcast(cells), passes, "left_semi")
+
+
 def _context_start(at: Column, rule: OverlapRule) -> Column:
     return F.greatest(at - rule.margin, F.lit(0))
 
