@@ -11,7 +11,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,16 +19,14 @@ from tokenizers import Tokenizer
 
 from metricloom.llm import batches, pfor
 from metricloom.llm.joins import portion_count
+from metricloom.llm.tokenizing import text_encoder
+from metricloom.operators.groups import spread
 
 _MANIFEST = "task long, part long, file string, n_documents long, n_tokens long"
 
-# A task tokenizes about this much text, a chunk at a time, and remembers up to this many words.
+# A task tokenizes about this much text, a chunk at a time.
 _TASK_BYTES = 64 << 20
-_CHUNK_BYTES = 6 << 20
-_KNOWN_WORDS = 2_000_000
-
-# A tokenizer that gives this text the ids of its words, one by one, drops white space.
-_PROBE = " One  probe,\tof\r\nit's 12 34 - (café)\x0b\x0cwords. \n"
+_CHUNK_BYTES = 4 << 20
 
 
 def write_token_files(
@@ -52,16 +49,20 @@ def write_token_files(
     """
     docs = batches.ids_and_texts(docs)
     address = _address(docs.sparkSession, folder)
-    definition, by_word = tokenizer.to_str(), _drops_white_space(tokenizer)
-    plain_special_tokens = tokenizer.encode_special_tokens
+    definition, plain_special_tokens = tokenizer.to_str(), tokenizer.encode_special_tokens
+
+    def tokenize(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        own = Tokenizer.from_str(definition)
+        own.encode_special_tokens = plain_special_tokens
+        encode = text_encoder(own)
+        for chunk in batches.text_chunks(rows, _CHUNK_BYTES):
+            yield _records(chunk["doc_id"], encode(chunk["text"]), end_id)
 
     def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(address)
         files.create_dir(root)
         task = TaskContext.get().partitionId()
-        encoder = _Encoder(definition, plain_special_tokens, by_word)
-        chunks = (encoder.encode(c, end_id) for c in batches.text_chunks(rows, _CHUNK_BYTES))
-        for part, (documents, ids) in enumerate(_fill_files(chunks, file_tokens)):
+        for part, (documents, ids) in enumerate(_fill_files(tokenize(rows), file_tokens)):
             name = f"tokens-{task:06}-{part:04}-{uuid.uuid4().hex}.pfor"
             with files.open_output_stream(f"{root}/{name}") as file:
                 file.write(pfor.encode(documents, ids, percentile))
@@ -91,10 +92,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             with files.open_input_file(f"{root}/{entry['file']}") as file:
                 yield from _documents(pfor.Reader(file.read_at), entry["start"])
 
-    manifest = read_manifest(spark, folder).select("file", "start")
-    return manifest.repartition(max(manifest.count(), 1), "file").mapInArrow(
-        read, "doc_id long, start long, token_ids array<int>"
-    )
+    manifest = spread(read_manifest(spark, folder).select("file", "start"), "file")
+    return manifest.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
 
 
 def _address(spark: SparkSession, folder: str) -> str:
@@ -104,50 +103,14 @@ def _address(spark: SparkSession, folder: str) -> str:
     return qualified.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    whole, *words = tokenizer.encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
-    return whole.ids == [token for word in words for token in word.ids]
-
-
-class _Encoder:
-    """A task's tokenizer. If it drops white space, it sees each distinct word only once."""
-
-    def __init__(self, definition: str, plain_special_tokens: bool, by_word: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = plain_special_tokens
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, rows: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows as `pfor.DOCUMENT` records, and their ids laid end to end."""
-        tokenize = self._tokenize_by_word if self._by_word else self._tokenize
-        ids, offsets = batches.values_of(tokenize(rows["text"].cast(pa.string())))
-        documents = np.empty(len(rows), pfor.DOCUMENT)
-        documents["doc_id"] = rows["doc_id"].fill_null(0).to_numpy()
-        documents["has_id"] = rows["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-        documents["n_tokens"] = np.diff(offsets) + 1
-        return documents, np.insert(ids, offsets[1:], end_id)
-
-    def _tokenize_by_word(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        all_words = pa.concat_arrays([self._words, words.dictionary]).dictionary_encode()
-        new_ids = self._tokenize(all_words.dictionary[len(self._words) :])
-        word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        ids = word_ids.take(all_words.indices[len(self._words) :]).take(words.indices)
-        self._words, self._word_ids = all_words.dictionary[:_KNOWN_WORDS], word_ids[:_KNOWN_WORDS]
-        return batches.concatenate_lists(ids, batches.list_offsets(split))
-
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for text in texts.to_numpy(zero_copy_only=False):
-            encoding = self._tokenizer.encode(text, add_special_tokens=False)
-            ids += encoding.ids
-            sizes.append(len(encoding))
-        return batches.list_array(np.array(ids, np.uint32), batches.offsets_of(sizes))
+def _records(doc_ids: pa.Array, token_ids: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Documents as `pfor.DOCUMENT` records, and their ids laid end to end."""
+    ids, offsets = batches.values_of(token_ids)
+    documents = np.empty(len(doc_ids), pfor.DOCUMENT)
+    documents["doc_id"] = doc_ids.fill_null(0).to_numpy()
+    documents["has_id"] = doc_ids.is_valid().to_numpy(zero_copy_only=False)
+    documents["n_tokens"] = np.diff(offsets) + 1
+    return documents, np.insert(ids, offsets[1:], end_id)
 
 
 def _fill_files(

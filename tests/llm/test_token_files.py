@@ -3,6 +3,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,15 +12,22 @@ from tokenizers import Tokenizer
 
 from metricloom.llm import jobs, pfor
 from metricloom.llm.token_files import read_manifest, read_token_files, write_token_files
+from metricloom.llm.tokenizing import text_encoder
 from tests.llm.support import bag, documents, odd_documents, prose, stored
 
 NO_DOCUMENTS = np.empty(0, pfor.DOCUMENT)
+AWKWARD_PIECES = [*" \n.,!'sJßÿÉµİ\u030c\u00a0\x1c", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def load(name=jobs.TOKENIZER_FILE):
     return Tokenizer.from_file(jobs.vocabulary_path(name))
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer():
+    return load(), text_encoder(load())
+
+
 def ids_of(tokenizer, text):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
@@ -88,6 +96,14 @@ def test_odd_rows_form_one_stream_across_files(spark, tmp_path, vocabulary):
     assert read_manifest(spark, folder).count() > 8
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES) | st.text(max_size=2)).map("".join)))
+def test_going_by_words_gives_the_ids_of_whole_texts(word_tokenizer, texts):
+    tokenizer, encode = word_tokenizer
+    ids = encode(pa.array(texts, pa.string())).to_pylist()
+    assert ids == [ids_of(tokenizer, text)[:-1] for text in texts]
+
+
 def test_files_of_a_lost_attempt_are_ignored_and_a_finished_folder_is_kept(spark, output):
     docs = documents(spark, [(n, prose(n, 10)) for n in range(3)])
     Path(output).mkdir()
