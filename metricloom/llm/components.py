@@ -1,25 +1,31 @@
 """Connected components of a graph whose nodes are 64-bit integers."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.operators.groups import with_group_minimum
+from metricloom.llm.joins import Lookup
 from metricloom.sources.storage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links `(a, b)`: every `node` that is not the least of its component, and that `root`.
 
-    Large-star and small-star steps alternate (Kiveris et al., 2014) until only stars are left,
-    which takes a logarithmic number of steps in practice. Links never become more. Each step is
-    checkpointed, and the neighbours of a hub never meet in one task.
+    In every step, a node takes its least neighbour as its parent and moves up to its grandparent,
+    and all other edges move to the parents of their ends (Liu and Tarjan, 2019). After a number of
+    steps that is logarithmic in practice, only stars are left. Edges never become more, each step
+    is checkpointed, and the neighbours of a hub never meet in one task.
     """
-    downward = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")]
-    edges = materialize(links.where(F.col("a") != F.col("b")).select(*downward).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    node, root, parent = F.col("node"), F.col("root"), F.col("parent")
+    edges = materialize(_downward(links, F.col("a"), F.col("b"), F.lit(True)))
+    while edges.where("moved").count():
+        parents = Lookup(edges.groupBy(node).agg(F.min(root)))
+        edges = parents.add("parent", edges, "node", salt_by="root")
+        edges = parents.add("above_root", edges, "root", salt_by="node")
+        one_end = F.when(root == parent, node).otherwise(parent)
+        moved = (root != parent) | F.col("above_root").isNotNull()
+        edges = materialize(_downward(edges, one_end, F.coalesce("above_root", root), moved))
+    return edges.select(node, root).distinct()
 
 
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,27 +42,7 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[leaves], nodes[roots[leaves]]
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang the larger neighbours of every node on the least of it and its neighbours."""
-    around = with_group_minimum(_both_ways(edges), ["hub"], "other", "least", row_id="other")
-    return around.where(F.col("other") > F.col("hub")).select(
-        F.col("other").alias("node"), F.least("least", "hub").alias("root")
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang every node and its smaller neighbours on the least of them."""
-    below = with_group_minimum(edges.distinct(), ["node"], "root", "least", row_id="root")
-    leaf = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return below.select(leaf.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """True if no node that has a smaller neighbour has any other."""
-    inner = F.min("other") < F.least(F.col("hub"), F.max("other"))
-    hubs = _both_ways(edges).groupBy("hub").agg(inner.alias("is_inner"))
-    return hubs.where("is_inner").count() == 0
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("hub", "other"))
+def _downward(rows: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
+    """Edges from the larger end to the smaller, without loops."""
+    ends = F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
+    return rows.where(a != b).select(*ends, moved.alias("moved"))

@@ -27,11 +27,25 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left-join `table`, which has one row per `key`, to rows of which many may share a key."""
-    salted = rows.withColumn("_salt", shard_of(row_id))
-    wanted = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
+class Lookup:
+    """A table of `(key, value)` with unique keys, for rows of which very many may share a key."""
+
+    def __init__(self, table: DataFrame):
+        self._table = materialize(table)
+        self._is_small = self._table.count() <= MAX_BROADCAST_ROWS
+
+    def add(self, name: str, rows: DataFrame, key: str, salt_by: str) -> DataFrame:
+        """Add the column `name`: the value for each row's `key`, or null.
+
+        If the table is too large to broadcast, the rows of a key are dealt out by `salt_by`, and
+        its value goes to each of their shares.
+        """
+        table = self._table.toDF(key, name)
+        if self._is_small:
+            return rows.join(F.broadcast(table), key, "left")
+        salted = rows.withColumn("_salt", shard_of(salt_by))
+        wanted = salted.select(key, "_salt").distinct().join(table, key)
+        return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
 
 
 def portion_count(docs: DataFrame, portion_bytes: int) -> int:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from metricloom.llm import batches
 from metricloom.llm.components import connected_components, spanning_stars
-from metricloom.llm.joins import broadcast_if_small, document_key, salted_lookup
+from metricloom.llm.joins import Lookup, broadcast_if_small, document_key
 from metricloom.operators.groups import spread, union_all
 from metricloom.sources.storage import materialize
 
@@ -135,14 +135,20 @@ def hamming_links(
 def _with_least_of_group(hashed: DataFrame, column: str, max_distance: int) -> DataFrame:
     """Add `least`, the smallest `column` among the rows whose fingerprints are connected."""
     hashed = materialize(hashed)
-    distinct = hashed.groupBy("fingerprint").agg(F.min(column).alias("own"))
+    distinct = materialize(
+        hashed.groupBy("fingerprint").agg(F.min(column).alias("own"), F.count("*").alias("copies"))
+    )
     leaves = connected_components(hamming_links(distinct, max_distance))
-
     members = distinct.join(leaves.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
-    minima = members.groupBy("root").agg(F.min("own").alias("least"))
-    by_fingerprint = salted_lookup(members, minima, "root", "fingerprint").drop("root", "own")
-    return salted_lookup(hashed, by_fingerprint, "fingerprint", column)
+
+    # Most rows are alone in their group, and need no entry in either lookup.
+    groups = members.groupBy("root").agg(F.min("own"), F.sum("copies").alias("size"))
+    by_root = Lookup(groups.where(F.col("size") > 1).drop("size"))
+    members = by_root.add("least", members, "root", salt_by="fingerprint")
+    by_fingerprint = Lookup(members.select("fingerprint", "least").dropna())
+    labelled = by_fingerprint.add("least", hashed, "fingerprint", salt_by=column)
+    return labelled.withColumn("least", F.coalesce("least", column))
 
 
 def _halves(hashed: DataFrame, max_distance: int) -> DataFrame:

@@ -5,11 +5,16 @@ import numpy as np
 import pytest
 import xxhash
 
-from metricloom.llm import jobs, simhash
+from metricloom.llm import jobs, joins, simhash
 from metricloom.llm.components import connected_components
 from tests.llm.support import bag, documents, odd_documents, prose, stored, table
 
 
+@pytest.fixture(params=[joins.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
+def either_lookup(request, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", request.param)
+
+
 def fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, bool(words)))]
@@ -54,7 +59,7 @@ def test_the_job_matches_brute_force(spark, sample_source):
     )
 
 
-def test_odd_rows_match_brute_force(spark):
+def test_odd_rows_match_brute_force(spark, either_lookup):
     rows = odd_documents()
     expected = [(doc_id, signed(value), first) for doc_id, value, first in brute_force(rows)]
     assert bag(simhash.near_duplicate_groups(documents(spark, rows))) == bag(expected)
@@ -79,7 +84,7 @@ def test_a_crowd_of_near_copies_gives_stars_and_not_pairs(spark):
     assert len(prints) - 1 <= links.count() < 20 * len(prints)
 
 
-def test_long_chains_and_hubs_become_stars(spark):
+def test_long_chains_and_hubs_become_stars(spark, either_lookup):
     chain = random.Random(1).sample(range(-150, 150), 300)
     links = [*pairwise(chain), *((5000, n) for n in range(1000, 1500)), (7, 7), (9000, 9000)]
     roots = connected_components(table(spark, "a long, b long", links))
