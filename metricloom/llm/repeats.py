@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from metricloom.llm import batches
@@ -68,20 +68,24 @@ def remove_repeats(
     blocks = portion_count(docs, block_bytes)
     search = _Search(min_bytes, Triggers.inside_every(min_bytes), blocks, max(hot_count, 2))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
-    by_block = docs.withColumn("block", block).groupBy("block")
 
+    def per(number: str, rows: DataFrame) -> GroupedData:
+        """Exactly one task for each block or shard, whatever the session's shuffle settings."""
+        return rows.repartitionById(blocks, number).groupBy(number)
+
+    by_block = per("block", docs.withColumn("block", block))
     census = by_block.applyInArrow(lambda rows: _Block(rows, search).census(), _CENSUS)
-    statuses = census.groupBy("shard").applyInArrow(
+    statuses = per("shard", census).applyInArrow(
         lambda parcels: _classify_triggers(parcels, search), _STATUSES
     )
-    excerpts = by_block.cogroup(statuses.groupBy("block")).applyInArrow(
+    excerpts = by_block.cogroup(per("block", statuses)).applyInArrow(
         lambda rows, answers: _Block(rows, search).excerpts(answers), _EXCERPTS
     )
-    verdicts = excerpts.groupBy("shard").applyInArrow(
+    verdicts = per("shard", excerpts).applyInArrow(
         lambda parcels: _judge_windows(parcels, search), _VERDICTS
     )
     all_answers = statuses.unionByName(verdicts, allowMissingColumns=True)
-    return by_block.cogroup(all_answers.groupBy("block")).applyInArrow(
+    return by_block.cogroup(per("block", all_answers)).applyInArrow(
         lambda rows, answers: _Block(rows, search).cut(answers), _RESULT
     )
 

@@ -12,6 +12,7 @@ from metricloom.llm import batches, jobs
 from metricloom.llm.prefix_free import Triggers, suffix_order
 from metricloom.llm.repeats import remove_repeats
 from tests.llm.support import bag, documents, odd_documents, prose, stored
+from tests.support import executed_nodes, scans
 
 PIECES = [b"a", b"b", b"\0", b"ab", b"aaaaaaa", b"abracadabra", b"the quick brown fox "]
 REPETITIVE_TEXT = st.lists(st.sampled_from(PIECES), max_size=20).map(b"".join)
@@ -82,6 +83,10 @@ def test_blocks_and_hot_triggers_do_not_change_the_result(spark, length, layout)
     assert bag(result) == bag(brute_force(rows, length))
 
 
+def test_the_texts_are_scanned_and_shuffled_once_for_all_three_passes(spark, sample_source):
+    assert len(scans(executed_nodes(jobs.repeated_passages(spark, sample_source)))) == 1
+
+
 def test_odd_rows_match_brute_force(spark):
     rows = [*odd_documents(), (20, "a" * 60), (21, prose(6, 40_000)[1000:9000])]
     assert bag(remove_repeats(documents(spark, rows))) == bag(brute_force(rows))
