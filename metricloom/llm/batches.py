@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,13 +15,29 @@ from metricloom.llm.expressions import text_or_empty
 
 # Texts are handled in chunks of about this many bytes, which bounds a task's working memory.
 CHUNK_BYTES = 2 << 20
+_ROW_BYTES = 12
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes a chunk of texts. Gives the new columns, each with one value per text.
 TextKernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a chunk at a time, unless the session sets its own size.
+
+    By default a batch is up to 64 MB, and both sides keep buffers of several times that. The
+    setting is read when a plan runs, so it stays on the session. It changes no result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES)
+
+
 def ids_and_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """Only `doc_id`, `more` and `text`, which is never null and has U+FFFD for invalid bytes."""
+    """The input of a Python task: `doc_id`, `more` and `text`.
+
+    A null text becomes empty, and invalid bytes become U+FFFD.
+    """
+    use_small_batches(docs.sparkSession)
     text = F.make_valid_utf8(text_or_empty("text"))
     return docs.select(F.col("doc_id").cast("long"), *more, text.alias("text"))
 
@@ -43,9 +59,17 @@ def text_chunks(
     batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `chunk_bytes` of text. No text is ever cut."""
+    waiting, size = [], 0
     for batch in batches:
-        for rows in slices_of(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
-            yield batch[rows]
+        sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
+        for rows in slices_of(sizes, chunk_bytes):
+            waiting.append(batch[rows])
+            size += sizes[rows].sum()
+            if size > 0.75 * chunk_bytes:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

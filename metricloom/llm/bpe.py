@@ -43,8 +43,6 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     A null or empty text gives an empty array, and a text of any length is encoded whole. Repeated
     rows and null ids pass through; other columns are not returned.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     return batches.map_texts(docs, "token_ids array<int>", _Encoder(ranks, pattern).encode)
 
 
@@ -64,6 +62,14 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", to_bytes("token_ids"))
 
 
+def encode_and_decode(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """The result of `decode(encode(docs))`, from one Python worker per task instead of two."""
+    schema = "token_ids array<int>, decoded binary"
+    return batches.map_texts(docs, schema, _Encoder(ranks, pattern).encode_and_decode)
+
+
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
     """The token of every id: null for an unused one, and for one past the last."""
     tokens = {rank: token for token, rank in ranks.items()}
@@ -119,6 +125,8 @@ class _PairTable:
 
 class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._pattern = regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
@@ -132,6 +140,10 @@ class _Encoder:
         ids = self._encode_pieces(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
         return [batches.concatenate_lists(ids, batches.offsets_of(list(map(len, split))))]
 
+    def encode_and_decode(self, texts: pa.Array) -> list[pa.Array]:
+        (ids,) = self.encode(texts)
+        return [ids, _decode(ids, self._tokens)]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """A list of ids per piece. Each starts as its bytes' ids and shrinks where it lies."""
         data, offsets = batches.bytes_of(pieces)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.llm.batches import use_small_batches
 from metricloom.llm.expressions import SPACES, bind, once, text_or_empty, total
 
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -128,6 +129,7 @@ def _any_of(phrases: tuple[str, ...]) -> str:
 
 
 def _assess(docs: DataFrame, row: Column, rules: QualityRules) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     text = text_or_empty("text")
     n_words, lost_chars = F.col("counts.n_words"), F.col("lines.lost_chars")
     repetitive = 100 * F.col("counts.n_repeat_words") > rules.max_repeat_percent * n_words

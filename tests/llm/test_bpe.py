@@ -33,8 +33,9 @@ def test_the_job_digests_what_tiktoken_gives(spark, sample_source, ranks):
 
 def test_odd_rows_encode_like_tiktoken_and_decode_to_their_bytes(spark, ranks):
     encode, rows = library_encoder(ranks), odd_documents()
-    result = bpe.decode(bpe.encode(documents(spark, rows), ranks), ranks)
-    assert bag(result) == bag((n, encode(text or ""), (text or "").encode()) for n, text in rows)
+    expected = bag((n, encode(text or ""), (text or "").encode()) for n, text in rows)
+    assert bag(bpe.decode(bpe.encode(documents(spark, rows), ranks), ranks)) == expected
+    assert bag(bpe.encode_and_decode(documents(spark, rows), ranks)) == expected
 
 
 def test_matrices_and_heap_follow_ranks_in_any_order(spark):
