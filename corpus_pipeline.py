@@ -44,13 +44,17 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: `doc_id`, `token_ids`, their count, and digests of them and of what they decode to.
+    """Per row: `doc_id`, `n_tokens`, `token_ids`, and a digest of what they decode to.
 
     A null text has no tokens. Other columns are dropped.
     """
     ranks = bpe.read_ranks(jobs.vocabulary_path(jobs.RANK_FILE))
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
-    return decoded.select("doc_id", *jobs.round_trip_digests(), "token_ids")
+    return bpe.encode_and_decode(docs, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
