@@ -8,8 +8,7 @@ compared; the operators return the results themselves.
 
 import hashlib
 import os
-import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -71,16 +70,12 @@ def bpe_round_trip(
     """Encode every document with byte-level BPE, decode it again, and digest both results."""
     ranks = bpe.read_ranks(vocabulary_path(RANK_FILE, tokenizer_dir))
     encoded = bpe.encode(open_table(spark, source, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select("doc_id", *round_trip_digests())
-
-
-def round_trip_digests() -> list[Column]:
-    """The number of `token_ids`, and the SHA-256 of them and of the `decoded` bytes."""
-    return [
+    return bpe.decode(encoded, ranks).select(
+        "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        F.arrow_udf(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    ]
+    )
 
 
 def token_file_export(
@@ -95,11 +90,11 @@ def token_file_export(
     folder = f"{output_folder(spark, output, 'token_file_export')}/tokens"
     tokenizer = Tokenizer.from_file(vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
     token_files.write_token_files(open_table(spark, source, "documents"), folder, tokenizer, end_id)
-    return token_files.read_token_files(spark, folder).select(
+    return token_files.read_token_files(spark, folder, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_ids(zlib.crc32, "long").alias("ids_crc32"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 
@@ -182,16 +177,12 @@ def quality_report(spark: SparkSession, source: str) -> DataFrame:
     return quality.assess_quality(open_table(spark, source, "documents")).drop("clean_text")
 
 
-def _digest_ids(digest: Callable[[memoryview], object], result_type: str) -> Column:
-    """`digest` of `token_ids` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        ids, offsets = batches.values_of(lists)
-        data = memoryview(ids.astype("<i4", copy=False))
-        return pa.array([digest(data[start:end]) for start, end in pairwise(offsets.tolist())])
-
-    return digest_ids("token_ids")
+def _sha256_of_ids(lists: pa.Array) -> pa.Array:
+    """The digest of each list as little-endian 32-bit integers."""
+    ids, offsets = batches.values_of(lists)
+    data = memoryview(ids.astype("<i4", copy=False))
+    digests = [hashlib.sha256(data[a:b]).hexdigest() for a, b in pairwise(offsets.tolist())]
+    return pa.array(digests, pa.string())
 
 
 def _literal_table(spark: SparkSession, rows: Sequence[tuple], *columns: str) -> DataFrame:

@@ -23,6 +23,9 @@ from metricloom.llm import batches
 BLOCK_IDS = 256
 MAGIC = b"PFORIDS1"
 
+# Up to here, every start fits the 32 bits that the index has for it.
+MAX_IDS = 1_000_000_000
+
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("has_id", "?")])
 
 _HEADER = np.dtype([("magic", "S8"), ("documents", "<u8"), ("ids", "<u8"), ("high_bytes", "<u8")])
@@ -31,7 +34,7 @@ _BLOCK = np.dtype([("minimum", "<u4"), ("packed_at", "<u4"), ("exceptions_at", "
 # A block's width is its packed size divided by this.
 _BYTES_PER_BIT = BLOCK_IDS // 8
 
-# Blocks are packed this many at a time, since every bit takes a byte on the way.
+# Blocks are encoded this many at a time, since every bit takes a byte on the way.
 _BATCH_BLOCKS = 4096
 
 
@@ -39,29 +42,20 @@ def encode(documents: np.ndarray, ids: np.ndarray, percentile: float = 90) -> by
     """The file for `DOCUMENT` records and their unsigned 32-bit ids, laid end to end."""
     if not 0 < percentile <= 100:
         raise ValueError(f"the percentile must lie above 0 and up to 100, not {percentile}")
-    padded = np.pad(ids.astype("<u4"), (0, -len(ids) % BLOCK_IDS), "edge")
-    blocks = padded.reshape(-1, BLOCK_IDS)
-    minima = blocks.min(axis=1)
-    blocks -= minima[:, None]
-
-    place = math.ceil(BLOCK_IDS * percentile / 100) - 1
-    widths = np.frexp(np.partition(blocks, place, axis=1)[:, place])[1].astype(np.uint32)
-    high = blocks >> widths[:, None]
-    outlier_blocks, places = np.nonzero(high)
-    high = high[outlier_blocks, places]
+    if len(ids) > MAX_IDS:
+        raise ValueError(f"a file holds at most {MAX_IDS} ids, not {len(ids)}")
+    step = _BATCH_BLOCKS * BLOCK_IDS
+    parts = [_encode_blocks(ids[at : at + step], percentile) for at in range(0, len(ids) + 1, step)]
+    minima, widths, outliers, packed, places, high = map(np.concatenate, zip(*parts, strict=True))
     high = high.astype(np.min_scalar_type(high.max(initial=0)).newbyteorder("<"))
 
-    index = np.zeros(len(blocks) + 1, _BLOCK)
+    index = np.zeros(len(minima) + 1, _BLOCK)
     index["minimum"][:-1] = minima
     index["packed_at"] = batches.offsets_of(widths * _BYTES_PER_BIT)
-    index["exceptions_at"] = np.searchsorted(outlier_blocks, np.arange(len(index)))
+    index["exceptions_at"] = batches.offsets_of(outliers)
 
     header = np.array([(MAGIC, len(documents), len(ids), high.itemsize)], _HEADER)
-    packed = [
-        _pack(blocks[first : first + _BATCH_BLOCKS], widths[first : first + _BATCH_BLOCKS])
-        for first in range(0, len(blocks), _BATCH_BLOCKS)
-    ]
-    sections = [header, documents, index, *packed, places.astype(np.uint8), high]
+    sections = [header, documents, index, packed, places, high]
     return b"".join(section.tobytes() for section in sections)
 
 
@@ -107,6 +101,20 @@ class Reader:
         return np.frombuffer(data, item)
 
 
+def _encode_blocks(ids: np.ndarray, percentile: float) -> tuple[np.ndarray, ...]:
+    """Each block's minimum, width and number of outliers; the packed ids; the exception lists."""
+    blocks = np.pad(ids.astype("<u4"), (0, -len(ids) % BLOCK_IDS), "edge").reshape(-1, BLOCK_IDS)
+    minima = blocks.min(axis=1)
+    blocks -= minima[:, None]
+
+    rank = math.ceil(BLOCK_IDS * percentile / 100) - 1
+    widths = np.frexp(np.partition(blocks, rank, axis=1)[:, rank])[1].astype(np.uint32)
+    high = blocks >> widths[:, None]
+    is_outlier = high > 0
+    places = np.nonzero(is_outlier)[1].astype(np.uint8)
+    return minima, widths, is_outlier.sum(axis=1), _pack(blocks, widths), places, high[is_outlier]
+
+
 def _pack(blocks: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """The low `width` bits of every value, block after block."""
     starts = batches.offsets_of(widths)

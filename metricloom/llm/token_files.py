@@ -57,6 +57,7 @@ def write_token_files(
         encode = text_encoder(own)
         for chunk in batches.text_chunks(rows, _CHUNK_BYTES):
             yield _records(chunk["doc_id"], encode(chunk["text"]), end_id)
+            pa.default_memory_pool().release_unused()
 
     def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(address)
@@ -82,18 +83,22 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.withColumn("start", so_far - F.col("n_tokens"))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored document: `doc_id`, its `token_ids`, and their `start` in the whole stream."""
+def read_token_files(spark: SparkSession, folder: str, *, as_bytes: bool = False) -> DataFrame:
+    """Per stored document: `doc_id`, its `token_ids`, and their `start` in the whole stream.
+
+    The ids come as an array or, `as_bytes`, as little-endian unsigned 32-bit integers.
+    """
     address = _address(spark, folder)
 
     def read(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(address)
         for entry in chain.from_iterable(batch.to_pylist() for batch in entries):
             with files.open_input_file(f"{root}/{entry['file']}") as file:
-                yield from _documents(pfor.Reader(file.read_at), entry["start"])
+                yield from _documents(pfor.Reader(file.read_at), entry["start"], as_bytes)
 
     manifest = spread(read_manifest(spark, folder).select("file", "start"), "file")
-    return manifest.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    ids_type = "binary" if as_bytes else "array<int>"
+    return manifest.mapInArrow(read, f"doc_id long, start long, token_ids {ids_type}")
 
 
 def _address(spark: SparkSession, folder: str) -> str:
@@ -129,15 +134,19 @@ def _fill_files(
         yield documents, ids
 
 
-def _documents(reader: pfor.Reader, file_start: int) -> Iterator[pa.RecordBatch]:
+def _documents(reader: pfor.Reader, file_start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     offsets = batches.offsets_of(reader.documents["n_tokens"])
     for rows in batches.slices_of(reader.documents["n_tokens"], batches.CHUNK_BYTES // 4):
         documents, bounds = reader.documents[rows], offsets[rows.start : rows.stop + 1]
-        ids = reader.ids(bounds[0], bounds[-1]).view(np.int32)
+        ids, cuts = reader.ids(bounds[0], bounds[-1]), bounds - bounds[0]
+        if as_bytes:
+            token_ids = batches.binary_array(ids.view(np.uint8), 4 * cuts).cast(pa.binary())
+        else:
+            token_ids = batches.list_array(ids.view(np.int32), cuts)
         yield pa.record_batch(
             {
                 "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),
                 "start": file_start + bounds[:-1],
-                "token_ids": batches.list_array(ids, bounds - bounds[0]),
+                "token_ids": token_ids,
             }
         )
