@@ -76,8 +76,8 @@ def find_overlaps(
     columns are ignored.
 
     Up to `max_broadcast_seeds`, the benchmark is broadcast and only overlaps are shuffled. Beyond
-    that, a Bloom filter of its seeds is, and those that pass it are joined through a shuffle. The
-    result is the same.
+    that, only a Bloom filter of it is broadcast, and the documents' seeds that pass are joined
+    through a shuffle. The result is the same.
     """
     items = _seeds(benchmark.select("item_id", "text").distinct(), F.col("item_id"), rule).select(
         "seed",
