@@ -93,7 +93,8 @@ def query_tables(
     """
     session, settings = spark.newSession(), spark.conf.getAll
     for key, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        if session.conf.isModifiable(key) or not re.match(r"spark\.(?!sql\.catalog\.)", key):
+            session.conf.set(key, value)
     if source.startswith(CATALOG_PREFIX):
         session.sql("USE IDENTIFIER(:name)", {"name": source.removeprefix(CATALOG_PREFIX)})
     else:

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from metricloom.functions.dates import DateRange
 from metricloom.plans import activity, reports
 from metricloom.plans.warehouse import event_log_load, sql_extract
+from metricloom.session import build_session
 from metricloom.sources.catalog import DatedTable
 from metricloom.sources.tables import read_feed, read_messages
 from tests.support import (
@@ -99,6 +100,11 @@ def test_a_value_stays_a_value(spark, source_of):
     assert result.columns[0] == "who {1}" and rows_of(result) == [(1, "America/New_York")]
 
 
+def test_a_statement_runs_on_a_session_that_was_built_again(spark, empty_source):
+    rebuilt = build_session("metricloom tests", settings={"spark.executor.memory": "2g"})
+    assert sql_extract(rebuilt, empty_source).count() == 0
+
+
 def test_what_is_missing_is_named_and_never_taken_from_elsewhere(spark, empty_source, database):
     spark.range(1).write.saveAsTable(decoy := f"decoy_{database}")
     for source in (empty_source, f"catalog:{database}"):
