@@ -11,6 +11,9 @@ from metricloom.sources.storage import materialize
 # A table of narrow rows is broadcast up to this many rows, which is some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
 
+# A join key with more rows than this is dealt out to several tasks.
+SHARE_ROWS = 200_000
+
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a table of narrow rows once, and mark it for broadcast if it has few enough."""
@@ -18,6 +21,43 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
+def join_table(
+    rows: DataFrame, table: DataFrame, key: str, salt_by: str, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """An inner join that broadcasts a table of up to `max_rows`, and is salted for a larger one."""
+    table = materialize(table)
+    if table.count() <= max_rows:
+        return rows.join(F.broadcast(table), key)
+    return salted_join(rows, table, key, salt_by)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, salt_by: str, share_rows: int = SHARE_ROWS
+) -> DataFrame:
+    """An inner join through a shuffle, for `rows` of which very many may share a key.
+
+    The keys are counted first. The rows of a hot one are dealt out by `salt_by`, in shares of about
+    `share_rows`, and its rows of the table go to every share. The list of hot keys is broadcast, so
+    it holds only the hottest; any other key has a tiny part of the rows, and is joined whole.
+    """
+    shares = F.col("_shares")
+    hot = materialize(
+        rows.groupBy(key)
+        .agg(F.ceil(F.count("*") / share_rows).alias("_shares"))
+        .where(shares > 1)
+        .orderBy(shares.desc(), key)
+        .limit(MAX_BROADCAST_ROWS)
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.join(F.broadcast(hot), key, "left").fillna(1, ["_shares"])
+        return side.withColumn("_salt", salt).drop("_shares")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(salt_by), shares))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+
+
 def document_key(docs: DataFrame) -> Column:
     """A join key for documents.
 
