@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.expressions import text_or_empty
-from metricloom.llm.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from metricloom.llm.joins import MAX_BROADCAST_ROWS, Lookup, join_table
+from metricloom.sources.storage import materialize
 
 WILDCARD_PRIORITY, SITE_PRIORITY = 0, 1
 
@@ -63,13 +64,16 @@ def judge_urls(
     Without any, the rule is null and the verdict is `default`. A URL that is null or has no `://`
     has an empty host and path. Repeated rows and null ids pass through; other columns are ignored.
     Rules with a null host, pattern or verdict are left out.
+
+    Up to `max_broadcast_rules` are broadcast. A longer list is joined through a shuffle, in which
+    the URLs of a common token, such as `com`, go to many tasks. The result is the same.
     """
     urls = _parse(pages)
-    index = broadcast_if_small(index_rules(urls, rules, max_broadcast_rules), max_broadcast_rules)
+    index = index_rules(urls, rules, max_broadcast_rules)
+    tokens = urls.select("page", "target", F.explode(_tokens(F.col("target"))).alias("token"))
     precedence = F.struct("priority", F.length("rule"), F.col("verdict") == "block", "rule")
     winners = (
-        urls.select("page", "target", F.explode(_tokens(F.col("target"))).alias("token"))
-        .join(index, "token")
+        join_table(tokens, index, "token", salt_by="page", max_rows=max_broadcast_rules)
         .where(F.regexp_like("target", "regex"))
         .groupBy("page")
         .agg(F.max_by(F.struct("rule", "priority", "verdict"), precedence).alias("winner"))
@@ -83,16 +87,16 @@ def judge_urls(
 def index_rules(urls: DataFrame, rules: DataFrame, max_broadcast_rules: int) -> DataFrame:
     """The distinct rules, each with the `token` that the fewest `target`s of the URLs hold."""
     choices = rules.withColumn("token", F.explode(F.array_append("tokens", _ANY_URL)))
-    wanted = broadcast_if_small(choices.select("token").distinct(), max_broadcast_rules)
-    frequencies = (
-        urls.select(F.explode(_tokens(F.col("target"))).alias("token"))
-        .join(wanted, "token", "left_semi")
-        .groupBy("token")
-        .count()
-    )
+    tokens = urls.select(F.explode(_tokens(F.col("target"))).alias("token"))
+    wanted = materialize(choices.select("token").distinct())
+    if wanted.count() <= max_broadcast_rules:
+        frequencies = tokens.join(F.broadcast(wanted), "token").groupBy("token").count()
+    else:
+        frequencies = tokens.groupBy("token").count().join(wanted, "token")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return (
-        choices.join(frequencies, "token", "left")
+        Lookup(frequencies)
+        .add("count", choices, "token", salt_by="regex")
         .groupBy("rule", "verdict", "priority", "regex")
         .agg(F.min_by("token", rarity).alias("token"))
     )
