@@ -4,6 +4,9 @@ A seed is the hash of a few words picked by a fixed mask, so it survives a chang
 the mask skips. Seeds of documents are joined to seeds of the benchmark, and the words around each
 hit are then compared one by one. The masks are chosen so that no overlap within the tolerance can
 escape all of them. Everything runs in Spark SQL.
+
+A seed of the benchmark with the words around it is a *passage*. Documents are compared with the
+distinct passages, so an instruction that thousands of items begin with is verified once.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.expressions import text_or_empty
-from metricloom.llm.joins import MAX_BROADCAST_ROWS, broadcast_if_small, document_key
+from metricloom.llm.joins import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    document_key,
+    join_table,
+    salted_join,
+)
 from metricloom.sources.storage import materialize
 
 # Words are compared in lower case and without the punctuation around them.
@@ -75,46 +84,44 @@ def find_overlaps(
     is no evidence and matches nothing; nor do such documents. Repeated rows count once. Other
     columns are ignored.
 
+    This names every item that holds a quoted passage, for an audit of some documents. To judge a
+    corpus, use `flag_contaminated` or `drop_contaminated`, which do not list the items.
+
     Up to `max_broadcast_seeds`, the benchmark is broadcast and only overlaps are shuffled. Beyond
     that, only a Bloom filter of it is broadcast, and the documents' seeds that pass are joined
-    through a shuffle. The result is the same.
+    through a shuffle, with the common ones salted. The result is the same.
     """
-    items = _seeds(benchmark.select("item_id", "text").distinct(), F.col("item_id"), rule).select(
-        "seed",
-        F.col("key").alias("item_id"),
-        F.col("at").alias("item_at"),
-        F.col("size").alias("item_size"),
-        F.col("context").alias("item_context"),
+    items = _item_passages(benchmark, rule)
+    matches = _matches(docs, items, rule, max_broadcast_seeds)
+    holders = items.select("passage", "item_id", "item_at")
+    item_word = (F.col("item_at") - F.col("lead")).alias("item_word")
+    return (
+        join_table(matches, holders, "passage", salt_by="document", max_rows=max_broadcast_seeds)
+        .select("document", "item_id", "doc_word", item_word, "n_words", "n_substituted")
+        .distinct()
     )
-    items, seeds = materialize(items), _seeds(docs, document_key(docs), rule)
-    if items.count() <= max_broadcast_seeds:
-        hits = seeds.join(F.broadcast(items), "seed")
-    else:
-        hits = _possibly_among(seeds, items).join(items, "seed")
-    overlaps = F.inline(_verified_windows(rule))
-    return hits.select(F.col("key").alias("document"), "item_id", overlaps).distinct()
 
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """Per row: `doc_id`, `contaminated`, and how many items and windows it shares.
+    """Per row: `doc_id`, `contaminated`, `n_windows` and `first_item`.
 
-    Null and repeated ids are judged by their own texts; see `find_overlaps` for the rest.
+    `n_windows` counts the words of the text at which an overlap starts, and `first_item` is the
+    least `item_id` that it quotes, if any has one. Null and repeated ids are judged by their own
+    texts; see `find_overlaps` for the rest.
     """
     found = (
-        find_overlaps(docs, benchmark, rule)
-        .groupBy("document", "item_id")
-        .count()
+        _matches(docs, _item_passages(benchmark, rule), rule)
         .groupBy("document")
-        .agg(F.count("*").alias("n_items"), F.sum("count").alias("n_windows"))
+        .agg(F.count_distinct("doc_word").alias("n_windows"), F.min("item").alias("first_item"))
     )
     return (
         docs.select(document_key(docs).alias("document"))
         .join(broadcast_if_small(found), "document", "left")
-        .fillna(0, ["n_items", "n_windows"])
-        .withColumn("contaminated", F.col("n_items") > 0)
-        .select("document.doc_id", "contaminated", "n_items", "n_windows")
+        .fillna(0, ["n_windows"])
+        .withColumn("contaminated", F.col("n_windows") > 0)
+        .select("document.doc_id", "contaminated", "n_windows", "first_item")
     )
 
 
@@ -122,14 +129,42 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows, with all their columns, whose text has no overlap with the benchmark."""
-    found = broadcast_if_small(find_overlaps(docs, benchmark, rule).select("document").distinct())
+    matches = _matches(docs, _item_passages(benchmark, rule), rule)
+    found = broadcast_if_small(matches.select("document").distinct())
     return docs.join(found, document_key(docs) == found["document"], "left_anti")
 
 
+def _item_passages(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A row per seed of an item, with a `passage` id that does not depend on the item."""
+    return (
+        _seeds(benchmark.select("item_id", "text").distinct(), F.col("item_id"), rule)
+        .toDF("item_id", "seed", "item_at", "item_before", "item_context")
+        .withColumn("passage", F.xxhash64("seed", "item_before", "item_context"))
+    )
+
+
+def _matches(
+    docs: DataFrame,
+    items: DataFrame,
+    rule: OverlapRule,
+    max_broadcast_seeds: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """The windows that a `document` shares with a `passage`, and the least `item` that holds it."""
+    distinct = items.groupBy("passage", "seed", "item_before", "item_context")
+    passages = materialize(distinct.agg(F.min("item_id").alias("item")))
+    seeds = _seeds(docs, document_key(docs), rule).withColumnRenamed("key", "document")
+    if passages.count() <= max_broadcast_seeds:
+        hits = seeds.join(F.broadcast(passages), "seed")
+    else:
+        hits = salted_join(_possibly_among(seeds, passages), passages, "seed", salt_by="document")
+    return hits.select("document", "passage", "item", F.inline(_verified_windows(rule)))
+
+
 def _seeds(texts: DataFrame, key: Column, rule: OverlapRule) -> DataFrame:
     """A row per word and mask: the `seed` that starts `at` it, and the words around as `context`.
 
-    Words are replaced by their 64-bit hashes, so a row's size does not depend on the text.
+    `before` of those come before the seed. Words are replaced by their 64-bit hashes, so a row's
+    size does not depend on the text.
     """
     words, at = F.col("words"), F.col("at")
     split = F.regexp_extract_all(F.lower(text_or_empty("text")), F.lit(_WORD), 0)
@@ -138,12 +173,13 @@ def _seeds(texts: DataFrame, key: Column, rule: OverlapRule) -> DataFrame:
         for number, places in enumerate(rule.hashed_places)
     ]
     starts = F.when(F.size(words) >= rule.span, F.sequence(F.lit(0), F.size(words) - rule.span))
-    context = F.slice(words, _context_start(at, rule) + 1, rule.window + rule.margin)
+    before = F.least(at, F.lit(rule.margin))
+    context = F.slice(words, at - before + 1, before + rule.window)
     return (
         texts.select(key.alias("key"), F.transform(split, lambda w: F.xxhash64(w)).alias("words"))
         .withColumn("at", F.explode(starts))
         .withColumn("seed", F.explode(F.array(*seeds)))
-        .select("key", "seed", "at", F.size(words).alias("size"), context.alias("context"))
+        .select("key", "seed", "at", before.alias("before"), context.alias("context"))
     )
 
 
@@ -160,30 +196,30 @@ def _possibly_among(seeds: DataFrame, items: DataFrame) -> DataFrame:
     return seeds.join(F.broadcast(cells), passes, "left_semi")
 
 
-def _context_start(at: Column, rule: OverlapRule) -> Column:
-    return F.greatest(at - rule.margin, F.lit(0))
-
-
 def _verified_windows(rule: OverlapRule) -> Column:
-    """Of the windows that hold a hit, those that fit into both texts and differ in few words."""
-    at, item_at = F.col("at"), F.col("item_at")
-    length = F.least(F.col("item_size"), F.lit(rule.window))
+    """Of the windows that hold a hit, those that fit into both texts and differ in few words.
+
+    A window starts `lead` words before the hit. A context is shorter than a window only if it is a
+    whole text.
+    """
+    before, item_before = F.col("before"), F.col("item_before")
+    length = F.least(F.size("item_context"), F.lit(rule.window))
     allowed = F.when(length == rule.window, rule.substitutions).otherwise(0)
 
     def fits(lead: Column) -> Column:
-        room = F.least(F.col("size") - at, F.col("item_size") - item_at)
+        room = F.least(F.size("context") - before, F.size("item_context") - item_before)
         return length - lead <= room
 
     def window(lead: Column) -> Column:
-        ours = F.slice("context", at - _context_start(at, rule) - lead + 1, length)
-        theirs = F.slice("item_context", item_at - _context_start(item_at, rule) - lead + 1, length)
+        ours = F.slice("context", before - lead + 1, length)
+        theirs = F.slice("item_context", item_before - lead + 1, length)
         differences = F.filter(F.zip_with(ours, theirs, lambda a, b: a != b), lambda d: d)
         return F.struct(
-            (at - lead).alias("doc_word"),
-            (item_at - lead).alias("item_word"),
+            lead.alias("lead"),
+            (F.col("at") - lead).alias("doc_word"),
             length.alias("n_words"),
             F.size(differences).alias("n_substituted"),
         )
 
-    leads = F.filter(F.sequence(F.lit(0), F.least(at, item_at, F.lit(rule.margin))), fits)
+    leads = F.filter(F.sequence(F.lit(0), F.least(before, item_before)), fits)
     return F.filter(F.transform(leads, window), lambda found: found["n_substituted"] <= allowed)

@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 import regex
 
-from metricloom.llm import jobs
+from metricloom.llm import decontamination, jobs
 from metricloom.llm.decontamination import (
     OverlapRule,
     drop_contaminated,
@@ -67,10 +67,24 @@ def test_two_substitutions_are_caught_wherever_they_fall_and_three_are_not(spark
     }
 
 
+def test_a_passage_that_many_items_share_is_verified_once(spark):
+    shared, rule = " ".join(f"word{n}" for n in range(40)), OverlapRule()
+    docs = documents(spark, [(1, " ".join(shared.split()[10:25]))])
+    one, many = ([(n, f"{shared} {prose(n, 10)}") for n in range(count)] for count in (1, 200))
+
+    def verified(rows):
+        passages = decontamination._item_passages(benchmark(spark, rows), rule)
+        return decontamination._matches(docs, passages, rule).count()
+
+    assert verified(many) == verified(one) > 0
+    assert bag(flag_contaminated(docs, benchmark(spark, many))) == bag([(1, True, 3, 0)])
+    assert find_overlaps(docs, benchmark(spark, many)).count() == 3 * 200
+
+
 def test_case_punctuation_and_line_breaks_hide_nothing(spark):
     item = " ".join(f"word{n}" for n in range(14))
     docs = documents(spark, [(1, item.upper().replace(" ", ",\n"))])
-    assert bag(flag_contaminated(docs, benchmark(spark, [(1, item)]))) == bag([(1, True, 1, 2)])
+    assert bag(flag_contaminated(docs, benchmark(spark, [(1, item)]))) == bag([(1, True, 2, 1)])
 
 
 def test_the_job_flags_the_documents_that_quote_an_item(spark, sample_source):
@@ -93,8 +107,10 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
 
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag(row for row in rows if row[1] not in quoted)
-    counts = flag_contaminated(docs, items).select("doc_id", "n_items")
-    assert bag(counts) == bag((doc_id, int(text in quoted)) for doc_id, text in rows)
+    reports = {quoted[0]: (True, 48, None), quoted[1]: (True, 18, 1)}
+    assert bag(flag_contaminated(docs, items)) == bag(
+        (doc_id, *reports.get(text, (False, 0, None))) for doc_id, text in rows
+    )
 
 
 def test_empty_tables(spark):
