@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.operators.groups import join_on_keys, sums
+from metricloom.operators.groups import sums, with_group_summary
 from metricloom.operators.quantiles import MEDIAN, exact_quantiles, measured, value_range
 
 # Deviations that differ by less than this share of the values differ only by rounding.
@@ -112,7 +112,7 @@ def centred_moments(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
 
     deviations_vary = F.max(deviation) - F.min(deviation) > _ROUNDING_NOISE * F.max(F.abs("value"))
     return (
-        join_on_keys(frequencies, medians, by)
+        with_group_summary(frequencies, medians, by, salt_by=["value"])
         .groupBy(*by)
         .agg(
             n.alias("n"),

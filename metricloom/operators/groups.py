@@ -6,9 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metricloom.sources.storage import materialize
+
 # A group that may be huge is cut into this many pieces by a hash of its rows.
 SHARDS = 4096
 
+# A group's summary is copied this many times to meet the group's rows.
+_SUMMARY_COPIES = 64
+
 
 def shard_of(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SHARDS))
@@ -31,10 +36,7 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     Rows go by a hash of their unique `key`, so a retried task sends them to the same places. The
     bare key would not do: after an aggregate on it, Spark drops the shuffle as needless.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    tasks = max(configured, spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, F.xxhash64(*key))
+    return frame.repartition(_task_count(frame.sparkSession), F.xxhash64(*key))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -67,6 +69,19 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_group_summary(
+    frame: DataFrame, summary: DataFrame, by: Sequence[str], *, salt_by: Sequence[str]
+) -> DataFrame:
+    """Join each row to its group's one row of `summary`, where the groups are few and large.
+
+    The rows of a group are dealt out by `salt_by`, so the join stays spread even if Spark does not
+    broadcast the summary.
+    """
+    dealt = frame.withColumn("_copy", F.pmod(F.hash(*salt_by), F.lit(_SUMMARY_COPIES)))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(_SUMMARY_COPIES - 1)))
+    return join_on_keys(dealt, summary.withColumn("_copy", copies), [*by, "_copy"]).drop("_copy")
+
+
 def with_group_minimum(
     frame: DataFrame, by: Sequence[str], column: str, name: str, *, row_id: str
 ) -> DataFrame:
@@ -98,6 +113,29 @@ def with_dense_index(frame: DataFrame, by: Sequence[str], row_id: str) -> DataFr
     )
 
 
+def with_running_total(
+    frame: DataFrame, order: Sequence[Column | str], amount: Column, name: str
+) -> DataFrame:
+    """Add `name`, the sum of `amount` up to and including each row. `order` must leave no ties.
+
+    A window would put all rows into one task. Here they are cut into ranges, and only the totals of
+    the ranges meet. The cut comes from a sample, so it is stored before it is used twice.
+    """
+    amount = F.zeroifnull(amount)
+    ranged = frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_total"))
+    before = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
+    one_per_task = totals.select("_range", before.alias("_before"))
+    within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
+    return (
+        ranged.repartitionById(_task_count(frame.sparkSession), "_range")
+        .join(F.broadcast(one_per_task), "_range")
+        .withColumn(name, F.col("_before") + within)
+        .drop("_range", "_before")
+    )
+
+
 def top_k(
     frame: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -118,3 +156,8 @@ def top_k(
 def max_with_ties(frame: DataFrame, measure: Column) -> DataFrame:
     """Every row whose `measure` is the largest in the frame."""
     return frame.where(measure == frame.select(F.max(measure)).scalar())
+
+
+def _task_count(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(configured, spark.sparkContext.defaultParallelism)

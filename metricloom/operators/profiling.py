@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from metricloom.functions.ratios import whole_quotient, wide
-from metricloom.operators.groups import join_on_keys, side_by_side
+from metricloom.operators.groups import side_by_side, with_group_summary, with_running_total
 from metricloom.operators.quantiles import QUARTILES, exact_quantiles, measured, value_frequencies
 
 
@@ -52,16 +52,13 @@ def profile_key(frame: DataFrame, table: str, key: str) -> DataFrame:
 
 
 def category_counts(frame: DataFrame, category: str, count: str) -> DataFrame:
-    """The `count`, `share` and `place` of each non-null value of a column with few values."""
-    most_first = Window.orderBy(F.desc(count), category)
-    everything = most_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        frame.where(F.col(category).isNotNull())
-        .groupBy(category)
-        .agg(F.count("*").alias(count))
-        .withColumn("share", F.col(count) / F.sum(count).over(everything))
-        .withColumn("place", F.row_number().over(most_first))
-    )
+    """The `count`, `share` and `place` of each non-null value of a column, most frequent first."""
+    known = frame.where(F.col(category).isNotNull())
+    counts = known.groupBy(category).agg(F.count("*").alias(count))
+    placed = with_running_total(counts, [F.desc(count), category], F.lit(1), "place")
+    share = F.col(count) / placed.select(F.sum(count)).scalar()
+    place = F.col("place").cast("int")
+    return placed.select(category, count, share.alias("share"), place).orderBy("place")
 
 
 def describe(frame: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -132,7 +129,10 @@ def histogram(
     ends = counts.groupBy(*by).agg(
         F.struct(F.min(point).alias("low"), F.max(point).alias("high")).alias("ends")
     )
-    counts = join_on_keys(counts, ends, by) if by else counts.withColumn("ends", ends.scalar())
+    if by:
+        counts = with_group_summary(counts, ends, by, salt_by=["top", "bottom"])
+    else:
+        counts = counts.withColumn("ends", ends.scalar())
 
     low, high = F.col("ends.low"), F.col("ends.high")
     offset = bins * (top * low.bottom - low.top * bottom) * high.bottom

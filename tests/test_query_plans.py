@@ -1,9 +1,17 @@
 """Properties of the executed plans that decide whether a job scales."""
 
+from collections import Counter
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.operators.groups import spread, with_group_minimum
+from metricloom.operators.groups import (
+    spread,
+    with_group_minimum,
+    with_group_summary,
+    with_running_total,
+)
 from metricloom.operators.orders import with_customer
 from metricloom.plans import (
     audience,
@@ -18,6 +26,15 @@ from metricloom.sources.tables import read_table
 from tests.support import executed_nodes, scans
 
 
+@pytest.fixture
+def unaided(spark):
+    """A session that neither broadcasts nor mends skew by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
@@ -68,12 +85,9 @@ def test_a_small_aggregate_stays_spread_for_the_work_that_follows(spark):
     assert len(set(tasks)) >= 8
 
 
-def test_a_hot_key_is_spread_over_all_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_hot_key_is_spread_over_all_tasks(unaided):
     mostly_zero = F.greatest(F.col("id") - 39_000, F.lit(0))
-    orders = session.range(40_000).withColumn("customer", mostly_zero)
+    orders = unaided.range(40_000).withColumn("customer", mostly_zero)
 
     labelled = with_group_minimum(orders, ["customer"], "id", "first", row_id="id")
     per_task = [row["count"] for row in labelled.groupBy(F.spark_partition_id()).count().collect()]
@@ -81,6 +95,27 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     assert sum(per_task) == 40_000 and max(per_task) < 40_000 / 6
 
 
+def test_two_groups_meet_their_summaries_in_all_tasks(unaided):
+    values = unaided.range(20_000).withColumn("arm", F.when(F.col("id") < 100, "small"))
+    summary = values.groupBy("arm").agg(F.max("id").alias("last"))
+
+    joined = with_group_summary(values, summary, ["arm"], salt_by=["id"])
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+
+    assert Counter((r.arm, r.last) for r in rows) == {("small", 99): 100, (None, 19_999): 19_900}
+    assert max(Counter(row.task for row in rows).values()) < 20_000 / 3
+
+
+def test_a_running_total_is_exact_and_uses_all_tasks(unaided):
+    amounts = unaided.range(8000).withColumn("amount", F.nullif(F.col("id") % 7, F.lit(0)))
+
+    summed = with_running_total(amounts, [F.desc("id")], F.col("amount"), "total")
+    rows = sorted(summed.withColumn("task", F.spark_partition_id()).collect(), reverse=True)
+
+    assert [row.total for row in rows] == list(accumulate(n % 7 for n in reversed(range(8000))))
+    assert max(Counter(row.task for row in rows).values()) < 8000 / 4
+
+
 def test_a_hot_customer_record_is_split_in_the_join(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
