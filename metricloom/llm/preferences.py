@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.expressions import running_totals, text_or_empty
+from metricloom.llm.joins import Lookup, join_table
 
 _SIDES = ("chosen", "rejected")
 
@@ -46,10 +47,12 @@ def format_preferences(
     Turns are shared if their number, role and text are equal. Equal conversations are all prompt; a
     conversation without a partner is all completion. A null text is empty, a null role `unknown`,
     and a null number comes first. Repeated rows count once, and different turns with one number are
-    ordered by role and text. Null ids form one conversation. Other columns are ignored.
+    ordered by role and text; if they would overfill a part, a hash first deals them out to several.
+    Null ids form one conversation. Other columns are ignored.
     """
     turns = _turns(chosen, "chosen", turns_per_row)
     turns = turns.union(_turns(rejected, "rejected", turns_per_row))
+    turns = _with_part_key(turns, len(_SIDES) * turns_per_row)
     parts = turns.groupBy("key").agg(
         *(
             F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
@@ -58,26 +61,26 @@ def format_preferences(
     )
 
     # Nothing is shared after the first part that differs. Only flags meet here, one per part.
-    earlier = Window.partitionBy("key.conv_id").orderBy("key.part")
+    earlier = Window.partitionBy("key.conv_id").orderBy("key")
     forked = F.bool_or("differs").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    after_fork = (
+    later_parts = (
         parts.select("key", (F.col("chosen") != F.col("rejected")).alias("differs"))
-        .select("key", forked.alias("forked"))
-        .where("forked")
+        .select("key", (F.row_number().over(earlier) - 1).alias("part"), forked.alias("forked"))
+        .where(F.col("part") > 0)
     )
 
     same = F.zip_with("chosen", "rejected", lambda ours, theirs: ours.eqNullSafe(theirs))
     common = (F.array_position(F.array_append(same, False), False) - 1).cast("int")
     shared = F.col("n_prompt_turns")
     split = (
-        parts.join(after_fork, "key", "left")
+        parts.join(later_parts, "key", "left")
         .withColumn("n_prompt_turns", F.when(F.col("forked"), 0).otherwise(common))
         .withColumn("prompt", F.slice("chosen", 1, shared))
         .withColumns({side: F.slice(side, shared + 1, F.size(side)) for side in _SIDES})
     )
     return split.select(
         "key.conv_id",
-        "key.part",
+        F.zeroifnull("part").cast("long").alias("part"),
         _render(F.col("prompt"), template).alias("prompt"),
         shared,
         *(_render(F.col(side), template).alias(side) for side in _SIDES),
@@ -86,11 +89,35 @@ def format_preferences(
 
 
 def _turns(conversations: DataFrame, side: str, turns_per_row: int) -> DataFrame:
-    part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
+    """Each `turn` with its `stretch`: a conversation and `turns_per_row` of its numbers."""
+    index = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
     role = F.coalesce("role", F.lit("unknown"))
     turn = F.struct("turn", role.alias("role"), text_or_empty("text").alias("text"))
-    key = F.struct("conv_id", part.alias("part"))
-    return conversations.select(key.alias("key"), F.lit(side).alias("side"), turn.alias("turn"))
+    stretch = F.struct("conv_id", index.alias("index"))
+    return conversations.select(stretch, F.lit(side), turn).toDF("stretch", "side", "turn")
+
+
+def _with_part_key(turns: DataFrame, most_turns: int) -> DataFrame:
+    """Add the `key` of each turn's part. Keys sort like their turns, and agree between the sides.
+
+    A stretch is one part, unless repeated numbers give it more than `most_turns` distinct turns.
+    Each of its numbers then gets as many parts as it needs.
+    """
+    slot = F.struct("stretch", "turn.turn")
+    turns = turns.withColumns({"slot": slot, "hash": F.xxhash64("turn")})
+    suspects = turns.groupBy("stretch").count().where(F.col("count") > most_turns).drop("count")
+    crowded = (
+        join_table(turns, suspects, "stretch", salt_by="hash")
+        .groupBy("slot")
+        .agg(F.count_distinct("hash").alias("count"))
+        .withColumn("in_stretch", F.sum("count").over(Window.partitionBy("slot.stretch")))
+        .where(F.col("in_stretch") > most_turns)
+        .select("slot", F.ceil(F.col("count") / most_turns))
+    )
+    number = F.when(F.col("pieces").isNotNull(), F.col("turn.turn")).alias("number")
+    piece = F.pmod("hash", "pieces").alias("piece")
+    key = F.struct("stretch.conv_id", "stretch.index", number, piece)
+    return Lookup(crowded).add("pieces", turns, "slot", salt_by="hash").withColumn("key", key)
 
 
 def _rendered_turn(turn: Column, template: ChatTemplate) -> Column:

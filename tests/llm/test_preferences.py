@@ -80,5 +80,25 @@ def test_odd_turns(spark):
     assert {n: row.trainable for n, row in rows.items()} == {1: True, 2: False, None: False}
 
 
+def test_turns_that_share_their_numbers_never_overfill_a_part(spark):
+    asked = [(None, n % 2 or None, "user", f"q{n}") for n in range(600)]
+    repeated = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello")] * 100
+    sides = [
+        turns(spark, [*asked, (None, 2, "assistant", answer), (None, 50, "user", "bye"), *repeated])
+        for answer in ("yes", "no")
+    ]
+    rows = format_preferences(*sides, PLAIN, turns_per_row=10).orderBy("part").collect()
+    parts = [row for row in rows if row.conv_id is None]
+    prompt = "".join(part.prompt for part in parts).split()
+
+    assert [part.part for part in parts] == list(range(len(parts)))
+    assert max(part.n_prompt_turns for part in parts) <= 40
+    for turns_in_order, first in ((prompt[:300], 0), (prompt[300:], 1)):
+        assert sorted(turns_in_order) == sorted(f"[user]q{n}$" for n in range(first, 600, 2))
+    assert "".join(part.chosen for part in parts) == "[assistant]yes$ [user]bye$ "
+    assert "".join(part.rejected for part in parts) == "[assistant]no$ [user]bye$ "
+    assert [row.prompt for row in rows if row.conv_id == 1] == ["[user]hi$ [assistant]hello$ "]
+
+
 def test_empty_tables_give_no_rows(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).collect() == []
