@@ -48,7 +48,12 @@ _RUN = np.dtype([("start", "i8"), ("windows", "i8"), ("doc_id", "i8"), ("key", "
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int = 8 << 20, hot_count: int = 16_384
+    docs: DataFrame,
+    min_bytes: int = 50,
+    *,
+    block_bytes: int = 8 << 20,
+    hot_count: int = 16_384,
+    max_tasks: int = 100_000,
 ) -> DataFrame:
     """Cut out every byte within `min_bytes` bytes that a document with a smaller id also holds.
 
@@ -59,8 +64,9 @@ def remove_repeats(
     A null text is empty, and a text shorter than `min_bytes` stays whole. Repeats inside a text, or
     among rows with the same id, stay. A null id counts as the largest. Other columns are ignored.
 
-    A task holds about `block_bytes` of text, or one text if that is longer. A trigger is hot from
-    `hot_count` occurrences on. Neither setting changes the result.
+    A task holds about `block_bytes` of text at a time, or one text if that is longer. Spark keeps a
+    record for every pair of tasks in a shuffle, so beyond `max_tasks` blocks a task takes several
+    in turn. A trigger is hot from `hot_count` occurrences on. None of these changes the result.
     """
     if not 16 <= min_bytes <= 1000:
         raise ValueError(f"min_bytes must lie between 16 and 1000, not {min_bytes}")
@@ -70,8 +76,8 @@ def remove_repeats(
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
 
     def per(number: str, rows: DataFrame) -> GroupedData:
-        """Exactly one task for each block or shard, whatever the session's shuffle settings."""
-        return rows.repartitionById(blocks, number).groupBy(number)
+        """Deal blocks or shards out to tasks in turn, whatever the session's shuffle settings."""
+        return rows.repartitionById(min(blocks, max_tasks), number).groupBy(number)
 
     by_block = per("block", docs.withColumn("block", block))
     census = by_block.applyInArrow(lambda rows: _Block(rows, search).census(), _CENSUS)

@@ -102,3 +102,10 @@ def test_fifty_bytes_count_only_within_one_earlier_document(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, "short")]])
 def test_tables_without_a_window(spark, rows):
     assert bag(remove_repeats(documents(spark, rows))) == bag(brute_force(rows))
+
+
+def test_blocks_that_share_a_task_give_the_same_result(spark):
+    rows = patchwork(5, 150)
+    result = remove_repeats(documents(spark, rows), block_bytes=2000, max_tasks=3)
+    assert bag(result) == bag(brute_force(rows))
+    assert len(bag(result.selectExpr("spark_partition_id()"))) == 3
