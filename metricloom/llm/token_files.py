@@ -13,14 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from metricloom.llm import batches, pfor
 from metricloom.llm.joins import portion_count
 from metricloom.llm.tokenizing import text_encoder
-from metricloom.operators.groups import spread
+from metricloom.operators.groups import spread, with_running_total
 
 _MANIFEST = "task long, part long, file string, n_documents long, n_tokens long"
 
@@ -79,8 +79,8 @@ def write_token_files(
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per `file`, with `start`, the number of ids in all files before it."""
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    so_far = F.sum("n_tokens").over(Window.orderBy("task", "part"))
-    return manifest.withColumn("start", so_far - F.col("n_tokens"))
+    manifest = with_running_total(manifest, ["task", "part"], F.col("n_tokens"), "end")
+    return manifest.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end")
 
 
 def read_token_files(spark: SparkSession, folder: str, *, as_bytes: bool = False) -> DataFrame:
