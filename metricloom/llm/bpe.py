@@ -24,6 +24,18 @@ from metricloom.llm import batches
 # The split pattern that goes with the public 50,000-token rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that came after Unicode 16. `regex` knows them, but tiktoken splits them as
+# unassigned code points, and so must an encoder that is to give the same ids.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF
+    18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEW_LETTER = regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), f"[{_AFTER_UNICODE_16}]")
+_UNASSIGNED = "\uffff"
+
 # A matrix costs the square of its width. Longer pieces get the same merges from a heap.
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 
@@ -135,7 +147,8 @@ class _Encoder:
         self._pairs = _PairTable(ranks)
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
-        split = [self._pattern.findall(text) for text in texts.to_pylist()]
+        has_new_letters = pc.match_substring_regex(texts, _NEW_LETTER).to_pylist()
+        split = list(map(self._split, texts.to_pylist(), has_new_letters))
         pieces = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
         return [batches.concatenate_lists(ids, batches.offsets_of(list(map(len, split))))]
@@ -144,6 +157,12 @@ class _Encoder:
         (ids,) = self.encode(texts)
         return [ids, _decode(ids, self._tokens)]
 
+    def _split(self, text: str, has_new_letters: bool) -> list[str]:
+        if not has_new_letters:
+            return self._pattern.findall(text)
+        masked = regex.sub(_NEW_LETTER, _UNASSIGNED, text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """A list of ids per piece. Each starts as its bytes' ids and shrinks where it lies."""
         data, offsets = batches.bytes_of(pieces)

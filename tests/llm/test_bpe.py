@@ -1,6 +1,7 @@
 import hashlib
 import random
 import struct
+from itertools import batched
 
 import pytest
 import tiktoken
@@ -38,6 +39,14 @@ def test_odd_rows_encode_like_tiktoken_and_decode_to_their_bytes(spark, ranks):
     assert bag(bpe.encode_and_decode(documents(spark, rows), ranks)) == expected
 
 
+def test_every_character_of_the_first_four_planes_is_split_like_tiktoken(spark, ranks):
+    """The apostrophe goes with the `s` after a letter or digit, and else with the character."""
+    points = [point for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ("".join(f"{chr(point)}'s " for point in some) for some in batched(points, 4096))
+    encode, rows = library_encoder(ranks), list(enumerate(texts))
+    assert bag(bpe.encode(documents(spark, rows), ranks)) == bag((n, encode(t)) for n, t in rows)
+
+
 def test_matrices_and_heap_follow_ranks_in_any_order(spark):
     """With shuffled ranks, a merge can make a pair that outranks it, or a token be unreachable."""
     draw = random.Random(1)
