@@ -15,7 +15,8 @@ SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sha", "vé", "dor", "in", "pe", "ß
 CLASHING_NAMES = """
     token_ids decoded start fingerprint component_id block shard kept removed key seed at size words
     context document item_id secrets candidate score toxic row counts lines n_words least leads host
-    path rule verdict token page target side part chosen prompt passage item lead before pieces""".split()
+    path rule verdict token page target side part chosen prompt passage item lead before
+    pieces""".split()
 
 
 def prose(seed: int, words: int) -> str:
