@@ -125,6 +125,7 @@ def secret_report(spark: SparkSession, source: str) -> DataFrame:
     """The secrets of every document as `kind:start:end`, counted by kind.
 
     `base_sha256` digests the list of those that the patterns found, which no other text affects.
+    Each of these spans its whole match, so that of an assignment starts at the name.
     """
 
     def listing(secrets: Column) -> Column:
@@ -136,7 +137,8 @@ def secret_report(spark: SparkSession, source: str) -> DataFrame:
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter("secrets", lambda secret: secret["kind"] != "random")
-    return secret_scan.find_secrets(open_table(spark, source, "documents")).select(
+    docs = open_table(spark, source, "documents")
+    return secret_scan.find_secrets(docs, whole_assignments=True).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(listing(by_pattern), 256).alias("base_sha256"),

@@ -36,18 +36,22 @@ _STEPS_PER_UNIT = 50
 _TOP_STEP = 300
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.01, *, whole_assignments: bool = False
+) -> DataFrame:
     """Add or replace `secrets`: the `start`, `end` and `kind` of each, in order of their starts.
 
     Places count code points from 0, and the end is exclusive. Of an assignment, only the value is
-    the secret. Spans of one kind never overlap; those of different kinds may, except that a random
-    string which a pattern found exactly is not listed again.
+    the secret; with `whole_assignments`, its span starts at the name, such as `password`. Spans of
+    one kind never overlap; those of different kinds may, except that a random string which is
+    exactly the secret that a pattern found is not listed again.
 
     A null or empty text has no secrets, and a long one is searched whole. All rows and other
     columns pass through. The texts are read twice and never shuffled.
     """
     thresholds = dismissal_thresholds(docs, false_discovery_rate)
-    return docs.withColumn("secrets", once(_secrets(text_or_empty("text"), thresholds)))
+    secrets = _secrets(text_or_empty("text"), thresholds, whole_assignments)
+    return docs.withColumn("secrets", once(secrets))
 
 
 def redact_secrets(
@@ -102,14 +106,16 @@ def _step(candidate: Column) -> Column:
     return F.greatest(F.lit(0), F.least(step, F.lit(_TOP_STEP)))
 
 
-def _secrets(text: Column, thresholds: list[int]) -> Column:
+def _secrets(text: Column, thresholds: list[int], whole_assignments: bool = False) -> Column:
     def looks_random(candidate: Column) -> Column:
         threshold = F.lit(thresholds)[_length_class(candidate)]
         return (capacity_bits(candidate) >= _MIN_KEY_BITS) & (_step(candidate) < threshold)
 
     def add_random(known: Column) -> Column:
-        new = F.array_except(_spans(text, _CANDIDATE, looks_random), F.flatten(known))
-        return F.array_append(known, new)
+        candidates = _spans(text, _CANDIDATE, looks_random)
+        new = F.array_except(candidates["value"], F.flatten(known)["value"])
+        listed = F.transform(known, lambda spans: spans["match" if whole_assignments else "value"])
+        return F.array_append(listed, new)
 
     def with_kind(spans: Column, kind: Column) -> Column:
         return F.transform(spans, lambda span: F.array(_start(span), kind, _end(span)))
@@ -128,7 +134,7 @@ def _secrets(text: Column, thresholds: list[int]) -> Column:
 
 
 def _spans(text: Column, pattern: str, passes: Callable[[Column], Column] | None = None) -> Column:
-    """Where group 1, which ends each match, lies: one number per span, its start * 2^32 + its end.
+    """Where each `match` and its `value`, the group 1 that ends it, lie: as start * 2^32 + end.
 
     Spark does not report places, so they are added up from the matches and the gaps before them.
     """
@@ -136,13 +142,18 @@ def _spans(text: Column, pattern: str, passes: Callable[[Column], Column] | None
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         sizes = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        values = F.transform(matches, lambda match: F.regexp_extract(match, pattern, 1))
-        spans = F.array_compact(F.zip_with(values, running_totals(sizes), span))
+        spans = F.array_compact(F.zip_with(matches, running_totals(sizes), span))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
-    def span(value: Column, end: Column) -> Column:
-        packed = F.shiftleft((end - F.length(value)).cast("long"), 32) + end
-        return F.when(passes(value), packed) if passes else packed
+    def span(match: Column, end: Column) -> Column:
+        def packed(part: Column) -> Column:
+            return F.shiftleft((end - F.length(part)).cast("long"), 32) + end
+
+        def places(value: Column) -> Column:
+            both = F.struct(packed(match).alias("match"), packed(value).alias("value"))
+            return F.when(passes(value), both) if passes else both
+
+        return bind(F.regexp_extract(match, pattern, 1), places)
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
