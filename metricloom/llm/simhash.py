near_duplicates: let close fingerprints meet halfway

Symptom: The shuffle of near_duplicates grew faster than the corpus: 47 MB on 0.10 GB and 311 MB on 0.51 GB, a power of 1.17.
Evidence: A fingerprint went to the home anchor of every possible partner, about 90 copies. That one exchange wrote 21.2 million rows and 283 MB, and its copies compress worse as partitions are added.
Fix: Visit only the anchors halfway to a partner, about 26, and compare the visitors of each anchor with each other. The Hamming code, the distance and the resulting groups stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 377 -> 307 s, shuffle 0.53 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 67 MB; at 6 GB of input CPU 1979 -> 1401 s, shuffle 5.42 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 268 -> 537 MB; with hot keys, at 0.6 GB of input CPU 299 -> 276 s, shuffle 0.42 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 50 MB.

@@ -2,17 +2,17 @@
 
 The anchors are the words of the Hamming code of length 31, whose covering radius is 1: every
 31-bit string has exactly one *home* anchor within one bit. If two strings differ in at most t bits,
-each lies within 1 + t bits of the other's home. So a fingerprint visits the anchors within that
-distance, and is compared there with those at home.
+some string lies halfway between them. So a fingerprint visits the homes of all strings within t / 2
+bits, and is compared there with the other visitors.
 
-A code on all 64 bits would take over 100,000 visits per fingerprint. Instead each half has its own
+A code on all 64 bits would take hundreds of visits per fingerprint. Instead each half has its own
 anchors: of 4 differing bits, the low half has at most 2, or else the high half has at most 1. That
-makes about 170 anchors in reach among 2^27, and misses no link.
+makes about 26 visits, and misses no link.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations, repeat
+from itertools import combinations, product, repeat
 from operator import add, xor
 
 import numpy as np
@@ -34,8 +34,17 @@ HASH_SEED = 42
 _CODE_BITS = 31
 _CHECK_BITS = 5
 
+# The low half also takes the two bits that the codes leave over. Its anchors hold them as they are,
+# so it has four times as many, and fewer strangers meet at each.
+_LOW_BITS = 64 - _CODE_BITS
+
+# An anchor has one more bit, for the number of its half.
+_ANCHOR_BITS = _LOW_BITS + 1
+
+_RESIDENTS, _OUTSIDERS = 0, -1
+
 # A task makes about this many comparisons at once, and reduces this many links to stars at once.
-_COMPARISONS = 1_000_000
+_COMPARISONS = 200_000
 _LINK_BUFFER = 500_000
 
 
@@ -104,30 +113,32 @@ def hamming_links(
 ) -> DataFrame:
     """Links `(a, b)` that connect two distinct fingerprints if steps of `max_distance` bits do.
 
-    The visits are shuffled once. A crowded anchor is cut into tiles of about `tile_side` residents
-    by `tile_side` visitors, which go to different tasks. Tasks return stars, never the pairs that
-    they compared.
+    The visits are shuffled once. The visitors of a crowded anchor are cut into shares of about
+    `tile_side`, and every two shares make a tile; tiles go to different tasks. Tasks return stars,
+    never the pairs that they compared.
     """
     if not 0 <= max_distance <= 7:
         raise ValueError(f"max_distance must lie between 0 and 7, not {max_distance}")
     halves = _halves(spread(distinct.select("fingerprint"), "fingerprint"), max_distance)
-    grids = broadcast_if_small(_crowded_anchors(halves, tile_side))
-
-    # A resident fills its row of the grid, and every visitor, resident or not, its column.
-    rows, columns, step = F.col("rows"), F.col("columns"), F.col("step")
-    own_row, own_column = (F.pmod(F.xxhash64("fingerprint"), side) for side in (rows, columns))
-    visiting = step < rows
-    tile = F.when(visiting, step * columns + own_column).otherwise(own_row * columns + step - rows)
-    steps = rows + F.when(F.col("at_home"), columns).otherwise(0)
-    place = F.shiftleft(tile, 32) + F.col("anchor")
-    return (
+    crowded = broadcast_if_small(_crowded_anchors(halves, tile_side))
+
+    # A visitor goes to one tile for every share but its own. Two shares make a single tile.
+    shares = F.col("shares")
+    own = F.pmod(F.xxhash64("fingerprint"), shares)
+    other = (own + F.col("step")) % shares
+    tile = F.least(own, other) * shares + F.greatest(own, other)
+    place = F.shiftleft(tile, _ANCHOR_BITS) + F.col("anchor")
+    visits = (
         _visits(halves)
-        .join(grids, "anchor", "left")
-        .fillna(1, ["rows", "columns"])
-        .withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1)))
-        .select(place.alias("tile"), "fingerprint", visiting.alias("visiting"))
-        .repartition("tile")
-        .sortWithinPartitions("tile")
+        .join(crowded, "anchor", "left")
+        .fillna(2, ["shares"])
+        .withColumn("step", F.explode(F.sequence(F.lit(1), shares - 1)))
+        .select(place.alias("tile"), "fingerprint")
+    )
+    return (
+        spread(visits, "tile")
+        .withColumn("party", _party(max_distance))
+        .sortWithinPartitions("tile", "party")
         .mapInArrow(lambda rows: _compare_tiles(rows, max_distance), "a long, b long")
     )
 
@@ -152,37 +163,46 @@ def _with_least_of_group(hashed: DataFrame, column: str, max_distance: int) -> D
 
 
 def _halves(hashed: DataFrame, max_distance: int) -> DataFrame:
-    """Per fingerprint and half: its `word`, its `home`, and the `flips` to the anchors in reach."""
+    """Per fingerprint and half: its `word`, its `home`, and the `flips` to the anchors in reach.
+
+    An odd distance has no middle. Of two words that are so far apart, exactly one has an odd number
+    of set bits, and that one goes the longer part of the way.
+    """
 
     def half(number: int, threshold: int) -> DataFrame:
-        bits = F.shiftrightunsigned("fingerprint", 32 * number).bitwiseAND((1 << _CODE_BITS) - 1)
-        word, flips = F.col("word"), _constant(_flips_by_syndrome(1 + threshold))
+        word, width = F.col("word"), (_LOW_BITS, _CODE_BITS)[number]
+        shorter = _constant(_flips_by_syndrome(width, threshold // 2))
+        longer = _constant(_flips_by_syndrome(width, (threshold + 1) // 2))
+        flips = F.when(F.bit_count(word) % 2 == 1, longer).otherwise(shorter)
         return (
-            hashed.withColumn("word", bits + (number << _CODE_BITS))
+            hashed.withColumn("word", _word(number))
             .withColumn("flips", flips[_syndrome(word)])
             .withColumn("home", word.bitwiseXOR(F.col("flips")[0]))
         )
 
-    thresholds = enumerate([max_distance // 2, (max_distance - 1) // 2])
+    thresholds = enumerate(_thresholds(max_distance))
     return union_all(half(number, threshold) for number, threshold in thresholds if threshold >= 0)
 
 
-def _visits(halves: DataFrame) -> DataFrame:
-    """A row for every `anchor` that a `fingerprint` visits; `at_home` marks its own.
+def _thresholds(max_distance: int) -> tuple[int, int]:
+    """Close fingerprints differ in at most so many bits of the low half, or else of the high."""
+    return max_distance // 2, (max_distance - 1) // 2
 
-    Two close fingerprints would meet at both their homes. Once is enough, so a fingerprint leaves
-    out the anchors that are numbered below its home.
-    """
-    return (
-        halves.withColumn("flip", F.explode("flips"))
-        .withColumn("anchor", F.col("word").bitwiseXOR(F.col("flip")))
-        .where(F.col("anchor") >= F.col("home"))
-        .select("anchor", "fingerprint", (F.col("anchor") == F.col("home")).alias("at_home"))
-    )
+
+def _word(number: int) -> Column:
+    """The bits of a half of the `fingerprint`, and above them the half's number."""
+    bits = F.shiftrightunsigned("fingerprint", _LOW_BITS * number).bitwiseAND((1 << _LOW_BITS) - 1)
+    return bits + (number << _LOW_BITS)
+
+
+def _visits(halves: DataFrame) -> DataFrame:
+    """A row for every `anchor` that a `fingerprint` visits."""
+    flipped = halves.withColumn("flip", F.explode("flips"))
+    return flipped.select(F.col("word").bitwiseXOR(F.col("flip")).alias("anchor"), "fingerprint")
 
 
 def _crowded_anchors(halves: DataFrame, tile_side: int) -> DataFrame:
-    """The `rows` and `columns` of tiles for each anchor that needs more than one.
+    """The number of `shares` for each anchor that needs more than one tile.
 
     Only the visits from crowded homes have to be counted. An anchor is in reach of a fixed number
     of homes, so all the others together send it a bounded number of visitors.
@@ -191,14 +211,28 @@ def _crowded_anchors(halves: DataFrame, tile_side: int) -> DataFrame:
     return (
         _visits(halves.join(broadcast_if_small(homes), "home", "left_semi"))
         .groupBy("anchor")
-        .agg(
-            F.greatest(F.ceil(F.count_if("at_home") / tile_side), F.lit(1)).alias("rows"),
-            F.ceil(F.count("*") / tile_side).alias("columns"),
-        )
-        .where(F.col("columns") > 1)
+        .agg(F.ceil(F.count("*") / tile_side).alias("shares"))
+        .where(F.col("shares") > 2)
     )
 
 
+def _party(max_distance: int) -> Column:
+    """A number that is equal for the visitors of a `tile` that need no comparing with each other.
+
+    Those with the same word go everywhere together, and are compared only at home, as `_RESIDENTS`.
+    `_OUTSIDERS` came the longer part of an odd distance, and look only for those that did not.
+    """
+    anchor = F.col("tile").bitwiseAND((1 << _ANCHOR_BITS) - 1)
+
+    def in_half(number: int) -> Column:
+        flip = _word(number).bitwiseXOR(anchor)
+        steps = F.bit_count(flip) - 1
+        beyond_middle = 2 * steps > _thresholds(max_distance)[number]
+        return F.when(steps <= 0, _RESIDENTS).when(beyond_middle, _OUTSIDERS).otherwise(flip)
+
+    return F.when(anchor < 1 << _LOW_BITS, in_half(0)).otherwise(in_half(1))
+
+
 def _syndrome(word: Column) -> Column:
     """The XOR of the places, counted from 1, of a word's set bits. Anchors have the syndrome 0."""
 
@@ -209,13 +243,18 @@ def _syndrome(word: Column) -> Column:
     return reduce(add, map(parity, range(_CHECK_BITS)))
 
 
-def _flips_by_syndrome(radius: int) -> list[list[int]]:
-    """For each syndrome, all masks of up to `radius` bits that lead to an anchor, nearest first."""
+def _flips_by_syndrome(width: int, steps: int) -> list[list[int]]:
+    """For each syndrome, the masks that lead to the homes of the words up to `steps` bits away.
+
+    A word has `width` bits. The mask to its own home comes first.
+    """
+    walks = [bits for length in range(steps + 1) for bits in combinations(range(width), length)]
     flips = [[] for _ in range(1 << _CHECK_BITS)]
-    for distance in range(radius + 1):
-        for bits in combinations(range(_CODE_BITS), distance):
-            flips[reduce(xor, (bit + 1 for bit in bits), 0)].append(sum(1 << bit for bit in bits))
-    return flips
+    for syndrome, bits in product(range(len(flips)), walks):
+        place = reduce(xor, (bit + 1 for bit in bits if bit < _CODE_BITS), syndrome)
+        to_home = 1 << (place - 1) if place else 0
+        flips[syndrome].append(sum(1 << bit for bit in bits) ^ to_home)
+    return [list(dict.fromkeys(masks)) for masks in flips]
 
 
 def _constant(table: list[list[int]]) -> Column:
@@ -226,15 +265,12 @@ def _constant(table: list[list[int]]) -> Column:
 
 def _compare_tiles(rows: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     links, gathered = [np.empty((2, 0), np.int64)], 0
-    for residents, visitors in _occupied_tiles(rows):
-        at_once = _COMPARISONS // len(residents) + 1
-        for first in range(0, len(visitors), at_once):
-            differences = residents[:, None] ^ visitors[first : first + at_once]
-            here, there = np.nonzero(np.bitwise_count(differences.view(np.uint64)) <= max_distance)
-            links.append(np.stack([residents[here], visitors[first + there]]))
-            if (gathered := gathered + len(here) + 1) >= _LINK_BUFFER:
-                yield _stars(links)
-                links, gathered = links[:1], 0
+    for here, there in _meetings(rows):
+        close = np.flatnonzero(np.bitwise_count((here ^ there).view(np.uint64)) <= max_distance)
+        links.append(np.stack([here[close], there[close]]))
+        if (gathered := gathered + len(close) + 1) >= _LINK_BUFFER:
+            yield _stars(links)
+            links, gathered = links[:1], 0
     yield _stars(links)
 
 
@@ -242,10 +278,23 @@ def _stars(links: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(list(spanning_stars(*np.hstack(links))), names=["a", "b"])
 
 
-def _occupied_tiles(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From rows sorted by tile, the residents and the visitors of each tile that has residents."""
+def _meetings(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From rows sorted by tile and party, the pairs of fingerprints to compare, a slice at a time.
+
+    A visitor meets the later parties of its tile. A resident meets the later residents too.
+    """
     for table in batches.whole_groups(rows, "tile"):
-        tiles, prints, visiting = (column.to_numpy() for column in table.columns)
-        occupied = np.unique(tiles[~visiting])
-        for start, end in zip(*np.searchsorted(tiles, [occupied, occupied + 1]), strict=True):
-            yield prints[start:end][~visiting[start:end]], prints[start:end][visiting[start:end]]
+        tiles, prints, parties = (column.to_numpy() for column in table.columns)
+        tile_ends = _run_ends(tiles)
+        party_ends = np.minimum(_run_ends(parties), tile_ends)
+        firsts = np.where(parties == _RESIDENTS, np.arange(len(table)) + 1, party_ends)
+        counts = tile_ends - firsts
+        for some in batches.slices_of(counts, _COMPARISONS):
+            others = batches.ranges(firsts[some], counts[some])
+            yield np.repeat(prints[some], counts[some]), prints[others]
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """For every value, the index after its run of equal values."""
+    bounds = np.append(batches.run_starts(values), len(values))
+    return np.repeat(bounds[1:], np.diff(bounds))

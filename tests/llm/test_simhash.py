@@ -8,6 +8,7 @@ import xxhash
 from metricloom.llm import jobs, joins, simhash
 from metricloom.llm.components import connected_components
 from tests.llm.support import bag, documents, odd_documents, prose, stored, table
+from tests.support import shuffled_rows
 
 
 @pytest.fixture(params=[joins.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
@@ -78,6 +79,47 @@ def test_anchors_miss_no_link_however_they_are_tiled(spark, distance, tile_side)
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, distance))
 
 
+@pytest.mark.parametrize("distance", range(8))
+def test_no_link_is_missed_however_its_bits_fall_on_the_halves(spark, distance):
+    draw = random.Random(distance)
+    ends = (0, 1, 30, 31, 32, 33, 34, 62, 63)
+    changes = [bits for count in range(distance + 2) for bits in combinations(ends, count)]
+    for low in [*range(distance + 1)] * 30:
+        changes.append(draw.sample(range(32), low) + draw.sample(range(32, 64), distance - low))
+    prints = set()
+    for bits in changes:
+        centre = draw.getrandbits(64)
+        prints |= {signed(centre), signed(centre ^ sum(1 << bit for bit in bits))}
+
+    distinct = table(spark, "fingerprint long", [(value,) for value in prints])
+    links = simhash.hamming_links(distinct, distance).collect()
+    assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, distance))
+
+
+def test_a_fingerprint_is_shuffled_fewer_than_thirty_times(spark):
+    draw = random.Random(1)
+    prints = [(signed(draw.getrandbits(64)),) for _ in range(2000)]
+    links = simhash.hamming_links(table(spark, "fingerprint long", prints))
+    assert len(prints) < max(shuffled_rows(links)) < 30 * len(prints)
+
+
+@pytest.mark.parametrize("tile_side", [1024, 1])
+def test_repeated_fingerprints_add_no_link(spark, tile_side):
+    prints = [(0,), (0,), (0,), (15,), (-1,), (-1,)]
+    links = simhash.hamming_links(table(spark, "fingerprint long", prints), tile_side=tile_side)
+    assert set(bag(links)) == {(15, 0)}
+
+
+def test_near_copies_link_through_null_and_repeated_ids(spark):
+    text = prose(1, 600)
+    ids = [None, 4, 4, None, 9, 2]
+    rows = [(doc_id, f"{text} {prose(n, 2)}") for n, doc_id in enumerate(ids)]
+    rows += [*rows[:2], (None, None), (7, None), (7, "")]
+    expected = [(doc_id, signed(value), first) for doc_id, value, first in brute_force(rows)]
+    assert len({value for _, value, first in expected if first == 2}) > 2
+    assert bag(simhash.near_duplicate_groups(documents(spark, rows))) == bag(expected)
+
+
 def test_a_crowd_of_near_copies_gives_stars_and_not_pairs(spark):
     prints = [(signed(1 << a | 1 << b),) for a, b in combinations(range(64), 2)]
     links = simhash.hamming_links(table(spark, "fingerprint long", prints))

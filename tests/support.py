@@ -131,5 +131,11 @@ def executed_nodes(frame):
     return nodes
 
 
+def shuffled_rows(frame):
+    """Run a frame and list how many rows each of its shuffles wrote."""
+    exchanges = [node for node in executed_nodes(frame) if node.nodeName() == "Exchange"]
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges]
+
+
 def scans(nodes):
     return [node for node in nodes if node.nodeName().startswith("Scan parquet")]
