toxicity_scores: shuffle features with equal counts as one list

Symptom: toxicity_scores shuffled 350 MB on 0.51 GB of documents, though it trains on only 50,000 of them.
Evidence: Counting the features wrote 35.6 million rows and 298 MB, one row per task and feature. They passed through a partial aggregate that had nothing to combine and held 155 MB in a task.
Fix: A task sends one row per block of features and pair of counts, listing the features that have them, and each block is added up as a stream. The counts and scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 288 -> 279 s, shuffle 0.23 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 205 -> 38 MB; at 6 GB of input CPU 857 -> 689 s, shuffle 0.29 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 104 -> 42 MB; with hot keys, at 0.6 GB of input CPU 212 -> 226 s, shuffle 0.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 104 -> 38 MB.

@@ -27,6 +27,9 @@ from metricloom.sources.storage import materialize
 _HASH_BITS = 22
 FEATURES = 2 << _HASH_BITS
 
+# Counts are added up in blocks of features, so small that a place in a block is a `smallint`.
+_BLOCK_FEATURES = 1 << 15
+
 # How far apart the words of a pair are: adjacent, or with one skipped.
 _PAIR_DISTANCES = (1, 2)
 
@@ -180,18 +183,51 @@ def _count_features(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[rows]
         np.add.at(seen, features, np.int32(1))
         np.add.at(toxic, features[is_toxic], np.int32(1))
+    for first in range(0, FEATURES, _BLOCK_FEATURES):
+        block = slice(first, first + _BLOCK_FEATURES)
+        if seen[block].any():
+            yield _list_by_counts(first, seen[block], toxic[block])
+
+
+def _list_by_counts(first: int, seen: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
+    """A row for each pair of counts in the block that starts at `first`, with the features' places.
+
+    Most features occur once or twice in a task, so a row for each would outweigh the texts.
+    """
+    places = np.flatnonzero(seen)
+    places = places[np.lexsort((toxic[places], seen[places]))]
+    seen, toxic = seen[places], toxic[places]
+    starts = np.union1d(batches.run_starts(seen), batches.run_starts(toxic))
+    lists = batches.list_array(places.astype(np.int16), np.append(starts, len(places)))
+    columns = [np.full(len(starts), first, np.int32), seen[starts], toxic[starts], lists]
+    return pa.record_batch(columns, names=["block", "seen", "toxic", "places"])
+
+
+def _add_counts(key: tuple[pa.Scalar], lists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The totals of one block. Only these are held, however many tasks have counted."""
+    seen, toxic = np.zeros((2, _BLOCK_FEATURES), np.int64)
+    for batch in lists:
+        places, offsets = batches.values_of(batch["places"])
+        for totals, counts in ((seen, batch["seen"]), (toxic, batch["toxic"])):
+            np.add.at(totals, places, np.repeat(np.array(counts, np.int64), np.diff(offsets)))
     found = np.flatnonzero(seen).astype(np.int32)
-    yield pa.record_batch({"feature": found, "seen": seen[found], "toxic": toxic[found]})
+    features = key[0].as_py() + found
+    yield pa.record_batch({"feature": features, "seen": seen[found], "toxic": toxic[found]})
+
+
+def _feature_counts(texts: DataFrame) -> DataFrame:
+    """Per `feature`: in how many texts it is `seen`, and how many of those are `toxic`."""
+    schema = "block int, seen int, toxic int, places array<smallint>"
+    return (
+        texts.mapInArrow(_count_features, schema)
+        .groupBy("block")
+        .applyInArrow(_add_counts, "feature int, seen long, toxic long")
+    )
 
 
 def _admit_features(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The features that lean to one label, in order, and their values."""
-    counts = materialize(
-        texts.mapInArrow(_count_features, "feature int, seen int, toxic int")
-        .groupBy("feature")
-        .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-        .where(F.col("seen") > 1)
-    )
+    counts = materialize(_feature_counts(texts).where(F.col("seen") > 1))
     seen, toxic = F.col("seen"), F.col("toxic")
     usual = counts.select(F.try_divide(F.sum(toxic), F.sum(seen))).first()[0]
     if usual in (None, 0, 1):

@@ -2,20 +2,27 @@ import math
 import random
 import shutil
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from metricloom.llm import jobs, toxicity
+from metricloom.llm import batches, jobs, toxicity
 from tests.llm.support import bag, documents, odd_documents, prose, stored, table
+from tests.support import shuffled_rows
 
 
 def labels(spark, rows):
     return table(spark, "doc_id long, toxic int", rows)
 
 
+def labelled_texts(spark, rows):
+    docs = table(spark, "doc_id long, text string, toxic boolean", rows)
+    return batches.ids_and_texts(docs, "toxic")
+
+
 def corpus(count):
     """Made-up texts, toxic if "blorp" comes two words before "snarf", as only a skip-gram shows."""
     draw = random.Random(count)
@@ -57,6 +64,29 @@ def test_a_skip_gram_is_learnt_with_few_weights(spark, shard_examples):
     assert 0 < len(model.features) < 20
 
 
+def test_features_of_odd_rows_are_counted_once_per_row(spark):
+    texts = [*corpus(300)[0], *odd_documents()]
+    rows = [(doc_id, text, n % 3 == 0) for n, (doc_id, text) in enumerate(texts)]
+    seen, toxic = Counter(), Counter()
+    for _, text, is_toxic in rows:
+        features = set(toxicity.hashed_features(pa.array([text or ""]))[1].tolist())
+        seen.update(features)
+        toxic.update(features if is_toxic else ())
+    counts = toxicity._feature_counts(labelled_texts(spark, rows))
+    assert bag(counts) == bag((feature, seen[feature], toxic[feature]) for feature in seen)
+
+
+def test_texts_without_words_have_no_counts(spark):
+    rows = [(1, None, True), (None, "", False), (2, " … ", True)]
+    assert toxicity._feature_counts(labelled_texts(spark, rows)).collect() == []
+
+
+def test_counting_shuffles_far_fewer_rows_than_there_are_features(spark):
+    rows = [(n, prose(n, 300), n % 3 == 0) for n in range(200)]
+    counts = toxicity._feature_counts(labelled_texts(spark, rows))
+    assert sum(shuffled_rows(counts)) < counts.count() / 10
+
+
 def test_one_update_by_hand():
     ftrl, z, n = toxicity.Ftrl(alpha=0.5, beta=1, l1=0.6, l2=1), np.zeros(3), np.zeros(3)
     ftrl.learn(z, n, np.array([0, 2]), np.array([1.0, 2.0]), True)
