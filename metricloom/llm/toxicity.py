toxicity_scores: deal the examples to their shards only once

Symptom: Training shuffled all its examples again in every epoch, although they were already stored by shard.
Evidence: On 0.51 GB the same 50,000 rows, 12 MB, were shuffled three times, as Spark forgets the partitioning of a checkpoint. Hashing the shard number also put three of the four shards in one partition.
Fix: Store each shard as a partition of its own, and let the epochs learn from those partitions in place. Shards, their order of examples and the scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 288 -> 279 s, shuffle 0.23 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 205 -> 38 MB; at 6 GB of input CPU 857 -> 689 s, shuffle 0.29 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 104 -> 42 MB; with hot keys, at 0.6 GB of input CPU 212 -> 226 s, shuffle 0.12 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 104 -> 38 MB.

@@ -101,7 +101,7 @@ def train(
     examples = materialize(
         _coordinates(texts, features)
         .withColumns({"shard": F.pmod(F.hash("doc_id"), shards), "turn": F.xxhash64("*")})
-        .repartition(shards, "shard")
+        .repartitionById(shards, "shard")
     )
     z = n = np.zeros(len(values))
     for _ in range(ftrl.epochs):
@@ -255,7 +255,11 @@ def _coordinates(texts: DataFrame, features: np.ndarray) -> DataFrame:
 def _run_epoch(
     examples: DataFrame, ftrl: Ftrl, values: np.ndarray, z: np.ndarray, n: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Let every shard learn its examples from the same state, and average where they end."""
+    """Let every shard learn its examples from the same state, and average where they end.
+
+    Each partition of `examples` must be one shard. A checkpoint keeps the partitions, but Spark
+    forgets their key, so grouping by it would shuffle the examples again in every epoch.
+    """
 
     def learn_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("turn")
@@ -266,9 +270,12 @@ def _run_epoch(
             ftrl.learn(own_z, own_n, at, values[at], label)
         return pa.table({"coordinate": np.arange(len(values)), "z": own_z, "n": own_n})
 
+    def learn_partition(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in batches.whole_groups(rows, "shard"):
+            yield from learn_shard(shard).to_batches()
+
     state = (
-        examples.groupBy("shard")
-        .applyInArrow(learn_shard, "coordinate long, z double, n double")
+        examples.mapInArrow(learn_partition, "coordinate long, z double, n double")
         .groupBy("coordinate")
         .agg(F.avg("z").alias("z"), F.avg("n").alias("n"))
         .toArrow()

@@ -87,6 +87,37 @@ def test_counting_shuffles_far_fewer_rows_than_there_are_features(spark):
     assert sum(shuffled_rows(counts)) < counts.count() / 10
 
 
+def test_an_epoch_shuffles_only_the_states_of_its_shards(spark, monkeypatch):
+    texts, marks = corpus(600)
+    docs, shuffles = documents(spark, texts), []
+    to_arrow = type(docs).toArrow
+
+    def recording(frame):
+        if "coordinate" in frame.columns:
+            shuffles.append(len(shuffled_rows(frame)))
+        return to_arrow(frame)
+
+    monkeypatch.setattr(type(docs), "toArrow", recording)
+    toxicity.train(docs, labels(spark, marks), toxicity.Ftrl(shard_examples=150))
+    assert shuffles == [1, 1]
+
+
+def test_shards_are_averaged_without_the_empty_ones(spark):
+    rows = [(n, None) for n in (1, 1, 1, 2, 3, 3, 4, None)]
+    docs, ftrl = documents(spark, rows), toxicity.Ftrl(shard_examples=1)
+    model = toxicity.train(docs, labels(spark, [(n, 1) for n in range(7)]), ftrl)
+
+    sizes = bag(docs.dropna(subset="doc_id").selectExpr("pmod(hash(doc_id), 7)")).values()
+    state, value = np.zeros((2, 1)), np.array([3.0])
+    for _ in range(ftrl.epochs):
+        ends = [state.copy() for _ in sizes]
+        for end, size in zip(ends, sizes, strict=True):
+            for _ in range(size):
+                ftrl.learn(*end, np.array([0]), value, True)
+        state = np.mean(ends, axis=0)
+    assert 0 < model.intercept == pytest.approx(ftrl.weights(*state) @ value)
+
+
 def test_one_update_by_hand():
     ftrl, z, n = toxicity.Ftrl(alpha=0.5, beta=1, l1=0.6, l2=1), np.zeros(3), np.zeros(3)
     ftrl.learn(z, n, np.array([0, 2]), np.array([1.0, 2.0]), True)
